@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support import Definitions, settings
+from txguard.models.serving import ServingModel
+from txguard.models.stores import ModelTables
 from txguard.operators.hot_keys import MIN_HOT_ROWS_SETTING
 from txguard.session import build_session
 from txguard.storage.scratch import scratch_scope
@@ -17,6 +19,8 @@ def spark() -> Iterator[SparkSession]:
     local = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        # The jobs are too short to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",
@@ -44,6 +48,16 @@ def definitions():
     return cache(Definitions)
 
 
+@pytest.fixture(scope="session")
+def stored_models(spark, small_dir) -> ModelTables:
+    return ModelTables(spark, small_dir)
+
+
+@pytest.fixture(scope="session")
+def serving_model(stored_models) -> ServingModel:
+    return stored_models.serving_model("v3")
+
+
 @pytest.fixture(params=["whole_keys", "sliced_keys"])
 def key_handling(request, spark) -> Iterator[str]:
     """Runs a test twice: as small data is normally handled, and with its busy keys treated as hot."""

@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
@@ -37,6 +38,42 @@ def payments(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return frame(spark, filled, "transfers")
 
 
+def traffic(n_rows: int, seed: int = 1) -> list[dict]:
+    """Three days of payments with bursts, a busy account, late and future-dated rows, and unusable values."""
+    chance = random.Random(seed)
+
+    def mostly(value, *odd):
+        return chance.choice(odd) if chance.random() < 0.08 else value
+
+    rows = []
+    for number in chance.sample(range(n_rows), n_rows):
+        seconds = 4 * 3600 * chance.randrange(18) + 30 * chance.randrange(14)
+        rows.append(
+            {
+                "row_id": number,
+                "indexed_at": at(
+                    seconds + chance.choices([0, 1, 30, 31, 4000, 100_000, -20_000], [5, 20, 2, 2, 1, 1, 1])[0]
+                ),
+                "event_ts": mostly(at(seconds), None, datetime(1970, 1, 1, tzinfo=timezone.utc)),
+                "transfer_id": mostly(f"t{number}", None, "", "t1"),
+                "source_account": mostly(chance.choice(["busy", f"a{number % 7}", f"b{number % 40}"]), None, "", "-1"),
+                "destination_account": mostly(f"a{number % 11}", None, "busy"),
+                "channel": mostly(
+                    chance.choice(["APP", "WEB [OLD]", "WEB__OLD_"]), None, "", "TELLER'S", f"rare{number}"
+                ),
+                "source_bic": "HOME",
+                "destination_bic": mostly("HOME", None, "AWAY"),
+                "amount": mostly(round(chance.lognormvariate(15, 2), 2), None, math.nan, math.inf, -2e8, 0.0, 4e8),
+                "fee": mostly(0.0, None, 2500.0),
+                "device_id": mostly("phone", None, "", "UNKNOWN", "tablet"),
+                "ip_address": mostly("10.0.0.1", None, f"10.0.1.{number}"),
+                "latitude": mostly(-31.625, None, -0.0, 0.0, math.nan),
+                "longitude": mostly(78.4, None, 78.401),
+            }
+        )
+    return rows
+
+
 def requests(spark: SparkSession, bodies: Iterable) -> DataFrame:
     """Requests that are numbered in order; a list stands for a body with that list of documents."""
     texts = (json.dumps({"docs": body}) if isinstance(body, list) else body for body in bodies)
@@ -116,9 +153,9 @@ class Definitions:
     def __init__(self, data_dir: str):
         self.connection = duckdb.connect()
         self._done: set[str] = set()
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            self.connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            self.connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
 
     def __getitem__(self, name: str) -> pa.Table:
         for step, text in sql_steps(name).items():

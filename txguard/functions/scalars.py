@@ -1,5 +1,6 @@
 """Literals, null handling and the lenient reading of numbers."""
 
+import json
 import re
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "UNKNOWN"
 NO_ACCOUNT = "-1"
+LOWEST_LONG = f"{-(2**63)}L"
+HIGHEST_LONG = f"{2**63 - 1}L"
 
 _PLAIN_TEXT = re.compile(r"[\w @.-]*", re.ASCII)
 _DECIMAL_TEXT = r"\A *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *\z"
@@ -26,6 +29,11 @@ def literal(value: str | float | bool | None) -> str:
     return f"'{value}'" if _PLAIN_TEXT.fullmatch(value) else f"string(X'{value.encode().hex()}')"
 
 
+def constant(numbers: Sequence, data_type: str) -> str:
+    """A long array of numbers. Spark folds this into one literal; in ``array(...)`` it would analyse each element."""
+    return f"from_json('{json.dumps(numbers, separators=(',', ':'))}', '{data_type}')"
+
+
 def quoted(name: str) -> str:
     """A column name that may hold any character."""
     return "`" + name.replace("`", "``") + "`"
@@ -53,6 +61,11 @@ def stacked(rows: Sequence[Mapping[str, str]]) -> str:
     return "inline(array(" + ", ".join(f"named_struct({fields})" for fields in structs) + "))"
 
 
+def integers_between(low: str, high: str) -> str:
+    """An array of the integers strictly between two others; null if there are none."""
+    return f"if({high} - ({low}) > 1, sequence({low} + 1, {high} - 1), NULL)"
+
+
 def evaluated_once(expression: str) -> str:
     """A costly column that later filters use. Spark copies a projection into each filter, but not a generator."""
     return f"explode(array({expression}))"
@@ -73,6 +86,11 @@ def round_half_up(number: str, decimals: int) -> str:
     return f"(floor(({number}) * 1e{decimals}D + 0.5D) / 1e{decimals}D)"
 
 
+def hash_sample(hashed: str, share: float) -> str:
+    """A condition that a share of all 64-bit hashes meets. Unlike ``sample`` it does not depend on partitioning."""
+    return "true" if share >= 1 else f"{hashed} < {int(share * 2**64) - 2**63}L"
+
+
 def category(text: str) -> str:
     """The text as a category: null and empty text read ``UNKNOWN``, anything else stays as it is."""
     return f"if({text} <> '', {text}, '{UNKNOWN}')"

@@ -9,7 +9,9 @@ DAY = 24 * HOUR
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
-_ISO_8601 = rf"\A(\d\d\d\d-\d\d-\d\d[T ]\d\d:\d\d)(:\d\d(?:[.,]\d+)?)?({_ZONE})?\z"
+_TO_THE_MINUTE = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
+_ISO_8601 = rf"\A({_TO_THE_MINUTE})(:\d\d(?:[.,]\d+)?)?({_ZONE})?\z"
+_READY_TO_CAST = rf"\A{_TO_THE_MINUTE}:\d\d(?:\.\d+)?(?:{_ZONE})\z"
 
 
 def to_micros(moment: datetime) -> int:
@@ -29,7 +31,7 @@ def timestamp(micros: int) -> str:
 
 
 def floor_div(number: str, divisor: int) -> str:
-    """Integer division that rounds down, also before the epoch."""
+    """Integer division toward minus infinity, as times before the epoch need it."""
     return f"(({number} - pmod({number}, {divisor}L)) div {divisor}L)"
 
 
@@ -55,4 +57,5 @@ def parse_timestamp(text: str) -> str:
     """
     minutes, seconds, zone = (f"regexp_extract({text}, r'{_ISO_8601}', {group})" for group in (1, 2, 3))
     seconds = f"coalesce(nullif(replace({seconds}, ',', '.'), ''), ':00')"
-    return f"try_cast(concat(nullif({minutes}, ''), {seconds}, coalesce(nullif({zone}, ''), 'Z')) AS timestamp)"
+    completed = f"concat(nullif({minutes}, ''), {seconds}, coalesce(nullif({zone}, ''), 'Z'))"
+    return f"try_cast(if({text} RLIKE r'{_READY_TO_CAST}', {text}, {completed}) AS timestamp)"

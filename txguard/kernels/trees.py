@@ -21,10 +21,15 @@ class Tree(NamedTuple):
 class Vectors:
     """A batch of feature vectors by column; one-hot slots are only spelled out when a tree tests them."""
 
-    def __init__(self, scaled: pa.Array, active_slots: pa.Array):
-        self.size = len(scaled)
-        self._columns = dict(enumerate(_transposed(scaled)))
-        self._active = _transposed(active_slots)
+    def __init__(self, numbers: np.ndarray, active_slots: np.ndarray):
+        self.size = len(numbers)
+        self._columns = dict(enumerate(np.ascontiguousarray(numbers.T)))
+        self._active = np.ascontiguousarray(active_slots.T)
+        self._n_numbers = numbers.shape[1]
+
+    @classmethod
+    def from_arrow(cls, scaled: pa.Array, active_slots: pa.Array) -> "Vectors":
+        return cls(as_matrix(scaled), as_matrix(active_slots))
 
     def column(self, slot: int) -> np.ndarray:
         if slot not in self._columns:
@@ -32,16 +37,19 @@ class Vectors:
         return self._columns[slot]
 
     def above(self, slot: int, split: float) -> np.ndarray:
-        column = self.column(slot)
-        return column if column.dtype == np.uint8 and 0 <= split < 1 else (column > split).view(np.uint8)
+        """1 where the slot is above the split, else 0."""
+        if slot >= self._n_numbers and 0 <= split < 1:
+            return self.column(slot)
+        return (self.column(slot) > split).view(np.uint8)
 
     def occupied_slots(self) -> list[int]:
-        return sorted({*self._columns, *np.unique(self._active[self._active >= 0]).tolist()})
+        return [*range(self._n_numbers), *np.unique(self._active[self._active >= 0]).tolist()]
 
 
-def _transposed(lists: pa.Array) -> np.ndarray:
+def as_matrix(lists: pa.Array) -> np.ndarray:
+    """Lists of equal length as the rows of a matrix."""
     values = lists.flatten().to_numpy()
-    return np.ascontiguousarray(values.reshape(len(lists), len(values) // max(len(lists), 1)).T)
+    return values.reshape(len(lists), len(values) // max(len(lists), 1))
 
 
 def reach_leaves(tree: Tree, vectors: Vectors) -> tuple[list[int], np.ndarray]:
@@ -50,18 +58,26 @@ def reach_leaves(tree: Tree, vectors: Vectors) -> tuple[list[int], np.ndarray]:
     Every split is tested on a whole column, which is several times faster than moving rows from node
     to node. Leaves to the right have higher positions, so a maximum picks the branch that was taken.
     """
+    slots, splits, lefts, rights, _ = tree
+    position_type = np.min_scalar_type(len(slots) // 2).type
     leaves: list[int] = []
-    position_type = np.min_scalar_type(len(tree.slots) // 2).type
 
-    def positions(node: int):
-        if tree.slots[node] is None:
+    def positions_below(node: int) -> np.ndarray | None:
+        if slots[node] is None:
             leaves.append(node)
-            return position_type(len(leaves) - 1)
-        left, right = positions(tree.lefts[node]), positions(tree.rights[node])
-        taken = vectors.above(tree.slots[node], tree.splits[node]) * right
-        return np.maximum(taken, left if left.ndim else np.full_like(taken, left), out=taken)
-
-    return leaves, np.broadcast_to(positions(0), vectors.size)
+            return None
+        first = len(leaves)
+        left = positions_below(lefts[node])
+        n_left = position_type(len(leaves) - first)
+        right = positions_below(rights[node])
+        goes_right = vectors.above(slots[node], splits[node])
+        if left is None and right is None:
+            return goes_right
+        taken = goes_right * (n_left if right is None else right + n_left)
+        return taken if left is None else np.maximum(taken, left, out=taken)
+
+    positions = positions_below(0)
+    return leaves, np.zeros(vectors.size, np.uint8) if positions is None else positions
 
 
 def mean_leaf_value(trees: Sequence[Tree], vectors: Vectors) -> np.ndarray:

@@ -70,7 +70,9 @@ class Forest:
         shared = self.shared_trees
 
         def evaluate(scaled: pa.Array, active_slots: pa.Array) -> pa.Array:
-            return pa.array(mean_leaf_value([Tree(*tree) for tree in shared.value], Vectors(scaled, active_slots)))
+            return pa.array(
+                mean_leaf_value([Tree(*tree) for tree in shared.value], Vectors.from_arrow(scaled, active_slots))
+            )
 
         return F.arrow_udf(evaluate, DoubleType())(*VECTOR)
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from txguard.functions.scalars import hash_sample
 from txguard.kernels.trees import Vectors, grow_isolation_tree
 from txguard.models.forest import MAX_NODES, Forest, with_feature_names
 from txguard.models.preprocessing import VECTOR, Preprocessor
@@ -87,7 +88,11 @@ class AnomalyModel:
     ) -> "AnomalyModel":
         """Fit on a written feature table, save the model in a new folder, and load it from there."""
         preprocessor = Preprocessor.fit(
-            features, folder / "preprocessing", settings.numeric_features, settings.min_frequency, settings.exact_scaling
+            features,
+            folder / "preprocessing",
+            settings.numeric_features,
+            settings.min_frequency,
+            settings.exact_scaling,
         )
         grow_forest(features, preprocessor, settings).write.parquet((folder / "forest").path)
         return cls(version, preprocessor, IsolationForest.load(folder / "forest"))
@@ -109,7 +114,7 @@ def grow_forest(features: DataFrame, preprocessor: Preprocessor, settings: Isola
     def grow(sample: pa.Table) -> pa.Table:
         tree_no = sample["tree_no"][0].as_py()
         sample = sample.sort_by("row_id")
-        vectors = Vectors(sample["scaled"].combine_chunks(), sample["active_slots"].combine_chunks())
+        vectors = Vectors.from_arrow(sample["scaled"].combine_chunks(), sample["active_slots"].combine_chunks())
         nodes = grow_isolation_tree(vectors, np.random.default_rng([seed, 1, tree_no]))
         nodes[0]["sample_row_ids"] = sample["row_id"].to_pylist()
         return pa.Table.from_pylist([{"tree_no": tree_no, **node} for node in nodes], schema)
@@ -139,8 +144,7 @@ def _tree_samples(features: DataFrame, preprocessor: Preprocessor, settings: Iso
     # Ten standard deviations more than are needed pass the filter on average.
     share = (len(positions) + 10 * sqrt(len(positions)) + 100) / max(n_rows, 1)
     order = f"xxhash64({settings.seed}L, row_id)"
-    candidates = features.where(f"{order} <= {int(share * 2**64) - 2**63}L") if share < 1 else features
-    pool = preprocessor.encode(candidates).selectExpr(
+    pool = preprocessor.encode(features.where(hash_sample(order, share))).selectExpr(
         "row_id", *VECTOR, f"row_number() OVER (ORDER BY {order}, row_id) AS pool_rank"
     )
     return pool.join(F.broadcast(seats), "pool_rank").drop("pool_rank")

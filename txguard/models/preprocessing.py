@@ -4,13 +4,13 @@ Vectors are kept compact, as ``scaled`` (the numbers) and ``active_slots`` (wher
 their size does not depend on the size of the vocabulary.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from txguard.models.scaler import Scaler, estimate_scales, fit_scales
+from txguard.models.scaler import Scale, Scaler, estimate_scales, fit_scales
 from txguard.models.vocabulary import (
     MIN_FREQUENCY,
     Vocabulary,
@@ -18,7 +18,7 @@ from txguard.models.vocabulary import (
     count_categories,
     write_vocabulary_table,
 )
-from txguard.schemas import NUMERIC_FEATURES
+from txguard.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, document_key
 from txguard.session import concurrently
 from txguard.storage.files import Location
 
@@ -56,6 +56,28 @@ class Preprocessor:
     def load(cls, folder: Location) -> "Preprocessor":
         return cls(Scaler.from_json((folder / "scaler.json").read_json()), Vocabulary.load(folder / "categories"))
 
+    @classmethod
+    def from_record(cls, spark: SparkSession, record: Mapping) -> "Preprocessor":
+        """Import parameters that were exported elsewhere as one JSON object, with features named by document key.
+
+        The object has the parallel lists ``num_cols``, ``medians``, ``center`` and ``scale``, the list
+        ``cat_cols``, and for each of those its ``cat_categories`` and the ``infrequent`` ones among them.
+        """
+        column_of = {document_key(name): name for name in CATEGORICAL_FEATURES}
+        numeric = zip(record["num_cols"], record["medians"], record["center"], record["scale"], strict=True)
+        entries = (
+            {
+                "feature_no": number,
+                "feature": column_of[key],
+                "category": category,
+                "infrequent": category in (record["infrequent"].get(key) or ()),
+            }
+            for number, key in enumerate(record["cat_cols"])
+            for category in record["cat_categories"][key]
+        )
+        scales = tuple(Scale(feature, *map(float, parameters)) for feature, *parameters in numeric)
+        return cls(Scaler(scales), Vocabulary.from_entries(spark, entries)[0])
+
     def save(self, folder: Location) -> None:
         (folder / "scaler.json").create_json(self.scaler.to_json())
         write_vocabulary_table(self.vocabulary.table, folder / "categories")

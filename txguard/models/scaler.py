@@ -6,14 +6,15 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from txguard.functions.scalars import columns, finite, literal, named
+from txguard.functions.scalars import constant, finite, literal, named, stacked
 from txguard.operators.percentiles import exact_percentiles
 from txguard.schemas import NUMERIC_FEATURES
 from txguard.storage.scratch import fetch_bounded
 
 _MAX_FEATURES = 10_000
 
-# The sketch is read at every 1/4000 of the ranks and is itself off by at most 1/4000 of them.
+# A KLL sketch of this size is off by about 0.01% of the ranks, and it is read at every 0.025% of them.
+_SKETCH_SIZE = 16_384
 _SKETCH_STEPS = 4000
 
 
@@ -87,12 +88,15 @@ def estimate_scales(features: DataFrame, names: Sequence[str] = NUMERIC_FEATURES
     Filling only inserts a run of medians into the sorted values, so the quartiles after filling can be
     read from the sketch of the unfilled ones.
     """
-    steps = ", ".join(str(step / _SKETCH_STEPS) for step in range(_SKETCH_STEPS + 1))
-    sketch = {
-        "n_values": "count(value)",
-        "n_missing": "count(*) - count(value)",
-        "grid": f"percentile_approx(value, from_json('[{steps}]', 'array<double>'), {_SKETCH_STEPS})",
-    }
+    steps = [step / _SKETCH_STEPS for step in range(_SKETCH_STEPS + 1)]
+    grid = f"if(n_values > 0, kll_sketch_get_quantile_double(sketch, {constant(steps, 'array<double>')}), NULL)"
+    totals, per_feature = {"n_rows": "count(*)"}, []
+    for number, name in enumerate(names):
+        value = finite(f"double({name})")
+        totals |= {
+            f"n_{number}": f"count({value})", f"sketch_{number}": f"kll_sketch_agg_double({value}, {_SKETCH_SIZE})"
+        }
+        per_feature.append({"feature_no": str(number), "n_values": f"n_{number}", "sketch": f"sketch_{number}"})
 
     def value_at(rank: str) -> str:
         step = f"int(rint(({rank}) / greatest(n_values - 1, 1) * {_SKETCH_STEPS}))"
@@ -109,8 +113,9 @@ def estimate_scales(features: DataFrame, names: Sequence[str] = NUMERIC_FEATURES
     }
     # One sketch per core rather than per input split keeps the final merge small.
     cores = features.sparkSession.sparkContext.defaultParallelism
-    values = feature_values(features, names).coalesce(cores).selectExpr("feature_no", f"{finite('value')} AS value")
-    return _parameters(values.groupBy("feature_no").agg(*columns(sketch)).selectExpr("*", *named(quartiles)), names)
+    sketches = features.coalesce(cores).selectExpr(*named(totals)).selectExpr("n_rows", stacked(per_feature))
+    grids = sketches.selectExpr("feature_no", "n_values", "n_rows - n_values AS n_missing", f"{grid} AS grid")
+    return _parameters(grids.selectExpr("*", *named(quartiles)), names)
 
 
 def _parameters(quartiles: DataFrame, names: Sequence[str]) -> DataFrame:

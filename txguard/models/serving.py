@@ -24,7 +24,9 @@ class ServingModel:
     @classmethod
     def load(cls, folder: Location) -> "ServingModel":
         description = (folder / "model.json").read_json()
-        parts = (lambda: Preprocessor.load(folder / "preprocessing"), lambda: SurrogateForest.load(folder / "surrogate"))
+        parts = (
+            lambda: Preprocessor.load(folder / "preprocessing"), lambda: SurrogateForest.load(folder / "surrogate")
+        )
         return cls(description["model_id"], *concurrently(folder.spark, *parts), Bands.from_record(description))
 
     def save(self, folder: Location) -> None:

@@ -99,7 +99,9 @@ class ModelTables:
         return self._rows("category_params", version)
 
     def preprocessor(self, version: str) -> Preprocessor:
-        scaler, (vocabulary, _) = concurrently(self.spark, lambda: self.scaler(version), lambda: self._vocabulary(version))
+        scaler, (vocabulary, _) = concurrently(
+            self.spark, lambda: self.scaler(version), lambda: self._vocabulary(version)
+        )
         return Preprocessor(scaler, vocabulary)
 
     def anomaly_model(self, version: str) -> AnomalyModel:
@@ -120,7 +122,10 @@ class ModelTables:
 
     def _nodes(self, version: str, kind: str) -> pa.Table:
         trees = self._rows("model_trees", version).where(f"model_kind = '{kind}'")
-        flat = trees.selectExpr("tree_id", "posexplode(nodes) AS (node_no, node)").selectExpr("tree_id", "node_no", "node.*")
+        flat = (
+            trees.selectExpr("tree_id", "posexplode(nodes) AS (node_no, node)")
+            .selectExpr("tree_id", "node_no", "node.*")
+        )
         nodes = fetch_bounded(flat, MAX_NODES, "tree nodes")
         if not nodes.num_rows:
             raise ModelNotFound(f"{self.data_dir} has no {kind} trees of model version {version!r}")
@@ -128,7 +133,10 @@ class ModelTables:
 
     def _with_forest(self, version: str, kind: str, forest_type: type[AnyForest]) -> tuple[Preprocessor, AnyForest]:
         scaler, (vocabulary, category_slots), nodes = concurrently(
-            self.spark, lambda: self.scaler(version), lambda: self._vocabulary(version), lambda: self._nodes(version, kind)
+            self.spark,
+            lambda: self.scaler(version),
+            lambda: self._vocabulary(version),
+            lambda: self._nodes(version, kind),
         )
         slots = pc.index_in(nodes["feature_name"], pa.array(scaler.slot_names + category_slots))
         if slots.null_count != nodes["feature_name"].null_count:

@@ -1,36 +1,17 @@
 """A small regression forest that imitates an isolation forest's normalised score, for serving."""
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from txguard.kernels.trees import Tree, Vectors, slot_contributions
-from txguard.models.forest import Forest, with_feature_names
-from txguard.models.isolation import AnomalyModel
+from txguard.models.forest import Forest
 from txguard.models.preprocessing import VECTOR
-from txguard.storage.scratch import new_folder
 
 _CONTRIBUTION_DECIMALS = 9
 
 
-@dataclass(frozen=True)
-class SurrogateSettings:
-    """The learner holds every eligible slot of every row. If the vector is wider than ``max_full_width``,
-    it is only offered the one-hot slots that the isolation forest tests, as no other can affect the target.
-    """
-
-    n_trees: int = 100
-    max_depth: int = 8
-    min_leaf_rows: int = 4
-    seed: int = 42
-    max_full_width: int = 2048
-
-
 class SurrogateForest(Forest):
     def node_values(self, tree: dict[str, list]) -> list[float]:
         return tree["mean_value"]
@@ -47,64 +28,23 @@ class SurrogateForest(Forest):
         """
         shared = self.shared_trees
         splits = self.nodes.select(["feature_name", "vector_no"]).drop_null()
-        tested = splits.group_by(splits.column_names).aggregate([]).sort_by([(name, "ascending") for name in splits.column_names])
+        tested = splits.group_by(splits.column_names).aggregate([]).sort_by(
+            [(name, "ascending") for name in splits.column_names]
+        )
         names, slots = tested["feature_name"].to_pylist(), tested["vector_no"].to_pylist()
 
         def explain(scaled: pa.Array, active_slots: pa.Array) -> pa.Array:
             trees = [Tree(*tree) for tree in shared.value]
-            credits = slot_contributions(trees, Vectors(scaled, active_slots), slots).round(_CONTRIBUTION_DECIMALS)
+            credits = (
+                slot_contributions(trees, Vectors.from_arrow(scaled, active_slots), slots).round(_CONTRIBUTION_DECIMALS)
+            )
             best = np.argsort(-credits, axis=1, kind="stable")[:, :limit]
             amounts = np.take_along_axis(credits, best, axis=1)
             raised = amounts > 0
             entries = pa.StructArray.from_arrays(
-                [pa.array(names, pa.string()).take(best[raised]), pa.array(amounts[raised])], ["feature_name", "contribution"]
+                [pa.array(names, pa.string()).take(best[raised]), pa.array(amounts[raised])],
+                ["feature_name", "contribution"],
             )
             return pa.ListArray.from_arrays(np.append(0, raised.sum(axis=1).cumsum()).astype(np.int32), entries)
 
         return F.arrow_udf(explain, "array<struct<feature_name: string, contribution: double>>")(*VECTOR)
-
-
-def fit_surrogate(
-    encoded: DataFrame, target: str, model: AnomalyModel, settings: SurrogateSettings = SurrogateSettings()
-) -> SurrogateForest:
-    """Learn ``target``, a score from 0 to 1, from all encoded rows with MLlib's random forest."""
-    spark = encoded.sparkSession
-    slots, vector = _learner_input(model, settings.max_full_width)
-    learner = RandomForestRegressor(
-        labelCol=target,
-        numTrees=settings.n_trees,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        featureSubsetStrategy="all",
-        seed=settings.seed,
-    )
-    saved = new_folder(spark, "regression-forest")
-    learner.fit(encoded.select(array_to_vector(F.expr(vector)).alias("features"), target)).save(saved.path)
-
-    nodes = (
-        spark.read.parquet((saved / "data").path)
-        .selectExpr("treeID", "nodeData.*", "nodeData.leftChild >= 0 AS splits")
-        .selectExpr(
-            "treeID AS tree_no",
-            "id AS node_no",
-            f"if(splits, from_json('{slots}', 'array<int>')[split.featureIndex], NULL) AS vector_no",
-            "if(splits, split.leftCategoriesOrThreshold[0], NULL) AS split_value",
-            "if(splits, leftChild, NULL) AS left_no",
-            "if(splits, rightChild, NULL) AS right_no",
-            "rawCount AS n_rows",
-            "least(greatest(prediction, 0D), 1D) AS mean_value",
-        )
-    )
-    return SurrogateForest.from_table(with_feature_names(nodes, model.preprocessor))
-
-
-def _learner_input(model: AnomalyModel, max_full_width: int) -> tuple[list[int], str]:
-    """The eligible slots, and an expression for the array of their values, which the learner needs finite."""
-    preprocessor = model.preprocessor
-    numbers = "transform(scaled, value -> least(greatest(value, -1e307D), 1e307D))"
-    if preprocessor.width <= max_full_width:
-        return list(range(preprocessor.width)), f"concat({numbers}, {preprocessor.one_hot})"
-    tested = model.forest.nodes["vector_no"].drop_null().unique().to_pylist()
-    one_hot = sorted(slot for slot in tested if slot >= preprocessor.n_numeric)
-    ones = f"transform(from_json('{one_hot}', 'array<int>'), slot -> double(array_contains(active_slots, slot)))"
-    return [*range(preprocessor.n_numeric), *one_hot], f"concat({numbers}, {ones})"

@@ -56,7 +56,9 @@ def count_categories(payments: DataFrame, min_frequency: int = MIN_FREQUENCY) ->
     """Fit a vocabulary table: frequent categories get slots in code point order, the rest share the next one."""
     counts = category_values(payments).groupBy("feature_no", "category").count()
     marked = counts.selectExpr("*", f"count < {min_frequency} AS infrequent", f"int(count >= {min_frequency}) AS slots")
-    numbered = with_running_by_range(marked, ["feature_no"], ["infrequent", "category"], [Running("taken", "sum", "slots")])
+    numbered = with_running_by_range(
+        marked, ["feature_no"], ["infrequent", "category"], [Running("taken", "sum", "slots")]
+    )
     return numbered.selectExpr(
         f"{feature_name(CATEGORICAL_FEATURES)} AS feature",
         "category",
@@ -95,7 +97,9 @@ class Vocabulary:
         inline = {row.feature: {} for row in sizes if row.entries <= _MAX_INLINE_CATEGORIES}
         for row in table.where(table.feature.isin(*inline)).collect():
             inline[row.feature][row.category] = row.slot_no
-        return cls(table, tuple(FeatureSlots(row.feature, row.width, row.size, inline.get(row.feature)) for row in sizes))
+        return cls(
+            table, tuple(FeatureSlots(row.feature, row.width, row.size, inline.get(row.feature)) for row in sizes)
+        )
 
     @classmethod
     def from_entries(cls, spark: SparkSession, entries: Iterable[dict]) -> tuple["Vocabulary", list[str]]:
@@ -108,7 +112,9 @@ class Vocabulary:
             slots = {entry["category"]: min(number, len(labels)) for number, entry in enumerate(listed)}
             labels += ["infrequent"] * (len(listed) > len(labels))
             size = sum(len(value.encode()) + _BYTES_PER_ENTRY for value in slots)
-            features.append(FeatureSlots(feature, len(labels), size, slots if len(slots) <= _MAX_INLINE_CATEGORIES else None))
+            features.append(
+                FeatureSlots(feature, len(labels), size, slots if len(slots) <= _MAX_INLINE_CATEGORIES else None)
+            )
             names += [f"cat__{feature}_{label}".translate(str.maketrans(_NAME_REPLACEMENTS)) for label in labels]
             rows += [{**entry, "slot_no": slots[entry["category"]]} for entry in listed]
         table = spark.createDataFrame(pa.table({name: [row.get(name) for row in rows] for name in _FIELDS}), _SCHEMA)
@@ -121,7 +127,9 @@ class Vocabulary:
     @cached_property
     def offsets(self) -> dict[str, int]:
         """Each feature's first slot, counted from the first categorical one."""
-        return {slots.feature: sum(s.width for s in self.features[:number]) for number, slots in enumerate(self.features)}
+        return {
+            slots.feature: sum(s.width for s in self.features[:number]) for number, slots in enumerate(self.features)
+        }
 
     @property
     def width(self) -> int:
@@ -136,8 +144,12 @@ class Vocabulary:
                 slot = f"try_element_at(map({entries}), {feature})"
             else:
                 slot = f"_slot_of_{feature}"
-                listed = self.table.where(f"feature = '{feature}'").selectExpr(f"category AS {feature}", f"slot_no AS {slot}")
-                joined = joined.join(listed.hint("broadcast") if size_in_bytes <= _MAX_BROADCAST_BYTES else listed, feature, "left")
+                listed = self.table.where(f"feature = '{feature}'").selectExpr(
+                    f"category AS {feature}", f"slot_no AS {slot}"
+                )
+                joined = joined.join(
+                    listed.hint("broadcast") if size_in_bytes <= _MAX_BROADCAST_BYTES else listed, feature, "left"
+                )
             active.append(f"coalesce({first_slot + self.offsets[feature]} + {slot}, -1)")
         with_slots = joined.selectExpr("*", f"CAST(array({', '.join(active)}) AS array<int>) AS active_slots")
         return with_slots.drop(*(f"_slot_of_{slots.feature}" for slots in self.features if slots.inline is None))

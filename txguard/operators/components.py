@@ -40,7 +40,9 @@ def connected_components(links: DataFrame, max_remainder_links: int = _MAX_REMAI
     leaders = links.coalesce(1).mapInArrow(merge_remainder, f"node {node_type}, leader {node_type}")
     for renaming in reversed(renamings):
         final = leaders.selectExpr("node AS leader", "leader AS final")
-        followed = renaming.join(final, "leader", "left").selectExpr("node", "coalesce(final, leader) AS leader", "degree")
+        followed = renaming.join(final, "leader", "left").selectExpr(
+            "node", "coalesce(final, leader) AS leader", "degree"
+        )
         leaders = materialize(followed, "components")
 
     components = leaders.groupBy("leader").agg(*columns({"lowest": "min(node)", "size": "count(*)"}))

@@ -4,19 +4,25 @@ The choice rests on a bounded sample. It only decides how work is divided: any s
 cuts give the same results.
 """
 
-import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
+from math import isqrt
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from txguard.functions.scalars import constant
+from txguard.functions.times import floor_div
+
 MIN_HOT_ROWS_SETTING = "spark.txguard.minHotKeyRows"
 
 _DEFAULT_MIN_HOT_ROWS = 20_000
 _SAMPLE_ROWS_PER_PARTITION = 250
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 8
 _MAX_PARTITIONS = 4096
+_MAX_SLICES = 8192
+_MAX_GRID_CELLS = 65_536
 
 
 @dataclass(frozen=True)
@@ -25,20 +31,32 @@ class Cuts:
 
     positions: tuple[tuple[int, int], ...]
 
-    def transformed(self, factor: int, offsets: Iterable[int]) -> "Cuts":
-        """The cuts for rows that reappear at ``factor * time + offset`` for each of the offsets."""
-        return Cuts(tuple(sorted({(factor * time + offset, tie) for offset in offsets for time, tie in self.positions})))
-
-    def at_most(self, count: int) -> "Cuts":
-        """An evenly spaced selection of these cuts."""
-        return Cuts(self.positions[:: -(-len(self.positions) // max(count, 1))])
+    def transformed(self, factor: int, offsets: Collection[int]) -> "Cuts":
+        """As many cuts for rows that each reappear at ``factor * time + offset``, for all the offsets."""
+        moved = sorted((factor * time + offset, tie) for offset in offsets for time, tie in self.positions)
+        return Cuts(tuple(moved[:: len(offsets)]))
 
     def slice_of(self, time: str, tie: str) -> str:
-        """The number of cuts at or before a position, found by binary search."""
-        cuts = f"from_json('{json.dumps(self.positions)}', 'array<array<bigint>>')"
+        """An expression for the number of cuts at or before a position.
+
+        Most positions lie in a cell of a regular grid that no cut crosses, and are simply looked up. Only
+        the others take the binary search, which Spark interprets.
+        """
         steps = ", ".join(str(1 << bit) for bit in reversed(range(len(self.positions).bit_length())))
-        advance = f"if(get({cuts}, _passed + _step - 1) <= array({time}, {tie}), _passed + _step, _passed)"
-        return f"aggregate(array({steps}), 0, (_passed, _step) -> {advance})"
+        cut = f"get({constant(self.positions, 'array<array<bigint>>')}, _passed + _step - 1)"
+        advance = f"if({cut} <= array({time}, {tie}), _passed + _step, _passed)"
+        return f"coalesce({self._looked_up(time)}, aggregate(array({steps}), 0, (_passed, _step) -> {advance}))"
+
+    def _looked_up(self, time: str) -> str:
+        """The grid spans the middle of the cuts plus a margin, so that stray timestamps do not coarsen it."""
+        times = [cut_time for cut_time, _ in self.positions]
+        low, high = times[len(times) // 10], times[-1 - len(times) // 10]
+        n_cells = min(32 * len(times), _MAX_GRID_CELLS)
+        origin, cell_width = low - (high - low) // 4, 3 * (high - low) // (2 * n_cells) + 1
+        cuts_before = np.searchsorted(times, origin + cell_width * np.arange(n_cells + 1)).tolist()
+        slices = [start if start == end else None for start, end in pairwise(cuts_before)]
+        cell = floor_div(f"({time} - ({origin}L))", cell_width)
+        return f"get({constant(slices, 'array<int>')}, try_cast({cell} AS int))"
 
 
 @dataclass(frozen=True)
@@ -69,8 +87,10 @@ def find_hot_keys(rows: DataFrame, n_rows: int, key: str, orders: Sequence[tuple
     hot = candidates[counts / fraction > max(min_rows, n_rows / partitions)]
     if not hot.size:
         return None
+    # Slices pass totals to one another, and those must stay few next to the rows themselves.
+    n_slices = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES, isqrt(n_rows // hot.size) // 2 + 1)
     chosen = np.isin(hashes, hot)
-    step = max(1, int(chosen.sum()) // (partitions * _SLICES_PER_PARTITION))
+    step = -(-int(chosen.sum()) // n_slices)
     cuts = (
         Cuts(tuple(sorted(zip(times[chosen].tolist(), ties[chosen].tolist()))[::step]))
         for times, ties in zip(parts[::2], parts[1::2])

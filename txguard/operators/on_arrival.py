@@ -9,21 +9,17 @@ arrived in earlier slices has shrunk to a few rows per event-time slice.
 """
 
 from collections.abc import Iterator, Sequence
-from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, LongType, StringType
 
-from txguard.functions.scalars import columns, named, stacked
+from txguard.functions.scalars import HIGHEST_LONG, LOWEST_LONG, columns, named, stacked
 from txguard.kernels.ranges import arrived_totals, arrived_values, first_at_or_after, group_numbers, whole_groups
 from txguard.operators.hot_keys import Cuts, find_hot_keys
 from txguard.operators.measures import Measure, Terms, change_columns, distinct_measures
 
-_BEFORE_ALL = f"{-(2**63)}L"
-_AFTER_ALL = f"{2**63 - 1}L"
-
 
 def measure_on_arrival(
     rows: DataFrame,
@@ -52,18 +48,21 @@ def measure_on_arrival(
         f"unix_micros({time}) AS _at",
         f"unix_micros({arrival}) AS _arrival",
         f"bigint({tie}) AS _tie",
-        *named({start: f"greatest(unix_micros({time}) - {w}L, unix_micros({oldest}))" for w, start in windows.starts.items()}),
+        *named(
+            {
+                start: f"greatest(unix_micros({time}) - {w}L, unix_micros({oldest}))"
+                for w, start in windows.starts.items()
+            }
+        ),
         *named(windows.terms.columns),
         *named({value: f"string({measure.value})" for value, measure in windows.distinct.items()}),
     )
-    n_rows = windows.terms.n_rows
-    hot_keys = find_hot_keys(prepared, n_rows, "_key", [("_at", "_tie"), ("_arrival", "_tie")])
+    hot_keys = find_hot_keys(prepared, windows.terms.n_rows, "_key", [("_at", "_tie"), ("_arrival", "_tie")])
     is_hot = hot_keys.include("_key") if hot_keys else "false"
     measured = windows.shares(prepared.where(f"NOT {is_hot}").selectExpr("*", "0 AS _part"))
     if hot_keys:
-        # The summaries grow with the square of the number of slices, and must not outgrow the rows.
-        by_time, by_arrival = (cuts.at_most(isqrt(n_rows // len(hot_keys.hashes)) // 2) for cuts in hot_keys.cuts)
-        measured = measured.union(windows.merge(windows.shares(windows.slice(prepared.where(is_hot), by_time, by_arrival))))
+        parts = windows.slice(prepared.where(is_hot), *hot_keys.cuts)
+        measured = measured.union(windows.merge(windows.shares(parts)))
     return measured.selectExpr("_row.*", *named(windows.results()))
 
 
@@ -75,7 +74,9 @@ class _Windows:
         self.enough = max(count_distinct_to, 1)
         self.distinct = distinct_measures(measures)
         self.starts = {width: f"_start{width}" for width in sorted({measure.width for measure in measures})}
-        self.totals = {measure: names for measure, names in change_columns(measures, terms).items() if terms.of(measure)}
+        self.totals = {
+            measure: names for measure, names in change_columns(measures, terms).items() if terms.of(measure)
+        }
 
     def slice(self, prepared: DataFrame, by_time: Cuts, by_arrival: Cuts) -> DataFrame:
         """Send each row to the parts that need it: event-time slices from 0 up, arrival slices from -1 down."""
@@ -84,13 +85,19 @@ class _Windows:
             "*",
             f"{by_time.slice_of('_at', '_tie')} AS _time_slice",
             f"{by_arrival.slice_of('_arrival', '_tie')} AS _arrival_slice",
-            *(f"{by_time.slice_of(f'{start} - 1', _AFTER_ALL)} AS {start}_slice" for start in starts),
+            *(f"{by_time.slice_of(f'{start} - 1', HIGHEST_LONG)} AS {start}_slice" for start in starts),
         )
         content = {name: name for name in (*self.terms.columns, *self.distinct)}
         own = {"_part": "_time_slice", "_at": "_at", **{start: start for start in starts}, **content}
-        between = {"_part": "-1 - _arrival_slice", "_at": "_time_slice", **{s: f"{s}_slice + 1" for s in starts}, **content}
+        between = {
+            "_part": "-1 - _arrival_slice", "_at": "_time_slice", **{s: f"{s}_slice + 1" for s in starts}, **content
+        }
         far_ends = [
-            {"_part": f"if({start}_slice < _time_slice AND _row IS NOT NULL, {start}_slice, NULL)", "_at": "_at", start: start}
+            {
+                "_part": f"if({start}_slice < _time_slice AND _row IS NOT NULL, {start}_slice, NULL)",
+                "_at": "_at",
+                start: start,
+            }
             for start in starts
         ]
         copies = located.selectExpr("_row", "_key", "_arrival", "_tie", stacked([own, between, *far_ends]))
@@ -117,7 +124,9 @@ class _Windows:
                 .where(" OR ".join(f"{value} IS NOT NULL" for value in self.distinct))
                 .groupBy(*cell, "_of", *self.distinct)
                 .agg(*columns({"_arrival_slice": "min(_arrival_slice)"}))
-                .selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(cell)}, _of ORDER BY _arrival_slice) AS _rank")
+                .selectExpr(
+                    "*", f"row_number() OVER (PARTITION BY {', '.join(cell)}, _of ORDER BY _arrival_slice) AS _rank"
+                )
                 .where(f"_rank <= {self.enough}")
                 .selectExpr(*cell, "_arrival_slice", f"{last_slice} AS _until", *self.distinct)
             )
@@ -126,7 +135,7 @@ class _Windows:
             "_key",
             "explode(sequence(-1 - _until, -2 - _arrival_slice)) AS _part",
             "_time_slice AS _at",
-            f"{_BEFORE_ALL} AS _arrival",
+            f"{LOWEST_LONG} AS _arrival",
             "0L AS _tie",
             *self.terms.columns,
             *self.distinct,
@@ -147,7 +156,9 @@ class _Windows:
             for batch in whole_groups(batches, ["_key", "_part"]):
                 groups, times = group_numbers(batch, ["_key", "_part"]), batch["_at"].to_numpy()
                 ranks = np.lexsort([batch["_tie"].to_numpy(), batch["_arrival"].to_numpy()]).argsort()
-                ends = np.where(batch["_part"].to_numpy() < 0, first_at_or_after(groups, times, times), range(len(batch)))
+                ends = np.where(
+                    batch["_part"].to_numpy() < 0, first_at_or_after(groups, times, times), range(len(batch))
+                )
                 lows = np.minimum([first_at_or_after(groups, times, batch[start].to_numpy()) for start in starts], ends)
                 weights = np.array([batch[term].to_numpy() for term in terms], np.int64).reshape(len(terms), len(batch))
                 sums = arrived_totals(ranks, weights.T, lows, np.broadcast_to(ends, lows.shape))
@@ -155,11 +166,17 @@ class _Windows:
                     "_tie": batch["_tie"],
                     "_row": batch["_row"],
                     **{name: sums[window, :, term] for name, (window, term) in totals.items()},
-                    **{name: arrived_values(ranks, batch[name], lows[window], ends, enough) for name, window in distinct.items()},
+                    **{
+                        name: arrived_values(ranks, batch[name], lows[window], ends, enough)
+                        for name, window in distinct.items()
+                    },
                 }
                 yield pa.record_batch(shares).filter(batch["_row"].is_valid())
 
-        filled = {**{start: f"coalesce({start}, {_AFTER_ALL})" for start in starts}, **{t: f"coalesce({t}, 0L)" for t in terms}}
+        filled = {
+            **{start: f"coalesce({start}, {HIGHEST_LONG})" for start in starts},
+            **{t: f"coalesce({t}, 0L)" for t in terms},
+        }
         ordered = (
             parts.selectExpr("_tie", "_row", "_key", "_part", "_at", "_arrival", *named(filled), *distinct)
             .repartition("_key", "_part")

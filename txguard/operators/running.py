@@ -41,7 +41,10 @@ def with_running(
         *columns({running.column: f"{running.function}({running.column})" for running in aggregates})
     )
     carried = totals.selectExpr(
-        *by, "_slice", "true AS _carried", *named({running.column: running.over(by, ["_slice"]) for running in aggregates})
+        *by,
+        "_slice",
+        "true AS _carried",
+        *named({running.column: running.over(by, ["_slice"]) for running in aggregates}),
     )
     results = {running.name: running.over([*by, "_slice"], order, ["_carried DESC"]) for running in aggregates}
     return (

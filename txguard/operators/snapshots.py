@@ -10,8 +10,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from txguard.functions.scalars import columns, named, stacked
-from txguard.functions.times import MINUTE, period_no, timestamp, to_micros
-from txguard.operators.measures import Distinct, Measure, Sum, Terms, change_columns, distinct_measures
+from txguard.functions.times import MINUTE, timestamp, to_micros
+from txguard.operators.measures import Distinct, Measure, Sum
 
 # A sketch is exact up to 2 ** 14 values and has a standard error of 0.8% beyond.
 SKETCH_SIZE_BITS = 14
@@ -57,78 +57,3 @@ def snapshot_at(
         values = stacked([{measure.name: within(measure, measure.value)} for measure in exact])
         contributions = contributions.unionByName(recent(exact).selectExpr(key, values).distinct(), True)
     return contributions.groupBy(key).agg(*columns(results)).selectExpr(key, f"{timestamp(now)} AS as_of", *results)
-
-
-def snapshots_over_time(
-    rows: DataFrame, key: str, time: str, arrival: str, measures: Sequence[Measure], wanted: DataFrame
-) -> DataFrame:
-    """Replay the lookup for each different pair of non-null key and whole minute ``as_of`` in ``wanted``.
-
-    A refresh sees only the rows that arrived before it. The result has the key, ``as_of``, the measures,
-    and ``matched``, which tells whether the key had any row in the widest window.
-
-    A row counts during one run of minutes, so it becomes a change at either end of that run. Changes are
-    summed per key and minute before they are ordered: however busy a key is, its window partition has at
-    most one row per minute.
-    """
-    if any(measure.width % MINUTE for measure in measures):
-        raise ValueError("a lookup that is refreshed by the minute needs windows of whole minutes")
-    usable = rows.where(f"{key} IS NOT NULL AND {time} IS NOT NULL")
-    terms = Terms(usable, measures)
-    distinct = distinct_measures(measures)
-    prepared = usable.selectExpr(
-        key,
-        f"{period_no(arrival, MINUTE)} + 1 AS _seen",
-        f"{period_no(time, MINUTE)} + 1 AS _dated",
-        *named(terms.columns),
-        *named({value: measure.value for value, measure in distinct.items()}),
-    )
-    changes = change_columns(measures, terms)
-    additive = [(change, term, m.width) for m in measures for change, term in zip(changes[m], terms.of(m))]
-    events = _additive_changes(prepared, key, [*additive, ("_present", "1L", max(m.width for m in measures))])
-    if distinct:
-        events = events.unionByName(_distinct_changes(prepared, key, distinct, changes), allowMissingColumns=True)
-    probes = wanted.where(f"{key} IS NOT NULL").selectExpr(key, f"{period_no('as_of', MINUTE)} AS _minute", "1L AS _wanted")
-
-    summed = ["_present", *(change for parts in changes.values() for change in parts)]
-    so_far = f"OVER (PARTITION BY {key} ORDER BY _minute ROWS UNBOUNDED PRECEDING)"
-    results = {m.name: terms.result(m, [f"sum({change}) {so_far}" for change in changes[m]]) for m in measures}
-    return (
-        events.unionByName(probes, allowMissingColumns=True)
-        .groupBy(key, "_minute")
-        .agg(*columns({name: f"sum({name})" for name in ("_wanted", *summed)}))
-        .selectExpr(key, "_minute", "_wanted", f"coalesce(sum(_present) {so_far}, 0L) > 0 AS matched", *named(results))
-        .where("_wanted IS NOT NULL")
-        .selectExpr(key, f"timestamp_micros(_minute * {MINUTE}L) AS as_of", "matched", *results)
-    )
-
-
-def _additive_changes(prepared: DataFrame, key: str, additive: Sequence[tuple[str, str, int]]) -> DataFrame:
-    """A row enters when it is first seen and leaves each window in turn, at once if it came too late for it."""
-    entry = {"_minute": "_seen"}
-    exits: dict[int, dict[str, str]] = {}
-    for change, term, width in additive:
-        entry[change] = term
-        exits.setdefault(width, {"_minute": f"greatest(_seen, _dated + {width // MINUTE})"})[change] = f"-{term}"
-    return prepared.selectExpr(key, stacked([entry, *exits.values()]))
-
-
-def _distinct_changes(
-    prepared: DataFrame, key: str, distinct: dict[str, Distinct], changes: dict[Measure, list[str]]
-) -> DataFrame:
-    """A value counts once during overlapping runs: each run is trimmed to what the earlier ones leave open."""
-    runs = stacked([{"_until": f"_dated + {measure.width // MINUTE}", value: value} for value, measure in distinct.items()])
-    covered = (
-        f"max(_until) OVER (PARTITION BY {key}, {', '.join(distinct)} "
-        "ORDER BY _seen ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
-    signs = {changes[measure][0]: f"if({value} IS NULL, NULL, _sign)" for value, measure in distinct.items()}
-    return (
-        prepared.selectExpr(key, "_seen", runs)
-        .groupBy(key, *distinct, "_seen")
-        .agg(*columns({"_until": "max(_until)"}))
-        .selectExpr("*", f"greatest(_seen, {covered}) AS _from")
-        .where("_from < _until")
-        .selectExpr(key, *distinct, stacked([{"_minute": "_from", "_sign": "1L"}, {"_minute": "_until", "_sign": "-1L"}]))
-        .selectExpr(key, "_minute", *named(signs))
-    )

@@ -5,137 +5,164 @@ measure is instead what has entered the window minus what has left it, two runni
 pass. A distinct value enters with an occurrence that has no predecessor within the width, and leaves
 with one that has no successor within it.
 
-Ordinary keys need a single shuffle. Hot keys become a timeline of entries and exits that is cut into
-slices, so no task ever holds more than a slice, whatever the width of the window.
+An ordinary key is one window partition. A hot key is cut into slices, and each slice is given context
+from the earlier ones: a copy of whatever leaves a window during the slice, and mere totals of whatever
+stays in a window throughout. So a partition stays small however wide the window is, and the payload is
+shuffled only once.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from txguard.functions.scalars import columns, named, quoted, stacked
-from txguard.functions.times import floor_div
-from txguard.operators.hot_keys import Cuts, find_hot_keys
-from txguard.operators.measures import Distinct, Measure, Terms, change_columns, distinct_measures
-from txguard.operators.running import Running, with_running
+from txguard.functions.scalars import LOWEST_LONG, columns, integers_between, named, quoted, stacked
+from txguard.operators.hot_keys import HotKeys, find_hot_keys
+from txguard.operators.measures import Measure, Terms, distinct_measures
 
 
-def with_trailing(rows: DataFrame, key: str, time: str, tie: str, measures: Sequence[Measure]) -> DataFrame:
-    """Add one column per measure to ``rows``, replacing any of the same name.
+def with_trailing(
+    rows: DataFrame, key: str, time: str, tie: str, measures: Sequence[Measure], keep: Sequence[str] | None = None
+) -> DataFrame:
+    """The columns to ``keep``, by default all, and one per measure, which replaces any of the same name.
 
     A row's window holds the rows of its ``key`` that come earlier by ``(time, tie)`` and are at most the
     measure's width older; never the row itself. Rows without a time get zeros and are in no window.
     ``key``, ``time`` and ``tie`` are SQL expressions; ``tie`` must be a unique, non-null integer.
     """
-    terms = Terms(rows, measures)
-    carried = [quoted(name) for name in rows.columns if name not in {measure.name for measure in measures}]
+    terms, distinct = Terms(rows, measures), distinct_measures(measures)
+    carried = [quoted(name) for name in keep or rows.columns if name not in {measure.name for measure in measures}]
     prepared = rows.selectExpr(
         *carried,
         f"{key} AS _key",
         f"unix_micros({time}) AS _at",
         f"bigint({tie}) AS _tie",
         *named(terms.columns),
-        *named({column: measure.value for column, measure in distinct_measures(measures).items()}),
+        *named({value: measure.value for value, measure in distinct.items()}),
     )
-    hot_keys = find_hot_keys(prepared, terms.n_rows, "_key", [("_at", "_tie")])
-    if hot_keys is None:
-        return _by_whole_key(prepared, carried, measures, terms)
-    is_hot = f"(_at IS NOT NULL AND {hot_keys.include('_key')})"
-    ordinary = _by_whole_key(prepared.where(f"NOT {is_hot}"), carried, measures, terms)
-    return ordinary.union(_by_slice(prepared.where(is_hot), carried, measures, terms, hot_keys.cuts[0]))
+    if hot_keys := find_hot_keys(prepared, terms.n_rows, "_key", [("_at", "_tie")]):
+        parts = _Slicer(prepared, measures, terms, hot_keys).parts()
+    else:
+        parts = _own_rows(prepared, "0")
+    return _measure(parts, carried, measures, terms)
 
 
-def _by_whole_key(prepared: DataFrame, carried: list[str], measures: Sequence[Measure], terms: Terms) -> DataFrame:
-    """One window partition per key. Each untimed row is a partition of its own, so they cannot pile up."""
-    group = "_key, _untimed"
-    rows = prepared.selectExpr("*", "if(_at IS NULL, _tie, NULL) AS _untimed").repartition("_key", "_untimed")
+def _own_rows(prepared: DataFrame, part: str) -> DataFrame:
+    """Each untimed row is a part of its own, so that they cannot pile up."""
+    return prepared.selectExpr("*", f"{part} AS _part", "if(_at IS NULL, _tie, NULL) AS _untimed", "true AS _is_own")
 
+
+def _measure(parts: DataFrame, carried: Sequence[str], measures: Sequence[Measure], terms: Terms) -> DataFrame:
+    """Evaluate the windows within each part.
+
+    The rows are sorted several times. Leading with a hash makes comparing them cheap, and packing the
+    carried columns into a struct makes copying them cheap.
+    """
+    packed = [f"* EXCEPT ({', '.join(carried)})", f"struct({', '.join(carried)}) AS _row"]
+    part = "PARTITION BY _hash, _key, _part, _untimed"
     flows = {measure: [(term, term) for term in terms.of(measure)] for measure in measures}
+    marks = {}
     for value, measure in distinct_measures(measures).items():
-        occurrences = f"OVER (PARTITION BY {group}, {value} ORDER BY _at, _tie)"
-        rows = rows.selectExpr(
-            "*",
-            f"if({value} IS NULL OR _at - lag(_at) {occurrences} <= {measure.width}L, 0L, 1L) AS {value}_enters",
-            f"if({value} IS NULL OR lead(_at) {occurrences} - _at <= {measure.width}L, 0L, 1L) AS {value}_leaves",
-        )
+        occurrences = f"OVER ({part}, {value} ORDER BY _at, _tie)"
+        has_predecessor = f"_at - lag(_at) {occurrences} <= {measure.width}L"
+        has_successor = f"lead(_at) {occurrences} - _at <= {measure.width}L"
+        staying = f"{value}_staying" if f"{value}_staying" in parts.columns else "0L"
+        marks[f"{value}_enters"] = f"if({value} IS NULL, {staying}, if({has_predecessor}, 0L, 1L))"
+        marks[f"{value}_leaves"] = f"if({value} IS NULL OR {has_successor}, 0L, 1L)"
         flows[measure] = [(f"{value}_enters", f"{value}_leaves")]
 
-    earlier = f"OVER (PARTITION BY {group} ORDER BY _at, _tie ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier = f"OVER ({part} ORDER BY _at, _tie ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     entered = {f"{enters}_total": f"sum({enters}) {earlier}" for pairs in flows.values() for enters, _ in pairs}
     results = {}
     for measure, pairs in flows.items():
-        expired = (
-            f"OVER (PARTITION BY {group} ORDER BY _at RANGE BETWEEN UNBOUNDED PRECEDING AND {measure.width + 1}L PRECEDING)"
-        )
+        expired = f"OVER ({part} ORDER BY _at RANGE BETWEEN UNBOUNDED PRECEDING AND {measure.width + 1}L PRECEDING)"
         inside = [f"{enters}_total - coalesce(sum({leaves}) {expired}, 0L)" for enters, leaves in pairs]
         results[measure.name] = terms.result(measure, inside)
-    return rows.selectExpr("*", *named(entered)).selectExpr(*carried, *named(results))
+    return (
+        parts.selectExpr(*packed, "xxhash64(_key, _part, _untimed) AS _hash")
+        .repartition("_hash")
+        .selectExpr("*", *named(marks))
+        .selectExpr("*", *named(entered))
+        .selectExpr("_row", "_is_own", *named(results))
+        .where("_is_own")
+        .selectExpr("_row.*", *map(quoted, results))
+    )
 
 
-def _by_slice(prepared: DataFrame, carried: list[str], measures: Sequence[Measure], terms: Terms, cuts: Cuts) -> DataFrame:
-    """Running totals over a sliced timeline of changes.
+class _Slicer:
+    """Divides the hot keys' rows into slices and works out each slice's context.
 
-    The timeline counts half microseconds: a row lies at an even ``_tick``, and its exit at the odd one
-    right after the last instant whose window still holds it.
+    The cuts lie on a scale of half microseconds: a row is at an even tick, and its exit from a window at
+    the odd one after the last instant whose window still holds it. They balance rows and exits together.
     """
-    changes = change_columns(measures, terms)
-    events = _row_events(prepared, carried, changes, terms)
-    if distinct := distinct_measures(measures):
-        events = events.unionByName(_distinct_events(prepared, distinct, changes), allowMissingColumns=True)
-
-    slices = cuts.transformed(2, {0, *(2 * measure.width + 1 for measure in measures)})
-    totals = [Running(f"{change}_total", "sum", change) for parts in changes.values() for change in parts]
-    timeline = with_running(events, ["_key"], ["_tick", "_tie", "_after_row"], totals, slices.slice_of("_tick", "_tie"))
-    results = {
-        measure.name: terms.result(measure, [f"{change}_total" for change in parts]) for measure, parts in changes.items()
-    }
-    return timeline.where("NOT _after_row").selectExpr(*carried, *named(results))
-
-
-def _row_events(prepared: DataFrame, carried: list[str], changes: dict[Measure, list[str]], terms: Terms) -> DataFrame:
-    """Each row with what it adds to the sums and counts, and one event per width that takes this back."""
-    entry = {"_tick": "2 * _at", "_after_row": "false"}
-    exits: dict[int, dict[str, str]] = {}
-    for measure, parts in changes.items():
-        for change, term in zip(parts, terms.of(measure)):
-            entry[change] = term
-            leaving = exits.setdefault(measure.width, {"_tick": f"2 * (_at + {measure.width}L) + 1", "_after_row": "true"})
-            leaving[change] = f"-{term}"
-    events = prepared.selectExpr("_key", "_tie", *carried, stacked([entry, *exits.values()]))
-    return events.selectExpr("_key", "_tie", *entry, *(f"if(_after_row, NULL, {name}) AS {name}" for name in carried))
-
-
-def _distinct_events(prepared: DataFrame, distinct: dict[str, Distinct], changes: dict[Measure, list[str]]) -> DataFrame:
-    """The entries and exits of distinct values, found by aggregation so that a frequent value is no burden.
-
-    In a period as long as the window, a value can only leave after its last occurrence in the period
-    before, and only enter with its first one in this period. It does neither if these two are close enough.
-    """
-    copies = [
-        {
-            "_period": f"{floor_div('_at', measure.width)} + {int(carried_over)}",
-            "_carried_over": str(carried_over),
-            "_width": f"{measure.width}L",
-            value: value,
-        }
-        for value, measure in distinct.items()
-        for carried_over in (False, True)
-    ]
-    ends = {
-        "_last": "max(if(_carried_over, struct(_at, _tie), NULL))",
-        "_first": "min(if(_carried_over, NULL, struct(_at, _tie)))",
-    }
-    exit_and_entry = [
-        {"_tick": "2 * (_last._at + _width) + 1", "_tie": "_last._tie", "_sign": "-1L"},
-        {"_tick": "2 * _first._at", "_tie": "_first._tie", "_sign": "1L"},
-    ]
-    signs = {changes[measure][0]: f"if({value} IS NULL, NULL, _sign)" for value, measure in distinct.items()}
-    return (
-        prepared.selectExpr("_key", "_at", "_tie", stacked(copies))
-        .groupBy("_period", "_key", "_width", *distinct)
-        .agg(*columns(ends))
-        .where("coalesce(_first._at - _last._at > _width, true)")
-        .selectExpr("_key", *distinct, stacked(exit_and_entry))
-        .where("_tick IS NOT NULL")
-        .selectExpr("_key", "_tick", "_tie", "true AS _after_row", *named(signs))
-    )
+
+    def __init__(self, prepared: DataFrame, measures: Sequence[Measure], terms: Terms, hot_keys: HotKeys):
+        self._prepared = prepared
+        self._is_hot = f"(_at IS NOT NULL AND {hot_keys.include('_key')})"
+        self._terms = list(terms.columns)
+        self._distinct = distinct_measures(measures)
+        self._additive_widths = sorted({measure.width for measure in measures if terms.of(measure)})
+        exits = {2 * measure.width + 1 for measure in measures}
+        self._cuts = hot_keys.cuts[0].transformed(2, {0, *exits})
+
+    def parts(self) -> DataFrame:
+        parts = _own_rows(self._prepared, f"if({self._is_hot}, {self._slice_at('2 * _at')}, 0)")
+        for context in (*self._additive_context(), *self._distinct_context()):
+            parts = parts.unionByName(context, allowMissingColumns=True)
+        return parts
+
+    def _additive_context(self) -> list[DataFrame]:
+        """A row is copied to each slice in which it leaves a window, and only totalled for the slices in between."""
+        if not self._additive_widths:
+            return []
+        stops = ", ".join([self._slice_at("2 * _at"), *map(self._exit_slice, self._additive_widths)])
+        routed = self._prepared.where(self._is_hot).selectExpr(
+            "_key", "_at", *self._terms, f"array_distinct(array({stops})) AS _stops"
+        )
+        leaving = routed.selectExpr("*", f"explode(slice(_stops, 2, {len(self._additive_widths)})) AS _part")
+        staying = (
+            routed.groupBy("_key", "_stops")
+            .agg(*columns({"_at": "max(_at)", **{term: f"sum({term})" for term in self._terms}}))
+            .selectExpr("*", "explode(array_except(sequence(_stops[0], array_max(_stops)), _stops)) AS _part")
+        )
+        return [leaving.drop("_stops"), staying.drop("_stops")]
+
+    def _distinct_context(self) -> list[DataFrame]:
+        """A value's last occurrence in a slice goes to the slice in which it leaves or occurs again.
+
+        The slices in between only learn how many such values pass through them. Rows that are more than
+        a window away from both ends of their slice take no part in this.
+        """
+        if not self._distinct:
+            return []
+        per_measure = [
+            {
+                value: value,
+                "_start": self._cuts.slice_of(f"2 * (_at - {measure.width}L) - 1", LOWEST_LONG),
+                "_exit": self._exit_slice(measure.width),
+            }
+            for value, measure in self._distinct.items()
+        ]
+        next_slice = f"lead(_slice) OVER (PARTITION BY _key, {', '.join(self._distinct)} ORDER BY _slice)"
+        passed_on = (
+            self._prepared.where(self._is_hot)
+            .selectExpr("*", f"{self._slice_at('2 * _at')} AS _slice")
+            .selectExpr("_key", "_at", "_slice", stacked(per_measure))
+            .where("_start < _exit")
+            .groupBy("_key", *self._distinct, "_slice")
+            .agg(*columns({"_at": "max(_at)", "_exit": "max(_exit)"}))
+            .selectExpr("_key", "_at", *self._distinct, "_slice", f"least(_exit, {next_slice}) AS _part")
+            .where("_part > _slice")
+        )
+        counts = {f"{value}_staying": f"count({value})" for value in self._distinct}
+        staying = (
+            passed_on.groupBy("_key", "_slice", "_part")
+            .agg(*columns({"_at": "max(_at)", **counts}))
+            .selectExpr("_key", "_at", *counts, f"explode({integers_between('_slice', '_part')}) AS _part")
+        )
+        return [passed_on.drop("_slice"), staying]
+
+    def _exit_slice(self, width: int) -> str:
+        return self._slice_at(f"2 * (_at + {width}L) + 1")
+
+    def _slice_at(self, tick: str) -> str:
+        return self._cuts.slice_of(tick, "_tie")

@@ -15,10 +15,14 @@ def curve(scored: DataFrame, n_positive: int) -> DataFrame:
     per_score = scored.groupBy(*columns({"threshold": "outlier_score"})).agg(
         *columns({"n_rows": "count(*)", "n_hits": "sum(rule_hit)"})
     )
-    above = [Running("rows_above", "sum", "n_rows", backward=True), Running("hits_above", "sum", "n_hits", backward=True)]
+    above = [
+        Running("rows_above", "sum", "n_rows", backward=True), Running("hits_above", "sum", "n_hits", backward=True)
+    ]
     return (
         with_running(per_score, [], ["threshold"], above, _SCORE_SLICE)
-        .selectExpr("n_rows + coalesce(rows_above, 0) AS n_flagged", "threshold", "n_hits + coalesce(hits_above, 0) AS n_true")
+        .selectExpr(
+            "n_rows + coalesce(rows_above, 0) AS n_flagged", "threshold", "n_hits + coalesce(hits_above, 0) AS n_true"
+        )
         .selectExpr("*", "n_true / n_flagged AS precision_value", f"try_divide(n_true, {n_positive}L) AS recall_value")
         .selectExpr("*", "2 * precision_value * recall_value / (precision_value + recall_value + 1e-12D) AS f1")
     )
@@ -31,5 +35,9 @@ def best_point(points: DataFrame, n_positive: int) -> DataFrame:
     all such ratios apart, so ties are settled by 36 digits of long division.
     """
     divisor, shift = f"(n_flagged + {n_positive}L)", f"{10**18}BD"
-    ratio = [f"n_true / {divisor}", f"n_true * {shift} div {divisor}", f"bigint(n_true * {shift} % {divisor}) * {shift} div {divisor}"]
+    ratio = [
+        f"n_true / {divisor}",
+        f"n_true * {shift} div {divisor}",
+        f"bigint(n_true * {shift} % {divisor}) * {shift} div {divisor}",
+    ]
     return points.orderBy(*(F.expr(digits).desc() for digits in ratio), "threshold").limit(1)

@@ -5,29 +5,31 @@ import logging
 import os
 import time
 from datetime import datetime
-from functools import reduce
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txguard.functions.scalars import literal
 from txguard.functions.times import from_micros, timestamp, to_micros
+from txguard.models.distillation import SurrogateSettings
 from txguard.models.isolation import IsolationSettings
 from txguard.models.serving import ServingModel
 from txguard.models.stores import ModelNotFound, ModelStore
-from txguard.models.surrogate import SurrogateSettings
-from txguard.plans.lookup import build_snapshot, enrich
+from txguard.plans.lookup import build_snapshot, enrich, publish_snapshot
 from txguard.plans.serving import score_documents
 from txguard.plans.training import distil_version, train
 from txguard.session import concurrently
 from txguard.sources.documents import Loaded
 from txguard.sources.requests import load_requests
 from txguard.storage.files import Location
-from txguard.storage.scratch import materialize
+from txguard.storage.scratch import materialize, scratch_scope
 from txguard.storage.tables import Document, Table
 
 log = logging.getLogger(__name__)
 
+_MODELS_KEPT_LOADED = 8
+
 # A made-up payment that is far larger than any real one.
 _SMOKE_DOCUMENT = {"transferId": "smoke-test", "sourceAccount": "smoke-test", "amount": 500_000_000_000, "fee": 0}
 
@@ -49,7 +51,7 @@ class Deployment:
         self._lookup_progress = Document(spark, self.folder / "lookup_progress")
         self._registry = Document(spark, self.folder / "registry")
         self._settings = Document(spark, self.folder / "settings")
-        self._loaded: dict[str, ServingModel] = {}
+        self._model_in = lru_cache(_MODELS_KEPT_LOADED)(lambda name: ServingModel.load(self.folder / "models" / name))
 
     def progress_folder(self) -> Location:
         """Where the job that keeps the lookup current saves its progress."""
@@ -95,7 +97,7 @@ class Deployment:
         return (self._settings.read() or {"releases": []})["releases"]
 
     def score_documents(self, enriched: DataFrame) -> DataFrame:
-        """Score each document with the release in effect at its ``received_at``; the first also covers all before it."""
+        """Score each document with the release in effect at its ``received_at``, or with the first if none was."""
         releases = self._required_releases()
         if len(releases) == 1:
             return score_documents(enriched, self._load(releases[0]))
@@ -103,7 +105,9 @@ class Deployment:
         number = " + ".join(f"int(received_at >= {start})" for start in starts)
         assigned = materialize(enriched.selectExpr("*", f"{number} AS _release"), "documents")
         in_use = sorted(row[0] for row in assigned.select("_release").distinct().collect()) or [len(releases) - 1]
-        parts = (score_documents(assigned.where(f"_release = {n}").drop("_release"), self._load(releases[n])) for n in in_use)
+        parts = (
+            score_documents(assigned.where(f"_release = {n}").drop("_release"), self._load(releases[n])) for n in in_use
+        )
         return reduce(DataFrame.union, parts)
 
     def score(self, requests: DataFrame) -> Loaded:
@@ -144,12 +148,10 @@ class Deployment:
         return releases
 
     def _load(self, description: dict) -> ServingModel:
-        name = description["folder"]
-        if name not in self._loaded:
-            self._loaded[name] = ServingModel.load(self.folder / "models" / name)
-        return self._loaded[name]
+        return self._model_in(description["folder"])
 
 
+@scratch_scope()
 def set_up(
     deployment: Deployment, payments: DataFrame, as_of: datetime, model_id: str, model: ServingModel | None = None
 ) -> SmokeTest:
@@ -166,7 +168,7 @@ def set_up(
     )
     smoke_test = deployment.smoke_test(model_id, snapshot)
     deployment.reset_progress()
-    deployment.lookup.replace(snapshot, as_of=as_of.isoformat())
+    publish_snapshot(deployment.lookup, snapshot, as_of)
     deployment.release(model_id)
     return smoke_test
 

@@ -33,7 +33,9 @@ def measure_fidelity(features: DataFrame, pairs: Sequence[tuple[AnomalyModel, Su
         scored = model.with_raw_score(features, f"raw_{number}")
         features = scored.withColumn(f"prediction_{number}", surrogate.prediction()).drop(*VECTOR)
     numbers = range(len(pairs))
-    scores = materialize(features.selectExpr(*(f"{kind}_{n}" for n in numbers for kind in ("raw", "prediction"))), "scores")
+    scores = materialize(
+        features.selectExpr(*(f"{kind}_{n}" for n in numbers for kind in ("raw", "prediction"))), "scores"
+    )
     per_version = [
         {
             "model_version": literal(model.version),
@@ -45,6 +47,24 @@ def measure_fidelity(features: DataFrame, pairs: Sequence[tuple[AnomalyModel, Su
     return scores.selectExpr(stacked(per_version)).groupBy("model_version").agg(*columns(FIT_FIGURES))
 
 
+def compare_surrogate_bands(features: DataFrame, model: AnomalyModel, surrogate: SurrogateForest) -> DataFrame:
+    """How the surrogate bands the payments in each of the forest's bands, under the forest's thresholds.
+
+    A regression forest pulls extreme scores inward, so even with a small mean error it can miss many of
+    the payments that should be blocked.
+    """
+    predicted = model.with_raw_score(with_rule_hits(features)).withColumn("prediction", surrogate.prediction())
+    history = ScoredHistory(
+        materialize(predicted.selectExpr("rule_hit", "raw_score", "prediction"), "scores"), model.version
+    )
+    bands = {"forest_band": history.bands.band(), "surrogate_band": history.bands.band("prediction")}
+    return (
+        history.rows.groupBy(*columns(bands))
+        .agg(*columns({"n_rows": "count(*)", "n_rule_hits": "sum(rule_hit)"}))
+        .selectExpr("*", "n_rows / sum(n_rows) OVER (PARTITION BY forest_band) AS share_of_forest_band")
+    )
+
+
 def compare_versions(features: DataFrame, old: AnomalyModel, new: AnomalyModel) -> DataFrame:
     """How payments move between ``band_old`` and ``band_new`` when each model has its own percentile thresholds."""
     scored = new.with_raw_score(old.with_raw_score(with_rule_hits(features), "raw_old").drop(*VECTOR), "raw_new")
@@ -62,7 +82,9 @@ def compare_versions(features: DataFrame, old: AnomalyModel, new: AnomalyModel)
         "mean_score_old": "avg(score_old)",
         "mean_score_new": "avg(score_new)",
     }
-    return raw.selectExpr("rule_hit", *named({**before, **after})).groupBy("band_old", "band_new").agg(*columns(figures))
+    return (
+        raw.selectExpr("rule_hit", *named({**before, **after})).groupBy("band_old", "band_new").agg(*columns(figures))
+    )
 
 
 def overlap_with_rules(features: DataFrame, model: AnomalyModel, rules: Sequence[Rule] = BANK_RULES) -> DataFrame:
@@ -81,15 +103,21 @@ def overlap_with_rules(features: DataFrame, model: AnomalyModel, rules: Sequence
     return banded.selectExpr(*named(totals)).selectExpr(stacked(per_group))
 
 
-def score_holdout(features: DataFrame, cutoff: datetime, settings: IsolationSettings = IsolationSettings()) -> DataFrame:
+def score_holdout(
+    features: DataFrame, cutoff: datetime, settings: IsolationSettings = IsolationSettings()
+) -> DataFrame:
     """Train on the payments made before ``cutoff``, and score the later ones with model, range and bands frozen."""
     dated = with_rule_hits(features).where("event_ts IS NOT NULL")
     is_later = f"event_ts >= {timestamp(to_micros(cutoff))} AS is_later"
     inputs = materialize(
         dated.selectExpr("row_id", "rule_hit", is_later, *settings.numeric_features, *CATEGORICAL_FEATURES), "features"
     )
-    model = AnomalyModel.fit(inputs.where("NOT is_later"), "holdout", new_folder(inputs.sparkSession, "model"), settings)
-    raw = materialize(model.with_raw_score(inputs).selectExpr("row_id", "rule_hit", "is_later", "raw_score"), "raw-scores")
+    model = AnomalyModel.fit(
+        inputs.where("NOT is_later"), "holdout", new_folder(inputs.sparkSession, "model"), settings
+    )
+    raw = materialize(
+        model.with_raw_score(inputs).selectExpr("row_id", "rule_hit", "is_later", "raw_score"), "raw-scores"
+    )
     training = ScoredHistory(raw.where("NOT is_later"), model.version)
     later = raw.where("is_later").selectExpr("row_id", "rule_hit", f"{training.range.normalised()} AS outlier_score")
     return later.selectExpr("*", *training.bands.as_columns(), f"{training.bands.band()} AS band")

@@ -4,17 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from txguard.functions.scalars import account_key, category, finite, replacing
+from txguard.functions.scalars import account_key, category, finite, parse_number, replacing
 from txguard.functions.times import DAY, HOUR, MINUTE, period_no
 from txguard.operators.joins import matching
 from txguard.operators.measures import Count, Distinct, Measure, Sum
 from txguard.operators.trailing import with_trailing
-from txguard.schemas import CATEGORICAL_FEATURES, NUMBERS, NUMERIC_FEATURES, VELOCITY
+from txguard.schemas import CATEGORICAL_FEATURES, NUMBERS, NUMERIC_FEATURES, PAYLOAD, VELOCITY
 from txguard.sources.catalog import conform
 from txguard.storage.scratch import materialize
 from txguard.storage.tables import Table
 
 VELOCITY_INPUTS = ("row_id", "event_ts", "source_account", "amount", "device_id", "ip_address", "latitude", "longitude")
+_ROW_FEATURE_INPUTS = (*NUMBERS, *CATEGORICAL_FEATURES, "ip_address", "source_country_code", "destination_country_code")
 
 
 def or_empty(text: str) -> str:
@@ -23,7 +24,7 @@ def or_empty(text: str) -> str:
 
 
 # A place is a cell of a hundredth of a degree. Adding zero makes -0.0 and 0.0 the same cell.
-_PLACE = "named_struct('y', rint({} * 100) + 0D, 'x', rint({} * 100) + 0D)".format(finite("latitude"), finite("longitude"))
+_PLACE = f"named_struct('y', rint({finite('latitude')} * 100) + 0D, 'x', rint({finite('longitude')} * 100) + 0D)"
 
 PAYER_VELOCITY = (
     Sum("amt_sum_2min", 2 * MINUTE, "amount"),
@@ -65,15 +66,18 @@ _DERIVED = {
     "has_device": "int(device_id IS NOT NULL)",
     "has_ip": "int(ip_address IS NOT NULL)",
     "cross_bank": f"int({or_empty('source_bic')} <> {or_empty('destination_bic')})",
-    "cross_country": "if(source_country_code NOT IN ('', destination_country_code) AND destination_country_code <> '', 1, 0)",
+    "cross_country": "if(nullif(source_country_code, '') <> nullif(destination_country_code, ''), 1, 0)",
 }
 
 
 def with_velocity(
-    payments: DataFrame, account: str = "source_account", measures: Sequence[Measure] = PAYER_VELOCITY
+    payments: DataFrame,
+    account: str = "source_account",
+    measures: Sequence[Measure] = PAYER_VELOCITY,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add what the account did in the windows just before each payment; ``row_id`` orders equal times."""
-    return with_trailing(payments, account_key(account), "event_ts", "row_id", measures)
+    return with_trailing(payments, account_key(account), "event_ts", "row_id", measures, keep)
 
 
 def with_row_features(payments: DataFrame) -> DataFrame:
@@ -97,9 +101,18 @@ def as_received(names: Sequence[str]) -> list[str]:
     return replacing(names, {name: f"as_received.{name}" for name in names if name in CATEGORICAL_FEATURES})
 
 
-def engineer(payments: DataFrame) -> DataFrame:
-    """Every payment with all the values that enter preprocessing."""
-    return with_row_features(with_velocity(conform(payments)))
+def engineer(payments: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every payment's ``row_id``, the columns to ``keep``, and all the values that enter preprocessing."""
+    needed = list(dict.fromkeys(["row_id", *keep, *_ROW_FEATURE_INPUTS]))
+    engineered = with_row_features(with_velocity(conform(payments), keep=needed))
+    return engineered.drop(*(name for name in ("event_ts", *PAYLOAD) if name not in needed))
+
+
+def engineer_with_given_velocity(payments: DataFrame) -> DataFrame:
+    """:func:`engineer` for payments whose velocity was computed elsewhere; whatever is absent or unreadable is 0."""
+    given = {name: parse_number(f"string({name})") if name in payments.columns else "NULL" for name in VELOCITY}
+    filled = {name: f"coalesce({value}, 0D)" for name, value in given.items()}
+    return with_row_features(payments.selectExpr(*replacing(payments.columns, filled)))
 
 
 def model_inputs(features: DataFrame) -> DataFrame:

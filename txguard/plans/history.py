@@ -66,14 +66,21 @@ class ScoredHistory:
     def estimated_thresholds(self) -> DataFrame:
         """The three percentiles from a sketch, each with the exact number of rows it would flag."""
         percents = list(_THRESHOLDS.values())
-        sketch = f"percentile_approx(outlier_score, array({', '.join(f'{p / 100}D' for p in percents)}), {_SKETCH_ACCURACY})"
+        sketch = (
+            f"percentile_approx(outlier_score, array({', '.join(f'{p / 100}D' for p in percents)}), {_SKETCH_ACCURACY})"
+        )
         # One sketch per core rather than per input split keeps the final merge small.
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         cuts = self.rows.coalesce(cores).selectExpr(sketch).first()[0] or [None] * len(percents)
         cuts = {percent: f"double({literal(cut)})" for percent, cut in zip(percents, cuts)}
         flagged = {f"flagged_{percent}": f"count_if(outlier_score >= {cut})" for percent, cut in cuts.items()}
         per_percent = [
-            {"percentile_no": str(percent), "threshold": cut, "n_rows": literal(self.n_rows), "n_flagged": f"flagged_{percent}"}
+            {
+                "percentile_no": str(percent),
+                "threshold": cut,
+                "n_rows": literal(self.n_rows),
+                "n_flagged": f"flagged_{percent}",
+            }
             for percent, cut in cuts.items()
         ]
         return self.rows.agg(*columns(flagged)).selectExpr(stacked(per_percent))

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from txguard.functions import variants
-from txguard.functions.scalars import columns, finite, literal, replacing
+from txguard.functions.scalars import finite, literal, replacing
 from txguard.schemas import NUMBERS, PAYLOAD
 from txguard.session import concurrently
 from txguard.sources.catalog import conform
@@ -39,6 +39,7 @@ def read_payments(spark: SparkSession, path: str | os.PathLike, file_format: str
     """Payments with a ``row_id``, from CSV extracts, from Parquet files or from a table published by this package."""
     if file_format == "csv":
         payments, rejected = load_csv_lines(read_csv_lines(spark, path))
+        payments = materialize(payments, "payments")
         if n_broken := rejected.count():
             log.warning("%d broken lines in %s were skipped; load-csv sets them aside", n_broken, path)
     else:
@@ -92,7 +93,9 @@ def extract(pages: DataFrame, output: str | os.PathLike) -> DataFrame:
 def _write_csv(documents: DataFrame, output: Location) -> None:
     """One column per key. Should there be too many, the rarest share one last column as a JSON object."""
     by_frequency = documents.selectExpr("explode(map_keys(fields)) AS key").groupBy("key").count()
-    found = [row.key for row in by_frequency.orderBy(["count", "key"], ascending=[False, True]).take(_MAX_CSV_COLUMNS + 1)]
+    found = [
+        row.key for row in by_frequency.orderBy(["count", "key"], ascending=[False, True]).take(_MAX_CSV_COLUMNS + 1)
+    ]
     keys = sorted(found[:_MAX_CSV_COLUMNS])
     values = [f"fields[{literal(key)}]" for key in keys]
     if len(found) > len(keys):
@@ -166,4 +169,6 @@ class PaymentHistory:
             lambda: without_id.upsert(extracted.where(f"NOT {HAS_ID}"), ["page_id", "hit_no"]),
         )
         self.current.upsert(changes.drop("merge_action"), ["transfer_id"])
-        return changes.unionByName(before.join(changes, "transfer_id", "left_anti").selectExpr("*", "'kept' AS merge_action"))
+        return changes.unionByName(
+            before.join(changes, "transfer_id", "left_anti").selectExpr("*", "'kept' AS merge_action")
+        )

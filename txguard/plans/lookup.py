@@ -7,6 +7,7 @@ them from a snapshot instead, whose windows hang on the clock and whose counts s
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txguard.functions.scalars import columns, finite, named, replacing, stacked
@@ -24,13 +25,17 @@ from txguard.functions.times import (
     utc_date,
 )
 from txguard.operators.measures import Count, Distinct, Sum
-from txguard.operators.snapshots import snapshot_at, snapshots_over_time, window_start
+from txguard.operators.past_snapshots import snapshots_over_time
+from txguard.operators.snapshots import snapshot_at, window_start
 from txguard.plans.features import with_velocity
 from txguard.schemas import VELOCITY
 from txguard.storage.scratch import materialize
 from txguard.storage.tables import Table
 
 ARRIVAL_ALLOWANCE = 30 * SECOND
+LOOKUP_INPUTS = (
+    "indexed_at", "event_ts", "source_account", "amount", "device_id", "ip_address", "latitude", "longitude"
+)
 
 # Two velocity values agree if they are within half a cent of each other.
 _TOLERANCE = 0.005
@@ -52,8 +57,13 @@ LOOKUP_VELOCITY = (
 )
 
 
-def build_snapshot(payments: DataFrame, as_of: datetime) -> DataFrame:
-    """The velocity at ``as_of`` of every account that has paid in the last 24 hours."""
+def build_snapshot(payments: DataFrame, as_of: datetime, count_future: bool = True) -> DataFrame:
+    """The velocity at ``as_of`` of every account that has paid in the last 24 hours.
+
+    Payments dated after ``as_of`` count unless ``count_future`` is off.
+    """
+    if not count_future:
+        payments = payments.where(f"event_ts <= {timestamp(to_micros(as_of))}")
     return snapshot_at(payments, "source_account", "event_ts", as_of, LOOKUP_VELOCITY)
 
 
@@ -70,7 +80,9 @@ def estimate_distincts(payments: DataFrame, as_of: datetime) -> DataFrame:
 def flatten_snapshot(snapshot: DataFrame) -> DataFrame:
     """Any snapshot as ``source_account``, ``refreshed_at`` and plain values, also one that wraps them in structs."""
     types = {field.name: field.dataType for field in snapshot.schema}
-    values = {name: f"{name}.{types[name].names[0]}" if isinstance(types[name], StructType) else name for name in VELOCITY}
+    values = {
+        name: f"{name}.{types[name].names[0]}" if isinstance(types[name], StructType) else name for name in VELOCITY
+    }
     refreshed_at = "refreshed_at" if "refreshed_at" in types else "as_of AS refreshed_at"
     return snapshot.selectExpr("source_account", refreshed_at, *named(values))
 
@@ -80,6 +92,11 @@ def sample_snapshot(snapshot: DataFrame, size: int = 10) -> DataFrame:
     return flatten_snapshot(snapshot).orderBy("source_account").limit(size)
 
 
+def publish_snapshot(table: Table, snapshot: DataFrame, as_of: datetime) -> None:
+    """Replace a lookup as a whole; :func:`refresh_changed_accounts` can carry on from there."""
+    table.replace(snapshot, **_progress(as_of, to_micros(as_of) - ARRIVAL_ALLOWANCE))
+
+
 def refresh_changed_accounts(table: Table, payments: DataFrame, as_of: datetime) -> DataFrame:
     """One cycle of incremental upkeep: recompute just the accounts that have paid since the last cycle.
 
@@ -92,12 +109,14 @@ def refresh_changed_accounts(table: Table, payments: DataFrame, as_of: datetime)
     since = to_micros(datetime.fromisoformat(processed)) if processed else window_start(now, DAY)
     until = max(since, now - ARRIVAL_ALLOWANCE)
     is_change = f"if(event_ts >= {timestamp(since)} AND event_ts < {timestamp(until)}, 1, NULL)"
-    fresh = snapshot_at(payments, "source_account", "event_ts", as_of, (*LOOKUP_VELOCITY, Count("n_changes", DAY, is_change)))
+    fresh = snapshot_at(
+        payments, "source_account", "event_ts", as_of, (*LOOKUP_VELOCITY, Count("n_changes", DAY, is_change))
+    )
 
     before = table.read()
     refreshed = fresh.where("n_changes > 0").selectExpr("*", "as_of AS refreshed_at").selectExpr(*before.columns)
     changes = materialize(refreshed, "changed-accounts")
-    table.upsert(changes, ["source_account"], processed_until=from_micros(until).isoformat())
+    table.upsert(changes, ["source_account"], **_progress(as_of, until))
     known = before.selectExpr("source_account", "'updated' AS merge_action")
     kept = before.join(changes, "source_account", "left_anti").selectExpr("*", "'kept' AS merge_action")
     return changes.join(known, "source_account", "left").fillna({"merge_action": "inserted"}).unionByName(kept)
@@ -124,10 +143,19 @@ def enrich(documents: DataFrame, snapshot: DataFrame) -> DataFrame:
 def enrich_as_of_arrival(documents: DataFrame, payments: DataFrame) -> DataFrame:
     """:func:`enrich` from the snapshot of the minute ``as_of`` in which each document was received.
 
-    ``documents`` is read twice, so it should be a written table.
+    Only the payments that an account's requests can see are replayed. ``documents`` is read several
+    times, so it should be a written table.
     """
     timed = documents.selectExpr("*", f"{period_start('received_at', MINUTE)} AS as_of")
-    return _prefer_lookup(timed, _past_snapshots(payments, timed).where("matched"), ["source_account", "as_of"])
+    spans = timed.groupBy(*columns({"account": "source_account"})).agg(
+        *columns({"first_asked": "unix_micros(min(as_of))", "last_asked": "max(as_of)"})
+    )
+    is_visible = (
+        f"source_account = account AND indexed_at < last_asked AND unix_micros(event_ts) >= first_asked - {DAY}L"
+    )
+    visible = payments.join(materialize(spans, "request-spans"), F.expr(is_visible), "left_semi")
+    visible = materialize(visible.selectExpr(*LOOKUP_INPUTS), "visible-payments")
+    return _prefer_lookup(timed, _past_snapshots(visible, timed).where("matched"), ["source_account", "as_of"])
 
 
 def audit_staleness(published: DataFrame, payments: DataFrame, as_of: datetime) -> DataFrame:
@@ -176,13 +204,21 @@ def measure_train_serve_skew(payments: DataFrame) -> DataFrame:
     matches = {"n_matched": "count(serving)", "n_unmatched": "count_if(serving IS NULL)"}
     totals = {f"{name}_{figure}": total for name in VELOCITY for figure, total in figures(name).items()}
     per_field = [
-        {"feature": f"'{name}'", **{count: count for count in matches}, **{figure: f"{name}_{figure}" for figure in figures(name)}}
+        {
+            "feature": f"'{name}'",
+            **{count: count for count in matches},
+            **{figure: f"{name}_{figure}" for figure in figures(name)},
+        }
         for name in VELOCITY
     ]
     compared = training.join(serving, ["source_account", "as_of"], "left")
     return compared.agg(*columns({**matches, **totals})).selectExpr(stacked(per_field))
 
 
+def _progress(as_of: datetime, processed_until: int) -> dict[str, str]:
+    return {"as_of": as_of.isoformat(), "processed_until": from_micros(processed_until).isoformat()}
+
+
 def _past_snapshots(payments: DataFrame, wanted: DataFrame) -> DataFrame:
     return snapshots_over_time(payments, "source_account", "event_ts", "indexed_at", LOOKUP_VELOCITY, wanted)
 

@@ -6,8 +6,11 @@ from txguard.functions.scalars import category, columns, literal
 from txguard.functions.times import utc_date
 from txguard.models.bands import HIGH_PERCENTILE, MEDIUM_PERCENTILE, band
 from txguard.models.scaler import Scaler, feature_name, feature_values
+from txguard.models.serving import ServingModel
 from txguard.models.vocabulary import MIN_FREQUENCY, category_values
 from txguard.operators.percentiles import exact_percentiles
+from txguard.plans.lookup import enrich, enrich_as_of_arrival
+from txguard.plans.serving import DOCUMENT_KEY, score_documents
 from txguard.schemas import CATEGORICAL_FEATURES
 from txguard.storage.scratch import materialize, materialize_summary
 
@@ -32,7 +35,9 @@ def daily_drift(features: DataFrame, scaler: Scaler) -> DataFrame:
 
 def unlisted_categories(payments: DataFrame, vocabulary: DataFrame, min_frequency: int = MIN_FREQUENCY) -> DataFrame:
     """The categories that a vocabulary of ``feature, category`` lacks and that are therefore encoded as zeros."""
-    figures = {"n_rows": "count(*)", "n_accounts": "count(DISTINCT source_account)", "first_indexed_at": "min(indexed_at)"}
+    figures = {
+        "n_rows": "count(*)", "n_accounts": "count(DISTINCT source_account)", "first_indexed_at": "min(indexed_at)"
+    }
     return (
         category_values(payments, "source_account", "indexed_at")
         .selectExpr("*", f"{feature_name(CATEGORICAL_FEATURES)} AS feature")
@@ -53,6 +58,26 @@ def daily_bands(scored: DataFrame) -> DataFrame:
     )
 
 
+def lookup_staleness_impact(
+    documents: DataFrame, snapshot: DataFrame, payments: DataFrame, model: ServingModel
+) -> DataFrame:
+    """How decisions move when documents get the lookup of their own minute instead of a frozen ``snapshot``."""
+    documents = materialize(documents, "documents")
+    frozen = score_documents(enrich(documents, snapshot), model)
+    fresh = score_documents(enrich_as_of_arrival(documents, payments), model)
+    figures = {
+        "n_docs": "count(*)",
+        "amount_sum": "coalesce(sum(amount), 0D)",
+        "mean_score_change": "avg(fresh_score - frozen_score)",
+    }
+    return (
+        frozen.selectExpr(*DOCUMENT_KEY, "amount", "band AS frozen_band", "outlier_score AS frozen_score")
+        .join(fresh.selectExpr(*DOCUMENT_KEY, "band AS fresh_band", "outlier_score AS fresh_score"), list(DOCUMENT_KEY))
+        .groupBy("frozen_band", "fresh_band")
+        .agg(*columns(figures))
+    )
+
+
 def reband(results: DataFrame) -> DataFrame:
     """Derive each model's thresholds anew from its logged scores, and count how its decisions would move."""
     logged = results.where("model_id IS NOT NULL").selectExpr(

@@ -37,7 +37,10 @@ def daily_field_quality(payments: DataFrame) -> DataFrame:
     }
     counts = {f"{kind}_{name}": f"count_if({test})" for kind, tests in problems.items() for name, test in tests.items()}
     per_field = [
-        {"column_name": f"'{name}'", **{kind: f"{kind}_{name}" if name in tests else "0L" for kind, tests in problems.items()}}
+        {
+            "column_name": f"'{name}'",
+            **{kind: f"{kind}_{name}" if name in tests else "0L" for kind, tests in problems.items()},
+        }
         for name in PAYMENT
     ]
     return (
@@ -45,7 +48,11 @@ def daily_field_quality(payments: DataFrame) -> DataFrame:
         .agg(*columns({"n_rows": "count(*)", **counts}))
         .selectExpr("arrival_date", "n_rows", stacked(per_field))
         .selectExpr(
-            "arrival_date", "column_name", "n_rows", *problems, f"(n_rows - {' - '.join(problems)}) / n_rows AS usable_share"
+            "arrival_date",
+            "column_name",
+            "n_rows",
+            *problems,
+            f"(n_rows - {' - '.join(problems)}) / n_rows AS usable_share",
         )
     )
 

@@ -72,7 +72,9 @@ def backtest(payments: DataFrame, candidates: DataFrame) -> DataFrame:
         validity.append(rule.is_valid)
 
     ids_hit = (
-        "array_compact(array({}))".format(", ".join(f"if({r.condition}, {rule_id}L, NULL)" for rule_id, r in rules.items()))
+        "array_compact(array({}))".format(
+            ", ".join(f"if({r.condition}, {rule_id}L, NULL)" for rule_id, r in rules.items())
+        )
         for rules in sets.values()
     )
     counts = {

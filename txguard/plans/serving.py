@@ -1,7 +1,6 @@
 """The serving chain: look up velocity, prepare features, apply the surrogate, assign a band and answer."""
 
 import os
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +33,7 @@ def encode_documents(enriched: DataFrame, preprocessor: Preprocessor) -> DataFra
 
 
 def score_documents(enriched: DataFrame, model: ServingModel) -> DataFrame:
-    """Add ``outlier_score``, ``is_anomaly``, ``band`` and ``model_id``, and no intermediate feature. Needs no shuffle."""
+    """Add ``outlier_score``, ``is_anomaly``, ``band`` and ``model_id``, and nothing else. Needs no shuffle."""
     return model.decide(encode_documents(enriched, model.preprocessor)).drop(*VECTOR)
 
 
@@ -57,9 +56,8 @@ def explain_anomalies(enriched: DataFrame, model: ServingModel, limit: int = 3)
         .selectExpr(*DOCUMENT_KEY, *VECTOR, f"{evaluated_once('struct(outlier_score, is_anomaly)')} AS outcome")
         .where("outcome.is_anomaly")
     )
-    return flagged.select(*DOCUMENT_KEY, "outcome", F.posexplode_outer(model.surrogate.top_contributions(limit))).where(
-        "pos IS NOT NULL"
-    ).selectExpr(*DOCUMENT_KEY, "pos + 1 AS rank_no", "col.feature_name", "col.contribution", "outcome.outlier_score")
+    explained = flagged.select(*DOCUMENT_KEY, "outcome", F.posexplode(model.surrogate.top_contributions(limit)))
+    return explained.selectExpr(*DOCUMENT_KEY, "pos + 1 AS rank_no", "col.*", "outcome.outlier_score")
 
 
 def answer(requests: DataFrame, snapshot: DataFrame, model: ServingModel) -> DataFrame:
@@ -76,7 +74,7 @@ def answer(requests: DataFrame, snapshot: DataFrame, model: ServingModel) -> Dat
         "reason",
         "doc_no",
         "if(members IS NULL, 'ERROR', band) AS band",
-        f"if(members IS NULL, {_error(repr('not_object'))}, {_document_with(VELOCITY)}) AS json",
+        f"if(members IS NULL, {_error(repr('not_object'))}, {_answered_document()}) AS json",
     )
     gathered = {
         "entries": "sort_array(collect_list(if(doc_no >= 0, struct(doc_no, band, json), NULL)))",
@@ -96,12 +94,15 @@ def answer(requests: DataFrame, snapshot: DataFrame, model: ServingModel) -> Dat
     )
 
 
-def _document_with(velocity: Sequence[str]) -> str:
+def _answered_document() -> str:
     """The JSON of the map ``members``, with the non-null velocity values and the object ``ml`` set in it."""
-    additions = f"to_json(struct({', '.join(velocity)}, struct({', '.join(OUTCOME)}) AS ml), map('ignoreNullFields', 'true'))"
-    replaced = ", ".join(["'ml'", *(f"if({name} IS NULL, 'ml', '{name}')" for name in velocity)])
-    others = f"to_json(map_filter(members, (key, value) -> key NOT IN ({replaced})))"
-    return f"regexp_replace(concat(regexp_replace({others}, r'\\}}\\z', ','), substring({additions}, 2)), r'\\A\\{{,', '{{')"
+    values = {
+        **{name: f"CAST({name} AS variant)" for name in VELOCITY},
+        "ml": f"to_variant_object(struct({', '.join(OUTCOME)}))",
+    }
+    entries = ", ".join(f"'{key}', {value}" for key, value in values.items())
+    merged = f"map_zip_with(members, map({entries}), (key, sent, added) -> coalesce(added, sent))"
+    return f"to_json(map_filter({merged}, (key, value) -> value IS NOT NULL))"
 
 
 def _error(kind: str) -> str:

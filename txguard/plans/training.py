@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 
 from txguard.functions.scalars import named, quoted
 from txguard.models.bands import Bands
+from txguard.models.distillation import SurrogateSettings, fit_surrogate
 from txguard.models.isolation import AnomalyModel, IsolationSettings
 from txguard.models.preprocessing import VECTOR
 from txguard.models.serving import ServingModel
 from txguard.models.stores import ModelStore
-from txguard.models.surrogate import SurrogateForest, SurrogateSettings, fit_surrogate
+from txguard.models.surrogate import SurrogateForest
 from txguard.plans.evaluation import FIT_FIGURES
 from txguard.plans.features import engineer
 from txguard.plans.history import ScoredHistory
@@ -58,7 +59,7 @@ def train(
     """
     outputs = store.begin(version, "training")
     payments = payments.drop(*_VERDICT)
-    features = write_and_read(engineer(payments), outputs / "features")
+    features = write_and_read(engineer(payments, payments.columns), outputs / "features")
     model = AnomalyModel.fit(features, version, outputs, settings)
     history = ScoredHistory.of(features, model, payments.columns, rules)
     if not history.n_rows:
@@ -78,11 +79,13 @@ def train(
 
 
 @scratch_scope()
-def rescore(payments: DataFrame, model: AnomalyModel, store: ModelStore, rules: Sequence[Rule] = BANK_RULES) -> DataFrame:
+def rescore(
+    payments: DataFrame, model: AnomalyModel, store: ModelStore, rules: Sequence[Rule] = BANK_RULES
+) -> DataFrame:
     """Score a history with an existing forest, and make that the version's ``rescoring`` table."""
     outputs = store.begin(model.version, "rescoring")
     payments = payments.drop(*_VERDICT)
-    history = ScoredHistory.of(engineer(payments), model, payments.columns, rules)
+    history = ScoredHistory.of(engineer(payments, payments.columns), model, payments.columns, rules)
     scored = write_and_read(_with_verdict(history, payments.columns), outputs)
     store.complete(model.version, "rescoring", outputs)
     return scored
@@ -91,7 +94,7 @@ def rescore(payments: DataFrame, model: AnomalyModel, store: ModelStore, rules:
 def audit_features(payments: DataFrame, store: ModelStore, version: str) -> DataFrame:
     """Keep the exact values that enter preprocessing as the version's ``audit`` table."""
     outputs = store.begin(version, "audit")
-    features = write_and_read(engineer(payments).drop("as_received"), outputs)
+    features = write_and_read(engineer(payments, payments.columns).drop("as_received"), outputs)
     store.complete(version, "audit", outputs)
     return features
 
@@ -116,7 +119,9 @@ def distil(
     serving.save(outputs)
 
     predicted = history.rows.withColumn("prediction", SurrogateForest.load(outputs / "surrogate").prediction())
-    predictions = write_and_read(predicted.selectExpr("row_id", "outlier_score AS target", "prediction"), outputs / "predictions")
+    predictions = write_and_read(
+        predicted.selectExpr("row_id", "outlier_score AS target", "prediction"), outputs / "predictions"
+    )
     fit = predictions.selectExpr(*named(FIT_FIGURES)).first().asDict()
     (outputs / "fit.json").create_json(fit)
     store.complete(model.version, "distillation", outputs)

@@ -18,8 +18,8 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_review_queue(spark: SparkSession, data_dir: str, version: str = "v3") -> DataFrame:
     """Each day's twenty most suspicious accounts, with the payment to look at first."""
     model = ModelTables(spark, data_dir).anomaly_model(version)
-    history = ScoredHistory.of(engineer(read_table(spark, data_dir, "transfers")), model, cases.QUEUE_INPUTS)
-    return cases.review_queue(history.banded())
+    features = engineer(read_table(spark, data_dir, "transfers"), cases.QUEUE_INPUTS)
+    return cases.review_queue(ScoredHistory.of(features, model, cases.QUEUE_INPUTS).banded())
 
 
 def flagged_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:

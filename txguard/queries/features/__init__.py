@@ -42,7 +42,9 @@ def payee_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _velocity(spark, data_dir, "destination_account", features.PAYEE_VELOCITY)
 
 
-def velocity_incremental_update(spark: SparkSession, data_dir: str, load_start: datetime = LAST_LOAD_START) -> DataFrame:
+def velocity_incremental_update(
+    spark: SparkSession, data_dir: str, load_start: datetime = LAST_LOAD_START
+) -> DataFrame:
     """The rows that the latest load inserts into, or corrects in, a velocity table of the earlier payments."""
     payments = read_table(spark, data_dir, "transfers")
     is_old = f"indexed_at < {timestamp(to_micros(load_start))}"

@@ -35,7 +35,9 @@ def fit_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered, cleaned names of the slots of a freshly fitted vector."""
     numeric = numeric_features_with_values(read_table(spark, data_dir, "transfers"))
-    return slot_table(scaler.numeric_slot_names(numeric), vocabulary.Vocabulary.from_table(fit_categories(spark, data_dir)))
+    return slot_table(
+        scaler.numeric_slot_names(numeric), vocabulary.Vocabulary.from_table(fit_categories(spark, data_dir))
+    )
 
 
 def fit_transform_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +49,9 @@ def fit_transform_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_matrix(spark: SparkSession, data_dir: str, version: str = "v3") -> DataFrame:
     """Every payment's full vector under a stored version's preprocessing."""
     preprocessor = ModelTables(spark, data_dir).preprocessor(version)
-    return preprocessor.encode(_features(spark, data_dir)).selectExpr("row_id", f"{preprocessor.full_vector} AS features")
+    return preprocessor.encode(_features(spark, data_dir)).selectExpr(
+        "row_id", f"{preprocessor.full_vector} AS features"
+    )
 
 
 def unseen_categories(spark: SparkSession, data_dir: str, version: str = "v3") -> DataFrame:
@@ -58,7 +62,8 @@ def unseen_categories(spark: SparkSession, data_dir: str, version: str = "v3") -
 
 def feature_drift(spark: SparkSession, data_dir: str, version: str = "v3") -> DataFrame:
     """Day by day, how far each numeric feature has moved from what a stored version expects."""
-    return monitoring.daily_drift(_features(spark, data_dir), ModelTables(spark, data_dir).scaler(version))
+    features = engineer(read_table(spark, data_dir, "transfers"), ["indexed_at"])
+    return monitoring.daily_drift(features, ModelTables(spark, data_dir).scaler(version))
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:

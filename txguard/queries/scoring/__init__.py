@@ -87,13 +87,23 @@ def surrogate_fidelity(spark: SparkSession, data_dir: str, versions: Sequence[st
     """How closely each stored surrogate still follows its isolation forest on today's payments."""
     features, *models = _features_and_models(spark, data_dir, *versions)
     stored = ModelTables(spark, data_dir)
-    return evaluation.measure_fidelity(features, [(model, stored.serving_model(model.version).surrogate) for model in models])
+    return evaluation.measure_fidelity(
+        features, [(model, stored.serving_model(model.version).surrogate) for model in models]
+    )
 
 
-def _features_and_models(spark: SparkSession, data_dir: str, *versions: str) -> list[DataFrame | AnomalyModel]:
+def surrogate_band_agreement(spark: SparkSession, data_dir: str, version: str = "v3") -> DataFrame:
+    """How often the stored surrogate puts a payment in the same band as its isolation forest."""
+    surrogate = ModelTables(spark, data_dir).serving_model(version).surrogate
+    return evaluation.compare_surrogate_bands(*_features_and_models(spark, data_dir, version), surrogate)
+
+
+def _features_and_models(
+    spark: SparkSession, data_dir: str, *versions: str, keep: Sequence[str] = ()
+) -> list[DataFrame | AnomalyModel]:
     loads = (partial(ModelTables(spark, data_dir).anomaly_model, version) for version in versions)
-    return concurrently(spark, lambda: engineer(read_table(spark, data_dir, "transfers")), *loads)
+    return concurrently(spark, lambda: engineer(read_table(spark, data_dir, "transfers"), keep), *loads)
 
 
 def _history(spark: SparkSession, data_dir: str, version: str, keep: Sequence[str] = ()) -> ScoredHistory:
-    return ScoredHistory.of(*_features_and_models(spark, data_dir, version), keep)
+    return ScoredHistory.of(*_features_and_models(spark, data_dir, version, keep=keep), keep)

@@ -26,7 +26,9 @@ def enrich_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request document with the velocity that a lookup refreshed every minute would have shown it."""
     documents = load_requests(read_table(spark, data_dir, "score_requests")).rows
-    documents = materialize(documents.selectExpr(*DOCUMENT_KEY, "received_at", "source_account", *VELOCITY), "documents")
+    documents = materialize(
+        documents.selectExpr(*DOCUMENT_KEY, "received_at", "source_account", *VELOCITY), "documents"
+    )
     enriched = lookup.enrich_as_of_arrival(documents, read_table(spark, data_dir, "transfers"))
     return enriched.selectExpr(*DOCUMENT_KEY, "source_account", "as_of", "matched", *VELOCITY)
 
@@ -67,6 +69,13 @@ def score_explanations(spark: SparkSession, data_dir: str, version: str = "v3")
     return serving.explain_anomalies(_enriched(spark, data_dir), ModelTables(spark, data_dir).serving_model(version))
 
 
+def stale_lookup_impact(spark: SparkSession, data_dir: str, version: str = "v3") -> DataFrame:
+    """How many decisions differ between the stored snapshot and a lookup that is refreshed every minute."""
+    requests, snapshot, model = _inputs(spark, data_dir, version)
+    payments = read_table(spark, data_dir, "transfers")
+    return monitoring.lookup_staleness_impact(load_requests(requests).rows, snapshot, payments, model)
+
+
 def reband_logged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fresh thresholds from each model's logged scores, and how its past decisions would move under them."""
     return monitoring.reband(load_replies(read_table(spark, data_dir, "backend_replies")).rows)

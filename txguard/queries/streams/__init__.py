@@ -1,5 +1,6 @@
 """The streaming jobs, run over a replay of the stored tables until it is used up."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,7 @@ def stream_extract_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_velocity_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The lookup as the payment stream keeps it, after a last refresh at ``as_of``."""
     job = LookupRefresher(Deployment(spark, new_folder(spark, "deployment")), stop_at=as_of)
-    run_to_end(job, _replay(spark, data_dir, "transfers"))
+    run_to_end(job, _replay(spark, data_dir, "transfers", job.inputs))
     job.refresh(as_of)
     return job.lookup.read()
 
@@ -48,22 +49,21 @@ def stream_velocity_snapshot(spark: SparkSession, data_dir: str, as_of: datetime
 def stream_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The velocity of every payment that arrived within 30 seconds, with the meaning it has in training."""
     job = VelocityStream(spark, new_folder(spark, "velocity-stream"))
-    run_to_end(job, _replay(spark, data_dir, "transfers"))
+    run_to_end(job, _replay(spark, data_dir, "transfers", job.inputs))
     return job.features.read().union(job.waiting())
 
 
 def stream_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that broke a rule when they arrived, judged only on what had arrived before."""
     job = RuleAlerts(spark, new_folder(spark, "rule-alerts"))
-    run_to_end(job, _replay(spark, data_dir, "transfers"))
+    run_to_end(job, _replay(spark, data_dir, "transfers", job.inputs))
     return job.alerts.read()
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment stream's delays per hour and channel."""
     job = DelayMonitor(spark, new_folder(spark, "delay-monitor"))
-    payments = read_table(spark, data_dir, "transfers").selectExpr("indexed_at", "event_ts", "channel")
-    run_to_end(job, Replay(payments, "indexed_at"))
+    run_to_end(job, _replay(spark, data_dir, "transfers", job.inputs))
     return job.delays.read()
 
 
@@ -100,8 +100,8 @@ def stream_scheduled_retraining(spark: SparkSession, data_dir: str, period: int
     return scored.selectExpr(*DOCUMENT_KEY, "received_at", "transfer_id", "matched", *OUTCOME)
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str) -> Replay:
-    return Replay(read_table(spark, data_dir, table), _ARRIVAL_COLUMNS[table])
+def _replay(spark: SparkSession, data_dir: str, table: str, inputs: Sequence[str] = ("*",)) -> Replay:
+    return Replay(read_table(spark, data_dir, table).selectExpr(*inputs), _ARRIVAL_COLUMNS[table])
 
 
 def _score_stream(spark: SparkSession, data_dir: str, releases: dict[str, datetime | None]) -> DataFrame:
@@ -125,6 +125,8 @@ def _score_stream(spark: SparkSession, data_dir: str, releases: dict[str, dateti
 
 def _run_on_both_streams(job: LiveScorer | RetrainingScorer, data_dir: str) -> DataFrame:
     spark = job.spark
-    replays = (lambda: _replay(spark, data_dir, "transfers"), lambda: _replay(spark, data_dir, "score_requests"))
+    replays = (
+        lambda: _replay(spark, data_dir, "transfers", job.inputs), lambda: _replay(spark, data_dir, "score_requests")
+    )
     run_to_end(job, *concurrently(spark, *replays))
     return job.scored.read().union(job.waiting())

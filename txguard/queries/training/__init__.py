@@ -13,6 +13,7 @@ from txguard.plans.features import engineer, model_inputs
 from txguard.plans.serving import DOCUMENT_KEY
 from txguard.queries.dates import AS_OF, HOLDOUT_START
 from txguard.sources.catalog import read_table
+from txguard.sources.csv_lines import load_csv_lines
 from txguard.storage.scratch import materialize, new_folder
 
 
@@ -36,22 +37,35 @@ def fit_isolation_forest(spark: SparkSession, data_dir: str, version: str = "v4"
 
 def train_anomaly_model(spark: SparkSession, data_dir: str, version: str = "v4") -> DataFrame:
     """The whole training run; returns every payment's score, rule label and band under the new model."""
-    run = training.train(read_table(spark, data_dir, "transfers"), ModelStore(spark, new_folder(spark, "models")), version)
+    run = training.train(
+        read_table(spark, data_dir, "transfers"), ModelStore(spark, new_folder(spark, "models")), version
+    )
     return run.scored.selectExpr("row_id", "transfer_id", "source_account", "outlier_score", "rule_hit", "band")
 
 
+def train_from_csv_extracts(spark: SparkSession, data_dir: str, version: str = "v4") -> DataFrame:
+    """The whole training run on the landed CSV extracts instead of the payment index."""
+    payments = load_csv_lines(read_table(spark, data_dir, "csv_lines")).rows.selectExpr("line_id AS row_id", "*")
+    run = training.train(materialize(payments, "payments"), ModelStore(spark, new_folder(spark, "models")), version)
+    return run.scored.selectExpr(
+        "line_id", "file_name", "transfer_id", "source_account", "outlier_score", "rule_hit", "band"
+    )
+
+
 def train_surrogate_model(spark: SparkSession, data_dir: str, version: str = "v3") -> DataFrame:
     """Distil a stored forest and publish the surrogate; returns every payment's target and prediction."""
     model = ModelTables(spark, data_dir).anomaly_model(version)
     store = ModelStore(spark, new_folder(spark, "models"))
-    distilled = training.distil(engineer(read_table(spark, data_dir, "transfers")), model, store, IMPORTED_BANDS.get(version))
+    distilled = training.distil(
+        engineer(read_table(spark, data_dir, "transfers")), model, store, IMPORTED_BANDS.get(version)
+    )
     Deployment(spark, new_folder(spark, "deployment")).try_publish_model(distilled.model)
     return distilled.predictions
 
 
 def holdout_scoring(spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_START) -> DataFrame:
     """The later days, scored by a model that was trained on the earlier ones and then frozen."""
-    return evaluation.score_holdout(engineer(read_table(spark, data_dir, "transfers")), cutoff)
+    return evaluation.score_holdout(engineer(read_table(spark, data_dir, "transfers"), ["event_ts"]), cutoff)
 
 
 def retrain_and_release(spark: SparkSession, data_dir: str, version: str = "v4", as_of: datetime = AS_OF) -> DataFrame:

@@ -8,14 +8,21 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results never depend on these settings; they only make the jobs faster.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Results never depend on any of these settings; they only make the jobs faster.
+_RUNTIME_SETTINGS = {
+    # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
+    # Parsing and scoring cost much time per shuffled byte, so even small shuffles are worth spreading.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The JVM only interprets methods over 8000 bytes, which a fused projection of a whole payment exceeds.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Trees are evaluated a column at a time, so larger batches spread the cost of each step over more rows.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "30000",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+_STARTUP_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
     # A micro-batch generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -25,7 +32,16 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(name: str = "txguard", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session; ``settings`` override the recommended ones."""
-    return SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = {**_STARTUP_SETTINGS, **(settings or {})}
+    return tune(SparkSession.builder.appName(name).config(map=chosen).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply the recommended settings that a running session accepts, except those its owner has chosen."""
+    for name, value in _RUNTIME_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

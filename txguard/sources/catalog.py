@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txguard.functions.scalars import parse_number, replacing
 from txguard.functions.times import parse_timestamp
 from txguard.schemas import PAYLOAD_TYPES, TABLES
+from txguard.session import tune
 from txguard.storage.files import Location
 
 _RAW_TEXT_TABLES = ("export_pages", "csv_lines", "score_requests", "backend_replies")
@@ -20,7 +21,7 @@ def read_input(spark: SparkSession, path: str | os.PathLike, table: str) -> Data
     of its own is spread over the cores first.
     """
     location = Location(spark, path)
-    rows = spark.read.schema(TABLES[table]).parquet(location.path)
+    rows = tune(spark).read.schema(TABLES[table]).parquet(location.path)
     if table in _RAW_TEXT_TABLES and location.exists():
         cores = spark.sparkContext.defaultParallelism
         if location.size() < cores * _SMALL_BYTES_PER_CORE:

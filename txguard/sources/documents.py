@@ -66,7 +66,9 @@ def typed_fields(names: Iterable[str], text_of: Callable[[str], str]) -> list[st
     return named({name: parsers.get(name, str)(text_of(name)) for name in names})
 
 
-def read_fields(documents: DataFrame, before: Sequence[str], names: Sequence[str], after: Sequence[str] = ()) -> DataFrame:
+def read_fields(
+    documents: DataFrame, before: Sequence[str], names: Sequence[str], after: Sequence[str] = ()
+) -> DataFrame:
     """Select the named columns from the variant ``document``, between the expressions ``before`` and ``after``."""
     fields = typed_fields(names, lambda name: f"_fields['{document_key(name)}']")
     with_text = documents.selectExpr("*", f"{variants.members_as_text('document')} AS _fields")

@@ -2,6 +2,7 @@
 
 import json
 import os
+from functools import cached_property
 from typing import Any
 from uuid import uuid4
 
@@ -33,16 +34,16 @@ class Location:
         return self / f"{label}-{uuid4().hex}"
 
     def exists(self) -> bool:
-        system, path = self._resolve()
+        system, path = self._resolved
         return system.exists(path)
 
     def size(self) -> int:
         """The bytes in this file or below this folder."""
-        system, path = self._resolve()
+        system, path = self._resolved
         return system.getContentSummary(path).getLength()
 
     def read_json(self) -> Any:
-        system, path = self._resolve()
+        system, path = self._resolved
         stream = system.open(path)
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -52,7 +53,7 @@ class Location:
     def create_json(self, content: Any) -> None:
         """Write a new JSON file that appears whole or not at all."""
         draft = Location(self.spark, self.path.rpartition("/")[0]).fresh("_draft")
-        system, path = draft._resolve()
+        system, path = draft._resolved
         stream = system.create(path, False)
         try:
             stream.write(json.dumps(content, ensure_ascii=False, indent=2).encode())
@@ -61,16 +62,18 @@ class Location:
         draft.rename(self)
 
     def create_folder(self) -> None:
-        system, path = self._resolve()
+        system, path = self._resolved
         system.mkdirs(path)
 
     def rename(self, target: "Location") -> None:
         """Give this file or folder a name that is still free."""
-        system, path = self._resolve()
-        if target.exists() or not system.rename(path, target._resolve()[1]):
+        system, path = self._resolved
+        if target.exists() or not system.rename(path, target._resolved[1]):
             raise FileExistsError(f"cannot rename {self} to {target}; is another job writing there?")
 
-    def _resolve(self):
+    @cached_property
+    def _resolved(self):
+        """Hadoop's file system and path objects."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
@@ -80,7 +83,8 @@ class OwnFolder(Location):
 
     def __init__(self, parent: Location, label: str):
         super().__init__(parent.spark, parent.fresh(label))
+        self._system, self._own_path = self._resolved
 
     def remove(self) -> None:
-        system, path = self._resolve()
-        system.delete(path, True)
+        """Works even after the session has been stopped."""
+        self._system.delete(self._own_path, True)

@@ -5,17 +5,20 @@ the loss of executors, lets later passes read single columns, and tells Spark th
 chooses between a broadcast and a shuffle.
 """
 
+import atexit
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
 import pyarrow as pa
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from txguard.storage.files import Location, OwnFolder
 
-_folders_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("folders_in_scope", default=None)
+_folders_of_process: list[OwnFolder] = []
+_folders_in_scope: ContextVar[list[OwnFolder]] = ContextVar("folders_in_scope", default=_folders_of_process)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,10 +34,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> Location:
-    """An unused folder in the shared scratch space."""
+    """An unused scratch folder. It lasts until the enclosing :func:`scratch_scope` ends, or else the process."""
     folder = OwnFolder(Location(spark, shared_folder(spark)) / "txguard", label)
-    if (folders := _folders_in_scope.get()) is not None:
-        folders.append(folder)
+    _folders_in_scope.get().append(folder)
     return folder
 
 
@@ -51,6 +53,13 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@atexit.register
+def _remove_folders_of_process() -> None:
+    with suppress(Py4JError, OSError):
+        for folder in _folders_of_process:
+            folder.remove()
+
+
 def write_and_read(rows: DataFrame, folder: Location) -> DataFrame:
     """Write rows to a new Parquet folder and return them as read from there."""
     rows.write.parquet(folder.path)

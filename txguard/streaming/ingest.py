@@ -15,7 +15,7 @@ _VERSION = ("page_id", "hit_no")
 
 
 class PageFollower(StreamingJob):
-    """Upserts each payment's version with the greatest ``(page_id, hit_no)`` into ``payments``, in any order of arrival."""
+    """Keeps each payment's version with the greatest ``(page_id, hit_no)`` in ``payments``, whenever it arrives."""
 
     def __init__(self, spark: SparkSession, path: str | os.PathLike):
         super().__init__(spark, path)

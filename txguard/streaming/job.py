@@ -2,6 +2,7 @@
 
 import os
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -31,6 +32,9 @@ class StreamingJob(ABC):
 
     output_mode = "append"
 
+    # Spark cannot prune a micro-batch's columns any more, so a job names those it needs of its first stream.
+    inputs: Sequence[str] = ("*",)
+
     def __init__(self, spark: SparkSession, path: str | os.PathLike):
         self.spark = spark
         self.folder = Location(spark, path)
@@ -38,7 +42,7 @@ class StreamingJob(ABC):
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming query whose micro-batches are processed."""
         (stream,) = streams
-        return stream
+        return stream.selectExpr(*self.inputs)
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -9,8 +9,14 @@ from pyspark.sql import DataFrame
 from txguard.functions.times import DAY, SECOND, from_micros, timestamp, to_micros
 from txguard.operators.snapshots import window_start
 from txguard.plans.deployment import Deployment
-from txguard.plans.features import VELOCITY_INPUTS
-from txguard.plans.lookup import ARRIVAL_ALLOWANCE, build_snapshot
+from txguard.plans.lookup import (
+    ARRIVAL_ALLOWANCE,
+    LOOKUP_INPUTS,
+    build_snapshot,
+    publish_snapshot,
+    refresh_changed_accounts,
+)
+from txguard.storage.scratch import scratch_scope
 from txguard.storage.tables import Table
 from txguard.streaming.job import StreamingJob, has_batch, latest
 
@@ -23,13 +29,19 @@ class LookupRefresher(StreamingJob):
     The clock is the latest ``indexed_at``, held back by 30 seconds so that payments made just before a
     refresh have had time to arrive. It never passes ``stop_at``. To start over, call the deployment's
     ``reset_progress`` and create the job anew.
+
+    With ``changed_only`` a refresh rewrites just the accounts that have paid since the last one. That
+    writes far less, but the windows of idle accounts stand still.
     """
 
-    def __init__(self, deployment: Deployment, stop_at: datetime | None = None):
+    inputs = LOOKUP_INPUTS
+
+    def __init__(self, deployment: Deployment, stop_at: datetime | None = None, changed_only: bool = False):
         super().__init__(deployment.spark, deployment.progress_folder())
         self.lookup = deployment.lookup
         self.retained = Table(self.spark, self.folder / "retained")
         self._stop_at = stop_at and to_micros(stop_at)
+        self._changed_only = changed_only
         self._publishing = RLock()
         self._last_batch_at = time.monotonic()
 
@@ -40,18 +52,22 @@ class LookupRefresher(StreamingJob):
             if not has_batch(self.retained, batch_id):
                 oldest = timestamp(window_start(self._as_of(clock or 0), DAY))
                 needed = f"source_account IS NOT NULL AND event_ts >= {oldest}"
-                self.retained.append(batch.selectExpr(*VELOCITY_INPUTS), needed, batch_id=batch_id, clock=clock)
+                self.retained.append(batch, needed, batch_id=batch_id, clock=clock)
             if clock is not None:
                 self.refresh(from_micros(self._as_of(clock)))
             self._last_batch_at = time.monotonic()
 
+    @scratch_scope()
     def refresh(self, as_of: datetime) -> None:
         """Publish the snapshot of the retained payments: every account is inserted, updated or dropped at once."""
         with self._publishing:
-            self.lookup.replace(build_snapshot(self.retained.read(), as_of), as_of=as_of.isoformat())
+            if self._changed_only and self.lookup.exists():
+                refresh_changed_accounts(self.lookup, self.retained.read(), as_of)
+            else:
+                publish_snapshot(self.lookup, build_snapshot(self.retained.read(), as_of), as_of)
 
     def refresh_if_idle(self, seconds: float = REFRESH_SECONDS) -> None:
-        """Without input Spark runs no micro-batch, so move the windows on by the time that has passed since the last."""
+        """Without input Spark runs no micro-batch, so move the windows on by the time since the last one."""
         with self._publishing:
             idle = time.monotonic() - self._last_batch_at
             clock = self.retained.notes().get("clock")

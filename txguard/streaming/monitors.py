@@ -22,6 +22,7 @@ class DelayMonitor(StreamingJob):
     """
 
     output_mode = "update"
+    inputs = ("indexed_at", "event_ts", "channel")
 
     def __init__(self, spark: SparkSession, path: str | os.PathLike):
         super().__init__(spark, path)
@@ -85,6 +86,8 @@ class ReplyMonitor(StreamingJob):
         sketch = {"flagged": f"theta_sketch_agg({account}, {SKETCH_SIZE_BITS})"}
         totals = load_replies(replies).rows.groupBy(*columns(groups)).agg(*columns({**sums, **sketch}))
         if self._totals.exists():
-            merged = {**{name: f"sum({name})" for name in sums}, "flagged": f"theta_union_agg(flagged, {SKETCH_SIZE_BITS})"}
+            merged = {
+                **{name: f"sum({name})" for name in sums}, "flagged": f"theta_union_agg(flagged, {SKETCH_SIZE_BITS})"
+            }
             totals = totals.union(self._totals.read()).groupBy(*groups).agg(*columns(merged))
         self._totals.replace(totals, batch_id=batch_id)

@@ -4,10 +4,10 @@ from collections import deque
 
 from pyspark.sql import DataFrame
 
-from txguard.streaming.job import StreamingJob
 from txguard.storage.scratch import new_folder
+from txguard.streaming.job import StreamingJob
 
-DELIVERIES = 3
+DELIVERIES = 2
 
 
 class Replay:

@@ -6,15 +6,13 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from txguard.functions.times import DAY, HOUR, MINUTE, from_micros, period_no, period_start, timestamp
+from txguard.models.distillation import SurrogateSettings
 from txguard.models.isolation import IsolationSettings
 from txguard.models.serving import ServingModel
 from txguard.models.stores import ModelStore
-from txguard.models.surrogate import SurrogateSettings
-from txguard.operators.joins import matching
 from txguard.operators.snapshots import window_start
 from txguard.plans.deployment import Deployment
-from txguard.plans.features import VELOCITY_INPUTS
-from txguard.plans.lookup import enrich_as_of_arrival
+from txguard.plans.lookup import LOOKUP_INPUTS, enrich_as_of_arrival
 from txguard.plans.serving import SCORED_DOCUMENT, score_documents
 from txguard.plans.training import distil_version, train
 from txguard.session import concurrently
@@ -78,7 +76,7 @@ class _ScorerOnOneClock(StreamingJob):
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         payments, requests = streams
-        return payments.unionByName(requests, allowMissingColumns=True)
+        return payments.selectExpr(*self.inputs).unionByName(requests, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if has_batch(self._waiting, batch_id):
@@ -88,7 +86,7 @@ class _ScorerOnOneClock(StreamingJob):
         clocks = [latest(*readings) for readings in zip(before, arrived)]
         horizon = None if None in before else min(before) - self.max_request_delay
 
-        payments = batch.where("row_id IS NOT NULL").drop(*_REQUEST)
+        payments = batch.where("request_id IS NULL").drop(*_REQUEST)
         documents, _, can_score = concurrently(
             self.spark,
             lambda: self._admit(batch.where("request_id IS NOT NULL").selectExpr(*_REQUEST), batch_id, horizon),
@@ -122,17 +120,21 @@ class _ScorerOnOneClock(StreamingJob):
     def _retain(self, payments: DataFrame, batch_id: int, horizon: int | None) -> None:
         if not has_batch(self.retained, batch_id):
             needed = "true" if horizon is None else f"event_ts >= {timestamp(window_start(horizon, DAY))}"
-            self.retained.append(payments.selectExpr(*VELOCITY_INPUTS, "indexed_at"), needed, batch_id=batch_id)
+            self.retained.append(payments.selectExpr(*LOOKUP_INPUTS), needed, batch_id=batch_id)
 
     def _score(self, documents: DataFrame) -> DataFrame:
-        enriched = enrich_as_of_arrival(documents, matching(self.retained.read(), documents, ["source_account"]))
+        enriched = enrich_as_of_arrival(documents, self.retained.read())
         return self.decide(enriched).selectExpr(*SCORED_DOCUMENT, "as_of", "matched")
 
 
 class LiveScorer(_ScorerOnOneClock):
     """The live system end to end with one model: start it with the payment stream and the request stream."""
 
-    def __init__(self, spark: SparkSession, path: str | os.PathLike, model: ServingModel, max_request_delay: int = HOUR):
+    inputs = LOOKUP_INPUTS
+
+    def __init__(
+        self, spark: SparkSession, path: str | os.PathLike, model: ServingModel, max_request_delay: int = HOUR
+    ):
         super().__init__(spark, path, max_request_delay)
         self.model = model
 
@@ -173,7 +175,9 @@ class RetrainingScorer(_ScorerOnOneClock):
     def take_payments(self, payments: DataFrame, batch_id: int, clock_before: int | None, clock: int | None) -> bool:
         self.history.append(payments, batch_id)
         numbers = payments.selectExpr(f"{period_no('indexed_at', self.period)} AS number").distinct()
-        periods = set(fetch_bounded(numbers, _MAX_PERIODS_PER_BATCH, "periods in one micro-batch")["number"].to_pylist())
+        periods = set(
+            fetch_bounded(numbers, _MAX_PERIODS_PER_BATCH, "periods in one micro-batch")["number"].to_pylist()
+        )
         if clock_before is not None:
             periods.add(clock_before // self.period)
         for end in sorted((number + 1) * self.period for number in periods):
@@ -181,6 +185,13 @@ class RetrainingScorer(_ScorerOnOneClock):
                 self.release(end)
         return bool(self.deployment.releases())
 
+    def waiting(self) -> DataFrame:
+        """If the streams end within the first period, a release is trained on what has arrived."""
+        payment_clock, _ = self._waiting.notes()["clocks"]
+        if payment_clock is not None and not self.deployment.releases():
+            self.release(payment_clock + 1)
+        return super().waiting()
+
     def release(self, cutoff: int) -> None:
         """Train on the payments indexed before ``cutoff`` and release from then on, unless that has been done."""
         effective_from = from_micros(cutoff)

@@ -34,6 +34,8 @@ class VelocityStream(StreamingJob):
     settled: nothing can enter its windows any more. Future-dated payments wait for the clock.
     """
 
+    inputs = (*VELOCITY_INPUTS, "indexed_at", "transfer_id")
+
     def __init__(self, spark: SparkSession, path: str | os.PathLike):
         super().__init__(spark, path)
         self.features = BatchLog(self.folder / "features")
@@ -47,14 +49,18 @@ class VelocityStream(StreamingJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if has_batch(self.retained, batch_id):
             return
-        reached, n_late = batch.selectExpr(f"unix_micros(max(indexed_at)) - {ARRIVAL_ALLOWANCE}L", f"count_if({_IS_LATE})").first()
+        reached, n_late = (
+            batch.selectExpr(f"unix_micros(max(indexed_at)) - {ARRIVAL_ALLOWANCE}L", f"count_if({_IS_LATE})").first()
+        )
         settled_before = self._settled()
         settled = latest(settled_before, reached)
         on_time = batch.where(f"NOT {_IS_LATE}").selectExpr(*_KEYED_INPUTS)
 
         known = on_time.selectExpr("*", "true AS is_due")
         if self.retained.exists():
-            known = known.union(self.retained.read().selectExpr("*", f"event_ts >= {timestamp(settled_before)} AS is_due"))
+            known = known.union(
+                self.retained.read().selectExpr("*", f"event_ts >= {timestamp(settled_before)} AS is_due")
+            )
         known = known.where(f"event_ts IS NULL OR event_ts < {timestamp(settled)}")
         concurrently(
             self.spark,
@@ -66,7 +72,9 @@ class VelocityStream(StreamingJob):
 
     def waiting(self) -> DataFrame:
         """The payments that have not settled, with the values they keep if the stream ends here."""
-        return _velocity_of_due(self.retained.read().selectExpr("*", f"event_ts >= {timestamp(self._settled())} AS is_due"))
+        return _velocity_of_due(
+            self.retained.read().selectExpr("*", f"event_ts >= {timestamp(self._settled())} AS is_due")
+        )
 
     def _settled(self) -> int:
         return self.retained.notes().get("settled", _DAWN_OF_TIME)
@@ -84,6 +92,8 @@ class RuleAlerts(StreamingJob):
     was made within the 24 hours before its arrival. Late payments are judged like the others.
     """
 
+    inputs = (*VELOCITY_INPUTS, "indexed_at", "transfer_id")
+
     def __init__(self, spark: SparkSession, path: str | os.PathLike, rules: Sequence[Rule] = BANK_RULES):
         super().__init__(spark, path)
         self.rules = rules
@@ -96,10 +106,15 @@ class RuleAlerts(StreamingJob):
         arrived = batch.selectExpr(*_KEYED_INPUTS, "indexed_at", "transfer_id", "true AS is_new")
         known = arrived
         if self.retained.exists():
-            known = known.unionByName(matching(self.retained.read(), arrived, ["source_account"]), allowMissingColumns=True)
+            known = known.unionByName(
+                matching(self.retained.read(), arrived, ["source_account"]), allowMissingColumns=True
+            )
         self.alerts.append(self._judge(known), batch_id)
 
-        clock = latest(self.retained.notes().get("clock", _DAWN_OF_TIME), batch.selectExpr("unix_micros(max(indexed_at))").first()[0])
+        clock = latest(
+            self.retained.notes().get("clock", _DAWN_OF_TIME),
+            batch.selectExpr("unix_micros(max(indexed_at))").first()[0],
+        )
         needed = f"event_ts >= {timestamp(window_start(clock, DAY))}"
         self.retained.append(arrived.drop("transfer_id", "is_new"), needed, batch_id=batch_id, clock=clock)
 
@@ -124,4 +139,6 @@ class RuleAlerts(StreamingJob):
             count_distinct_to=max(deciding_counts, default=1),
         )
         hits = ", ".join(f"if({conditions[feature]}, '{feature}', NULL)" for feature in sorted(conditions))
-        return measured.where(" OR ".join(conditions.values())).selectExpr(*described, f"array_compact(array({hits})) AS rules_hit")
+        return measured.where(" OR ".join(conditions.values())).selectExpr(
+            *described, f"array_compact(array({hits})) AS rules_hit"
+        )
