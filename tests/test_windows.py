@@ -3,12 +3,13 @@
 import math
 import random
 from datetime import datetime, timedelta, timezone
+from types import SimpleNamespace
 
 import pytest
 
 from tests.support import assert_same_rows, at, frame, keyed, rows_of, settings
-from txguard.functions.times import DAY, HOUR, MINUTE
-from txguard.operators import trailing
+from txguard.functions.times import DAY, HOUR, MINUTE, to_micros
+from txguard.operators import on_arrival, trailing
 from txguard.operators.hot_keys import Cuts, find_hot_keys
 from txguard.operators.measures import Count, Distinct, Sum
 from txguard.operators.on_arrival import measure_on_arrival
@@ -77,7 +78,44 @@ def whole_minute(moment: datetime) -> datetime:
     return moment.replace(second=0, microsecond=0)
 
 
+@pytest.fixture(params=range(5))
+def arbitrary_cuts(request, rows, monkeypatch):
+    """Treats every key as hot and cuts it at random: sparsely, in clusters, and right on rows and window edges."""
+    chance = random.Random(request.param)
+
+    def cuts(column: str) -> Cuts:
+        timed = sorted((to_micros(row[column]), row["id"]) for row in rows if row[column])
+        positions = []
+        for _ in range(chance.randint(1, 8)):
+            first, shift = chance.randrange(len(timed)), chance.choice([0, 0, 1, -1, -HOUR, -DAY, 5 * MINUTE])
+            positions += [(time + shift, tie) for time, tie in timed[first : first + chance.choice([1, 10])]]
+        return Cuts(tuple(sorted(positions)))
+
+    everything = SimpleNamespace(include=lambda key: "true", cuts=(cuts("made"), cuts("arrived")))
+    for module in (trailing, on_arrival):
+        monkeypatch.setattr(module, "find_hot_keys", lambda *_: everything)
+
+
+def test_any_cuts_give_the_same_windows(spark, rows, arbitrary_cuts):
+    check_trailing_windows(spark, rows)
+    check_windows_on_arrival(spark, rows)
+
+
+def test_rows_that_skip_the_same_slices_can_still_be_in_different_windows_there(spark, monkeypatch):
+    """Both early rows next matter in the last slice, but only the second is in the one-hour window on the way."""
+    made = [0, 3000, 5000]
+    rows = [{"id": seconds, "key": "a", "made": at(seconds), "amount": 1.0, "device": None} for seconds in made]
+    cuts = Cuts(tuple((2 * to_micros(at(seconds)), 0) for seconds in (4000, 6000)))
+    hot_keys = SimpleNamespace(include=lambda key: "true", cuts=[SimpleNamespace(transformed=lambda *_: cuts)])
+    monkeypatch.setattr(trailing, "find_hot_keys", lambda *_: hot_keys)
+    check_trailing_windows(spark, rows)
+
+
 def test_trailing_windows(spark, rows, key_handling):
+    check_trailing_windows(spark, rows)
+
+
+def check_trailing_windows(spark, rows: list[dict]) -> None:
     result = with_trailing(frame(spark, rows, SCHEMA), "key", "made", "id", MEASURES, keep=["id"])
     assert_same_rows(result, [{"id": row["id"], **measured(earlier(rows, row), row["made"])} for row in rows], 1e-15)
 
@@ -92,6 +130,10 @@ def test_trailing_windows_with_one_kind_of_measure(spark, rows, key_handling, me
 
 
 def test_windows_on_arrival(spark, rows, key_handling):
+    check_windows_on_arrival(spark, rows)
+
+
+def check_windows_on_arrival(spark, rows: list[dict]) -> None:
     expected = []
     for row in (row for row in rows if row["made"] and row["id"] > -300):
         oldest = row["arrived"] - timedelta(hours=2)

@@ -81,7 +81,8 @@ def find_hot_keys(rows: DataFrame, n_rows: int, key: str, orders: Sequence[tuple
     fraction = min(1.0, partitions * _SAMPLE_ROWS_PER_PARTITION / n_rows)
     selected = [f"xxhash64({key})", *(part for order in orders for part in order)]
     sample = rows.selectExpr(*(f"bigint({part}) AS c{number}" for number, part in enumerate(selected)))
-    hashes, *parts = (column.to_numpy() for column in sample.sample(fraction, seed=0).dropna().toArrow().columns)
+    fetched = sample.sample(fraction=fraction, seed=0).dropna().toArrow()
+    hashes, *parts = (column.to_numpy() for column in fetched.columns)
 
     candidates, counts = np.unique(hashes, return_counts=True)
     hot = candidates[counts / fraction > max(min_rows, n_rows / partitions)]

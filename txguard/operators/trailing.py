@@ -115,10 +115,9 @@ class _Slicer:
         if not self._additive_widths:
             return []
         stops = ", ".join([self._slice_at("2 * _at"), *map(self._exit_slice, self._additive_widths)])
-        routed = self._prepared.where(self._is_hot).selectExpr(
-            "_key", "_at", *self._terms, f"array_distinct(array({stops})) AS _stops"
-        )
-        leaving = routed.selectExpr("*", f"explode(slice(_stops, 2, {len(self._additive_widths)})) AS _part")
+        routed = self._prepared.where(self._is_hot).selectExpr("_key", "_at", *self._terms, f"array({stops}) AS _stops")
+        leaving = routed.selectExpr("*", "explode(array_except(_stops, array(_stops[0]))) AS _part")
+        # Rows with the same stop for every width are in the same windows in between, so any of their times will do.
         staying = (
             routed.groupBy("_key", "_stops")
             .agg(*columns({"_at": "max(_at)", **{term: f"sum({term})" for term in self._terms}}))
