@@ -120,6 +120,14 @@ def check_trailing_windows(spark, rows: list[dict]) -> None:
     assert_same_rows(result, [{"id": row["id"], **measured(earlier(rows, row), row["made"])} for row in rows], 1e-15)
 
 
+@pytest.mark.parametrize(("first", "last"), [(7200, 7200), (7140, 7320), (89_000, 91_000), (0, 9000), (-9, -1)])
+def test_history_counts_for_the_wanted_rows_although_it_is_condensed(spark, rows, key_handling, first, last):
+    wanted = [row for row in rows if row["id"] % 5 and (not row["made"] or at(first) <= row["made"] <= at(last))]
+    condition = f"id IN ({', '.join(str(row['id']) for row in wanted)})"
+    result = with_trailing(frame(spark, rows, SCHEMA), "key", "made", "id", MEASURES, ["id"], condition)
+    assert_same_rows(result, [{"id": row["id"], **measured(earlier(rows, row), row["made"])} for row in wanted], 1e-15)
+
+
 @pytest.mark.parametrize("measure", [MEASURES[1], MEASURES[-1]], ids=lambda measure: measure.name)
 def test_trailing_windows_with_one_kind_of_measure(spark, rows, key_handling, measure):
     result = with_trailing(frame(spark, rows, SCHEMA), "key", "made", "id", [measure], keep=["id"])

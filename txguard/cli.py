@@ -143,9 +143,8 @@ def _merge(spark: SparkSession, options: Options) -> dict:
 @_command("snapshot", "payments", "output", optional=("format", "as-of"))
 def _snapshot(spark: SparkSession, options: Options) -> dict:
     """Publish every active account's velocity at one moment."""
-    return {
-        "accounts": publish(lookup.build_snapshot(_payments(spark, options), _as_of(options)), options.output).count()
-    }
+    snapshot = lookup.build_snapshot(_payments(spark, options), _as_of(options))
+    return {"accounts": publish(snapshot, options.output).count()}
 
 
 @_command("train", "payments", "models", "version", optional=("format", "no-velocity", "approximate"))
@@ -273,9 +272,8 @@ def _stream_lookup(spark: SparkSession, options: Options) -> None:
 @_command("stream-score", "requests", "deployment", "output", optional=_STREAM_OPTIONS)
 def _stream_score(spark: SparkSession, options: Options) -> None:
     """Start or resume scoring the request stream against a deployment."""
-    _follow(
-        RequestScorer(Deployment(spark, options.deployment), options.output), options, score_requests=options.requests
-    )
+    job = RequestScorer(Deployment(spark, options.deployment), options.output)
+    _follow(job, options, score_requests=options.requests)
 
 
 @_command("stream-live", "payments", "requests", "models", "version", "output", optional=_STREAM_OPTIONS)

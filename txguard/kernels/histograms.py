@@ -1,4 +1,7 @@
-"""Counting rows and summing their targets per tree node and feature bin."""
+"""Counting rows and summing their targets per tree node and feature bin.
+
+A histogram is an integer array with two lines, row counts and target sums.
+"""
 
 from collections.abc import Iterable
 from typing import NamedTuple
@@ -18,8 +21,42 @@ _COUNT_UNIT = 2 * TARGET_STEPS * MAX_BLOCK_ROWS
 _IN_BAG_BELOW = np.uint64(0.632 * 2**64)
 
 
+class Bins:
+    """Numbers the possible splits: each numeric slot's ranges, then the one-hot slots, then one bin for no slot."""
+
+    def __init__(self, upper_edges: list[np.ndarray], one_hot_slots: np.ndarray):
+        sizes = [len(edges) for edges in upper_edges]
+        self.n_numbers = len(sizes)
+        self.n_numeric_bins = sum(sizes)
+        self.count = self.n_numeric_bins + len(one_hot_slots) + 1
+        self.slots = [*np.repeat(range(self.n_numbers), sizes).tolist(), *one_hot_slots.tolist()]
+        self.split_values = [*np.concatenate(upper_edges).tolist(), *[0.5] * len(one_hot_slots)]
+        self._upper_edges = upper_edges
+        self._one_hot_slots = one_hot_slots
+        self._first_bins = np.cumsum([0, *sizes])
+
+    def assign(self, numbers: np.ndarray, active_slots: np.ndarray) -> np.ndarray:
+        """Each row's bin for every numeric and every categorical feature."""
+        numeric = [
+            first + np.searchsorted(edges, values)
+            for first, edges, values in zip(self._first_bins, self._upper_edges, numbers.T)
+        ]
+        categorical = self.n_numeric_bins + np.searchsorted(self._one_hot_slots, active_slots)
+        categorical[~np.isin(active_slots, self._one_hot_slots)] = self.count - 1
+        return np.column_stack([*numeric, categorical])
+
+    def divide(self, histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From a histogram by node and bin: each node's totals, and the part that every split would send left."""
+        running = histogram.cumsum(axis=2)
+        totals = running[:, :, self._first_bins[1] - 1, None]
+        own_first_bins = self._first_bins[self.slots[: self.n_numeric_bins]]
+        up_to_edge = running[:, :, : self.n_numeric_bins] - (running - histogram).take(own_first_bins, axis=2)
+        without_slot = totals - histogram[:, :, self.n_numeric_bins : -1]
+        return totals, np.concatenate([up_to_edge, without_slot], axis=2)
+
+
 class Block(NamedTuple):
-    """Up to ``MAX_BLOCK_ROWS`` training rows: a hash, a target, and one bin number per feature."""
+    """Up to ``MAX_BLOCK_ROWS`` training rows: a hash, a target, and one bin per feature."""
 
     hashes: np.ndarray
     targets: np.ndarray
@@ -32,41 +69,44 @@ class Block(NamedTuple):
     @classmethod
     def from_bytes(cls, hashes: bytes, targets: bytes, bins: bytes) -> "Block":
         row_hashes = np.frombuffer(hashes, np.uint64)
-        return cls(
-            row_hashes, np.frombuffer(targets, np.uint32), np.frombuffer(bins, np.uint16).reshape(len(row_hashes), -1)
-        )
+        row_bins = np.frombuffer(bins, np.uint16).reshape(len(row_hashes), -1)
+        return cls(row_hashes, np.frombuffer(targets, np.uint32), row_bins)
 
 
 class Question(NamedTuple):
-    """A tree grown so far, the leaves whose histograms are wanted, and the odd number that picks its rows."""
+    """A tree grown so far, the leaves whose histograms are wanted, and the odd multiplier that picks its rows."""
 
     tree: Tree
     nodes: list[int]
     bag: int
 
 
-def count_blocks(blocks: Iterable[Block], questions: list[Question], n_numbers: int, n_bins: int) -> list[np.ndarray]:
-    """Per question, a line of row counts and a line of target sums, with a column for each node and bin."""
-    histograms = [np.zeros((2, len(question.nodes) * n_bins), np.int64) for question in questions]
-    for hashes, targets, bins in blocks:
-        vectors = Vectors(bins[:, :n_numbers], bins[:, n_numbers:])
-        weights = targets + float(_COUNT_UNIT)
-        for (tree, nodes, bag), histogram in zip(questions, histograms):
-            first_column = np.full(len(tree.slots), -1)
-            first_column[nodes] = np.arange(len(nodes)) * n_bins
-            leaves, positions = reach_leaves(tree, vectors)
-            offsets = first_column[leaves].take(positions)
-            rows = np.flatnonzero((offsets >= 0) & (hashes * np.uint64(bag) < _IN_BAG_BELOW))
-            packed = np.bincount(
-                (bins.take(rows, axis=0) + offsets[rows, None]).ravel(), weights[rows].repeat(bins.shape[1])
-            )
-            filled = np.flatnonzero(packed > 0)
-            whole = packed[filled].astype(np.int64)
-            histogram[0][filled] += whole // _COUNT_UNIT
-            histogram[1][filled] += whole & (_COUNT_UNIT - 1)
+def count_blocks(blocks: Iterable[Block], questions: list[Question], bins: Bins) -> list[np.ndarray]:
+    """One histogram per question, with a column for each of its nodes and each bin."""
+    histograms = [np.zeros((2, len(question.nodes) * bins.count), np.int64) for question in questions]
+    for block in blocks:
+        vectors = Vectors(block.bins[:, : bins.n_numbers], block.bins[:, bins.n_numbers :])
+        weights = block.targets + float(_COUNT_UNIT)
+        for question, (counts, sums) in zip(questions, histograms):
+            offsets = _first_columns(question, vectors, bins.count)
+            rows = np.flatnonzero((offsets >= 0) & (block.hashes * np.uint64(question.bag) < _IN_BAG_BELOW))
+            cells = block.bins.take(rows, axis=0) + offsets[rows, None]
+            both = np.bincount(cells.ravel(), weights[rows].repeat(cells.shape[1]))
+            filled = np.flatnonzero(both > 0)
+            whole = both[filled].astype(np.int64)
+            counts[filled] += whole // _COUNT_UNIT
+            sums[filled] += whole & (_COUNT_UNIT - 1)
     return histograms
 
 
+def _first_columns(question: Question, vectors: Vectors, n_bins: int) -> np.ndarray:
+    """Per row, where the columns of its leaf begin; -1 if that leaf is not asked about."""
+    by_node = np.full(len(question.tree.slots), -1)
+    by_node[question.nodes] = np.arange(len(question.nodes)) * n_bins
+    leaves, positions = reach_leaves(question.tree, vectors)
+    return by_node[leaves].take(positions)
+
+
 def pack(histogram: np.ndarray) -> bytes:
     """The filled columns of a histogram; deep in a tree most are empty."""
     filled = np.flatnonzero(histogram[0] > 0)

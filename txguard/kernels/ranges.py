@@ -5,15 +5,56 @@ answers all rows at once in O(n log n), without looking at pairs.
 """
 
 from collections.abc import Iterator
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_GROUP = ["_key", "_part"]
 _NOTHING = np.iinfo(np.int64).max
 _CODE_MASK = (1 << 32) - 1
 
 
+class Shares(NamedTuple):
+    """Evaluates windows within the groups ``_key, _part`` of batches that are sorted by them and ``_at, _tie``.
+
+    ``totals`` maps each output to the column it sums and the column with its window's start; ``values`` maps
+    each column whose different values are wanted to its window's start. A window ends just before its own
+    row, or in a negative part, before all rows of the same ``_at``. Rows with a ``_row`` get an answer.
+    """
+
+    totals: dict[str, tuple[str, str]]
+    values: dict[str, str]
+    enough_values: int
+
+    def evaluate(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, _GROUP):
+            answers = pa.record_batch({"_tie": batch["_tie"], "_row": batch["_row"], **self._answers(batch)})
+            yield answers.filter(batch["_row"].is_valid())
+
+    def _answers(self, batch: pa.RecordBatch) -> dict:
+        groups, times = group_numbers(batch, _GROUP), batch["_at"].to_numpy()
+        ranks = np.lexsort([batch["_tie"].to_numpy(), batch["_arrival"].to_numpy()]).argsort()
+        ends = np.where(batch["_part"].to_numpy() < 0, first_at_or_after(groups, times, times), np.arange(len(batch)))
+
+        @cache
+        def starts(column: str) -> np.ndarray:
+            return np.minimum(first_at_or_after(groups, times, batch[column].to_numpy()), ends)
+
+        answers = {}
+        if self.totals:
+            terms, windows = (list(dict.fromkeys(names)) for names in zip(*self.totals.values()))
+            weights = np.column_stack([batch[term].to_numpy() for term in terms])
+            sums = arrived_totals(ranks, weights, np.vstack([starts(window) for window in windows]), ends)
+            for name, (term, window) in self.totals.items():
+                answers[name] = sums[windows.index(window), :, terms.index(term)]
+        for name, window in self.values.items():
+            answers[name] = arrived_values(ranks, batch[name], starts(window), ends, self.enough_values)
+        return answers
+
+
 def group_numbers(batch: pa.RecordBatch, keys: list[str]) -> np.ndarray:
     """Number the runs of equal keys in a sorted batch from 0."""
     changes = [pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False) for key in keys]
@@ -44,23 +85,22 @@ def first_at_or_after(groups: np.ndarray, times: np.ndarray, bounds: np.ndarray)
 def arrived_totals(ranks: np.ndarray, weights: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Sum the rows of ``weights`` in ``[start, end)`` that have a lower rank than the asking row.
 
-    ``starts`` and ``ends`` have one line per window. This walks a wavelet matrix: bit by bit, rows are
-    stably split by their rank, and each range follows the bit of the row that asks.
+    ``starts`` has one line per window. This walks a wavelet matrix: bit by bit, rows are stably split by
+    their rank, and each bound follows the bit of the row that asks, collecting the lower half it skips.
     """
-    totals = np.zeros((*starts.shape, weights.shape[1]), np.int64)
-    asking = ranks
+    bounds, asking = np.vstack([starts, ends]), ranks
+    collected = np.zeros((*bounds.shape, weights.shape[1]), np.int64)
     for bit in reversed(range(len(ranks).bit_length())):
         is_low = (ranks >> bit) & 1 == 0
         lows_before = np.append(0, is_low.cumsum())
         order = np.argsort(~is_low, kind="stable")
-        ranks, weights = ranks[order], weights[order]
+        ranks, weights = ranks[order], weights.take(order, axis=0)
         cumulative = np.vstack([np.zeros_like(weights[:1]), weights.cumsum(axis=0)])
-        low_starts, low_ends = lows_before[starts], lows_before[ends]
-        is_high = (asking >> bit) & 1 == 1
-        totals += cumulative[np.where(is_high, low_ends, low_starts)] - cumulative[low_starts]
-        starts = np.where(is_high, lows_before[-1] + starts - low_starts, low_starts)
-        ends = np.where(is_high, lows_before[-1] + ends - low_ends, low_ends)
-    return totals
+        among_lows = lows_before.take(bounds)
+        goes_high = (asking >> bit) & 1 == 1
+        collected += cumulative.take(among_lows * goes_high, axis=0)
+        bounds = np.where(goes_high, lows_before[-1] + bounds - among_lows, among_lows)
+    return collected[-1] - collected[:-1]
 
 
 def arrived_values(ranks: np.ndarray, values: pa.Array, starts: np.ndarray, ends: np.ndarray, enough: int) -> pa.Array:

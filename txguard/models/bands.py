@@ -46,17 +46,18 @@ class Bands(NamedTuple):
 
     def assign(self, scored: DataFrame) -> DataFrame:
         """Add ``is_anomaly`` and ``band`` to rows with an ``outlier_score``."""
-        return scored.selectExpr(
-            "*", f"outlier_score >= {literal(self.medium)} AS is_anomaly", f"{self.band()} AS band"
-        )
+        is_anomaly = f"outlier_score >= {literal(self.medium)}"
+        return scored.selectExpr("*", f"{is_anomaly} AS is_anomaly", f"{self.band()} AS band")
 
     def band(self, score: str = "outlier_score") -> str:
+        """An expression for the band of a score."""
         return "string(NULL)" if self.high is None else band(score, literal(self.medium), literal(self.high))
 
+    def as_record(self) -> dict[str, float | None]:
+        return {"threshold_medium": self.medium, "threshold_high": self.high}
+
     def as_columns(self) -> list[str]:
-        return [
-            f"double({literal(self.medium)}) AS threshold_medium", f"double({literal(self.high)}) AS threshold_high"
-        ]
+        return [f"double({literal(threshold)}) AS {name}" for name, threshold in self.as_record().items()]
 
     def ranges(self) -> list[dict]:
         """Each band's scores, from inclusive to exclusive, and what happens to its payments."""

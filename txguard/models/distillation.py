@@ -3,7 +3,7 @@
 This is the scheme of PLANET (Panda et al., VLDB 2009): tasks reduce their rows to histograms per node
 and feature bin, a shuffle adds these up per tree, and the best splits are read off the sums, whose size
 depends on the forest and not on the data. MLlib's forest works the same way, but visits every one-hot
-slot of every row and both children of every split, which makes it about ten times slower here. In this
+slot of every row and both children of every split, which makes it several times slower here. In this
 one a categorical feature costs one step, and only the smaller child is counted; the larger is what
 remains of its parent.
 """
@@ -16,21 +16,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from txguard.functions.scalars import hash_sample
-from txguard.kernels.histograms import MAX_BLOCK_ROWS, TARGET_STEPS, Block, Question, add_up, count_blocks, pack
+from txguard.kernels.histograms import MAX_BLOCK_ROWS, TARGET_STEPS, Bins, Block, Question, add_up, count_blocks, pack
 from txguard.kernels.trees import Tree, as_matrix
 from txguard.models.forest import MAX_NODES, with_feature_names
 from txguard.models.isolation import AnomalyModel
 from txguard.models.preprocessing import VECTOR
 from txguard.models.surrogate import SurrogateForest
-from txguard.storage.scratch import materialize
+from txguard.storage.scratch import fetch_bounded, materialize
 
 _ROWS_FOR_BIN_EDGES = 10_000
+_MAX_BINS_IN_ALL = 65_535
 _MAX_HISTOGRAM_CELLS = 40_000_000
 
 
 @dataclass(frozen=True)
 class SurrogateSettings:
-    """Every slot is eligible at every split. Only if there are over ``max_one_hot_slots`` categorical ones are
+    """The shape of the forest.
+
+    Every slot is eligible at every split. Only if there are over ``max_one_hot_slots`` categorical ones are
     they narrowed down to those that the isolation forest tests, since no other can affect its score.
     """
 
@@ -42,90 +45,57 @@ class SurrogateSettings:
     seed: int = 42
 
     def __post_init__(self):
-        if min(
-            self.n_trees, self.max_depth, self.min_leaf_rows
-        ) < 1 or self.n_trees << (self.max_depth + 1) > MAX_NODES:
-            raise ValueError(f"a forest needs trees, depth and rows, and can have at most {MAX_NODES:,} nodes")
+        if min(self.n_trees, self.max_depth, self.min_leaf_rows) < 1:
+            raise ValueError("trees, depth and rows per leaf must be at least 1")
+        if self.n_trees * 2 ** (self.max_depth + 1) > MAX_NODES:
+            raise ValueError(f"a forest can have at most {MAX_NODES:,} nodes")
 
 
 def fit_surrogate(
     encoded: DataFrame, target: str, model: AnomalyModel, settings: SurrogateSettings = SurrogateSettings()
 ) -> SurrogateForest:
     """Learn ``target``, a score from 0 to 1, from a written table of encoded rows. Their order does not matter."""
-    n_rows = encoded.count()
-    if not n_rows:
-        raise ValueError("there are no rows to learn from")
+    spark = encoded.sparkSession
     rows = encoded.selectExpr(f"xxhash64({settings.seed}L, row_id) AS hash", f"{target} AS target", *VECTOR)
-    bins = _Bins(rows.where(hash_sample("hash", _ROWS_FOR_BIN_EDGES / n_rows)), model, settings)
-    blocks = materialize(bins.blocks(rows), "binned-rows").coalesce(
-        encoded.sparkSession.sparkContext.defaultParallelism
-    )
+    bins = _choose_bins(rows, model, settings)
+    # One histogram per core rather than per file keeps the shuffle small.
+    blocks = materialize(_to_blocks(rows, bins), "binned-rows").coalesce(spark.sparkContext.defaultParallelism)
 
     bags = np.random.default_rng(settings.seed).integers(2**64, size=settings.n_trees, dtype=np.uint64) | 1
     saplings = [_Sapling(bag, bins, settings.min_leaf_rows) for bag in bags.tolist()]
     for _ in range(settings.max_depth):
-        if growing := [sapling for sapling in saplings if sapling.counted]:
-            for sapling, histogram in zip(growing, _histograms(blocks, [s.question() for s in growing], bins)):
-                sapling.grow(histogram)
-
-    nodes = pa.concat_tables(sapling.nodes(tree_no) for tree_no, sapling in enumerate(saplings))
-    return SurrogateForest.from_table(
-        with_feature_names(encoded.sparkSession.createDataFrame(nodes), model.preprocessor)
-    )
-
-
-class _Bins:
-    """Numbers the possible splits: each numeric slot's quantile bins, the one-hot slots, and one bin for no slot."""
-
-    def __init__(self, sample: DataFrame, model: AnomalyModel, settings: SurrogateSettings):
-        self.n_numbers, width = model.preprocessor.n_numeric, model.preprocessor.width
-        numbers = np.nan_to_num(as_matrix(sample.select("scaled").toArrow()["scaled"].combine_chunks()))
-        self._edges = [_upper_edges(values, settings.max_bins) for values in numbers.T]
-        if width - self.n_numbers <= settings.max_one_hot_slots:
-            self._one_hot = np.arange(self.n_numbers, width)
-        else:
-            tested = np.unique(model.forest.nodes["vector_no"].drop_null())
-            self._one_hot = tested[tested >= self.n_numbers]
-
-        sizes = [len(edges) for edges in self._edges]
-        self._starts = np.cumsum([0, *sizes])
-        self._start_of_bin = np.repeat(self._starts[:-1], sizes)
-        self.n_numeric_bins = sum(sizes)
-        self.slots = [*np.repeat(range(self.n_numbers), sizes).tolist(), *self._one_hot.tolist()]
-        self.splits = [*np.concatenate(self._edges).tolist(), *[0.5] * len(self._one_hot)]
-        self.count = len(self.slots) + 1
-        if self.count >= 2**16 or self.count * settings.n_trees << (settings.max_depth - 1) > _MAX_HISTOGRAM_CELLS:
-            raise ValueError("the histograms would be too large; use fewer trees, levels or bins")
-
-    def blocks(self, rows: DataFrame) -> DataFrame:
-        """The rows as compact blocks of bin numbers, which every pass can use as they are."""
-        edges, starts, one_hot = self._edges, self._starts, self._one_hot
-
-        def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in (
-                b.slice(first, MAX_BLOCK_ROWS) for b in batches for first in range(0, len(b), MAX_BLOCK_ROWS)
-            ):
-                numbers, active = as_matrix(batch["scaled"]), as_matrix(batch["active_slots"])
-                numeric = [
-                    start + np.searchsorted(upper, values) for start, upper, values in zip(starts, edges, numbers.T)
-                ]
-                categorical = starts[-1] + np.where(
-                    np.isin(active, one_hot), np.searchsorted(one_hot, active), len(one_hot)
-                )
-                targets = np.rint(batch["target"].to_numpy() * TARGET_STEPS)
-                block = Block(batch["hash"].to_numpy(), targets, np.column_stack([*numeric, categorical]))
-                yield pa.RecordBatch.from_pylist([block.to_bytes()])
+        growing = [sapling for sapling in saplings if sapling.is_growing]
+        if not growing:
+            break
+        questions = [sapling.question() for sapling in growing]
+        for sapling, histogram in zip(growing, _histograms(blocks, questions, bins), strict=True):
+            sapling.grow(histogram)
+
+    nodes = pa.concat_tables(sapling.node_table(tree_no) for tree_no, sapling in enumerate(saplings))
+    return SurrogateForest.from_table(with_feature_names(spark.createDataFrame(nodes), model.preprocessor))
 
-        return rows.mapInArrow(to_blocks, ", ".join(f"{name} binary" for name in Block._fields))
 
-    def divide(self, histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """From counts and sums per node and bin: those of the whole node, and those left of each possible split."""
-        running = histograms.cumsum(axis=2)
-        totals = running[:, :, self._starts[1] - 1, None]
-        before_slot = (running - histograms).take(self._start_of_bin, axis=2)
-        left = totals - histograms
-        left[:, :, : self.n_numeric_bins] = running[:, :, : self.n_numeric_bins] - before_slot
-        return totals, left[:, :, :-1]
+def _choose_bins(rows: DataFrame, model: AnomalyModel, settings: SurrogateSettings) -> Bins:
+    """The candidate splits. As in MLlib, a sample only decides where they lie; all rows then choose among them."""
+    n_rows = rows.count()
+    if not n_rows:
+        raise ValueError("there are no rows to learn from")
+    sample = rows.where(hash_sample("hash", _ROWS_FOR_BIN_EDGES / n_rows)).select("scaled")
+    fetched = fetch_bounded(sample, 2 * _ROWS_FOR_BIN_EDGES, "rows with these unique ids")
+    numbers = np.nan_to_num(as_matrix(fetched["scaled"].combine_chunks()))
+
+    n_numeric, width = model.preprocessor.n_numeric, model.preprocessor.width
+    if width - n_numeric <= settings.max_one_hot_slots:
+        one_hot_slots = np.arange(n_numeric, width)
+    else:
+        tested = np.unique(model.forest.nodes["vector_no"].drop_null())
+        one_hot_slots = tested[tested >= n_numeric]
+
+    bins = Bins([_upper_edges(values, settings.max_bins) for values in numbers.T], one_hot_slots)
+    last_level = settings.n_trees * 2 ** (settings.max_depth - 1)
+    if bins.count > _MAX_BINS_IN_ALL or bins.count * last_level > _MAX_HISTOGRAM_CELLS:
+        raise ValueError("the histograms would be too large; use fewer trees, levels or bins")
+    return bins
 
 
 def _upper_edges(values: np.ndarray, max_bins: int) -> np.ndarray:
@@ -133,21 +103,36 @@ def _upper_edges(values: np.ndarray, max_bins: int) -> np.ndarray:
     distinct, counts = np.unique(values, return_counts=True)
     last_in_bin = np.arange(len(distinct) - 1)
     if len(distinct) > max_bins:
-        weights = np.minimum(counts, len(values) / max_bins).cumsum()
-        last_in_bin = np.intersect1d(
-            last_in_bin, np.searchsorted(weights, np.arange(1, max_bins) * weights[-1] / max_bins)
-        )
+        weight_so_far = np.minimum(counts, len(values) / max_bins).cumsum()
+        even_shares = np.arange(1, max_bins) * weight_so_far[-1] / max_bins
+        last_in_bin = np.intersect1d(last_in_bin, np.searchsorted(weight_so_far, even_shares))
     return np.append(distinct[last_in_bin] / 2 + distinct[last_in_bin + 1] / 2, np.inf)
 
 
-def _histograms(blocks: DataFrame, questions: list[Question], bins: _Bins) -> Iterator[np.ndarray]:
+def _to_blocks(rows: DataFrame, bins: Bins) -> DataFrame:
+    """The rows as compact blocks of bin numbers, which every pass can use as they are."""
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), MAX_BLOCK_ROWS):
+                part = batch.slice(first, MAX_BLOCK_ROWS)
+                block = Block(
+                    hashes=part["hash"].to_numpy(),
+                    targets=np.rint(part["target"].to_numpy() * TARGET_STEPS),
+                    bins=bins.assign(as_matrix(part["scaled"]), as_matrix(part["active_slots"])),
+                )
+                yield pa.RecordBatch.from_pylist([block.to_bytes()])
+
+    return rows.mapInArrow(convert, ", ".join(f"{name} binary" for name in Block._fields))
+
+
+def _histograms(blocks: DataFrame, questions: list[Question], bins: Bins) -> Iterator[np.ndarray]:
     """One pass over all rows. Per question: counts and sums, by node and bin."""
-    n_numbers, n_bins = bins.n_numbers, bins.count
-    sizes = [len(question.nodes) * n_bins for question in questions]
+    sizes = [len(question.nodes) * bins.count for question in questions]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own_blocks = (Block.from_bytes(**row) for batch in batches for row in batch.to_pylist())
-        parts = [pack(histogram) for histogram in count_blocks(own_blocks, questions, n_numbers, n_bins)]
+        parts = [pack(histogram) for histogram in count_blocks(own_blocks, questions, bins)]
         yield pa.record_batch({"question": range(len(parts)), "histogram": parts})
 
     def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,72 +141,91 @@ def _histograms(blocks: DataFrame, questions: list[Question], bins: _Bins) -> It
         yield pa.record_batch({"question": [number], "histogram": [pack(total)]})
 
     schema = "question bigint, histogram binary"
-    merged = (
-        blocks.mapInArrow(count, schema).groupBy("question").applyInArrow(merge, schema).toArrow().sort_by("question")
-    )
-    return (add_up([total.as_buffer()], size).reshape(2, -1, n_bins) for total, size in zip(merged["histogram"], sizes))
+    merged = blocks.mapInArrow(count, schema).groupBy("question").applyInArrow(merge, schema)
+    for total, size in zip(merged.toArrow().sort_by("question")["histogram"], sizes):
+        yield add_up([total.as_buffer()], size).reshape(2, -1, bins.count)
 
 
-class _Sapling:
-    """A tree while it grows. ``counted`` are the open leaves whose histograms the next pass must deliver."""
+@dataclass(slots=True)
+class _Node:
+    n_rows: int
+    target_sum: int
+    split_bin: int | None = None
+    left_no: int | None = None
+    right_no: int | None = None
 
-    def __init__(self, bag: int, bins: _Bins, min_leaf_rows: int):
-        self.counted = [0]
+
+class _Sapling:
+    """A tree while it grows. Of each pair of open leaves one is counted, and its sibling follows from the parent."""
+
+    def __init__(self, bag: int, bins: Bins, min_leaf_rows: int):
+        self._bag = bag
+        self._bins = bins
+        self._min_leaf_rows = min_leaf_rows
+        self._nodes = [_Node(0, 0)]
+        self._counted = [0]
         self._siblings: list[int] = []
-        self._parents = None
-        self._bag, self._bins, self._min_leaf_rows = bag, bins, min_leaf_rows
-        self._split_bins: list[int | None] = [None]
-        self._lefts: list[int | None] = [None]
-        self._totals = [(0, 0)]
+        self._parents: np.ndarray | None = None
+
+    @property
+    def is_growing(self) -> bool:
+        return bool(self._counted)
 
     def question(self) -> Question:
-        """The tree as it applies to blocks, where a one-hot slot goes by the number of its bin."""
-        n_numeric, slots = self._bins.n_numeric_bins, self._bins.slots
-        tested = [slots[number] if number is not None and number < n_numeric else number for number in self._split_bins]
-        splits = [number if number is None or number < n_numeric else 0 for number in self._split_bins]
-        return Question(Tree(tested, splits, self._lefts, self._rights(), []), self.counted, self._bag)
+        """The tree as it applies to blocks, where a value is its bin and a one-hot slot goes by its bin's number."""
+        tree = Tree([], [], [node.left_no for node in self._nodes], [node.right_no for node in self._nodes], [])
+        for node in self._nodes:
+            is_numeric = node.split_bin is not None and node.split_bin < self._bins.n_numeric_bins
+            tree.slots.append(self._bins.slots[node.split_bin] if is_numeric else node.split_bin)
+            tree.splits.append(node.split_bin if is_numeric else 0)
+        return Question(tree, self._counted, self._bag)
 
     def grow(self, counted: np.ndarray) -> None:
         """Split every open leaf where that reduces the squared error most, if any split does."""
-        histograms = counted if self._parents is None else np.concatenate([counted, self._parents - counted], axis=1)
-        totals, left = self._bins.divide(histograms)
-        if self._parents is None:
-            self._totals[0] = totals[:, 0, 0].tolist()
-        n_left, n_right = left[0].astype(float), (totals[0] - left[0]).astype(float)
-        imbalance = left[1] - n_left * (totals[1] / np.maximum(totals[0], 1))
-        gains = np.where(
-            np.minimum(n_left, n_right) >= self._min_leaf_rows, imbalance**2 / np.maximum(n_left * n_right, 1), 0
-        )
-        best = gains.argmax(axis=1).tolist()
+        is_root = self._parents is None
+        histogram = counted if is_root else np.concatenate([counted, self._parents - counted], axis=1)
+        totals, left = self._bins.divide(histogram)
+        if is_root:
+            self._nodes[0] = _Node(*totals[:, 0, 0].tolist())
+
+        gains = self._gains(totals, left)
+        best_bins = gains.argmax(axis=1).tolist()
         splitting = np.flatnonzero(gains.max(axis=1) > 0)
-
-        leaves, self.counted, self._siblings = self.counted + self._siblings, [], []
-        self._parents = histograms[:, splitting]
+        open_leaves = self._counted + self._siblings
+        self._counted, self._siblings, self._parents = [], [], histogram[:, splitting]
         for line in splitting.tolist():
-            first_child, on_left = len(self._lefts), left[:, line, best[line]]
-            self._split_bins[leaves[line]], self._lefts[leaves[line]] = best[line], first_child
-            self._split_bins += [None, None]
-            self._lefts += [None, None]
-            self._totals += [on_left.tolist(), (totals[:, line, 0] - on_left).tolist()]
-            smaller, larger = sorted((first_child, first_child + 1), key=self._totals.__getitem__)
-            self.counted.append(smaller)
-            self._siblings.append(larger)
-
-    def nodes(self, tree_no: int) -> pa.Table:
-        split_bins = pa.array(self._split_bins, pa.int32())
-        counts, sums = np.transpose(self._totals)
+            self._split(
+                self._nodes[open_leaves[line]], best_bins[line], _Node(*left[:, line, best_bins[line]].tolist())
+            )
+
+    def _gains(self, totals: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """Within a node, proportional to the squared error that each split removes; 0 if a side is too small."""
+        (n_rows, target_sum), (n_left, left_sum) = totals.astype(float), left.astype(float)
+        n_right = n_rows - n_left
+        surplus = left_sum - n_left * (target_sum / np.maximum(n_rows, 1))
+        is_allowed = np.minimum(n_left, n_right) >= self._min_leaf_rows
+        return is_allowed * surplus**2 / np.maximum(n_left * n_right, 1)
+
+    def _split(self, parent: _Node, split_bin: int, left: _Node) -> None:
+        right = _Node(parent.n_rows - left.n_rows, parent.target_sum - left.target_sum)
+        parent.split_bin, parent.left_no, parent.right_no = split_bin, len(self._nodes), len(self._nodes) + 1
+        self._nodes += [left, right]
+        is_left_smaller = left.n_rows <= right.n_rows
+        self._counted.append(parent.left_no if is_left_smaller else parent.right_no)
+        self._siblings.append(parent.right_no if is_left_smaller else parent.left_no)
+
+    def node_table(self, tree_no: int) -> pa.Table:
+        nodes = self._nodes
+        split_bins = pa.array([node.split_bin for node in nodes], pa.int32())
         return pa.table(
             {
-                "tree_no": np.full(len(counts), tree_no, np.int32),
-                "node_no": np.arange(len(counts), dtype=np.int32),
+                "tree_no": pa.array([tree_no] * len(nodes), pa.int32()),
+                "node_no": pa.array(range(len(nodes)), pa.int32()),
                 "vector_no": pa.array(self._bins.slots, pa.int32()).take(split_bins),
-                "split_value": pa.array(self._bins.splits).take(split_bins),
-                "left_no": pa.array(self._lefts, pa.int32()),
-                "right_no": pa.array(self._rights(), pa.int32()),
-                "n_rows": counts,
-                "mean_value": sums / np.maximum(counts, 1) / TARGET_STEPS,
+                "split_value": pa.array(self._bins.split_values).take(split_bins),
+                "left_no": pa.array([node.left_no for node in nodes], pa.int32()),
+                "right_no": pa.array([node.right_no for node in nodes], pa.int32()),
+                "n_rows": [node.n_rows for node in nodes],
+                "mean_value": [node.target_sum / max(node.n_rows, 1) / TARGET_STEPS for node in nodes],
             }
         )
-
-    def _rights(self) -> list[int | None]:
-        return [left and left + 1 for left in self._lefts]

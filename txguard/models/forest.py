@@ -1,5 +1,6 @@
 """What isolation and regression forests share: the node table, and averaging leaf values over the trees."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from functools import cached_property
 from itertools import pairwise
@@ -14,6 +15,7 @@ from pyspark.sql.types import DoubleType
 
 from txguard.kernels.trees import Tree, Vectors, mean_leaf_value
 from txguard.models.preprocessing import VECTOR, Preprocessor
+from txguard.schemas import ddl
 from txguard.storage.files import Location
 from txguard.storage.scratch import fetch_bounded
 
@@ -31,10 +33,10 @@ NODE_FIELDS = {
     "n_rows": "bigint",
     "mean_value": "double",
 }
-_NODE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in NODE_FIELDS.items())
+_NODE_SCHEMA = ddl(NODE_FIELDS)
 
 
-class Forest:
+class Forest(ABC):
     """Trees as a table of nodes. A row goes to ``left_no`` if its slot ``vector_no`` is at most ``split_value``."""
 
     def __init__(self, spark: SparkSession, nodes: pa.Table):
@@ -52,9 +54,9 @@ class Forest:
     def save(self, folder: Location) -> None:
         self.spark.createDataFrame(self.nodes, _NODE_SCHEMA).write.parquet(folder.path)
 
+    @abstractmethod
     def node_values(self, tree: dict[str, list]) -> list[float]:
         """What a row that ends in each node of one tree adds to the mean."""
-        raise NotImplementedError
 
     @cached_property
     def shared_trees(self) -> Broadcast:
@@ -70,9 +72,8 @@ class Forest:
         shared = self.shared_trees
 
         def evaluate(scaled: pa.Array, active_slots: pa.Array) -> pa.Array:
-            return pa.array(
-                mean_leaf_value([Tree(*tree) for tree in shared.value], Vectors.from_arrow(scaled, active_slots))
-            )
+            trees = [Tree(*tree) for tree in shared.value]
+            return pa.array(mean_leaf_value(trees, Vectors.from_arrow(scaled, active_slots)))
 
         return F.arrow_udf(evaluate, DoubleType())(*VECTOR)
 

@@ -1,7 +1,7 @@
 """The isolation forest (Liu, Ting and Zhou, ICDM 2008): strange rows are cut off from the rest by few random splits."""
 
 from dataclasses import dataclass
-from math import log, sqrt
+from math import isqrt, log
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from txguard.models.vocabulary import MIN_FREQUENCY
 from txguard.schemas import NUMERIC_FEATURES
 from txguard.session import concurrently
 from txguard.storage.files import Location
+from txguard.storage.scratch import fetch_bounded
 
 _GROWN_NODES = pa.schema(
     {
@@ -120,31 +121,30 @@ def grow_forest(features: DataFrame, preprocessor: Preprocessor, settings: Isola
         return pa.Table.from_pylist([{"tree_no": tree_no, **node} for node in nodes], schema)
 
     cores = features.sparkSession.sparkContext.defaultParallelism
-    samples = _tree_samples(features, preprocessor, settings).repartition(min(cores, settings.n_trees), "tree_no")
-    return with_feature_names(samples.groupBy("tree_no").applyInArrow(grow, from_arrow_schema(schema)), preprocessor)
+    samples = preprocessor.encode(_tree_samples(features, settings)).selectExpr("tree_no", "row_id", *VECTOR)
+    by_tree = samples.repartition(min(cores, settings.n_trees), "tree_no").groupBy("tree_no")
+    return with_feature_names(by_tree.applyInArrow(grow, from_arrow_schema(schema)), preprocessor)
 
 
-def _tree_samples(features: DataFrame, preprocessor: Preprocessor, settings: IsolationSettings) -> DataFrame:
-    """An independent uniform sample without replacement for every tree, from one filtered scan.
+def _tree_samples(features: DataFrame, settings: IsolationSettings) -> DataFrame:
+    """The rows of an independent uniform sample without replacement for every ``tree_no``.
 
     Each tree draws row positions. Which row stands at which position is itself random, so the positions
-    that were drawn at all can simply be filled with the rows of the lowest hashes. Only that pool, of
-    about ``n_trees * sample_size`` rows whatever the size of the table, is encoded and shuffled.
+    that were drawn at all can simply be filled with the rows of the lowest hashes. That pool has at most
+    about ``n_trees * sample_size`` rows whatever the size of the table, and nothing else is shuffled.
     """
     n_rows = features.count()
     size = min(settings.sample_size, n_rows)
     random = np.random.default_rng([settings.seed, 0])
     drawn = np.concatenate([random.choice(n_rows, size, replace=False) for _ in range(settings.n_trees)])
     positions, pool_ranks = np.unique(drawn, return_inverse=True)
-    seats = features.sparkSession.createDataFrame(
-        pa.table({"tree_no": np.repeat(range(settings.n_trees), size), "pool_rank": pool_ranks + 1}),
-        "tree_no int, pool_rank int",
-    )
 
-    # Ten standard deviations more than are needed pass the filter on average.
-    share = (len(positions) + 10 * sqrt(len(positions)) + 100) / max(n_rows, 1)
-    order = f"xxhash64({settings.seed}L, row_id)"
-    pool = preprocessor.encode(features.where(hash_sample(order, share))).selectExpr(
-        "row_id", *VECTOR, f"row_number() OVER (ORDER BY {order}, row_id) AS pool_rank"
+    # On average, ten standard deviations more rows than are needed pass the filter.
+    pool_size = len(positions) + 10 * isqrt(len(positions)) + 100
+    hashed = f"xxhash64({settings.seed}L, row_id)"
+    pool = features.where(hash_sample(hashed, pool_size / max(n_rows, 1)))
+    ids = fetch_bounded(pool.selectExpr("row_id", f"{hashed} AS hash"), 2 * pool_size, "rows with these unique ids")
+    seats = pa.table(
+        {"tree_no": np.repeat(range(settings.n_trees), size), "row_id": ids.sort_by("hash")["row_id"].take(pool_ranks)}
     )
-    return pool.join(F.broadcast(seats), "pool_rank").drop("pool_rank")
+    return pool.join(F.broadcast(features.sparkSession.createDataFrame(seats)), "row_id")

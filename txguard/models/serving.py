@@ -24,10 +24,12 @@ class ServingModel:
     @classmethod
     def load(cls, folder: Location) -> "ServingModel":
         description = (folder / "model.json").read_json()
-        parts = (
-            lambda: Preprocessor.load(folder / "preprocessing"), lambda: SurrogateForest.load(folder / "surrogate")
+        preprocessor, surrogate = concurrently(
+            folder.spark,
+            lambda: Preprocessor.load(folder / "preprocessing"),
+            lambda: SurrogateForest.load(folder / "surrogate"),
         )
-        return cls(description["model_id"], *concurrently(folder.spark, *parts), Bands.from_record(description))
+        return cls(description["model_id"], preprocessor, surrogate, Bands.from_record(description))
 
     def save(self, folder: Location) -> None:
         """Write the model to a new folder; ``model.json`` comes last and marks it as complete."""
@@ -40,7 +42,7 @@ class ServingModel:
         (folder / "model.json").create_json(self.description())
 
     def description(self) -> dict:
-        return {"model_id": self.model_id, "threshold_medium": self.bands.medium, "threshold_high": self.bands.high}
+        return {"model_id": self.model_id, **self.bands.as_record()}
 
     def decide(self, encoded: DataFrame) -> DataFrame:
         """Add the outcome columns to rows that were encoded with this model's preprocessing."""

@@ -27,24 +27,18 @@ class SurrogateForest(Forest):
         contributions together with the mean of the roots add up to the score. Ties go to the lower name.
         """
         shared = self.shared_trees
-        splits = self.nodes.select(["feature_name", "vector_no"]).drop_null()
-        tested = splits.group_by(splits.column_names).aggregate([]).sort_by(
-            [(name, "ascending") for name in splits.column_names]
-        )
-        names, slots = tested["feature_name"].to_pylist(), tested["vector_no"].to_pylist()
+        splits = self.nodes.select(["feature_name", "vector_no"]).drop_null().to_pydict()
+        tested = sorted(set(zip(splits["feature_name"], splits["vector_no"])))
+        names, slots = pa.array([name for name, _ in tested], pa.string()), [slot for _, slot in tested]
 
         def explain(scaled: pa.Array, active_slots: pa.Array) -> pa.Array:
-            trees = [Tree(*tree) for tree in shared.value]
-            credits = (
-                slot_contributions(trees, Vectors.from_arrow(scaled, active_slots), slots).round(_CONTRIBUTION_DECIMALS)
-            )
-            best = np.argsort(-credits, axis=1, kind="stable")[:, :limit]
-            amounts = np.take_along_axis(credits, best, axis=1)
+            trees, vectors = [Tree(*tree) for tree in shared.value], Vectors.from_arrow(scaled, active_slots)
+            contributions = slot_contributions(trees, vectors, slots).round(_CONTRIBUTION_DECIMALS)
+            best = np.argsort(-contributions, axis=1, kind="stable")[:, :limit]
+            amounts = np.take_along_axis(contributions, best, axis=1)
             raised = amounts > 0
-            entries = pa.StructArray.from_arrays(
-                [pa.array(names, pa.string()).take(best[raised]), pa.array(amounts[raised])],
-                ["feature_name", "contribution"],
-            )
-            return pa.ListArray.from_arrays(np.append(0, raised.sum(axis=1).cumsum()).astype(np.int32), entries)
+            entries = pa.record_batch({"feature_name": names.take(best[raised]), "contribution": amounts[raised]})
+            offsets = np.append(0, raised.sum(axis=1).cumsum()).astype(np.int32)
+            return pa.ListArray.from_arrays(offsets, entries.to_struct_array())
 
         return F.arrow_udf(explain, "array<struct<feature_name: string, contribution: double>>")(*VECTOR)

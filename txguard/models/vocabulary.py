@@ -7,7 +7,8 @@ table. Only features that turn out to be small are looked up through constants;
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import groupby
+from itertools import accumulate, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txguard.functions.scalars import category, columns, literal
 from txguard.models.scaler import feature_name
 from txguard.operators.running import Running, with_running_by_range
-from txguard.schemas import CATEGORICAL_FEATURES
+from txguard.schemas import CATEGORICAL_FEATURES, ddl
 from txguard.storage.files import Location
 
 MIN_FREQUENCY = 10
@@ -33,7 +34,7 @@ _FIELDS = {
     "infrequent": "boolean",
     "slot_no": "int",
 }
-_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _FIELDS.items())
+_SCHEMA = ddl(_FIELDS)
 _RAW_SLOT_NAME = "concat('cat__', feature, '_', if(infrequent, 'infrequent', category))"
 
 # Published slot names have these characters replaced or, for the apostrophe, removed.
@@ -56,16 +57,14 @@ def count_categories(payments: DataFrame, min_frequency: int = MIN_FREQUENCY) ->
     """Fit a vocabulary table: frequent categories get slots in code point order, the rest share the next one."""
     counts = category_values(payments).groupBy("feature_no", "category").count()
     marked = counts.selectExpr("*", f"count < {min_frequency} AS infrequent", f"int(count >= {min_frequency}) AS slots")
-    numbered = with_running_by_range(
-        marked, ["feature_no"], ["infrequent", "category"], [Running("taken", "sum", "slots")]
-    )
-    return numbered.selectExpr(
+    slots_taken = Running("slots_taken", "sum", "slots")
+    return with_running_by_range(marked, ["feature_no"], ["infrequent", "category"], [slots_taken]).selectExpr(
         f"{feature_name(CATEGORICAL_FEATURES)} AS feature",
         "category",
         "feature_no",
         "count AS n_rows",
         "infrequent",
-        "int(coalesce(taken, 0)) AS slot_no",
+        "int(coalesce(slots_taken, 0)) AS slot_no",
     )
 
 
@@ -97,27 +96,28 @@ class Vocabulary:
         inline = {row.feature: {} for row in sizes if row.entries <= _MAX_INLINE_CATEGORIES}
         for row in table.where(table.feature.isin(*inline)).collect():
             inline[row.feature][row.category] = row.slot_no
-        return cls(
-            table, tuple(FeatureSlots(row.feature, row.width, row.size, inline.get(row.feature)) for row in sizes)
-        )
+        features = (FeatureSlots(row.feature, row.width, row.size, inline.get(row.feature)) for row in sizes)
+        return cls(table, tuple(features))
 
     @classmethod
     def from_entries(cls, spark: SparkSession, entries: Iterable[dict]) -> tuple["Vocabulary", list[str]]:
         """From a short list of ``feature_no, feature, category, infrequent``; also gives the slots' published names."""
-        ordered = sorted(entries, key=lambda entry: (entry["feature_no"], entry["infrequent"], entry["category"]))
-        rows, features, names = [], [], []
-        for feature, group in groupby(ordered, key=lambda entry: entry["feature"]):
+        ordered = sorted(entries, key=itemgetter("feature_no", "infrequent", "category"))
+        rows, features, raw_names = [], [], []
+        for feature, group in groupby(ordered, key=itemgetter("feature")):
             listed = list(group)
-            labels = [entry["category"] for entry in listed if not entry["infrequent"]]
-            slots = {entry["category"]: min(number, len(labels)) for number, entry in enumerate(listed)}
-            labels += ["infrequent"] * (len(listed) > len(labels))
+            frequent = [entry["category"] for entry in listed if not entry["infrequent"]]
+            labels = frequent if len(frequent) == len(listed) else [*frequent, "infrequent"]
+            slots = {entry["category"]: min(number, len(frequent)) for number, entry in enumerate(listed)}
             size = sum(len(value.encode()) + _BYTES_PER_ENTRY for value in slots)
-            features.append(
-                FeatureSlots(feature, len(labels), size, slots if len(slots) <= _MAX_INLINE_CATEGORIES else None)
-            )
-            names += [f"cat__{feature}_{label}".translate(str.maketrans(_NAME_REPLACEMENTS)) for label in labels]
+            inline = slots if len(slots) <= _MAX_INLINE_CATEGORIES else None
+
+            features.append(FeatureSlots(feature, len(labels), size, inline))
+            raw_names += [f"cat__{feature}_{label}" for label in labels]
             rows += [{**entry, "slot_no": slots[entry["category"]]} for entry in listed]
+
         table = spark.createDataFrame(pa.table({name: [row.get(name) for row in rows] for name in _FIELDS}), _SCHEMA)
+        names = [name.translate(str.maketrans(_NAME_REPLACEMENTS)) for name in raw_names]
         return cls(table.coalesce(1), tuple(features)), names
 
     @classmethod
@@ -127,9 +127,8 @@ class Vocabulary:
     @cached_property
     def offsets(self) -> dict[str, int]:
         """Each feature's first slot, counted from the first categorical one."""
-        return {
-            slots.feature: sum(s.width for s in self.features[:number]) for number, slots in enumerate(self.features)
-        }
+        starts = accumulate((slots.width for slots in self.features), initial=0)
+        return {slots.feature: start for slots, start in zip(self.features, starts)}
 
     @property
     def width(self) -> int:
@@ -144,12 +143,10 @@ class Vocabulary:
                 slot = f"try_element_at(map({entries}), {feature})"
             else:
                 slot = f"_slot_of_{feature}"
-                listed = self.table.where(f"feature = '{feature}'").selectExpr(
-                    f"category AS {feature}", f"slot_no AS {slot}"
-                )
-                joined = joined.join(
-                    listed.hint("broadcast") if size_in_bytes <= _MAX_BROADCAST_BYTES else listed, feature, "left"
-                )
+                listed = self.table.where(f"feature = '{feature}'")
+                if size_in_bytes <= _MAX_BROADCAST_BYTES:
+                    listed = listed.hint("broadcast")
+                joined = joined.join(listed.selectExpr(f"category AS {feature}", f"slot_no AS {slot}"), feature, "left")
             active.append(f"coalesce({first_slot + self.offsets[feature]} + {slot}, -1)")
         with_slots = joined.selectExpr("*", f"CAST(array({', '.join(active)}) AS array<int>) AS active_slots")
         return with_slots.drop(*(f"_slot_of_{slots.feature}" for slots in self.features if slots.inline is None))

@@ -3,23 +3,24 @@
 A row counts for another if it is earlier both by event time and by arrival. Window functions know one
 order only, and a self-join would be quadratic, so sorted partitions go through an array routine.
 
-A hot key is cut along both orders. The event-time slices at the two ends of a window contribute their
-share of it. The whole slices in between are added up within the row's arrival slice, where all that
-arrived in earlier slices has shrunk to a few rows per event-time slice.
+An ordinary key is one part. A hot key is cut along both orders, and a window is put together from the
+shares of several parts. The event-time slices at its two ends contribute what lies in them. The whole
+slices in between are added up within the row's arrival slice, where all that arrived in earlier slices
+has shrunk to a few rows per event-time slice.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, LongType, StringType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from txguard.functions.scalars import HIGHEST_LONG, LOWEST_LONG, columns, named, stacked
-from txguard.kernels.ranges import arrived_totals, arrived_values, first_at_or_after, group_numbers, whole_groups
+from txguard.kernels.ranges import Shares
 from txguard.operators.hot_keys import Cuts, find_hot_keys
 from txguard.operators.measures import Measure, Terms, change_columns, distinct_measures
 
+_TIME_SLICE = ("_key", "_time_slice")
+
 
 def measure_on_arrival(
     rows: DataFrame,
@@ -36,24 +37,23 @@ def measure_on_arrival(
 ) -> DataFrame:
     """The ``keep`` columns and the measures of each timed row that meets the condition ``asks``.
 
-    Windows are those of :func:`txguard.operators.trailing.with_trailing`, but hold only rows that are
-    earlier by ``(arrival, tie)`` and not older than the asking row's timestamp ``oldest``. Distinct counts
-    stop at ``count_distinct_to``, which is exact for any comparison with a limit up to there.
+    Windows are those of :func:`txguard.operators.trailing.with_trailing` for a non-null key, but hold only
+    rows that are earlier by ``(arrival, tie)`` and not older than the asking row's timestamp ``oldest``.
+    Distinct counts stop at ``count_distinct_to``, which is exact for comparing with any limit up to there.
     """
     rows = rows.where(f"{time} IS NOT NULL")
-    windows = _Windows(measures, Terms(rows, measures), count_distinct_to)
+    windows = _Windows(measures, Terms(rows, measures), max(count_distinct_to, 1))
+    starts = {
+        start: f"greatest(unix_micros({time}) - {width}L, unix_micros({oldest}))"
+        for width, start in windows.starts.items()
+    }
     prepared = rows.selectExpr(
         f"if({asks}, struct({', '.join(keep)}), NULL) AS _row",
         f"{key} AS _key",
         f"unix_micros({time}) AS _at",
         f"unix_micros({arrival}) AS _arrival",
         f"bigint({tie}) AS _tie",
-        *named(
-            {
-                start: f"greatest(unix_micros({time}) - {w}L, unix_micros({oldest}))"
-                for w, start in windows.starts.items()
-            }
-        ),
+        *named(starts),
         *named(windows.terms.columns),
         *named({value: f"string({measure.value})" for value, measure in windows.distinct.items()}),
     )
@@ -61,25 +61,26 @@ def measure_on_arrival(
     is_hot = hot_keys.include("_key") if hot_keys else "false"
     measured = windows.shares(prepared.where(f"NOT {is_hot}").selectExpr("*", "0 AS _part"))
     if hot_keys:
-        parts = windows.slice(prepared.where(is_hot), *hot_keys.cuts)
-        measured = measured.union(windows.merge(windows.shares(parts)))
+        parts = windows.divide(prepared.where(is_hot), *hot_keys.cuts)
+        measured = measured.union(windows.add_up(windows.shares(parts)))
     return measured.selectExpr("_row.*", *named(windows.results()))
 
 
 class _Windows:
     """The columns that the measures need, and the steps that work on them."""
 
-    def __init__(self, measures: Sequence[Measure], terms: Terms, count_distinct_to: int):
+    def __init__(self, measures: Sequence[Measure], terms: Terms, enough_values: int):
         self.terms = terms
-        self.enough = max(count_distinct_to, 1)
+        self.enough_values = enough_values
         self.distinct = distinct_measures(measures)
-        self.starts = {width: f"_start{width}" for width in sorted({measure.width for measure in measures})}
-        self.totals = {
-            measure: names for measure, names in change_columns(measures, terms).items() if terms.of(measure)
-        }
+        self.starts = {measure.width: f"_start{measure.width}" for measure in measures}
+        self.totals = change_columns([measure for measure in measures if terms.of(measure)], terms)
 
-    def slice(self, prepared: DataFrame, by_time: Cuts, by_arrival: Cuts) -> DataFrame:
-        """Send each row to the parts that need it: event-time slices from 0 up, arrival slices from -1 down."""
+    def divide(self, prepared: DataFrame, by_time: Cuts, by_arrival: Cuts) -> DataFrame:
+        """Send each row to the parts that need it: event-time slices from 0 up, arrival slices from -1 down.
+
+        Within an arrival slice, the number of the event-time slice stands in for the time.
+        """
         starts = list(self.starts.values())
         located = prepared.selectExpr(
             "*",
@@ -88,52 +89,25 @@ class _Windows:
             *(f"{by_time.slice_of(f'{start} - 1', HIGHEST_LONG)} AS {start}_slice" for start in starts),
         )
         content = {name: name for name in (*self.terms.columns, *self.distinct)}
-        own = {"_part": "_time_slice", "_at": "_at", **{start: start for start in starts}, **content}
-        between = {
-            "_part": "-1 - _arrival_slice", "_at": "_time_slice", **{s: f"{s}_slice + 1" for s in starts}, **content
-        }
-        far_ends = [
-            {
-                "_part": f"if({start}_slice < _time_slice AND _row IS NOT NULL, {start}_slice, NULL)",
-                "_at": "_at",
-                start: start,
-            }
-            for start in starts
-        ]
+        own = {"_part": "_time_slice", "_at": "_at", **content}
+        between = {"_part": "-1 - _arrival_slice", "_at": "_time_slice", **content}
+        far_ends = []
+        for start in starts:
+            own[start], between[start] = start, f"{start}_slice + 1"
+            is_needed = f"{start}_slice < _time_slice AND _row IS NOT NULL"
+            far_ends.append({"_part": f"if({is_needed}, {start}_slice, NULL)", "_at": "_at", start: start})
         copies = located.selectExpr("_row", "_key", "_arrival", "_tie", stacked([own, between, *far_ends]))
-        summaries = self._summaries(located, len(by_arrival.positions))
+        summaries = self._summaries(located, last_slice=len(by_arrival.positions))
         return copies.where("_part IS NOT NULL").unionByName(summaries, allowMissingColumns=True)
 
     def _summaries(self, located: DataFrame, last_slice: int) -> DataFrame:
-        """For each arrival slice and event-time slice, the totals and the first few values that came before."""
-        cell = ["_key", "_time_slice"]
-        in_order = f"OVER (PARTITION BY {', '.join(cell)} ORDER BY _arrival_slice)"
-        summaries = (
-            located.groupBy(*cell, "_arrival_slice")
-            .agg(*columns({"_rows": "count(*)", **{term: f"sum({term})" for term in self.terms.columns}}))
-            .selectExpr(
-                *cell,
-                "_arrival_slice",
-                f"lead(_arrival_slice, 1, {last_slice}) {in_order} AS _until",
-                *named({term: f"sum({term}) {in_order}" for term in self.terms.columns}),
-            )
-        )
+        """For each arrival slice, what the earlier ones have brought to every event-time slice."""
+        summaries = self._totals_so_far(located, last_slice)
         if self.distinct:
-            first_values = (
-                located.selectExpr(*cell, "_arrival_slice", stacked([{"_of": f"'{v}'", v: v} for v in self.distinct]))
-                .where(" OR ".join(f"{value} IS NOT NULL" for value in self.distinct))
-                .groupBy(*cell, "_of", *self.distinct)
-                .agg(*columns({"_arrival_slice": "min(_arrival_slice)"}))
-                .selectExpr(
-                    "*", f"row_number() OVER (PARTITION BY {', '.join(cell)}, _of ORDER BY _arrival_slice) AS _rank"
-                )
-                .where(f"_rank <= {self.enough}")
-                .selectExpr(*cell, "_arrival_slice", f"{last_slice} AS _until", *self.distinct)
-            )
-            summaries = summaries.unionByName(first_values, allowMissingColumns=True)
-        return summaries.where("_arrival_slice < _until").selectExpr(
+            summaries = summaries.unionByName(self._first_values(located, last_slice), allowMissingColumns=True)
+        return summaries.where("_arrival_slice < _valid_until").selectExpr(
             "_key",
-            "explode(sequence(-1 - _until, -2 - _arrival_slice)) AS _part",
+            "explode(sequence(-1 - _valid_until, -2 - _arrival_slice)) AS _part",
             "_time_slice AS _at",
             f"{LOWEST_LONG} AS _arrival",
             "0L AS _tie",
@@ -141,63 +115,67 @@ class _Windows:
             *self.distinct,
         )
 
+    def _totals_so_far(self, located: DataFrame, last_slice: int) -> DataFrame:
+        in_order = f"OVER (PARTITION BY {', '.join(_TIME_SLICE)} ORDER BY _arrival_slice)"
+        sums = {term: f"sum({term})" for term in self.terms.columns}
+        cells = located.groupBy(*_TIME_SLICE, "_arrival_slice").agg(*columns({"_rows": "count(*)", **sums}))
+        return cells.selectExpr(
+            *_TIME_SLICE,
+            "_arrival_slice",
+            f"lead(_arrival_slice, 1, {last_slice}) {in_order} AS _valid_until",
+            *named({term: f"{total} {in_order}" for term, total in sums.items()}),
+        )
+
+    def _first_values(self, located: DataFrame, last_slice: int) -> DataFrame:
+        per_measure = [{"_measure": f"'{value}'", value: value} for value in self.distinct]
+        rank = f"row_number() OVER (PARTITION BY {', '.join(_TIME_SLICE)}, _measure ORDER BY _arrival_slice)"
+        return (
+            located.selectExpr(*_TIME_SLICE, "_arrival_slice", stacked(per_measure))
+            .where(f"coalesce({', '.join(self.distinct)}) IS NOT NULL")
+            .groupBy(*_TIME_SLICE, "_measure", *self.distinct)
+            .agg(*columns({"_arrival_slice": "min(_arrival_slice)"}))
+            .selectExpr("*", f"{rank} AS _rank")
+            .where(f"_rank <= {self.enough_values}")
+            .selectExpr(*_TIME_SLICE, "_arrival_slice", f"{last_slice} AS _valid_until", *self.distinct)
+        )
+
     def shares(self, parts: DataFrame) -> DataFrame:
         """What each part contributes to the windows of the rows in it that ask."""
-        starts, terms, enough = list(self.starts.values()), list(self.terms.columns), self.enough
-        line = {width: number for number, width in enumerate(self.starts)}
-        totals = {
-            name: (line[measure.width], terms.index(term))
-            for measure, names in self.totals.items()
-            for name, term in zip(names, self.terms.of(measure))
-        }
-        distinct = {value: line[measure.width] for value, measure in self.distinct.items()}
-
-        def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in whole_groups(batches, ["_key", "_part"]):
-                groups, times = group_numbers(batch, ["_key", "_part"]), batch["_at"].to_numpy()
-                ranks = np.lexsort([batch["_tie"].to_numpy(), batch["_arrival"].to_numpy()]).argsort()
-                ends = np.where(
-                    batch["_part"].to_numpy() < 0, first_at_or_after(groups, times, times), range(len(batch))
-                )
-                lows = np.minimum([first_at_or_after(groups, times, batch[start].to_numpy()) for start in starts], ends)
-                weights = np.array([batch[term].to_numpy() for term in terms], np.int64).reshape(len(terms), len(batch))
-                sums = arrived_totals(ranks, weights.T, lows, np.broadcast_to(ends, lows.shape))
-                shares = {
-                    "_tie": batch["_tie"],
-                    "_row": batch["_row"],
-                    **{name: sums[window, :, term] for name, (window, term) in totals.items()},
-                    **{
-                        name: arrived_values(ranks, batch[name], lows[window], ends, enough)
-                        for name, window in distinct.items()
-                    },
-                }
-                yield pa.record_batch(shares).filter(batch["_row"].is_valid())
-
-        filled = {
-            **{start: f"coalesce({start}, {HIGHEST_LONG})" for start in starts},
-            **{t: f"coalesce({t}, 0L)" for t in terms},
-        }
-        ordered = (
-            parts.selectExpr("_tie", "_row", "_key", "_part", "_at", "_arrival", *named(filled), *distinct)
+        routine = Shares(
+            totals={
+                total: (term, self.starts[measure.width])
+                for measure, totals in self.totals.items()
+                for total, term in zip(totals, self.terms.of(measure))
+            },
+            values={value: self.starts[measure.width] for value, measure in self.distinct.items()},
+            enough_values=self.enough_values,
+        )
+        schema = StructType([parts.schema["_tie"], parts.schema["_row"]])
+        for total in routine.totals:
+            schema.add(total, LongType())
+        for value in routine.values:
+            schema.add(value, ArrayType(StringType()))
+
+        defaults = {**dict.fromkeys(self.starts.values(), HIGHEST_LONG), **dict.fromkeys(self.terms.columns, "0L")}
+        filled = {name: f"coalesce({name}, {default})" for name, default in defaults.items()}
+        return (
+            parts.selectExpr("_key", "_part", "_at", "_tie", "_arrival", "_row", *named(filled), *self.distinct)
             .repartition("_key", "_part")
             .sortWithinPartitions("_key", "_part", "_at", "_tie")
+            .mapInArrow(routine.evaluate, schema)
         )
-        schema = ordered.schema[:2]
-        for name in (*totals, *distinct):
-            schema.add(name, LongType() if name in totals else ArrayType(StringType()))
-        return ordered.mapInArrow(evaluate, schema)
-
-    def merge(self, shares: DataFrame) -> DataFrame:
-        """Add up a row's shares, of which there are at most two more than window widths."""
-        merged = {
+
+    def add_up(self, shares: DataFrame) -> DataFrame:
+        """Combine a row's shares, of which there are at most two more than window widths."""
+        combined = {
             "_row": "first(_row)",
-            **{name: f"sum({name})" for names in self.totals.values() for name in names},
+            **{total: f"sum({total})" for totals in self.totals.values() for total in totals},
             **{value: f"array_distinct(flatten(collect_list({value})))" for value in self.distinct},
         }
-        return shares.groupBy("_tie").agg(*columns(merged))
+        return shares.groupBy("_tie").agg(*columns(combined))
 
     def results(self) -> dict[str, str]:
-        return {
-            **{measure.name: self.terms.result(measure, names) for measure, names in self.totals.items()},
-            **{measure.name: f"least(size({value}), {self.enough}L)" for value, measure in self.distinct.items()},
-        }
+        results = {measure.name: self.terms.result(measure, totals) for measure, totals in self.totals.items()}
+        for value, measure in self.distinct.items():
+            results[measure.name] = f"least(size({value}), {self.enough_values}L)"
+        return results

@@ -12,22 +12,33 @@ shuffled only once.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from txguard.functions.scalars import LOWEST_LONG, columns, integers_between, named, quoted, stacked
 from txguard.operators.hot_keys import HotKeys, find_hot_keys
 from txguard.operators.measures import Measure, Terms, distinct_measures
+from txguard.storage.scratch import materialize
 
 
 def with_trailing(
-    rows: DataFrame, key: str, time: str, tie: str, measures: Sequence[Measure], keep: Sequence[str] | None = None
+    rows: DataFrame,
+    key: str,
+    time: str,
+    tie: str,
+    measures: Sequence[Measure],
+    keep: Sequence[str] | None = None,
+    wanted: str | None = None,
 ) -> DataFrame:
     """The columns to ``keep``, by default all, and one per measure, which replaces any of the same name.
 
     A row's window holds the rows of its ``key`` that come earlier by ``(time, tie)`` and are at most the
     measure's width older; never the row itself. Rows without a time get zeros and are in no window.
     ``key``, ``time`` and ``tie`` are SQL expressions; ``tie`` must be a unique, non-null integer.
+
+    Given a condition ``wanted``, only the rows that meet it are returned, and the others serve as their
+    history. That is cheap if the wanted rows lie close together in time, as those of a micro-batch do.
     """
     terms, distinct = Terms(rows, measures), distinct_measures(measures)
     carried = [quoted(name) for name in keep or rows.columns if name not in {measure.name for measure in measures}]
@@ -36,19 +47,44 @@ def with_trailing(
         f"{key} AS _key",
         f"unix_micros({time}) AS _at",
         f"bigint({tie}) AS _tie",
+        f"coalesce({wanted or 'true'}, false) AS _is_own",
         *named(terms.columns),
         *named({value: measure.value for value, measure in distinct.items()}),
     )
-    if hot_keys := find_hot_keys(prepared, terms.n_rows, "_key", [("_at", "_tie")]):
+    n_rows = terms.n_rows
+    if wanted:
+        prepared = materialize(_condensed(prepared, measures, terms), "condensed-history")
+        n_rows = prepared.count()
+    if hot_keys := find_hot_keys(prepared, n_rows, "_key", [("_at", "_tie")]):
         parts = _Slicer(prepared, measures, terms, hot_keys).parts()
     else:
-        parts = _own_rows(prepared, "0")
+        parts = _in_parts(prepared, "0")
     return _measure(parts, carried, measures, terms)
 
 
-def _own_rows(prepared: DataFrame, part: str) -> DataFrame:
+def _condensed(prepared: DataFrame, measures: Sequence[Measure], terms: Terms) -> DataFrame:
+    """Replace each stretch of history that no wanted row's window starts in with one row of totals per key."""
+    first, last = prepared.where("_is_own").selectExpr("min(_at)", "max(_at)").first()
+    if first is None:
+        return prepared.where("_is_own")
+    widths = sorted({measure.width for measure in measures})
+    distinct_width = max((measure.width for measure in distinct_measures(measures).values()), default=0)
+    stretches = (
+        f"WHEN _at >= {last - wider}L AND _at < {first - narrower}L THEN {wider}L"
+        for narrower, wider in pairwise([0, *widths])
+    )
+    is_counted_singly = f"_is_own OR _at >= {first - distinct_width}L"
+    relevant = prepared.where(f"_is_own OR _at BETWEEN {first - widths[-1]}L AND {last}L").selectExpr(
+        "*", f"CASE WHEN {is_counted_singly} THEN NULL {' '.join(stretches)} END AS _stretch"
+    )
+    totals = {"_at": "max(_at)", "_tie": "max(_tie)", **{term: f"sum({term})" for term in terms.columns}}
+    condensed = relevant.where("_stretch IS NOT NULL").groupBy("_key", "_stretch").agg(*columns(totals))
+    return relevant.where("_stretch IS NULL").unionByName(condensed, allowMissingColumns=True).drop("_stretch")
+
+
+def _in_parts(prepared: DataFrame, part: str) -> DataFrame:
     """Each untimed row is a part of its own, so that they cannot pile up."""
-    return prepared.selectExpr("*", f"{part} AS _part", "if(_at IS NULL, _tie, NULL) AS _untimed", "true AS _is_own")
+    return prepared.selectExpr("*", f"{part} AS _part", "if(_at IS NULL, _tie, NULL) AS _untimed")
 
 
 def _measure(parts: DataFrame, carried: Sequence[str], measures: Sequence[Measure], terms: Terms) -> DataFrame:
@@ -105,7 +141,7 @@ class _Slicer:
         self._cuts = hot_keys.cuts[0].transformed(2, {0, *exits})
 
     def parts(self) -> DataFrame:
-        parts = _own_rows(self._prepared, f"if({self._is_hot}, {self._slice_at('2 * _at')}, 0)")
+        parts = _in_parts(self._prepared, f"if({self._is_hot}, {self._slice_at('2 * _at')}, 0)")
         for context in (*self._additive_context(), *self._distinct_context()):
             parts = parts.unionByName(context, allowMissingColumns=True)
         return parts

@@ -15,13 +15,13 @@ def curve(scored: DataFrame, n_positive: int) -> DataFrame:
     per_score = scored.groupBy(*columns({"threshold": "outlier_score"})).agg(
         *columns({"n_rows": "count(*)", "n_hits": "sum(rule_hit)"})
     )
-    above = [
-        Running("rows_above", "sum", "n_rows", backward=True), Running("hits_above", "sum", "n_hits", backward=True)
-    ]
+    above = [Running(f"{count}_above", "sum", count, backward=True) for count in ("n_rows", "n_hits")]
     return (
         with_running(per_score, [], ["threshold"], above, _SCORE_SLICE)
         .selectExpr(
-            "n_rows + coalesce(rows_above, 0) AS n_flagged", "threshold", "n_hits + coalesce(hits_above, 0) AS n_true"
+            "n_rows + coalesce(n_rows_above, 0) AS n_flagged",
+            "threshold",
+            "n_hits + coalesce(n_hits_above, 0) AS n_true",
         )
         .selectExpr("*", "n_true / n_flagged AS precision_value", f"try_divide(n_true, {n_positive}L) AS recall_value")
         .selectExpr("*", "2 * precision_value * recall_value / (precision_value + recall_value + 1e-12D) AS f1")

@@ -32,10 +32,8 @@ def measure_fidelity(features: DataFrame, pairs: Sequence[tuple[AnomalyModel, Su
     for number, (model, surrogate) in enumerate(pairs):
         scored = model.with_raw_score(features, f"raw_{number}")
         features = scored.withColumn(f"prediction_{number}", surrogate.prediction()).drop(*VECTOR)
-    numbers = range(len(pairs))
-    scores = materialize(
-        features.selectExpr(*(f"{kind}_{n}" for n in numbers for kind in ("raw", "prediction"))), "scores"
-    )
+    outputs = (f"{kind}_{number}" for number in range(len(pairs)) for kind in ("raw", "prediction"))
+    scores = materialize(features.selectExpr(*outputs), "scores")
     per_version = [
         {
             "model_version": literal(model.version),
@@ -54,9 +52,8 @@ def compare_surrogate_bands(features: DataFrame, model: AnomalyModel, surrogate:
     the payments that should be blocked.
     """
     predicted = model.with_raw_score(with_rule_hits(features)).withColumn("prediction", surrogate.prediction())
-    history = ScoredHistory(
-        materialize(predicted.selectExpr("rule_hit", "raw_score", "prediction"), "scores"), model.version
-    )
+    scores = materialize(predicted.selectExpr("rule_hit", "raw_score", "prediction"), "scores")
+    history = ScoredHistory(scores, model.version)
     bands = {"forest_band": history.bands.band(), "surrogate_band": history.bands.band("prediction")}
     return (
         history.rows.groupBy(*columns(bands))
@@ -112,12 +109,10 @@ def score_holdout(
     inputs = materialize(
         dated.selectExpr("row_id", "rule_hit", is_later, *settings.numeric_features, *CATEGORICAL_FEATURES), "features"
     )
-    model = AnomalyModel.fit(
-        inputs.where("NOT is_later"), "holdout", new_folder(inputs.sparkSession, "model"), settings
-    )
-    raw = materialize(
-        model.with_raw_score(inputs).selectExpr("row_id", "rule_hit", "is_later", "raw_score"), "raw-scores"
-    )
+    folder = new_folder(inputs.sparkSession, "model")
+    model = AnomalyModel.fit(inputs.where("NOT is_later"), "holdout", folder, settings)
+    scored = model.with_raw_score(inputs)
+    raw = materialize(scored.selectExpr("row_id", "rule_hit", "is_later", "raw_score"), "raw-scores")
     training = ScoredHistory(raw.where("NOT is_later"), model.version)
     later = raw.where("is_later").selectExpr("row_id", "rule_hit", f"{training.range.normalised()} AS outlier_score")
     return later.selectExpr("*", *training.bands.as_columns(), f"{training.bands.band()} AS band")

@@ -146,6 +146,7 @@ def update_velocity_table(table: Table, load: DataFrame) -> DataFrame:
     touched = new.selectExpr("account", "explode(array(day - 1, day, day + 1)) AS day")
     nearby = matching(stored, touched, ["account", "day"])
     both = new.selectExpr("*", "true AS is_new").unionByName(nearby, allowMissingColumns=True)
+    both = materialize(both, "nearby-payments")
     measured = with_velocity(both, measures=(*PAYER_VELOCITY, Count("n_new", DAY, "is_new")))
     changes = materialize(measured.where("is_new OR n_new > 0"), "velocity-changes")
     table.upsert(changes.selectExpr(*VELOCITY_INPUTS, *VELOCITY), ["row_id"])

@@ -66,9 +66,8 @@ class ScoredHistory:
     def estimated_thresholds(self) -> DataFrame:
         """The three percentiles from a sketch, each with the exact number of rows it would flag."""
         percents = list(_THRESHOLDS.values())
-        sketch = (
-            f"percentile_approx(outlier_score, array({', '.join(f'{p / 100}D' for p in percents)}), {_SKETCH_ACCURACY})"
-        )
+        fractions = ", ".join(literal(percent / 100) for percent in percents)
+        sketch = f"percentile_approx(outlier_score, array({fractions}), {_SKETCH_ACCURACY})"
         # One sketch per core rather than per input split keeps the final merge small.
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         cuts = self.rows.coalesce(cores).selectExpr(sketch).first()[0] or [None] * len(percents)

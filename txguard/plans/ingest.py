@@ -4,6 +4,7 @@ import logging
 import os
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -92,10 +93,8 @@ def extract(pages: DataFrame, output: str | os.PathLike) -> DataFrame:
 
 def _write_csv(documents: DataFrame, output: Location) -> None:
     """One column per key. Should there be too many, the rarest share one last column as a JSON object."""
-    by_frequency = documents.selectExpr("explode(map_keys(fields)) AS key").groupBy("key").count()
-    found = [
-        row.key for row in by_frequency.orderBy(["count", "key"], ascending=[False, True]).take(_MAX_CSV_COLUMNS + 1)
-    ]
+    counted = documents.selectExpr("explode(map_keys(fields)) AS key").groupBy("key").count()
+    found = [row.key for row in counted.orderBy(["count", "key"], ascending=[False, True]).take(_MAX_CSV_COLUMNS + 1)]
     keys = sorted(found[:_MAX_CSV_COLUMNS])
     values = [f"fields[{literal(key)}]" for key in keys]
     if len(found) > len(keys):
@@ -105,7 +104,7 @@ def _write_csv(documents: DataFrame, output: Location) -> None:
     # Keys may differ only in case, which the writer accepts only in a case-sensitive session.
     session = documents.sparkSession.newSession()
     session.conf.set("spark.sql.caseSensitive", "true")
-    view = output.fresh("csv").name.replace("-", "_")
+    view = f"documents_{uuid4().hex}"
     documents.createGlobalTempView(view)
     try:
         shared = session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
@@ -169,6 +168,5 @@ class PaymentHistory:
             lambda: without_id.upsert(extracted.where(f"NOT {HAS_ID}"), ["page_id", "hit_no"]),
         )
         self.current.upsert(changes.drop("merge_action"), ["transfer_id"])
-        return changes.unionByName(
-            before.join(changes, "transfer_id", "left_anti").selectExpr("*", "'kept' AS merge_action")
-        )
+        kept = before.join(changes, "transfer_id", "left_anti").selectExpr("*", "'kept' AS merge_action")
+        return changes.unionByName(kept)

@@ -71,12 +71,7 @@ def backtest(payments: DataFrame, candidates: DataFrame) -> DataFrame:
         sets.setdefault(row["rule_set"], {})[row["rule_id"]] = rule
         validity.append(rule.is_valid)
 
-    ids_hit = (
-        "array_compact(array({}))".format(
-            ", ".join(f"if({r.condition}, {rule_id}L, NULL)" for rule_id, r in rules.items())
-        )
-        for rules in sets.values()
-    )
+    ids_hit = (_ids_of_hitting(rules) for rules in sets.values())
     counts = {
         "n_hits": "count(*)",
         "n_accounts": "count(DISTINCT account)",
@@ -101,3 +96,8 @@ def backtest(payments: DataFrame, candidates: DataFrame) -> DataFrame:
         *named({name: f"coalesce({name}, 0L)" for name in ("n_hits", "n_accounts", "n_sole_hits")}),
         "coalesce(sum(n_first_in_set) OVER (PARTITION BY rule_set), 0L) AS n_set_hits",
     )
+
+
+def _ids_of_hitting(rules: dict[int, Rule]) -> str:
+    ids = ", ".join(f"if({rule.condition}, {rule_id}L, NULL)" for rule_id, rule in rules.items())
+    return f"array_compact(array({ids}))"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txguard.functions import variants
-from txguard.functions.scalars import columns, evaluated_once, replacing
+from txguard.functions.scalars import columns, evaluated_once, literal, replacing
 from txguard.models.preprocessing import VECTOR, Preprocessor
 from txguard.models.serving import OUTCOME, ServingModel
 from txguard.plans.features import as_received, with_row_features
@@ -67,15 +67,8 @@ def answer(requests: DataFrame, snapshot: DataFrame, model: ServingModel) -> Dat
     an element that is no document. A request without elements is answered with status 400. A reply only
     gathers what arrived in one row, so no group can outgrow a task.
     """
-    elements = request_elements(requests)
-    documents = typed_documents(elements, ["reason", f"{variants.members('document')} AS members"])
-    entries = score_documents(enrich(documents, snapshot), model).selectExpr(
-        "request_id",
-        "reason",
-        "doc_no",
-        "if(members IS NULL, 'ERROR', band) AS band",
-        f"if(members IS NULL, {_error(repr('not_object'))}, {_answered_document()}) AS json",
-    )
+    elements = typed_documents(request_elements(requests), ["reason", f"{variants.members('document')} AS members"])
+    entries = _entries(score_documents(enrich(elements, snapshot), model))
     gathered = {
         "entries": "sort_array(collect_list(if(doc_no >= 0, struct(doc_no, band, json), NULL)))",
         "reason": "coalesce(first(reason), 'empty_list')",
@@ -94,15 +87,22 @@ def answer(requests: DataFrame, snapshot: DataFrame, model: ServingModel) -> Dat
     )
 
 
-def _answered_document() -> str:
-    """The JSON of the map ``members``, with the non-null velocity values and the object ``ml`` set in it."""
-    values = {
-        **{name: f"CAST({name} AS variant)" for name in VELOCITY},
-        "ml": f"to_variant_object(struct({', '.join(OUTCOME)}))",
-    }
-    entries = ", ".join(f"'{key}', {value}" for key, value in values.items())
-    merged = f"map_zip_with(members, map({entries}), (key, sent, added) -> coalesce(added, sent))"
-    return f"to_json(map_filter({merged}, (key, value) -> value IS NOT NULL))"
+def _entries(scored: DataFrame) -> DataFrame:
+    """Each element's ``band`` and ``json``: its own ``members``, spliced together with those that scoring sets."""
+    is_replaced = " OR ".join(["key = 'ml'", *(f"(key = '{name}' AND {name} IS NOT NULL)" for name in VELOCITY)])
+    added = f"struct({', '.join(VELOCITY)}, struct({', '.join(OUTCOME)}) AS ml)"
+    halves = scored.selectExpr(
+        "*",
+        f"to_json(map_filter(members, (key, value) -> NOT ({is_replaced}))) AS own",
+        f"to_json({added}, map('ignoreNullFields', 'true')) AS added",
+    )
+    spliced = "if(own = '{}', added, concat(left(own, length(own) - 1), ',', substring(added, 2)))"
+    return halves.selectExpr(
+        *DOCUMENT_KEY,
+        "reason",
+        "if(own IS NULL, 'ERROR', band) AS band",
+        f"if(own IS NULL, {_error(literal('not_object'))}, {spliced}) AS json",
+    )
 
 
 def _error(kind: str) -> str:

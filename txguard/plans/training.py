@@ -119,9 +119,8 @@ def distil(
     serving.save(outputs)
 
     predicted = history.rows.withColumn("prediction", SurrogateForest.load(outputs / "surrogate").prediction())
-    predictions = write_and_read(
-        predicted.selectExpr("row_id", "outlier_score AS target", "prediction"), outputs / "predictions"
-    )
+    compared = predicted.selectExpr("row_id", "outlier_score AS target", "prediction")
+    predictions = write_and_read(compared, outputs / "predictions")
     fit = predictions.selectExpr(*named(FIT_FIGURES)).first().asDict()
     (outputs / "fit.json").create_json(fit)
     store.complete(model.version, "distillation", outputs)

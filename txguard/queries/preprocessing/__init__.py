@@ -35,9 +35,8 @@ def fit_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered, cleaned names of the slots of a freshly fitted vector."""
     numeric = numeric_features_with_values(read_table(spark, data_dir, "transfers"))
-    return slot_table(
-        scaler.numeric_slot_names(numeric), vocabulary.Vocabulary.from_table(fit_categories(spark, data_dir))
-    )
+    categorical = vocabulary.Vocabulary.from_table(fit_categories(spark, data_dir))
+    return slot_table(scaler.numeric_slot_names(numeric), categorical)
 
 
 def fit_transform_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +48,8 @@ def fit_transform_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_matrix(spark: SparkSession, data_dir: str, version: str = "v3") -> DataFrame:
     """Every payment's full vector under a stored version's preprocessing."""
     preprocessor = ModelTables(spark, data_dir).preprocessor(version)
-    return preprocessor.encode(_features(spark, data_dir)).selectExpr(
-        "row_id", f"{preprocessor.full_vector} AS features"
-    )
+    encoded = preprocessor.encode(_features(spark, data_dir))
+    return encoded.selectExpr("row_id", f"{preprocessor.full_vector} AS features")
 
 
 def unseen_categories(spark: SparkSession, data_dir: str, version: str = "v3") -> DataFrame:

@@ -11,6 +11,7 @@ from txguard.models.stores import ModelStore, ModelTables
 from txguard.plans import evaluation, training
 from txguard.plans.features import engineer
 from txguard.plans.history import REPORT_COLUMNS, ScoredHistory
+from txguard.schemas import ddl
 from txguard.session import concurrently
 from txguard.sources.catalog import read_table
 from txguard.storage.scratch import new_folder
@@ -48,8 +49,7 @@ def run_metadata(spark: SparkSession, data_dir: str, version: str = "v3") -> Dat
     """The record of a scoring run, also written as JSON: thresholds, flagged counts, raw range and calibration."""
     record = _history(spark, data_dir, version).metadata()
     (new_folder(spark, "run") / "metadata.json").create_json(record)
-    schema = ", ".join(f"{name} {kind}" for name, kind in _METADATA_FIELDS.items())
-    return spark.createDataFrame(pa.table({name: [record[name]] for name in _METADATA_FIELDS}), schema)
+    return spark.createDataFrame(pa.table({name: [record[name]] for name in _METADATA_FIELDS}), ddl(_METADATA_FIELDS))
 
 
 def score_thresholds_approx(spark: SparkSession, data_dir: str, version: str = "v3") -> DataFrame:
@@ -87,9 +87,8 @@ def surrogate_fidelity(spark: SparkSession, data_dir: str, versions: Sequence[st
     """How closely each stored surrogate still follows its isolation forest on today's payments."""
     features, *models = _features_and_models(spark, data_dir, *versions)
     stored = ModelTables(spark, data_dir)
-    return evaluation.measure_fidelity(
-        features, [(model, stored.serving_model(model.version).surrogate) for model in models]
-    )
+    pairs = [(model, stored.serving_model(model.version).surrogate) for model in models]
+    return evaluation.measure_fidelity(features, pairs)
 
 
 def surrogate_band_agreement(spark: SparkSession, data_dir: str, version: str = "v3") -> DataFrame:

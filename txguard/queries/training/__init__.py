@@ -37,16 +37,14 @@ def fit_isolation_forest(spark: SparkSession, data_dir: str, version: str = "v4"
 
 def train_anomaly_model(spark: SparkSession, data_dir: str, version: str = "v4") -> DataFrame:
     """The whole training run; returns every payment's score, rule label and band under the new model."""
-    run = training.train(
-        read_table(spark, data_dir, "transfers"), ModelStore(spark, new_folder(spark, "models")), version
-    )
+    run = training.train(read_table(spark, data_dir, "transfers"), _new_store(spark), version)
     return run.scored.selectExpr("row_id", "transfer_id", "source_account", "outlier_score", "rule_hit", "band")
 
 
 def train_from_csv_extracts(spark: SparkSession, data_dir: str, version: str = "v4") -> DataFrame:
     """The whole training run on the landed CSV extracts instead of the payment index."""
     payments = load_csv_lines(read_table(spark, data_dir, "csv_lines")).rows.selectExpr("line_id AS row_id", "*")
-    run = training.train(materialize(payments, "payments"), ModelStore(spark, new_folder(spark, "models")), version)
+    run = training.train(materialize(payments, "payments"), _new_store(spark), version)
     return run.scored.selectExpr(
         "line_id", "file_name", "transfer_id", "source_account", "outlier_score", "rule_hit", "band"
     )
@@ -55,10 +53,8 @@ def train_from_csv_extracts(spark: SparkSession, data_dir: str, version: str = "
 def train_surrogate_model(spark: SparkSession, data_dir: str, version: str = "v3") -> DataFrame:
     """Distil a stored forest and publish the surrogate; returns every payment's target and prediction."""
     model = ModelTables(spark, data_dir).anomaly_model(version)
-    store = ModelStore(spark, new_folder(spark, "models"))
-    distilled = training.distil(
-        engineer(read_table(spark, data_dir, "transfers")), model, store, IMPORTED_BANDS.get(version)
-    )
+    features = engineer(read_table(spark, data_dir, "transfers"))
+    distilled = training.distil(features, model, _new_store(spark), IMPORTED_BANDS.get(version))
     Deployment(spark, new_folder(spark, "deployment")).try_publish_model(distilled.model)
     return distilled.predictions
 
@@ -70,9 +66,12 @@ def holdout_scoring(spark: SparkSession, data_dir: str, cutoff: datetime = HOLDO
 
 def retrain_and_release(spark: SparkSession, data_dir: str, version: str = "v4", as_of: datetime = AS_OF) -> DataFrame:
     """Train, distil and release a new version; returns the requests as scored by that release."""
-    store = ModelStore(spark, new_folder(spark, "models"))
     deployment = Deployment(spark, new_folder(spark, "deployment"))
-    retrain(read_table(spark, data_dir, "transfers"), store, deployment, version, as_of)
+    retrain(read_table(spark, data_dir, "transfers"), _new_store(spark), deployment, version, as_of)
     thresholds = Bands.from_record(deployment.releases()[-1]).as_columns()
     scored = deployment.score(read_table(spark, data_dir, "score_requests")).rows
     return scored.selectExpr(*DOCUMENT_KEY, "transfer_id", "matched", "outlier_score", *thresholds, "band")
+
+
+def _new_store(spark: SparkSession) -> ModelStore:
+    return ModelStore(spark, new_folder(spark, "models"))

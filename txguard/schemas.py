@@ -65,17 +65,18 @@ _NESTED_VELOCITY_TYPES = {
 }
 
 
-def _ddl(types: dict[str, str]) -> str:
+def ddl(types: dict[str, str]) -> str:
+    """A schema as text, from column names and their types."""
     return ", ".join(f"{name} {kind}" for name, kind in types.items())
 
 
 TABLES = {
-    "transfers": f"row_id bigint, indexed_at timestamp, event_ts timestamp, {_ddl(PAYLOAD_TYPES)}",
+    "transfers": f"row_id bigint, indexed_at timestamp, event_ts timestamp, {ddl(PAYLOAD_TYPES)}",
     "export_pages": "page_id bigint, fetched_at timestamp, body string",
     "csv_lines": "line_id bigint, file_name string, line_text string",
     "score_requests": "request_id bigint, received_at timestamp, body string",
     "backend_replies": "reply_id bigint, replied_at timestamp, http_status int, body string",
-    "stored_snapshot": f"source_account string, refreshed_at timestamp, {_ddl(_NESTED_VELOCITY_TYPES)}",
+    "stored_snapshot": f"source_account string, refreshed_at timestamp, {ddl(_NESTED_VELOCITY_TYPES)}",
     "scaler_params": (
         "model_version string, feature_no int, feature string, "
         "median_value double, center_value double, scale_value double"

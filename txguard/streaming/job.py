@@ -70,6 +70,11 @@ def has_batch(table: Table, batch_id: int) -> bool:
     return table.notes().get("batch_id", -1) >= batch_id
 
 
+def last_arrival(payments: DataFrame) -> int | None:
+    """The latest ``indexed_at`` in microseconds, if there are any payments."""
+    return payments.selectExpr("unix_micros(max(indexed_at))").first()[0]
+
+
 def latest(*clocks: int | None) -> int | None:
     """The furthest of several clock readings, some of which may be unknown."""
     return max((clock for clock in clocks if clock is not None), default=None)

@@ -18,7 +18,7 @@ from txguard.plans.lookup import (
 )
 from txguard.storage.scratch import scratch_scope
 from txguard.storage.tables import Table
-from txguard.streaming.job import StreamingJob, has_batch, latest
+from txguard.streaming.job import StreamingJob, has_batch, last_arrival, latest
 
 REFRESH_SECONDS = 60
 
@@ -47,8 +47,7 @@ class LookupRefresher(StreamingJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with self._publishing:
-            arrived = batch.selectExpr("unix_micros(max(indexed_at))").first()[0]
-            clock = latest(self.retained.notes().get("clock"), arrived)
+            clock = latest(self.retained.notes().get("clock"), last_arrival(batch))
             if not has_batch(self.retained, batch_id):
                 oldest = timestamp(window_start(self._as_of(clock or 0), DAY))
                 needed = f"source_account IS NOT NULL AND event_ts >= {oldest}"

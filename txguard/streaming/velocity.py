@@ -11,13 +11,14 @@ from txguard.functions.times import DAY, MINUTE, period_no, timestamp
 from txguard.operators.joins import matching
 from txguard.operators.on_arrival import measure_on_arrival
 from txguard.operators.snapshots import window_start
-from txguard.plans.features import PAYER_VELOCITY, VELOCITY_INPUTS, with_velocity
+from txguard.operators.trailing import with_trailing
+from txguard.plans.features import PAYER_VELOCITY, VELOCITY_INPUTS
 from txguard.plans.lookup import ARRIVAL_ALLOWANCE
 from txguard.plans.rules import BANK_RULES, Rule, hit_conditions
-from txguard.schemas import VELOCITY, VELOCITY_DISTINCTS
+from txguard.schemas import VELOCITY_DISTINCTS
 from txguard.session import concurrently
 from txguard.storage.tables import Table
-from txguard.streaming.job import BatchLog, StreamingJob, has_batch, latest
+from txguard.streaming.job import BatchLog, StreamingJob, has_batch, last_arrival, latest
 
 DELAY = "(unix_micros(indexed_at) - unix_micros(event_ts))"
 
@@ -49,18 +50,13 @@ class VelocityStream(StreamingJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if has_batch(self.retained, batch_id):
             return
-        reached, n_late = (
-            batch.selectExpr(f"unix_micros(max(indexed_at)) - {ARRIVAL_ALLOWANCE}L", f"count_if({_IS_LATE})").first()
-        )
-        settled_before = self._settled()
-        settled = latest(settled_before, reached)
+        arrived, n_late = batch.selectExpr("unix_micros(max(indexed_at))", f"count_if({_IS_LATE})").first()
+        settled = self._settled() if arrived is None else max(self._settled(), arrived - ARRIVAL_ALLOWANCE)
         on_time = batch.where(f"NOT {_IS_LATE}").selectExpr(*_KEYED_INPUTS)
 
         known = on_time.selectExpr("*", "true AS is_due")
         if self.retained.exists():
-            known = known.union(
-                self.retained.read().selectExpr("*", f"event_ts >= {timestamp(settled_before)} AS is_due")
-            )
+            known = known.union(self._history())
         known = known.where(f"event_ts IS NULL OR event_ts < {timestamp(settled)}")
         concurrently(
             self.spark,
@@ -72,9 +68,11 @@ class VelocityStream(StreamingJob):
 
     def waiting(self) -> DataFrame:
         """The payments that have not settled, with the values they keep if the stream ends here."""
-        return _velocity_of_due(
-            self.retained.read().selectExpr("*", f"event_ts >= {timestamp(self._settled())} AS is_due")
-        )
+        return _velocity_of_due(self._history())
+
+    def _history(self) -> DataFrame:
+        """The retained payments; those that have not been appended yet are due."""
+        return self.retained.read().selectExpr("*", f"event_ts >= {timestamp(self._settled())} AS is_due")
 
     def _settled(self) -> int:
         return self.retained.notes().get("settled", _DAWN_OF_TIME)
@@ -82,7 +80,7 @@ class VelocityStream(StreamingJob):
 
 def _velocity_of_due(known: DataFrame) -> DataFrame:
     concerned = matching(known, known.where("is_due"), ["source_account"])
-    return with_velocity(concerned).where("is_due").selectExpr("row_id", *VELOCITY)
+    return with_trailing(concerned, "source_account", "event_ts", "row_id", PAYER_VELOCITY, ["row_id"], "is_due")
 
 
 class RuleAlerts(StreamingJob):
@@ -106,15 +104,11 @@ class RuleAlerts(StreamingJob):
         arrived = batch.selectExpr(*_KEYED_INPUTS, "indexed_at", "transfer_id", "true AS is_new")
         known = arrived
         if self.retained.exists():
-            known = known.unionByName(
-                matching(self.retained.read(), arrived, ["source_account"]), allowMissingColumns=True
-            )
+            history = matching(self.retained.read(), arrived, ["source_account"])
+            known = known.unionByName(history, allowMissingColumns=True)
         self.alerts.append(self._judge(known), batch_id)
 
-        clock = latest(
-            self.retained.notes().get("clock", _DAWN_OF_TIME),
-            batch.selectExpr("unix_micros(max(indexed_at))").first()[0],
-        )
+        clock = latest(self.retained.notes().get("clock", _DAWN_OF_TIME), last_arrival(batch))
         needed = f"event_ts >= {timestamp(window_start(clock, DAY))}"
         self.retained.append(arrived.drop("transfer_id", "is_new"), needed, batch_id=batch_id, clock=clock)
 
