@@ -2,14 +2,15 @@
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support import assert_same_rows, keyed, rank_correlation
 from txguard.models.serving import OUTCOME
-from txguard.queries import preprocessing, scoring, serving, snapshots, streams, training
 from txguard.queries.catalog import defining_sql, named_queries, sql_files
 from txguard.schemas import VELOCITY
 
@@ -21,6 +22,30 @@ def expected(definitions, data_dir):
     return definitions(data_dir)
 
 
+def query_name(test: pytest.Item) -> str:
+    """A test is about the query that it is named after or parametrized with."""
+    return test.name.removeprefix("test_").removeprefix("query_equals_its_sql[").removesuffix("]")
+
+
+@pytest.fixture(scope="module")
+def running_queries(request, spark, data_dir):
+    """On small tables one query leaves most cores idle, so those of the selected tests run several at a time."""
+    queries = named_queries()
+    selected = [query_name(test) for test in request.session.items if test.module is request.module]
+
+    def run(name: str) -> pa.Table:
+        return queries[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in reversed(selected) if name in queries}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, running_queries) -> pa.Table:
+    return running_queries[query_name(request.node)].result()
+
+
 def assert_estimates(estimate: float, values, fraction: float) -> None:
     """The estimate's rank is within a thousandth of the fraction."""
     ordered, last = sorted(values), len(values) - 1
@@ -35,9 +60,13 @@ def assert_banded(rows, medium: float, high: float) -> None:
 
 
 @pytest.mark.parametrize("name", DEFINED_IN_SQL)
-def test_query_equals_its_sql(spark, data_dir, expected, name):
+def test_query_equals_its_sql(result, expected, name):
     assert expected[name].num_rows
-    assert_same_rows(named_queries()[name](spark, data_dir), expected[name])
+    assert_same_rows(result, expected[name])
+
+
+def test_every_other_query_has_a_test_of_its_own():
+    assert all(f"test_{name}" in globals() for name in named_queries().keys() - DEFINED_IN_SQL)
 
 
 def test_a_definition_runs_as_one_statement(expected):
@@ -46,9 +75,9 @@ def test_a_definition_runs_as_one_statement(expected):
     )
 
 
-def test_fit_numeric_scaler_approx(spark, data_dir, expected):
+def test_fit_numeric_scaler_approx(result, expected):
     exact, values = keyed(expected["fit_numeric_scaler"], "feature"), expected["numeric_values"].to_pandas()
-    estimated = keyed(preprocessing.fit_numeric_scaler_approx(spark, data_dir), "feature")
+    estimated = keyed(result, "feature")
     assert estimated.keys() == exact.keys()
     for feature, measures in values.groupby("feature").measure:
         row = estimated[feature]
@@ -59,17 +88,17 @@ def test_fit_numeric_scaler_approx(spark, data_dir, expected):
         assert row["scale_value"] == (row["upper_quartile"] - row["lower_quartile"] or 1)
 
 
-def test_score_thresholds_approx(spark, data_dir, expected):
+def test_score_thresholds_approx(result, expected):
     scores = expected["isolation_scores"]["outlier_score"].to_numpy()
-    estimated = keyed(scoring.score_thresholds_approx(spark, data_dir), "percentile_no")
+    estimated = keyed(result, "percentile_no")
     assert estimated.keys() == {90, 95, 98}
     for percent, row in estimated.items():
         assert_estimates(row["threshold"], scores, percent / 100)
         assert (row["n_rows"], row["n_flagged"]) == (len(scores), (scores >= row["threshold"]).sum())
 
 
-def test_snapshot_distinct_approx(spark, data_dir, expected):
-    estimated = keyed(snapshots.snapshot_distinct_approx(spark, data_dir), "source_account")
+def test_snapshot_distinct_approx(result, expected):
+    estimated = keyed(result, "source_account")
     exact = keyed(expected["exact_distinct_counts"], "source_account")
     assert estimated.keys() == exact.keys()
     for account, counts in exact.items():
@@ -77,15 +106,15 @@ def test_snapshot_distinct_approx(spark, data_dir, expected):
             assert estimated[account][name] == pytest.approx(counts[name], rel=0.05)
 
 
-def test_stream_reply_monitor(spark, data_dir, expected):
+def test_stream_reply_monitor(result, expected):
     """The sketches are still exact at this size."""
-    assert_same_rows(streams.stream_reply_monitor(spark, data_dir), expected["exact_reply_figures"])
+    assert_same_rows(result, expected["exact_reply_figures"])
 
 
-def test_answer_requests(spark, data_dir, expected):
+def test_answer_requests(result, expected):
     scored = keyed(expected["score_request_batch"], "request_id", "doc_no")
     elements = keyed(expected["request_elements"], "request_id", "element_no")
-    replies = keyed(serving.answer_requests(spark, data_dir), "request_id")
+    replies = keyed(result, "request_id")
     assert replies.keys() == {
         row[0] for row in expected.connection.sql("SELECT request_id FROM score_requests").fetchall()
     }
@@ -105,8 +134,8 @@ def test_answer_requests(spark, data_dir, expected):
             assert band == document["band"]
 
 
-def test_fit_isolation_forest(spark, data_dir, expected):
-    nodes = keyed(training.fit_isolation_forest(spark, data_dir), "tree_no", "node_no")
+def test_fit_isolation_forest(result, expected):
+    nodes = keyed(result, "tree_no", "node_no")
     assert {len(set(nodes[tree_no, 0]["sample_row_ids"])) for tree_no in range(200)} == {256}
     assert max(node["node_depth"] for node in nodes.values()) == 8
     assert {node["feature_name"] for node in nodes.values()} <= {
@@ -114,9 +143,9 @@ def test_fit_isolation_forest(spark, data_dir, expected):
     }
 
 
-def test_train_anomaly_model(spark, data_dir, expected):
+def test_train_anomaly_model(result, expected):
     scored, labels = (
-        keyed(training.train_anomaly_model(spark, data_dir), "row_id"), keyed(expected["rule_hits"], "row_id")
+        keyed(result, "row_id"), keyed(expected["rule_hits"], "row_id")
     )
     scores = [row["outlier_score"] for row in scored.values()]
     assert {key: row["rule_hit"] for key, row in scored.items()} == {
@@ -127,14 +156,14 @@ def test_train_anomaly_model(spark, data_dir, expected):
     assert rank_correlation(scored, keyed(expected["isolation_scores"], "row_id")) >= 0.7
 
 
-def test_train_from_csv_extracts(spark, data_dir, expected):
-    scored = keyed(training.train_from_csv_extracts(spark, data_dir), "line_id")
+def test_train_from_csv_extracts(result, expected):
+    scored = keyed(result, "line_id")
     assert scored.keys() == keyed(expected["load_transfers_csv"], "line_id").keys()
     assert_banded(scored.values(), *np.percentile([row["outlier_score"] for row in scored.values()], [90, 98]))
 
 
-def test_train_surrogate_model(spark, data_dir, expected):
-    fitted = training.train_surrogate_model(spark, data_dir).toArrow().sort_by("row_id")
+def test_train_surrogate_model(result, expected):
+    fitted = result.sort_by("row_id")
     target, prediction = fitted["target"].to_numpy(), fitted["prediction"].to_numpy()
     assert target == pytest.approx(expected["isolation_scores"].sort_by("row_id")["outlier_score"].to_numpy(), abs=2e-9)
     assert 0 <= prediction.min() and prediction.max() <= 1
@@ -142,8 +171,8 @@ def test_train_surrogate_model(spark, data_dir, expected):
     assert np.corrcoef(prediction, target)[0, 1] >= 0.85
 
 
-def test_holdout_scoring(spark, data_dir, expected):
-    scored = keyed(training.holdout_scoring(spark, data_dir), "row_id")
+def test_holdout_scoring(result, expected):
+    scored = keyed(result, "row_id")
     later = expected.connection.sql("SELECT row_id FROM transfers WHERE event_ts >= TIMESTAMPTZ '2025-03-13 00:00:00Z'")
     assert scored.keys() == {row[0] for row in later.fetchall()}
     (thresholds,) = {(row["threshold_medium"], row["threshold_high"]) for row in scored.values()}
@@ -151,8 +180,8 @@ def test_holdout_scoring(spark, data_dir, expected):
     assert rank_correlation(scored, keyed(expected["isolation_scores"], "row_id")) >= 0.7
 
 
-def test_retrain_and_release(spark, data_dir, expected):
-    scored = keyed(training.retrain_and_release(spark, data_dir), "request_id", "doc_no")
+def test_retrain_and_release(result, expected):
+    scored = keyed(result, "request_id", "doc_no")
     deployed = keyed(expected["deploy_scoring"], "request_id", "doc_no")
     assert {key: row["matched"] for key, row in scored.items()} == {
         key: row["matched"] for key, row in deployed.items()
@@ -162,8 +191,8 @@ def test_retrain_and_release(spark, data_dir, expected):
     assert rank_correlation(scored, deployed) >= 0.65
 
 
-def test_stream_scheduled_retraining(spark, data_dir, expected):
-    scored = keyed(streams.stream_scheduled_retraining(spark, data_dir), "request_id", "doc_no")
+def test_stream_scheduled_retraining(result, expected):
+    scored = keyed(result, "request_id", "doc_no")
     live = keyed(expected["stream_live_scoring"], "request_id", "doc_no")
     assert {key: row["matched"] for key, row in scored.items()} == {key: row["matched"] for key, row in live.items()}
     for row in scored.values():

@@ -7,13 +7,14 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import at, frame, keyed, payments, requests, rows_of
+from tests.support import assert_same_rows, at, frame, keyed, payments, requests, rows_of, traffic
 from txguard.models.bands import Bands
 from txguard.models.serving import ServingModel
 from txguard.models.stores import ModelNotFound
 from txguard.plans.deployment import Deployment, set_up
+from txguard.plans.features import with_velocity
 from txguard.plans.lookup import enrich
-from txguard.plans.serving import answer, encode_documents, score_batch
+from txguard.plans.serving import answer, encode_documents, score_batch, score_documents
 from txguard.sources.requests import load_requests
 from txguard.storage.tables import Table
 
@@ -78,6 +79,13 @@ def test_a_scored_batch_sets_the_unusable_aside(spark, snapshot, serving_model,
     assert {row.raw_text for row in Table(spark, tmp_path / "rejected").read().collect()} == {"7", "not JSON"}
 
 
+def test_a_published_model_decides_exactly_as_the_original(spark, serving_model, tmp_path):
+    Deployment(spark, tmp_path).publish_model(serving_model)
+    documents = with_velocity(payments(spark, traffic(100)))
+    reloaded = Deployment(spark, tmp_path).published_model("v3")
+    assert_same_rows(score_documents(documents, reloaded), score_documents(documents, serving_model), 0)
+
+
 def test_setting_up_twice_leaves_one_release_and_fresh_progress(spark, paid, serving_model, tmp_path):
     deployment = Deployment(spark, tmp_path)
     with pytest.raises(ModelNotFound, match="not been published"):

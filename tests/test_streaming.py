@@ -11,6 +11,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import Definitions, assert_same_rows, at, frame, keyed, page_body, payments, rows_of, traffic
+from txguard.functions.times import DAY
+from txguard.models.distillation import SurrogateSettings
+from txguard.models.isolation import IsolationSettings
 from txguard.plans.deployment import Deployment
 from txguard.plans.lookup import build_snapshot, enrich_as_of_arrival
 from txguard.plans.serving import score_documents
@@ -20,7 +23,7 @@ from txguard.streaming.ingest import PageFollower
 from txguard.streaming.job import StreamingJob, read_stream
 from txguard.streaming.lookup import LookupRefresher
 from txguard.streaming.monitors import DelayMonitor, ReplyMonitor
-from txguard.streaming.scoring import LiveScorer, RequestScorer
+from txguard.streaming.scoring import LiveScorer, RequestScorer, RetrainingScorer
 from txguard.streaming.velocity import RuleAlerts, VelocityStream
 
 ARRIVALS = sorted(traffic(400), key=lambda row: (row["indexed_at"], row["row_id"]))
@@ -218,3 +221,29 @@ def test_live_scores_do_not_depend_on_which_stream_runs_ahead(spark, tmp_path, s
     assert_same_rows(rows_of(job.scored.read()) + waiting, batch.drop("wrapped"))
     assert len(waiting) == 1 and job.retained.read().count() < 0.7 * len(ARRIVALS)
     assert keyed(job.rejected.read(), "source_id", "reason").keys() == {(-1, "too_late")}
+
+
+def test_each_period_is_released_once_and_scores_the_requests_after_it(spark, tmp_path):
+    def new_job() -> RetrainingScorer:
+        return RetrainingScorer(spark, tmp_path, DAY, IsolationSettings(n_trees=5), SurrogateSettings(2, 2))
+
+    days = [
+        [row for row in ARRIVALS if at(day * 86_400) <= row["indexed_at"] < at((day + 1) * 86_400)] for day in range(3)
+    ]
+    feed = Feed(spark, tmp_path, new_job, "transfers", "score_requests")
+    assert feed.deliver(days[0], [request(1, 500, {})]).scored.read().isEmpty()
+
+    feed.land(days[1] + days[2], [request(2, 2 * 86_400 - 1, {}), request(3, 2 * 86_400, {})])
+    interrupted = new_job()
+    interrupted.scored.append = power_cut
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        interrupted.start(*feed.streams(), until_drained=True).awaitTermination()
+    job = feed.deliver([], [])
+
+    first, second = versions = [release["model_id"] for release in job.deployment.releases()]
+    trained_on = [
+        (job.store.outputs(version, "training") / "metadata.json").read_json()["n_train"] for version in versions
+    ]
+    assert trained_on == [len(days[0]), len(days[0] + days[1])]
+    assert len(list(tmp_path.glob("models/*/training-*"))) == 2
+    assert sorted(job.scored.read().select("request_id", "model_id").collect()) == [(1, first), (2, first), (3, second)]

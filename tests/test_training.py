@@ -12,8 +12,11 @@ from txguard.models.isolation import IsolationSettings
 from txguard.models.stores import ModelNotFound, ModelStore
 from txguard.plans import deployment as releasing
 from txguard.plans.deployment import Deployment, retrain
+from txguard.plans.evaluation import score_holdout
+from txguard.plans.features import engineer
 from txguard.plans.history import ScoredHistory
 from txguard.plans.training import rescore, train
+from txguard.queries.training import train_from_csv_extracts
 
 FOREST = IsolationSettings(n_trees=40)
 SURROGATE = SurrogateSettings(n_trees=4, max_depth=3)
@@ -57,6 +60,23 @@ def test_equal_scores_are_all_zero_and_all_high(spark):
     } == {(0, "HIGH")}
 
 
+def test_estimated_thresholds_count_tied_scores_exactly(spark):
+    estimated = history(spark, [0] * 80 + [0.5] * 17 + [1] * 3, [0] * 100).estimated_thresholds()
+    assert estimated.collect() == [(90, 0.5, 100, 20), (95, 0.5, 100, 20), (98, 1, 100, 3)]
+
+
+def test_later_payments_do_not_influence_a_holdout_model(spark):
+    cutoff, rows = at(2 * 86_400), traffic(300)
+    later = {row["row_id"] for row in rows if row["event_ts"] and row["event_ts"] >= cutoff}
+    intruder = {**PLANTED, "event_ts": cutoff, "source_account": "new"}
+    plain, disturbed = (
+        keyed(score_holdout(engineer(payments(spark, table), ["event_ts"]), cutoff, FOREST), "row_id")
+        for table in (rows, [intruder, *rows])
+    )
+    assert 0 <= disturbed.pop(PLANTED["row_id"])["outlier_score"] <= 1
+    assert plain == disturbed and plain.keys() == later
+
+
 def test_scores_outside_a_frozen_range_are_clipped(spark):
     raw = frame(spark, ({"raw_score": score} for score in (-0.9, -0.5, -0.1)), "raw_score double")
     assert [row[0] for row in raw.selectExpr(ScoreRange(-0.7, -0.4).normalised()).collect()] == [1, 0.333333333, 0]
@@ -122,3 +142,18 @@ def test_one_empty_payment_is_enough_to_train(spark, tmp_path):
     run = train(payments(spark, [{}]), ModelStore(spark, tmp_path), "tiny", IsolationSettings(n_trees=2))
     assert [(row.outlier_score, row.band) for row in run.scored.collect()] == [(0, "HIGH")]
     assert "num__amount" not in run.model.preprocessor.scaler.slot_names
+
+
+def test_csv_lines_train_like_the_payments_they_stand_for(spark, tmp_path):
+    # Made-up lines; one amount is unreadable and the last line is cut off on purpose.
+    amounts = ["n/a", *(str(7**power) for power in range(12))]
+    texts = ["amount,sourceAccount,@timestamp", *(f"{amount},007,{at(0).isoformat()}" for amount in amounts), '1,"0']
+    lines = ({"line_id": number, "file_name": "a", "line_text": text} for number, text in enumerate(texts, -1))
+    frame(spark, lines, "csv_lines").write.parquet(str(tmp_path / "csv_lines.parquet"))
+    typed = ({"amount": float(x) if x.isdigit() else None, "source_account": "007", "event_ts": at(0)} for x in amounts)
+
+    verdict = ("outlier_score", "rule_hit", "band")
+    from_table = train(payments(spark, typed), ModelStore(spark, tmp_path), "v").scored.select("row_id", *verdict)
+    assert_same_rows(
+        train_from_csv_extracts(spark, str(tmp_path)).selectExpr("line_id AS row_id", *verdict), from_table
+    )

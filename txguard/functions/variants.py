@@ -1,5 +1,9 @@
 """Strict JSON parsing into Spark's VARIANT type, and typed access to the result."""
 
+from collections.abc import Iterable
+
+from txguard.functions.scalars import quoted
+
 _END_MARK = "end of the body"
 
 
@@ -52,6 +56,11 @@ def members_as_text(variant: str) -> str:
     return f"try_cast({variant} AS map<string, string>)"
 
 
+def texts_of(variant: str, keys: Iterable[str]) -> str:
+    """Like :func:`members_as_text`, but a struct of the given keys, which is cheaper. Case matters."""
+    return f"try_cast({variant} AS struct<{', '.join(f'{quoted(key)}: string' for key in keys)}>)"
+
+
 def json_type(variant: str) -> str:
     """One of ``text``, ``number``, ``boolean``, ``nested`` and ``null``."""
     kinds = "'STRI', 'text', 'BOOL', 'boolean', 'OBJE', 'nested', 'ARRA', 'nested', 'VOID', 'null', 'number'"

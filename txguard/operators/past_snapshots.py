@@ -12,9 +12,11 @@ are ordered, so however busy a key is, a window partition has at most one row pe
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import LongType, StructField, StructType
 
 from txguard.functions.scalars import columns, named, stacked
 from txguard.functions.times import MINUTE, period_no
+from txguard.kernels.refreshes import Refreshes
 from txguard.operators.hot_keys import find_hot_keys
 from txguard.operators.measures import Count, Measure, Terms, change_columns, distinct_measures
 
@@ -36,7 +38,7 @@ def snapshots_over_time(
         f"{period_no(arrival, MINUTE)} + 1 AS _seen",
         f"{period_no(time, MINUTE)} + 1 AS _dated",
         *named(timeline.terms.columns),
-        *named({value: measure.value for value, measure in timeline.distinct.items()}),
+        *named({value: f"string({measure.value})" for value, measure in timeline.distinct.items()}),
     )
     refreshes = (
         wanted.where(f"{key} IS NOT NULL")
@@ -65,39 +67,22 @@ class _Timeline:
         self.changes = change_columns(measures, self.terms)
 
     def by_whole_key(self, rows_and_refreshes: DataFrame) -> DataFrame:
-        """What has entered up to a minute, minus what was dated at least a width before it.
-
-        A row is listed once for each different minute in which it arrives, is dated or starts a trimmed
-        run. For nearly all rows these are the same minute.
-        """
-        starts, flows = {}, {}
-        for measure in self.changes:
-            in_time = f"_seen < {_until(measure.width)}"
-            flows[measure] = ("_seen", [f"if({in_time}, {term}, NULL)" for term in self.terms.of(measure)])
-        for value, measure in self.distinct.items():
-            start = _trimmed_start(_until(measure.width), ["_hash", "_key", value])
-            starts[f"{value}_from"] = f"if({value} IS NULL, NULL, {start})"
-            flows[measure] = (f"{value}_from", [f"if({value}_from < {_until(measure.width)}, 1L, NULL)"])
-
-        def total(amount: str, minute: str, minutes_ago: int) -> str:
-            frame = f"ORDER BY _minute RANGE BETWEEN UNBOUNDED PRECEDING AND {minutes_ago}L PRECEDING"
-            return f"coalesce(sum(if(_minute = {minute}, {amount}, NULL)) OVER (PARTITION BY _hash, _key {frame}), 0L)"
-
-        results = {}
-        for measure, (entry, amounts) in flows.items():
-            inside = [
-                f"{total(amount, entry, 0)} - {total(amount, '_dated', measure.width // MINUTE)}" for amount in amounts
-            ]
-            results[measure.name] = self.terms.result(measure, inside)
-        minutes = f"explode(array_distinct(array({', '.join(['_seen', '_dated', *starts])}))) AS _minute"
+        """One sort and an array routine; window functions would need a sort per distinct count, and one more."""
+        routine = Refreshes(
+            totals={
+                change: (term, measure.width // MINUTE)
+                for measure, changes in self.changes.items()
+                for change, term in zip(changes, self.terms.of(measure))
+            },
+            distinct={self.changes[m][0]: (value, m.width // MINUTE) for value, m in self.distinct.items()},
+        )
+        numbers = (StructField(name, LongType()) for name in ("_minute", *routine.totals, *routine.distinct))
+        results = {measure.name: self.terms.result(measure, totals) for measure, totals in self.changes.items()}
         return (
-            rows_and_refreshes.selectExpr("*", "xxhash64(_key) AS _hash")
-            .repartition("_hash")
-            .selectExpr("*", *named(starts))
-            .selectExpr("*", minutes)
-            .where("_minute IS NOT NULL")
-            .selectExpr("_key", "_minute", "_wanted", *named(results))
-            .where("_wanted IS NOT NULL")
+            rows_and_refreshes.repartition("_key")
+            .sortWithinPartitions("_key", "_seen", "_wanted")
+            .mapInArrow(routine.evaluate, StructType([rows_and_refreshes.schema["_key"], *numbers]))
+            .selectExpr("_key", "_minute", *named(results))
         )
 
     def by_minute(self, rows: DataFrame, refreshes: DataFrame) -> DataFrame:
@@ -117,6 +102,7 @@ class _Timeline:
             .agg(*columns({name: f"sum({name})" for name in summed}))
             .selectExpr("_key", "_minute", "_wanted", *named(results))
             .where("_wanted IS NOT NULL")
+            .drop("_wanted")
         )
 
     def _additive_events(self, rows: DataFrame) -> DataFrame:

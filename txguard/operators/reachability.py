@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame
 from txguard.functions.scalars import stacked
 from txguard.functions.times import floor_div
 from txguard.operators.hot_keys import find_hot_keys
+from txguard.operators.joins import matching
 from txguard.operators.running import Running, with_running
 from txguard.storage.scratch import materialize, new_folder, write_and_read
 
+_CELL = ["source", "period"]
+
 
 def follow_edges(edges: DataFrame, max_wait: int) -> DataFrame:
     """The edges that can be reached from the starting ones, with the fewest ``hops`` and the lowest ``origin`` id.
@@ -30,6 +33,9 @@ def follow_edges(edges: DataFrame, max_wait: int) -> DataFrame:
         cuts = hot_keys.cuts[0].transformed(2, (0, 1, 2 * max_wait + 1))
         slice_of = f"if({hot_keys.include('source')}, {cuts.slice_of('tick', 'id')}, 0)"
 
+    # Every hop scans the candidates, so those that nothing arrives for are ruled out once.
+    any_arrival = _arrivals(edges.selectExpr("*", "id AS origin"), max_wait)
+    candidates = materialize(matching(edges.where("NOT is_start"), any_arrival, _CELL), "candidates")
     search = new_folder(spark, "search")
     frontier = edges.where("is_start").selectExpr("id", "source", "target", "at", "period", "0 AS hops", "id AS origin")
     for hops in count():
@@ -38,7 +44,7 @@ def follow_edges(edges: DataFrame, max_wait: int) -> DataFrame:
         if frontier.isEmpty():
             return visited.drop("period")
         arrivals = _arrivals(frontier, max_wait)
-        departures = edges.join(arrivals, ["source", "period"], "left_semi").join(visited, "id", "left_anti")
+        departures = candidates.join(arrivals, _CELL, "left_semi").join(visited, "id", "left_anti")
         frontier = _continuations(arrivals, departures, hops + 1, slice_of)
 
 
@@ -58,7 +64,7 @@ def _continuations(arrivals: DataFrame, departures: DataFrame, hops: int, slice_
     timeline = departures.selectExpr("*", "2 * at AS tick").unionByName(arrivals, allowMissingColumns=True)
     minimums = [Running("arrived", "min", "arrives"), Running("waiting", "min", "expires", backward=True)]
     return (
-        with_running(timeline, ["source", "period"], ["tick", "id"], minimums, slice_of)
+        with_running(timeline, _CELL, ["tick", "id"], minimums, slice_of)
         .selectExpr("id", "source", "target", "at", "period", f"{hops} AS hops", "least(arrived, waiting) AS origin")
         .where("at IS NOT NULL AND origin IS NOT NULL")
     )

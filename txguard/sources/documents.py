@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from txguard.functions import variants
-from txguard.functions.scalars import named, parse_number
+from txguard.functions.scalars import named, parse_number, quoted
 from txguard.functions.times import parse_timestamp
 from txguard.schemas import NUMBERS, VELOCITY, document_key
 
@@ -70,6 +70,6 @@ def read_fields(
     documents: DataFrame, before: Sequence[str], names: Sequence[str], after: Sequence[str] = ()
 ) -> DataFrame:
     """Select the named columns from the variant ``document``, between the expressions ``before`` and ``after``."""
-    fields = typed_fields(names, lambda name: f"_fields['{document_key(name)}']")
-    with_text = documents.selectExpr("*", f"{variants.members_as_text('document')} AS _fields")
+    fields = typed_fields(names, lambda name: f"_texts.{quoted(document_key(name))}")
+    with_text = documents.selectExpr("*", f"{variants.texts_of('document', map(document_key, names))} AS _texts")
     return with_text.selectExpr(*before, *fields, *after)

@@ -112,6 +112,8 @@ class Deliveries:
 
     def first_time(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The rows whose id no earlier micro-batch has recorded."""
+        if not self.folder.exists():
+            return batch
         spans = self._ids(batch).groupBy("day").agg(*columns({"low": "min(id)", "high": "max(id)"}))
         days = fetch_bounded(spans, _MAX_DAYS_PER_BATCH, "days in one micro-batch").to_pylist()
         known = [day for day in days if (self.folder / f"day={day['day']}").exists()]
