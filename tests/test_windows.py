@@ -10,7 +10,7 @@ import pytest
 from tests.support import assert_same_rows, at, frame, keyed, rows_of, settings
 from txguard.functions.times import DAY, HOUR, MINUTE, to_micros
 from txguard.operators import on_arrival, trailing
-from txguard.operators.hot_keys import Cuts, find_hot_keys
+from txguard.operators.hot_keys import Cuts, find_hot_keys, hot_key_rows
 from txguard.operators.measures import Count, Distinct, Sum
 from txguard.operators.on_arrival import measure_on_arrival
 from txguard.operators.past_snapshots import snapshots_over_time
@@ -215,6 +215,11 @@ def test_a_position_falls_in_the_slice_after_the_cuts_it_has_passed(spark):
     assert found == [sum(cut <= probe for cut in positions) for probe in probes]
 
 
+def test_the_limit_for_a_whole_key_follows_the_size_of_the_table(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        assert [hot_key_rows(spark, 10**power) for power in (5, 8, 10, 12)] == [20_000, 100_000, 2_000_000, 20_000_000]
+
+
 def test_evenly_spread_keys_are_not_hot(spark):
     assert find_hot_keys(spark.range(100_000), 100_000, "id % 100", [("id", "id")]) is None
 

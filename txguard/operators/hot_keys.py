@@ -17,10 +17,14 @@ from txguard.functions.times import floor_div
 
 MIN_HOT_ROWS_SETTING = "spark.txguard.minHotKeyRows"
 
+# So many rows of one key still fit comfortably in a task's memory.
+ROWS_IN_MEMORY = 2_000_000
+
 _DEFAULT_MIN_HOT_ROWS = 20_000
-_SAMPLE_ROWS_PER_PARTITION = 250
+_MAX_HOT_KEYS = 50_000
+_SAMPLE_ROWS_PER_HOT_KEY = 250
+_MAX_SAMPLE_ROWS = 1_000_000
 _SLICES_PER_PARTITION = 8
-_MAX_PARTITIONS = 4096
 _MAX_SLICES = 8192
 _MAX_GRID_CELLS = 65_536
 
@@ -70,26 +74,36 @@ class HotKeys:
         return f"(xxhash64({key}) IN ({', '.join(f'{value}L' for value in self.hashes)}))"
 
 
+def hot_key_rows(spark: SparkSession, n_rows: int) -> float:
+    """Beyond how many of ``n_rows`` a key is hot: an even share of the shuffle partitions, or what fits in memory.
+
+    Small keys are not worth dividing, and on vast tables the limit rises so that hot keys stay few.
+    """
+    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
+    return max(min(n_rows / _partitions(spark), ROWS_IN_MEMORY), min_rows, n_rows / _MAX_HOT_KEYS)
+
+
 def find_hot_keys(rows: DataFrame, n_rows: int, key: str, orders: Sequence[tuple[str, str]]) -> HotKeys | None:
-    """The keys that would each fill more than an even share of the shuffle partitions, if there are any.
+    """The keys that have more than :func:`hot_key_rows`, if there are any.
 
     Each order is a pair of ``bigint`` expressions, time and tie; rows without a time are not considered.
     """
-    partitions, min_rows = _limits(rows.sparkSession)
-    if n_rows <= min_rows:
+    limit = hot_key_rows(rows.sparkSession, n_rows)
+    if n_rows <= limit:
         return None
-    fraction = min(1.0, partitions * _SAMPLE_ROWS_PER_PARTITION / n_rows)
+    fraction = min(1.0, _SAMPLE_ROWS_PER_HOT_KEY / limit, _MAX_SAMPLE_ROWS / n_rows)
     selected = [f"xxhash64({key})", *(part for order in orders for part in order)]
     sample = rows.selectExpr(*(f"bigint({part}) AS c{number}" for number, part in enumerate(selected)))
     fetched = sample.sample(fraction=fraction, seed=0).dropna().toArrow()
     hashes, *parts = (column.to_numpy() for column in fetched.columns)
 
     candidates, counts = np.unique(hashes, return_counts=True)
-    hot = candidates[counts / fraction > max(min_rows, n_rows / partitions)]
+    hot = candidates[counts / fraction > limit]
     if not hot.size:
         return None
     # Slices pass totals to one another, and those must stay few next to the rows themselves.
-    n_slices = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES, isqrt(n_rows // hot.size) // 2 + 1)
+    affordable = isqrt(n_rows // hot.size) // 2 + 1
+    n_slices = min(_partitions(rows.sparkSession) * _SLICES_PER_PARTITION, _MAX_SLICES, affordable)
     chosen = np.isin(hashes, hot)
     step = -(-int(chosen.sum()) // n_slices)
     cuts = (
@@ -99,7 +113,5 @@ def find_hot_keys(rows: DataFrame, n_rows: int, key: str, orders: Sequence[tuple
     return HotKeys(tuple(hot.tolist()), tuple(cuts))
 
 
-def _limits(spark: SparkSession) -> tuple[int, int]:
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
-    return min(partitions, _MAX_PARTITIONS), min_rows
+def _partitions(spark: SparkSession) -> int:
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

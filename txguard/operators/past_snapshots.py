@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from txguard.functions.scalars import columns, named, stacked
 from txguard.functions.times import MINUTE, period_no
 from txguard.kernels.refreshes import Refreshes
-from txguard.operators.hot_keys import find_hot_keys
+from txguard.operators.hot_keys import ROWS_IN_MEMORY, find_hot_keys, hot_key_rows
 from txguard.operators.measures import Count, Measure, Terms, change_columns, distinct_measures
 
 
@@ -45,12 +45,7 @@ def snapshots_over_time(
         .selectExpr(f"{key} AS _key", f"{period_no('as_of', MINUTE)} AS _seen", "1L AS _wanted")
         .distinct()
     )
-    hot_keys = find_hot_keys(prepared, timeline.terms.n_rows, "_key", [])
-    is_hot = hot_keys.include("_key") if hot_keys else "false"
-    answers = timeline.by_whole_key(prepared.unionByName(refreshes, allowMissingColumns=True).where(f"NOT {is_hot}"))
-    if hot_keys:
-        answers = answers.union(timeline.by_minute(prepared.where(is_hot), refreshes.where(is_hot)))
-    return answers.selectExpr(
+    return timeline.answer(prepared, refreshes).selectExpr(
         f"_key AS {key}",
         f"timestamp_micros(_minute * {MINUTE}L) AS as_of",
         "_n_rows > 0 AS matched",
@@ -66,7 +61,18 @@ class _Timeline:
         self.distinct = distinct_measures(measures)
         self.changes = change_columns(measures, self.terms)
 
-    def by_whole_key(self, rows_and_refreshes: DataFrame) -> DataFrame:
+    def answer(self, rows: DataFrame, refreshes: DataFrame) -> DataFrame:
+        """Where even a key that is not hot might outgrow a task's memory, all keys go by minute."""
+        if hot_key_rows(rows.sparkSession, self.terms.n_rows) > ROWS_IN_MEMORY:
+            return self._by_minute(rows, refreshes)
+        hot_keys = find_hot_keys(rows, self.terms.n_rows, "_key", [])
+        if hot_keys is None:
+            return self._by_whole_key(rows, refreshes)
+        is_hot = hot_keys.include("_key")
+        ordinary = self._by_whole_key(rows.where(f"NOT {is_hot}"), refreshes.where(f"NOT {is_hot}"))
+        return ordinary.union(self._by_minute(rows.where(is_hot), refreshes.where(is_hot)))
+
+    def _by_whole_key(self, rows: DataFrame, refreshes: DataFrame) -> DataFrame:
         """One sort and an array routine; window functions would need a sort per distinct count, and one more."""
         routine = Refreshes(
             totals={
@@ -79,13 +85,14 @@ class _Timeline:
         numbers = (StructField(name, LongType()) for name in ("_minute", *routine.totals, *routine.distinct))
         results = {measure.name: self.terms.result(measure, totals) for measure, totals in self.changes.items()}
         return (
-            rows_and_refreshes.repartition("_key")
+            rows.unionByName(refreshes, allowMissingColumns=True)
+            .repartition("_key")
             .sortWithinPartitions("_key", "_seen", "_wanted")
-            .mapInArrow(routine.evaluate, StructType([rows_and_refreshes.schema["_key"], *numbers]))
+            .mapInArrow(routine.evaluate, StructType([rows.schema["_key"], *numbers]))
             .selectExpr("_key", "_minute", *named(results))
         )
 
-    def by_minute(self, rows: DataFrame, refreshes: DataFrame) -> DataFrame:
+    def _by_minute(self, rows: DataFrame, refreshes: DataFrame) -> DataFrame:
         """Running totals over one row of summed changes per minute."""
         events = self._additive_events(rows)
         if self.distinct:

@@ -44,8 +44,8 @@ def follow_edges(edges: DataFrame, max_wait: int) -> DataFrame:
         if frontier.isEmpty():
             return visited.drop("period")
         arrivals = _arrivals(frontier, max_wait)
-        departures = candidates.join(arrivals, _CELL, "left_semi").join(visited, "id", "left_anti")
-        frontier = _continuations(arrivals, departures, hops + 1, slice_of)
+        nearby = matching(candidates, arrivals, _CELL) if hot_keys else candidates.join(arrivals, _CELL, "left_semi")
+        frontier = _continuations(arrivals, nearby.join(visited, "id", "left_anti"), hops + 1, slice_of)
 
 
 def _arrivals(frontier: DataFrame, max_wait: int) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txguard.functions import variants
 from txguard.functions.scalars import finite, literal, replacing
 from txguard.schemas import NUMBERS, PAYLOAD
-from txguard.session import concurrently
+from txguard.session import concurrently, derived_session
 from txguard.sources.catalog import conform
 from txguard.sources.csv_lines import load_csv_lines, read_csv_lines
 from txguard.sources.documents import Loaded, read_fields
@@ -102,8 +102,7 @@ def _write_csv(documents: DataFrame, output: Location) -> None:
         keys.append(_OVERFLOW_COLUMN)
 
     # Keys may differ only in case, which the writer accepts only in a case-sensitive session.
-    session = documents.sparkSession.newSession()
-    session.conf.set("spark.sql.caseSensitive", "true")
+    session = derived_session(documents.sparkSession, {"spark.sql.caseSensitive": "true"})
     view = f"documents_{uuid4().hex}"
     documents.createGlobalTempView(view)
     try:

@@ -44,6 +44,14 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def derived_session(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
+    """A session like the given one but for some settings, which then cannot disturb that one's other work."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **changes}.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 
