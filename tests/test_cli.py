@@ -3,6 +3,7 @@ import json
 import pytest
 
 from txguard.cli import main
+from txguard.plans.ingest import read_published
 from txguard.storage.tables import Table
 
 AS_OF = "2025-03-17T09:00:40"
@@ -60,3 +61,38 @@ def test_mistakes_end_with_a_message_and_a_failure_status(spark, tmp_path, caplo
     with pytest.raises(SystemExit, match="2"):
         main(["deploy", "--deployment", str(tmp_path)])
     assert "needs --payments and --version" in capsys.readouterr().err
+
+
+def test_history_commands(run, small_dir, tmp_path):
+    index, pages = f"{small_dir}/transfers.parquet", f"{small_dir}/export_pages.parquet"
+    first = run("merge", pages=pages, payments=index, output=tmp_path / "history")
+    assert run("merge", pages=pages, output=tmp_path / "history") == {"kept": sum(first.values())}
+    bands = run("rescore", payments=index, models=small_dir, version="v2", output=tmp_path / "store")
+    assert bands.keys() == {"LOW", "MEDIUM", "HIGH"}
+
+    # A made-up extract whose last line is cut off on purpose.
+    (tmp_path / "extract.csv").write_text('amount,fee\n1,2\n3,"4\n')
+    assert run("load-csv", payments=tmp_path / "extract.csv", output=tmp_path / "csv") == {"payments": 1}
+
+
+def test_requests_are_answered_from_a_fresh_snapshot(run, small_dir, tmp_path):
+    assert run(
+        "snapshot", payments=f"{small_dir}/transfers.parquet", as_of=AS_OF, output=tmp_path / "lookup"
+    )["accounts"]
+    inputs = {"requests": f"{small_dir}/score_requests.parquet", "snapshot": tmp_path / "lookup", "models": small_dir}
+    assert run("answer", **inputs, version="v3", output=tmp_path / "replies")["200"]
+
+
+@pytest.mark.parametrize(
+    ("command", "option", "table", "written"),
+    [
+        ("stream-pages", "pages", "export_pages", "payments"),
+        ("stream-velocity", "payments", "transfers", "features"),
+        ("stream-alerts", "payments", "transfers", "alerts"),
+        ("stream-delays", "payments", "transfers", "delays"),
+        ("stream-replies", "replies", "backend_replies", "totals"),
+    ],
+)
+def test_a_stream_can_be_drained(spark, run, small_dir, tmp_path, command, option, table, written):
+    run(command, "--drain", output=tmp_path, **{option: f"{small_dir}/{table}.parquet*"})
+    assert read_published(spark, tmp_path / written).count()

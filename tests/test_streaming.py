@@ -23,7 +23,8 @@ from txguard.streaming.ingest import PageFollower
 from txguard.streaming.job import StreamingJob, read_stream
 from txguard.streaming.lookup import LookupRefresher
 from txguard.streaming.monitors import DelayMonitor, ReplyMonitor
-from txguard.streaming.scoring import LiveScorer, RequestScorer, RetrainingScorer
+from txguard.streaming.retraining import Retrainer, RetrainingScorer
+from txguard.streaming.scoring import LiveScorer, RequestScorer
 from txguard.streaming.velocity import RuleAlerts, VelocityStream
 
 ARRIVALS = sorted(traffic(400), key=lambda row: (row["indexed_at"], row["row_id"]))
@@ -225,7 +226,10 @@ def test_live_scores_do_not_depend_on_which_stream_runs_ahead(spark, tmp_path, s
 
 def test_each_period_is_released_once_and_scores_the_requests_after_it(spark, tmp_path):
     def new_job() -> RetrainingScorer:
-        return RetrainingScorer(spark, tmp_path, DAY, IsolationSettings(n_trees=5), SurrogateSettings(2, 2))
+        small = IsolationSettings(n_trees=5), SurrogateSettings(n_trees=2, max_depth=2)
+        return RetrainingScorer(
+            Retrainer(Deployment(spark, tmp_path / "live"), tmp_path, DAY, *small), tmp_path / "job"
+        )
 
     days = [
         [row for row in ARRIVALS if at(day * 86_400) <= row["indexed_at"] < at((day + 1) * 86_400)] for day in range(3)
@@ -242,7 +246,8 @@ def test_each_period_is_released_once_and_scores_the_requests_after_it(spark, tm
 
     first, second = versions = [release["model_id"] for release in job.deployment.releases()]
     trained_on = [
-        (job.store.outputs(version, "training") / "metadata.json").read_json()["n_train"] for version in versions
+        (job.retrainer.store.outputs(version, "training") / "metadata.json").read_json()["n_train"]
+        for version in versions
     ]
     assert trained_on == [len(days[0]), len(days[0] + days[1])]
     assert len(list(tmp_path.glob("models/*/training-*"))) == 2

@@ -26,7 +26,8 @@ from txguard.streaming.ingest import PageFollower
 from txguard.streaming.job import StreamingJob, read_stream
 from txguard.streaming.lookup import LookupRefresher
 from txguard.streaming.monitors import DelayMonitor, ReplyMonitor
-from txguard.streaming.scoring import LiveScorer, RequestScorer, RetrainingScorer
+from txguard.streaming.retraining import Retrainer
+from txguard.streaming.scoring import LiveScorer, RequestScorer
 from txguard.streaming.velocity import RuleAlerts, VelocityStream
 
 log = logging.getLogger("txguard")
@@ -283,11 +284,11 @@ def _stream_live(spark: SparkSession, options: Options) -> None:
     _follow(job, options, transfers=options.payments, score_requests=options.requests)
 
 
-@_command("stream-retrain", "payments", "requests", "output", optional=("period-hours", *_STREAM_OPTIONS))
+@_command("stream-retrain", "payments", "deployment", "output", optional=("period-hours", *_STREAM_OPTIONS))
 def _stream_retrain(spark: SparkSession, options: Options) -> None:
-    """Start or resume live scoring with a model that is retrained on a schedule."""
-    job = RetrainingScorer(spark, options.output, options.period_hours * HOUR)
-    _follow(job, options, transfers=options.payments, score_requests=options.requests)
+    """Start or resume releasing a newly trained version to a deployment on a schedule."""
+    job = Retrainer(Deployment(spark, options.deployment), options.output, options.period_hours * HOUR)
+    _follow(job, options, transfers=options.payments)
 
 
 @_command("stream-pages", "pages", "output", optional=_STREAM_OPTIONS)

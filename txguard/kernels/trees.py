@@ -32,6 +32,7 @@ class Vectors:
         return cls(as_matrix(scaled), as_matrix(active_slots))
 
     def column(self, slot: int) -> np.ndarray:
+        """Every row's value in one slot."""
         if slot not in self._columns:
             self._columns[slot] = (self._active == slot).any(axis=0).view(np.uint8)
         return self._columns[slot]
@@ -43,6 +44,7 @@ class Vectors:
         return (self.column(slot) > split).view(np.uint8)
 
     def occupied_slots(self) -> list[int]:
+        """The numeric slots, and the one-hot slots that any row sets."""
         return [*range(self._n_numbers), *np.unique(self._active[self._active >= 0]).tolist()]
 
 

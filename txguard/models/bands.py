@@ -23,6 +23,7 @@ class ScoreRange(NamedTuple):
 
     @classmethod
     def of(cls, rows: DataFrame, raw_score: str = "raw_score") -> "ScoreRange":
+        """The range of a column of raw scores."""
         return cls(*rows.selectExpr(f"min({raw_score})", f"max({raw_score})").first())
 
     def normalised(self, raw_score: str = "raw_score") -> str:
@@ -57,6 +58,7 @@ class Bands(NamedTuple):
         return {"threshold_medium": self.medium, "threshold_high": self.high}
 
     def as_columns(self) -> list[str]:
+        """``selectExpr`` arguments for the two thresholds."""
         return [f"double({literal(threshold)}) AS {name}" for name, threshold in self.as_record().items()]
 
     def ranges(self) -> list[dict]:

@@ -45,6 +45,7 @@ class Forest(ABC):
 
     @classmethod
     def from_table(cls, nodes: DataFrame) -> Self:
+        """From one row per node; an error if there are too many to send to the executors."""
         return cls(nodes.sparkSession, fetch_bounded(nodes.selectExpr(*NODE_FIELDS), MAX_NODES, "tree nodes"))
 
     @classmethod
@@ -52,6 +53,7 @@ class Forest(ABC):
         return cls.from_table(folder.spark.read.schema(_NODE_SCHEMA).parquet(folder.path))
 
     def save(self, folder: Location) -> None:
+        """Write the node table to a new folder."""
         self.spark.createDataFrame(self.nodes, _NODE_SCHEMA).write.parquet(folder.path)
 
     @abstractmethod

@@ -37,6 +37,8 @@ _GROWN_NODES = pa.schema(
 
 @dataclass(frozen=True)
 class IsolationSettings:
+    """The forest's size and seed, and the preprocessing that is fitted for it."""
+
     n_trees: int = 200
     sample_size: int = 256
     seed: int = 42
@@ -57,6 +59,8 @@ def expected_path_length(n_rows: int) -> float:
 
 
 class IsolationForest(Forest):
+    """Scores a row by how early the trees cut it off."""
+
     def node_values(self, tree: dict[str, list]) -> list[float]:
         """A node's depth, plus the splits that its rows would still have needed."""
         depths = [0] * len(tree["n_rows"])
@@ -100,6 +104,7 @@ class AnomalyModel:
 
     @classmethod
     def load(cls, version: str, folder: Location) -> "AnomalyModel":
+        """From the folder that :meth:`fit` wrote."""
         parts = (lambda: Preprocessor.load(folder / "preprocessing"), lambda: IsolationForest.load(folder / "forest"))
         return cls(version, *concurrently(folder.spark, *parts))
 

@@ -27,6 +27,8 @@ VECTOR = ("scaled", "active_slots")
 
 @dataclass(frozen=True)
 class Preprocessor:
+    """Fitted scaling and one-hot encoding."""
+
     scaler: Scaler
     vocabulary: Vocabulary
 
@@ -54,6 +56,7 @@ class Preprocessor:
 
     @classmethod
     def load(cls, folder: Location) -> "Preprocessor":
+        """From the folder that :meth:`fit` or :meth:`save` wrote."""
         return cls(Scaler.from_json((folder / "scaler.json").read_json()), Vocabulary.load(folder / "categories"))
 
     @classmethod
@@ -79,6 +82,7 @@ class Preprocessor:
         return cls(Scaler(scales), Vocabulary.from_entries(spark, entries)[0])
 
     def save(self, folder: Location) -> None:
+        """Write the parameters and slot names to a new folder, as JSON."""
         (folder / "scaler.json").create_json(self.scaler.to_json())
         write_vocabulary_table(self.vocabulary.table, folder / "categories")
 
@@ -88,6 +92,7 @@ class Preprocessor:
 
     @property
     def width(self) -> int:
+        """The number of slots in the full vector."""
         return self.n_numeric + self.vocabulary.width
 
     def encode(self, features: DataFrame) -> DataFrame:
@@ -111,6 +116,7 @@ class Preprocessor:
         return f"concat(scaled, {self.one_hot})"
 
     def slots(self) -> DataFrame:
+        """The numbers and names of the slots; see :func:`slot_table`."""
         return slot_table(self.scaler.slot_names, self.vocabulary)
 
 

@@ -61,6 +61,7 @@ class Scaler:
 
 
 def numeric_slot_names(features: Sequence[str]) -> list[str]:
+    """The names under which trees know the numeric features."""
     return [f"num__{feature}" for feature in features]
 
 

@@ -16,6 +16,8 @@ OUTCOME = ("outlier_score", "is_anomaly", "band", "model_id")
 
 @dataclass(frozen=True)
 class ServingModel:
+    """Everything that it takes to decide on a document."""
+
     model_id: str
     preprocessor: Preprocessor
     surrogate: SurrogateForest
@@ -23,6 +25,7 @@ class ServingModel:
 
     @classmethod
     def load(cls, folder: Location) -> "ServingModel":
+        """From the folder that :meth:`save` wrote."""
         description = (folder / "model.json").read_json()
         preprocessor, surrogate = concurrently(
             folder.spark,
@@ -42,6 +45,7 @@ class ServingModel:
         (folder / "model.json").create_json(self.description())
 
     def description(self) -> dict:
+        """The model's id and thresholds."""
         return {"model_id": self.model_id, **self.bands.as_record()}
 
     def decide(self, encoded: DataFrame) -> DataFrame:

@@ -68,9 +68,11 @@ class ModelStore:
         return self._version_folder(version) / name
 
     def anomaly_model(self, version: str) -> AnomalyModel:
+        """The version's isolation forest and preprocessing."""
         return AnomalyModel.load(version, self.outputs(version, "training"))
 
     def serving_model(self, version: str) -> ServingModel:
+        """The version's surrogate, preprocessing and thresholds."""
         return ServingModel.load(self.outputs(version, "distillation"))
 
     def _manifest(self, version: str) -> Document:
@@ -96,6 +98,7 @@ class ModelTables:
         return scaler
 
     def categories(self, version: str) -> DataFrame:
+        """The categories that the version lists, rare ones included."""
         return self._rows("category_params", version)
 
     def preprocessor(self, version: str) -> Preprocessor:
@@ -105,9 +108,11 @@ class ModelTables:
         return Preprocessor(scaler, vocabulary)
 
     def anomaly_model(self, version: str) -> AnomalyModel:
+        """The version's isolation forest and preprocessing."""
         return AnomalyModel(version, *self._with_forest(version, "isolation", IsolationForest))
 
     def serving_model(self, version: str, bands: Bands | None = None) -> ServingModel:
+        """The version's surrogate and preprocessing, with the given thresholds or its known ones."""
         preprocessor, surrogate = self._with_forest(version, "surrogate", SurrogateForest)
         if bands is None and version not in IMPORTED_BANDS:
             raise ModelNotFound(f"the thresholds of model version {version!r} are not known; pass them as bands")

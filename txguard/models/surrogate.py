@@ -13,6 +13,8 @@ _CONTRIBUTION_DECIMALS = 9
 
 
 class SurrogateForest(Forest):
+    """Scores a row by the mean training score of the leaves it reaches."""
+
     def node_values(self, tree: dict[str, list]) -> list[float]:
         return tree["mean_value"]
 

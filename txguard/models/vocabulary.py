@@ -132,6 +132,7 @@ class Vocabulary:
 
     @property
     def width(self) -> int:
+        """The number of categorical slots."""
         return sum(slots.width for slots in self.features)
 
     def with_active_slots(self, rows: DataFrame, first_slot: int) -> DataFrame:
@@ -164,4 +165,5 @@ def write_vocabulary_table(table: DataFrame, folder: Location) -> None:
 
 
 def read_vocabulary_table(folder: Location) -> DataFrame:
+    """The table that :func:`write_vocabulary_table` wrote."""
     return folder.spark.read.schema(_SCHEMA).option("mode", "FAILFAST").json(folder.path)

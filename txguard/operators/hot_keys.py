@@ -71,6 +71,7 @@ class HotKeys:
     cuts: tuple[Cuts, ...]
 
     def include(self, key: str) -> str:
+        """A condition that a key is hot. A hash collision merely has one more key sliced."""
         return f"(xxhash64({key}) IN ({', '.join(f'{value}L' for value in self.hashes)}))"
 
 

@@ -15,6 +15,8 @@ from txguard.functions.scalars import finite
 
 @dataclass(frozen=True)
 class Measure:
+    """An output column, its window's width, and the value that it looks at."""
+
     name: str
     width: int
     value: str = "1"
@@ -29,6 +31,7 @@ class Sum(Measure):
 
     @property
     def number(self) -> str:
+        """An expression for the value as a finite double, or null."""
         return finite(f"double({self.value})")
 
 

@@ -18,6 +18,7 @@ class Running(NamedTuple):
     backward: bool = False
 
     def over(self, partition: Sequence[str], order: Sequence[str], leading: Sequence[str] = ()) -> str:
+        """The window expression; the ``leading`` sort keys come first in either direction."""
         ordering = [*leading, *(f"{column} DESC" if self.backward else column for column in order)]
         partitioning = f"PARTITION BY {', '.join(partition)} " if partition else ""
         frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"

@@ -35,6 +35,8 @@ _SMOKE_DOCUMENT = {"transferId": "smoke-test", "sourceAccount": "smoke-test", "a
 
 
 class SmokeTest(NamedTuple):
+    """What came back for the made-up payment, and how long it took."""
+
     model_id: str
     outlier_score: float
     band: str | None
@@ -81,6 +83,7 @@ class Deployment:
         return self._registry.read() or {}
 
     def published_model(self, model_id: str) -> ServingModel:
+        """The model that was last published under this id."""
         return self._load(self._description(model_id))
 
     def release(self, model_id: str, effective_from: datetime | None = None) -> None:

@@ -50,6 +50,7 @@ class ScoredHistory:
 
     @property
     def bands(self) -> Bands:
+        """The bands that this history's own percentiles give."""
         return Bands.from_record(self.thresholds)
 
     def banded(self) -> DataFrame:

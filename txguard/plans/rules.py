@@ -23,6 +23,7 @@ class Rule(NamedTuple):
 
     @property
     def is_valid(self) -> bool:
+        """Whether the feature and the comparison are known and the limit is finite."""
         has_limit = self.limit_value is not None and isfinite(self.limit_value)
         return has_limit and self.feature in VELOCITY and self.comparison in (">=", ">")
 

@@ -20,7 +20,8 @@ from txguard.streaming.ingest import PageFollower
 from txguard.streaming.lookup import LookupRefresher
 from txguard.streaming.monitors import DelayMonitor, ReplyMonitor
 from txguard.streaming.replay import Replay, run_to_end
-from txguard.streaming.scoring import LiveScorer, RequestScorer, RetrainingScorer
+from txguard.streaming.retraining import Retrainer, RetrainingScorer
+from txguard.streaming.scoring import LiveScorer, RequestScorer, ScorerOnOneClock
 from txguard.streaming.velocity import RuleAlerts, VelocityStream
 
 _ARRIVAL_COLUMNS = {
@@ -96,7 +97,8 @@ def stream_live_scoring(spark: SparkSession, data_dir: str, version: str = "v3")
 
 def stream_scheduled_retraining(spark: SparkSession, data_dir: str, period: int = 5 * DAY) -> DataFrame:
     """The request stream, scored by the newest of the releases that are trained from the payment stream."""
-    scored = _run_on_both_streams(RetrainingScorer(spark, new_folder(spark, "retraining-scorer"), period), data_dir)
+    retrainer = Retrainer(Deployment(spark, new_folder(spark, "deployment")), new_folder(spark, "retrainer"), period)
+    scored = _run_on_both_streams(RetrainingScorer(retrainer, new_folder(spark, "retraining-scorer")), data_dir)
     return scored.selectExpr(*DOCUMENT_KEY, "received_at", "transfer_id", "matched", *OUTCOME)
 
 
@@ -123,7 +125,7 @@ def _score_stream(spark: SparkSession, data_dir: str, releases: dict[str, dateti
     return job.scored.read()
 
 
-def _run_on_both_streams(job: LiveScorer | RetrainingScorer, data_dir: str) -> DataFrame:
+def _run_on_both_streams(job: ScorerOnOneClock, data_dir: str) -> DataFrame:
     spark = job.spark
     replays = (
         lambda: _replay(spark, data_dir, "transfers", job.inputs), lambda: _replay(spark, data_dir, "score_requests")

@@ -37,10 +37,12 @@ class Document:
         self._known = 0
 
     def read(self) -> dict[str, Any] | None:
+        """The current revision, if there is one."""
         current = self._current_number()
         return self._revision(current).read_json() if current else None
 
     def write(self, content: dict[str, Any]) -> None:
+        """Add a revision. If another writer gets there first, this fails."""
         self._revision(self._current_number() + 1).create_json(content)
 
     def _revision(self, number: int) -> Location:

@@ -87,6 +87,7 @@ class BatchLog:
         self.folder = folder
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch's rows, unless they are there already."""
         partition = self.folder / f"batch_id={batch_id}"
         if not partition.exists():
             staged = self.folder.fresh("_staged")
@@ -94,6 +95,7 @@ class BatchLog:
             staged.rename(partition)
 
     def read(self) -> DataFrame:
+        """All rows so far; at least one micro-batch must have run."""
         return self.folder.spark.read.parquet(self.folder.path).drop("batch_id")
 
 

@@ -5,24 +5,19 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txguard.functions.times import DAY, HOUR, MINUTE, from_micros, period_no, period_start, timestamp
-from txguard.models.distillation import SurrogateSettings
-from txguard.models.isolation import IsolationSettings
+from txguard.functions.times import DAY, HOUR, MINUTE, period_start, timestamp
 from txguard.models.serving import ServingModel
-from txguard.models.stores import ModelStore
 from txguard.operators.snapshots import window_start
 from txguard.plans.deployment import Deployment
 from txguard.plans.lookup import LOOKUP_INPUTS, enrich_as_of_arrival
 from txguard.plans.serving import SCORED_DOCUMENT, score_documents
-from txguard.plans.training import distil_version, train
 from txguard.session import concurrently
 from txguard.sources.requests import load_requests
-from txguard.storage.scratch import fetch_bounded, materialize
+from txguard.storage.scratch import materialize
 from txguard.storage.tables import Table
 from txguard.streaming.job import BatchLog, Deliveries, StreamingJob, has_batch, latest
 
 _REQUEST = ("request_id", "received_at", "body")
-_MAX_PERIODS_PER_BATCH = 10_000
 
 
 class RequestScorer(StreamingJob):
@@ -48,7 +43,7 @@ class RequestScorer(StreamingJob):
         )
 
 
-class _ScorerOnOneClock(StreamingJob):
+class ScorerOnOneClock(StreamingJob):
     """Reads payments in ``indexed_at`` order and requests in ``received_at`` order.
 
     Each document is scored with the lookup of the minute it was received in. It waits until the payments
@@ -70,9 +65,12 @@ class _ScorerOnOneClock(StreamingJob):
     def decide(self, enriched: DataFrame) -> DataFrame:
         """Add the outcome to enriched documents."""
 
-    def take_payments(self, payments: DataFrame, batch_id: int, clock_before: int | None, clock: int | None) -> bool:
-        """Called with each batch's payments before its documents are scored; returns whether they can be."""
-        return clock is not None
+    def can_decide(self) -> bool:
+        """Whether there is a model yet. Until there is, all documents wait."""
+        return True
+
+    def take_payments(self, payments: DataFrame, batch_id: int) -> None:
+        """Called with each batch's payments before its documents are scored."""
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         payments, requests = streams
@@ -83,17 +81,18 @@ class _ScorerOnOneClock(StreamingJob):
             return
         before = self._waiting.notes().get("clocks", [None, None])
         arrived = batch.selectExpr("unix_micros(max(indexed_at))", "unix_micros(max(received_at))").first()
-        clocks = [latest(*readings) for readings in zip(before, arrived)]
+        payment_clock, _ = clocks = [latest(*readings) for readings in zip(before, arrived)]
         horizon = None if None in before else min(before) - self.max_request_delay
 
         payments = batch.where("request_id IS NULL").drop(*_REQUEST)
-        documents, _, can_score = concurrently(
+        documents, *_ = concurrently(
             self.spark,
             lambda: self._admit(batch.where("request_id IS NOT NULL").selectExpr(*_REQUEST), batch_id, horizon),
             lambda: self._retain(payments, batch_id, horizon),
-            lambda: self.take_payments(payments, batch_id, before[0], clocks[0]),
+            lambda: self.take_payments(payments, batch_id),
         )
-        is_ready = f"{period_start('received_at', MINUTE)} <= {timestamp(clocks[0])}" if can_score else "false"
+        can_score = payment_clock is not None and self.can_decide()
+        is_ready = f"{period_start('received_at', MINUTE)} <= {timestamp(payment_clock)}" if can_score else "false"
         self.scored.append(self._score(documents.where(is_ready)), batch_id)
         self._waiting.replace(documents.where(f"NOT {is_ready}"), batch_id=batch_id, clocks=clocks)
 
@@ -127,7 +126,7 @@ class _ScorerOnOneClock(StreamingJob):
         return self.decide(enriched).selectExpr(*SCORED_DOCUMENT, "as_of", "matched")
 
 
-class LiveScorer(_ScorerOnOneClock):
+class LiveScorer(ScorerOnOneClock):
     """The live system end to end with one model: start it with the payment stream and the request stream."""
 
     inputs = LOOKUP_INPUTS
@@ -140,65 +139,3 @@ class LiveScorer(_ScorerOnOneClock):
 
     def decide(self, enriched: DataFrame) -> DataFrame:
         return score_documents(enriched, self.model)
-
-
-class RetrainingScorer(_ScorerOnOneClock):
-    """The live system with a model that is trained, distilled and released anew at the end of every ``period``.
-
-    Periods go by ``indexed_at``. A release is trained on all payments indexed before its period ends and
-    scores the requests received from then on. Requests from before the first release wait for it.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str | os.PathLike,
-        period: int,
-        forest: IsolationSettings = IsolationSettings(),
-        surrogate: SurrogateSettings = SurrogateSettings(),
-        max_request_delay: int = HOUR,
-    ):
-        if period <= 0 or period % MINUTE:
-            raise ValueError("the retraining period must be a positive number of whole minutes")
-        super().__init__(spark, path, max_request_delay)
-        self.period, self.forest, self.surrogate = period, forest, surrogate
-        self.history = BatchLog(self.folder / "history")
-        self.store = ModelStore(spark, self.folder / "models")
-        self.deployment = Deployment(spark, self.folder / "deployment")
-
-    def decide(self, enriched: DataFrame) -> DataFrame:
-        if self.deployment.releases():
-            return self.deployment.score_documents(enriched)
-        undecided = ("double(NULL) AS outlier_score", "boolean(NULL) AS is_anomaly", "string(NULL) AS band")
-        return enriched.selectExpr("*", *undecided, "string(NULL) AS model_id")
-
-    def take_payments(self, payments: DataFrame, batch_id: int, clock_before: int | None, clock: int | None) -> bool:
-        self.history.append(payments, batch_id)
-        numbers = payments.selectExpr(f"{period_no('indexed_at', self.period)} AS number").distinct()
-        periods = set(
-            fetch_bounded(numbers, _MAX_PERIODS_PER_BATCH, "periods in one micro-batch")["number"].to_pylist()
-        )
-        if clock_before is not None:
-            periods.add(clock_before // self.period)
-        for end in sorted((number + 1) * self.period for number in periods):
-            if end <= clock:
-                self.release(end)
-        return bool(self.deployment.releases())
-
-    def waiting(self) -> DataFrame:
-        """If the streams end within the first period, a release is trained on what has arrived."""
-        payment_clock, _ = self._waiting.notes()["clocks"]
-        if payment_clock is not None and not self.deployment.releases():
-            self.release(payment_clock + 1)
-        return super().waiting()
-
-    def release(self, cutoff: int) -> None:
-        """Train on the payments indexed before ``cutoff`` and release from then on, unless that has been done."""
-        effective_from = from_micros(cutoff)
-        version = effective_from.strftime("%Y%m%dT%H%M")
-        if any(release["model_id"] == version for release in self.deployment.releases()):
-            return
-        train(self.history.read().where(f"indexed_at < {timestamp(cutoff)}"), self.store, version, self.forest)
-        self.deployment.publish_model(distil_version(self.store, version, self.surrogate).model)
-        self.deployment.smoke_test(version)
-        self.deployment.release(version, effective_from)

@@ -45,6 +45,7 @@ class VelocityStream(StreamingJob):
 
     @property
     def n_late(self) -> int:
+        """How many payments have been late so far."""
         return self.retained.notes().get("n_late", 0)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
