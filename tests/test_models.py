@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, frame, keyed, payments, rows_of, traffic
-from txguard.models import vocabulary
+from txguard.models import distillation, vocabulary
 from txguard.models.distillation import SurrogateSettings, fit_surrogate
 from txguard.models.isolation import AnomalyModel, IsolationSettings, expected_path_length, grow_forest
 from txguard.models.preprocessing import VECTOR, Preprocessor
@@ -181,7 +181,8 @@ def test_surrogate_nodes_add_up_and_leaves_are_large_enough(surrogate):
             assert total == pytest.approx(node["n_rows"] * node["mean_value"])
 
 
-def test_the_surrogate_does_not_depend_on_partitioning(labelled, model, surrogate):
+def test_the_surrogate_depends_neither_on_partitioning_nor_on_lots(labelled, model, surrogate, monkeypatch):
+    monkeypatch.setattr(distillation, "_MAX_HISTOGRAM_CELLS", 12_000)
     again = fit_surrogate(labelled.where("row_id < 1000").repartition(3), "target", model, SURROGATE)
     assert again.nodes.equals(surrogate.nodes)
 

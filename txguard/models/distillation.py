@@ -8,8 +8,9 @@ one a categorical feature costs one step, and only the smaller child is counted;
 remains of its parent.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,11 @@ class SurrogateSettings:
         if self.n_trees * 2 ** (self.max_depth + 1) > MAX_NODES:
             raise ValueError(f"a forest can have at most {MAX_NODES:,} nodes")
 
+    @property
+    def nodes_in_last_level(self) -> int:
+        """The most nodes of one tree that are ever split in the same pass."""
+        return 2 ** (self.max_depth - 1)
+
 
 def fit_surrogate(
     encoded: DataFrame, target: str, model: AnomalyModel, settings: SurrogateSettings = SurrogateSettings()
@@ -62,7 +68,17 @@ def fit_surrogate(
     blocks = materialize(_to_blocks(rows, bins), "binned-rows").coalesce(spark.sparkContext.defaultParallelism)
 
     bags = np.random.default_rng(settings.seed).integers(2**64, size=settings.n_trees, dtype=np.uint64) | 1
-    saplings = [_Sapling(bag, bins, settings.min_leaf_rows) for bag in bags.tolist()]
+    # With many bins the trees are grown in several lots, so that a level's histograms stay bounded.
+    trees_per_lot = _MAX_HISTOGRAM_CELLS // (bins.count * settings.nodes_in_last_level)
+    trees = [tree for lot in batched(bags.tolist(), trees_per_lot) for tree in _grow(blocks, lot, bins, settings)]
+    numbered = (tree.append_column("tree_no", [np.full(len(tree), n, np.int32)]) for n, tree in enumerate(trees))
+    nodes = spark.createDataFrame(pa.concat_tables(numbered))
+    return SurrogateForest.from_table(with_feature_names(nodes, model.preprocessor))
+
+
+def _grow(blocks: DataFrame, bags: Sequence[int], bins: Bins, settings: SurrogateSettings) -> list[pa.Table]:
+    """The node tables of one tree per bag."""
+    saplings = [_Sapling(bag, bins, settings.min_leaf_rows) for bag in bags]
     for _ in range(settings.max_depth):
         growing = [sapling for sapling in saplings if sapling.is_growing]
         if not growing:
@@ -70,9 +86,7 @@ def fit_surrogate(
         questions = [sapling.question() for sapling in growing]
         for sapling, histogram in zip(growing, _histograms(blocks, questions, bins), strict=True):
             sapling.grow(histogram)
-
-    nodes = pa.concat_tables(sapling.node_table(tree_no) for tree_no, sapling in enumerate(saplings))
-    return SurrogateForest.from_table(with_feature_names(spark.createDataFrame(nodes), model.preprocessor))
+    return [sapling.node_table() for sapling in saplings]
 
 
 def _choose_bins(rows: DataFrame, model: AnomalyModel, settings: SurrogateSettings) -> Bins:
@@ -92,9 +106,8 @@ def _choose_bins(rows: DataFrame, model: AnomalyModel, settings: SurrogateSettin
         one_hot_slots = tested[tested >= n_numeric]
 
     bins = Bins([_upper_edges(values, settings.max_bins) for values in numbers.T], one_hot_slots)
-    last_level = settings.n_trees * 2 ** (settings.max_depth - 1)
-    if bins.count > _MAX_BINS_IN_ALL or bins.count * last_level > _MAX_HISTOGRAM_CELLS:
-        raise ValueError("the histograms would be too large; use fewer trees, levels or bins")
+    if bins.count > _MAX_BINS_IN_ALL or bins.count * settings.nodes_in_last_level > _MAX_HISTOGRAM_CELLS:
+        raise ValueError("one tree's histograms would be too large; use fewer levels or bins")
     return bins
 
 
@@ -214,12 +227,11 @@ class _Sapling:
         self._counted.append(parent.left_no if is_left_smaller else parent.right_no)
         self._siblings.append(parent.right_no if is_left_smaller else parent.left_no)
 
-    def node_table(self, tree_no: int) -> pa.Table:
+    def node_table(self) -> pa.Table:
         nodes = self._nodes
         split_bins = pa.array([node.split_bin for node in nodes], pa.int32())
         return pa.table(
             {
-                "tree_no": pa.array([tree_no] * len(nodes), pa.int32()),
                 "node_no": pa.array(range(len(nodes)), pa.int32()),
                 "vector_no": pa.array(self._bins.slots, pa.int32()).take(split_bins),
                 "split_value": pa.array(self._bins.split_values).take(split_bins),

@@ -64,7 +64,7 @@ def stream_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment stream's delays per hour and channel."""
     job = DelayMonitor(spark, new_folder(spark, "delay-monitor"))
-    run_to_end(job, _replay(spark, data_dir, "transfers", job.inputs))
+    run_to_end(job, _replay(job.spark, data_dir, "transfers", job.inputs))
     return job.delays.read()
 
 

@@ -8,7 +8,7 @@ from txguard.functions.scalars import UNKNOWN, category, columns
 from txguard.functions.times import DAY, HOUR, SECOND, period_start, utc_date
 from txguard.operators.snapshots import SKETCH_SIZE_BITS
 from txguard.plans.lookup import ARRIVAL_ALLOWANCE
-from txguard.session import concurrently
+from txguard.session import concurrently, derived_session
 from txguard.sources.replies import load_replies
 from txguard.storage.tables import Table
 from txguard.streaming.job import Deliveries, StreamingJob, has_batch
@@ -18,14 +18,16 @@ from txguard.streaming.velocity import DELAY
 class DelayMonitor(StreamingJob):
     """Keeps the payments' delays per hour of arrival and channel in the table ``delays``.
 
-    There is no watermark, because late rows are the very thing to count; the state is one small row per group.
+    There is no watermark, because late rows are the very thing to count. The state is one small row per
+    group, and each of its partitions costs a file per micro-batch, so a stream that is read through this
+    job's own ``spark`` gets only ``state_partitions`` of them.
     """
 
     output_mode = "update"
     inputs = ("indexed_at", "event_ts", "channel")
 
-    def __init__(self, spark: SparkSession, path: str | os.PathLike):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str | os.PathLike, state_partitions: int = 8):
+        super().__init__(derived_session(spark, {"spark.sql.shuffle.partitions": str(state_partitions)}), path)
         self.delays = Table(spark, self.folder / "delays")
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
