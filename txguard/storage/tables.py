@@ -42,7 +42,7 @@ class Document:
         return self._revision(current).read_json() if current else None
 
     def write(self, content: dict[str, Any]) -> None:
-        """Add a revision. If another writer gets there first, this fails."""
+        """Add a revision, which becomes the current one."""
         self._revision(self._current_number() + 1).create_json(content)
 
     def _revision(self, number: int) -> Location:
