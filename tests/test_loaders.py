@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from tests.support import at, frame, keyed, page_body, pages, requests, rows_of, settings
 from txguard.plans.quality import field_types
 from txguard.sources.catalog import conform
@@ -11,6 +13,12 @@ from txguard.sources.replies import load_replies
 from txguard.sources.requests import load_requests
 
 
+@pytest.fixture(autouse=True, params=["true", "false"], ids=["ansi", "not_ansi"])
+def ansi_mode(request, spark):
+    with settings(spark, {"spark.sql.ansi.enabled": request.param}):
+        yield
+
+
 def filled(row: dict, *ignored: str) -> dict:
     return {name: value for name, value in row.items() if value is not None and name not in ignored}
 

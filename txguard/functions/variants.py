@@ -33,7 +33,7 @@ def text_at(variant: str, path: str) -> str:
 
 def boolean_at(variant: str, path: str) -> str:
     """The JSON boolean at a path; null for other values, even ones that could be cast."""
-    return f"decode(to_json({value_at(variant, path)}), 'true', true, 'false', false)"
+    return f"CASE to_json({value_at(variant, path)}) WHEN 'true' THEN true WHEN 'false' THEN false END"
 
 
 def list_at(variant: str, path: str) -> str:
