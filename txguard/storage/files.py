@@ -33,6 +33,11 @@ class Location:
         """A child whose name has never been used."""
         return self / f"{label}-{uuid4().hex}"
 
+    def uri(self) -> str:
+        """The path in full, with its file system's scheme."""
+        system, path = self._resolved
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         system, path = self._resolved
         return system.exists(path)

@@ -6,10 +6,10 @@ chooses between a broadcast and a shuffle.
 """
 
 import atexit
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
+from urllib.parse import unquote
 
 import pyarrow as pa
 from py4j.protocol import Py4JError
@@ -22,18 +22,17 @@ _folders_in_scope: ContextVar[list[OwnFolder]] = ContextVar("folders_in_scope",
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without; it uses its warehouse."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="txguard-"))
-    return context.getCheckpointDir()
+    return unquote(spark.conf.get("spark.sql.warehouse.dir"))
 
 
-def new_folder(spark: SparkSession, label: str) -> Location:
+def new_folder(spark: SparkSession, label: str) -> OwnFolder:
     """An unused scratch folder. It lasts until the enclosing :func:`scratch_scope` ends, or else the process."""
     folder = OwnFolder(Location(spark, shared_folder(spark)) / "txguard", label)
     _folders_in_scope.get().append(folder)
