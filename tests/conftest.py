@@ -14,10 +14,11 @@ from txguard.storage.scratch import scratch_scope
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A local session in a time zone with a fractional offset, which no result may depend on."""
     local = {
         "spark.master": "local[*]",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         # The jobs are too short to repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

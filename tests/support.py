@@ -1,10 +1,11 @@
 """Helpers for building small inputs and comparing results. All payments in the tests are made up."""
 
+import io
 import json
 import math
 import random
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -134,6 +135,12 @@ def rank_correlation(one: dict, other: dict, column: str = "outlier_score") -> f
     return float(np.corrcoef(*ranks)[0, 1])
 
 
+def plan(rows, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict) -> Iterator[None]:
     """Session settings that hold inside the block only."""

@@ -1,10 +1,8 @@
 """What keeps the jobs efficient on a cluster, read from their physical plans."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
-from tests.support import settings
+from tests.support import plan, settings
 from txguard.plans.features import VELOCITY_INPUTS
 from txguard.plans.lookup import build_snapshot, enrich
 from txguard.plans.serving import score_documents
@@ -15,12 +13,6 @@ from txguard.sources.catalog import conform, read_table
 from txguard.storage.scratch import materialize
 
 
-def plan(rows, mode: str = "simple") -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
-
-
 def columns_read(rows) -> set[str]:
     return set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (.*)", plan(rows, "formatted")))))
 

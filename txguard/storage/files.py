@@ -70,6 +70,14 @@ class Location:
         system, path = self._resolved
         system.mkdirs(path)
 
+    def is_writable(self) -> bool:
+        """Whether a folder can be made in this one."""
+        trial = OwnFolder(self, "_trial")
+        trial.create_folder()
+        made = trial.exists()
+        trial.remove()
+        return made
+
     def rename(self, target: "Location") -> None:
         """Give this file or folder a name that is still free."""
         system, path = self._resolved

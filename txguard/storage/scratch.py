@@ -9,7 +9,6 @@ import atexit
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
-from urllib.parse import unquote
 
 import pyarrow as pa
 from py4j.protocol import Py4JError
@@ -22,14 +21,19 @@ _folders_in_scope: ContextVar[list[OwnFolder]] = ContextVar("folders_in_scope",
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without; it uses its warehouse."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may do without the setting. It uses its warehouse or, if that is read-only, the
+    working folder of its Hadoop configuration.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return unquote(spark.conf.get("spark.sql.warehouse.dir"))
+    warehouse = Location(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    return warehouse.path if warehouse.is_writable() else context._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
 
 
 def new_folder(spark: SparkSession, label: str) -> OwnFolder:
