@@ -79,7 +79,8 @@ class Retrieval:
         linked = np.zeros(len(one), bool)
         for some in portions(np.full(len(one), vectors.shape[1] + self.described), _CELLS_AT_ONCE):
             met = marks[left[one[some]], other[some, None]]
-            belongs = ((met == 3) & (nearest[one[some]] <= max(list_pivots))).sum(axis=1) == len(list_pivots)
+            shared_so_far = (met == 3) & (nearest[one[some]] <= max(list_pivots))
+            belongs = shared_so_far[:, : self.listed].sum(axis=1) == len(list_pivots)
             pairs = some.start + np.flatnonzero(belongs & ((met > 0).sum(axis=1) >= self.min_shared))
             a, b = one[pairs], first_right + other[pairs]
             linked[pairs] = np.einsum("ij,ij->i", scaled[a], scaled[b]) / (norms[a] * norms[b]) >= self.threshold
