@@ -125,7 +125,9 @@ class _Tiling:
     def links(self) -> DataFrame:
         """Enough of the links ``a < b`` between similar documents to connect all of them."""
         blocks = self._blocks(self._candidates.selectExpr("*", "CAST(NULL AS bigint) AS family"))
-        forest = materialize(self._search(blocks.drop("family").selectExpr("*", "if(slice > 0, 0L, NULL) AS family")), "forest")
+        # At first all later slices pass for one family, so that they do not meet each other.
+        provisional = blocks.drop("family").selectExpr("*", "if(slice > 0, 0L, NULL) AS family")
+        forest = materialize(self._search(provisional), "forest")
         crowds = blocks.where("slice > 0").select(*self._candidates.columns)
         if not crowds.isEmpty():
             forest = forest.union(self._search(self._blocks(self._with_families(crowds, forest))))
@@ -155,8 +157,8 @@ class _Tiling:
         routes = (
             postings.join(others, "bucket")
             .where("(family = other_family) IS NOT TRUE")
-            .selectExpr("doc_id", "block", "explode(others) AS other")
-            .selectExpr("doc_id", "xxhash64(least(block, other), greatest(block, other)) AS tile")
+            .selectExpr("doc_id", "family", "block", "explode(others) AS other")
+            .selectExpr("doc_id", "family", "xxhash64(least(block, other), greatest(block, other)) AS tile")
             .distinct()
         )
         routes = materialize(routes, "routes")
@@ -172,5 +174,6 @@ class _Tiling:
                 linked = np.flatnonzero(roots != np.arange(len(roots)))
                 yield batch["doc_id"].take(linked), batch["doc_id"].take(roots[linked])
 
-        tiles = rows.repartition("tile").sortWithinPartitions("tile", "doc_id")
+        # A first block leads each of its tiles, so that all blocks of a crowd find the same root in it.
+        tiles = rows.repartition("tile").sortWithinPartitions("tile", "family", "doc_id")
         return map_batches(tiles, search_tiles, "doc_id bigint, root bigint")
