@@ -26,7 +26,7 @@ _FILLER_WORDS = ("and", "of", "the", "with")
 _BACKGROUND_TEXTS, _WORDS_PER_TEXT = 200, 50
 
 
-def planted_examples(docs: DataFrame, n_examples: int = 6000) -> DataFrame:
+def planted_examples(docs: DataFrame, n_examples: int = 10_000) -> DataFrame:
     """Lines of ``text`` with their ``spans``: made-up values and look-alikes among words drawn from the documents."""
     drawn = id_and_text(docs).orderBy(F.xxhash64("text")).limit(_BACKGROUND_TEXTS)
     plain = "filter(split(text, ' '), word -> word RLIKE '^[a-z]{1,20}\\\\z')"

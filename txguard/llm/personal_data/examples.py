@@ -44,6 +44,7 @@ _HARMLESS = (
     *("N.#.##", "N.##.####", "1#:N#:N#", "202#-0N-1# 1#:N#:N#", "19##-20##", "978-#-##-#<6>-#", "1#<12>", "1#<9>"),
     *("N ### ###", "N.###.###", "N#<3>.##", "N.#<7>", "0.#<9>", "N#.#<6>", "N# N# N# N# N#", "19## 19## 20## 20##"),
     *("N N N N N N N N", "N#<4> N#<4>", "N#<5>", "N#<4>-####", "AB## ^<4> ^<4> ^<4>", "SK#<14>", "N way", "N# road"),
+    *("N#<15>", "4#<15>", "5#<15>", "N#<12>", "N#<18>", "N### #### #### ####", "4###-####-####-####", "N###.####.####.####"),
     *("~ at ~.com", "~::~", "~: ~", "~=~", "~~~~~~", "~-~-~-~-~", "~_~_~_~", "https://~.org/~/~/####", "/~/~/~/~#"),
 )
 
