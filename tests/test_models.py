@@ -2,16 +2,18 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, frame, keyed, payments, rows_of, traffic
+from txguard.kernels import histograms
 from txguard.models import distillation, vocabulary
 from txguard.models.distillation import SurrogateSettings, fit_surrogate
 from txguard.models.isolation import AnomalyModel, IsolationSettings, expected_path_length, grow_forest
 from txguard.models.preprocessing import VECTOR, Preprocessor
-from txguard.models.scaler import estimate_scales, fit_scales
+from txguard.models.scaler import Scale, Scaler, estimate_scales, fit_scales
 from txguard.models.stores import ModelNotFound, ModelStore
 from txguard.models.vocabulary import Vocabulary, count_categories
 from txguard.plans.features import engineer, with_row_features
@@ -20,6 +22,7 @@ from txguard.storage.scratch import materialize
 
 FOREST = IsolationSettings(n_trees=12, sample_size=64)
 SURROGATE = SurrogateSettings(n_trees=8, max_depth=4)
+AMOUNT_ONLY = Scaler((Scale("amount", 0.0, 0.0, 1.0),))
 
 
 @pytest.fixture(scope="module")
@@ -181,16 +184,31 @@ def test_surrogate_nodes_add_up_and_leaves_are_large_enough(surrogate):
             assert total == pytest.approx(node["n_rows"] * node["mean_value"])
 
 
-def test_the_surrogate_depends_neither_on_partitioning_nor_on_lots(labelled, model, surrogate, monkeypatch):
-    monkeypatch.setattr(distillation, "_MAX_HISTOGRAM_CELLS", 12_000)
+def test_the_surrogate_depends_neither_on_partitioning_nor_on_memory(labelled, model, surrogate, monkeypatch):
+    monkeypatch.setattr(distillation, "MAX_BLOCK_ROWS", 50)
+    monkeypatch.setattr(distillation, "_MAX_CELLS_HELD", 3000)
+    monkeypatch.setattr(histograms, "_MAX_DENSE_CELLS", 300)
     again = fit_surrogate(labelled.where("row_id < 1000").repartition(3), "target", model, SURROGATE)
     assert again.nodes.equals(surrogate.nodes)
 
 
-def test_a_wide_vocabulary_is_narrowed_to_the_slots_that_the_forest_tests(labelled, model):
-    settings = SurrogateSettings(n_trees=2, max_depth=2, max_one_hot_slots=0)
-    used = set(fit_surrogate(labelled, "target", model, settings).nodes["feature_name"].to_pylist())
-    assert "cat__channel_APP" in used
+def test_among_thousands_of_slots_one_that_the_forest_never_tests_can_be_chosen(spark, model):
+    devices = ({"feature_no": 0, "feature": "device_id", "category": f"d{n:05}", "infrequent": False} for n in range(70_000))
+    wide = replace(model, preprocessor=Preprocessor(AMOUNT_ONLY, Vocabulary.from_entries(spark, devices)[0]))
+    device = "format_string('d%05d', if(id % 50 = 0, 69999, 10 * id)) AS device_id"
+    rows = spark.range(6000).selectExpr("id AS row_id", "1D AS amount", device, "double(id % 50 = 0) AS target")
+    fitted = fit_surrogate(materialize(wide.preprocessor.encode(rows), "wide"), "target", wide, SURROGATE)
+    assert set(fitted.nodes["feature_name"].to_pylist()) == {"cat__device_id_d69999", None}
+
+
+def test_a_step_far_out_in_the_tail_is_learnt(spark, model):
+    """Only 40 of 200,000 amounts exceed a billion, and 400 others come within a factor of ten of it."""
+    narrow = replace(model, preprocessor=Preprocessor(AMOUNT_ONLY, Vocabulary.from_entries(spark, [])[0]))
+    amount = "CASE WHEN id < 40 THEN 1.5e9 * (id + 1) WHEN id < 440 THEN 1e8 + 2e6 * id ELSE id END AS amount"
+    rows = spark.range(200_000).selectExpr("id AS row_id", amount).selectExpr("*", "double(amount > 1e9) AS target")
+    encoded = materialize(narrow.preprocessor.encode(rows), "tail")
+    predicted = encoded.withColumn("prediction", fit_surrogate(encoded, "target", narrow, SURROGATE).prediction())
+    assert predicted.where("prediction <> target").isEmpty()
 
 
 def test_a_constant_target_is_predicted_exactly(labelled, model):

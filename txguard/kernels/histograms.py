@@ -1,9 +1,10 @@
-"""Counting rows and summing their targets per tree node and feature bin.
+"""Counting rows and summing their targets per tree node and feature bin, and finding the best splits from that.
 
-A histogram is an integer array with two lines, row counts and target sums.
+A histogram is sparse: an integer array with three lines, for its sorted cells, their row counts and their
+target sums. A cell is a node's place in its question, shifted up by 32 bits, plus a bin.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -20,39 +21,54 @@ _COUNT_UNIT = 2 * TARGET_STEPS * MAX_BLOCK_ROWS
 # Each tree learns from as many different rows as a bootstrap sample has: 1 - 1/e of them.
 _IN_BAG_BELOW = np.uint64(0.632 * 2**64)
 
+SPLIT_FIELDS = ("place", "n_rows", "target_sum", "split_bin", "n_left", "left_sum")
+
+_MAX_DENSE_CELLS = 1 << 21
+_NODES_PER_PART = 32
+
 
 class Bins:
-    """Numbers the possible splits: each numeric slot's ranges, then the one-hot slots, then one bin for no slot."""
-
-    def __init__(self, upper_edges: list[np.ndarray], one_hot_slots: np.ndarray):
-        sizes = [len(edges) for edges in upper_edges]
-        self.n_numbers = len(sizes)
-        self.n_numeric_bins = sum(sizes)
-        self.count = self.n_numeric_bins + len(one_hot_slots) + 1
-        self.slots = [*np.repeat(range(self.n_numbers), sizes).tolist(), *one_hot_slots.tolist()]
-        self.split_values = [*np.concatenate(upper_edges).tolist(), *[0.5] * len(one_hot_slots)]
+    """Numbers the possible splits: each numeric slot's ranges, one bin for no slot, then all the one-hot slots."""
+
+    def __init__(self, upper_edges: list[np.ndarray]):
+        self.n_numbers = len(upper_edges)
         self._upper_edges = upper_edges
-        self._one_hot_slots = one_hot_slots
-        self._first_bins = np.cumsum([0, *sizes])
+        self._first_bins = np.cumsum([0, *map(len, upper_edges)])
+        self.n_numeric_bins = int(self._first_bins[-1])
 
     def assign(self, numbers: np.ndarray, active_slots: np.ndarray) -> np.ndarray:
         """Each row's bin for every numeric and every categorical feature."""
         numeric = [
-            first + np.searchsorted(edges, values)
+            first + np.searchsorted(edges[:-1], values)
             for first, edges, values in zip(self._first_bins, self._upper_edges, numbers.T)
         ]
-        categorical = self.n_numeric_bins + np.searchsorted(self._one_hot_slots, active_slots)
-        categorical[~np.isin(active_slots, self._one_hot_slots)] = self.count - 1
-        return np.column_stack([*numeric, categorical])
-
-    def divide(self, histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """From a histogram by node and bin: each node's totals, and the part that every split would send left."""
-        running = histogram.cumsum(axis=2)
-        totals = running[:, :, self._first_bins[1] - 1, None]
-        own_first_bins = self._first_bins[self.slots[: self.n_numeric_bins]]
-        up_to_edge = running[:, :, : self.n_numeric_bins] - (running - histogram).take(own_first_bins, axis=2)
-        without_slot = totals - histogram[:, :, self.n_numeric_bins : -1]
-        return totals, np.concatenate([up_to_edge, without_slot], axis=2)
+        return np.column_stack([*numeric, self.n_numeric_bins + (active_slots - self.n_numbers + 1).clip(min=0)])
+
+    def splits(self, bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slot that a split at each bin tests, and the highest value that goes left."""
+        slots = self._first_bins.searchsorted(bins, "right") - 1 + (bins - self.n_numeric_bins - 1).clip(min=0)
+        return slots, np.concatenate([*self._upper_edges, [0.5]]).take(bins, mode="clip")
+
+    def best_splits(self, histogram: np.ndarray, min_leaf_rows: int) -> dict[str, np.ndarray]:
+        """Per node: its totals, the split that reduces the squared error most (bin -1 if none does), and its left part."""
+        nodes, bins, amounts = histogram[0] >> 32, histogram[0] & 0xFFFFFFFF, histogram[1:]
+        before = np.pad(amounts.cumsum(axis=1), [(0, 0), (1, 0)])
+        features = self._first_bins.searchsorted(bins, "right")
+        node_starts, node_sizes = _runs(nodes)
+        feature_starts, feature_sizes = _runs(nodes << 32 | features)
+        # Every row is in exactly one bin of the first feature.
+        totals = np.add.reduceat(amounts * (features == 1), node_starts, axis=1)
+        n_rows, target_sum = whole = np.repeat(totals, node_sizes, axis=1)
+        up_to_edge = before[:, 1:] - np.repeat(before[:, feature_starts], feature_sizes, axis=1)
+        n_left, left_sum = np.where(bins < self.n_numeric_bins, up_to_edge, whole - amounts)
+
+        n_right = (n_rows - n_left).astype(float)
+        is_allowed = (np.minimum(n_left, n_right) >= min_leaf_rows) & (bins != self.n_numeric_bins)
+        gains = is_allowed * (left_sum - n_left * (target_sum / n_rows)) ** 2 / np.maximum(n_left * n_right, 1)
+        highest = np.flatnonzero(gains == np.repeat(np.maximum.reduceat(gains, node_starts), node_sizes))
+        best = highest[highest.searchsorted(node_starts)]
+        chosen = np.where(gains[best] > 0, bins[best], -1)
+        return dict(zip(SPLIT_FIELDS, (nodes[best], *totals, chosen, n_left[best], left_sum[best])))
 
 
 class Block(NamedTuple):
@@ -63,13 +79,13 @@ class Block(NamedTuple):
     bins: np.ndarray
 
     def to_bytes(self) -> dict[str, bytes]:
-        types = (np.uint64, np.uint32, np.uint16)
+        types = (np.uint64, np.uint32, np.uint32)
         return {name: values.astype(kind).tobytes() for name, values, kind in zip(self._fields, self, types)}
 
     @classmethod
     def from_bytes(cls, hashes: bytes, targets: bytes, bins: bytes) -> "Block":
         row_hashes = np.frombuffer(hashes, np.uint64)
-        row_bins = np.frombuffer(bins, np.uint16).reshape(len(row_hashes), -1)
+        row_bins = np.frombuffer(bins, np.uint32).reshape(len(row_hashes), -1)
         return cls(row_hashes, np.frombuffer(targets, np.uint32), row_bins)
 
 
@@ -81,43 +97,50 @@ class Question(NamedTuple):
     bag: int
 
 
-def count_blocks(blocks: Iterable[Block], questions: list[Question], bins: Bins) -> list[np.ndarray]:
-    """One histogram per question, with a column for each of its nodes and each bin."""
-    histograms = [np.zeros((2, len(question.nodes) * bins.count), np.int64) for question in questions]
-    for block in blocks:
-        vectors = Vectors(block.bins[:, : bins.n_numbers], block.bins[:, bins.n_numbers :])
-        weights = block.targets + float(_COUNT_UNIT)
-        for question, (counts, sums) in zip(questions, histograms):
-            offsets = _first_columns(question, vectors, bins.count)
-            rows = np.flatnonzero((offsets >= 0) & (block.hashes * np.uint64(question.bag) < _IN_BAG_BELOW))
-            cells = block.bins.take(rows, axis=0) + offsets[rows, None]
-            both = np.bincount(cells.ravel(), weights[rows].repeat(cells.shape[1]))
-            filled = np.flatnonzero(both > 0)
-            whole = both[filled].astype(np.int64)
-            counts[filled] += whole // _COUNT_UNIT
-            sums[filled] += whole & (_COUNT_UNIT - 1)
-    return histograms
-
-
-def _first_columns(question: Question, vectors: Vectors, n_bins: int) -> np.ndarray:
-    """Per row, where the columns of its leaf begin; -1 if that leaf is not asked about."""
+def count_block(block: Block, questions: Sequence[Question], n_numbers: int) -> Iterator[np.ndarray]:
+    """One histogram per question. Only the bins that occur in the block are ever laid out."""
+    vectors = Vectors(block.bins[:, :n_numbers], block.bins[:, n_numbers:])
+    present, local = np.unique(block.bins, return_inverse=True)
+    weights = block.targets + float(_COUNT_UNIT)
+    for question in questions:
+        places = _places(question, vectors)
+        rows = np.flatnonzero((places >= 0) & (block.hashes * np.uint64(question.bag) < _IN_BAG_BELOW))
+        cells, labels = local.take(rows, axis=0), None
+        cells += len(present) * places[rows, None]
+        if len(present) * len(question.nodes) > _MAX_DENSE_CELLS:
+            labels, cells = np.unique(cells, return_inverse=True)
+        both = np.bincount(cells.ravel(), weights[rows].repeat(local.shape[1]))
+        filled = np.flatnonzero(both > 0)
+        place, local_bin = np.divmod(filled if labels is None else labels[filled], len(present))
+        yield np.array([place << 32 | present[local_bin], *np.divmod(both[filled].astype(np.int64), _COUNT_UNIT)])
+
+
+def _places(question: Question, vectors: Vectors) -> np.ndarray:
+    """Per row, the place of its leaf in the question; -1 if that leaf is not asked about."""
     by_node = np.full(len(question.tree.slots), -1)
-    by_node[question.nodes] = np.arange(len(question.nodes)) * n_bins
+    by_node[question.nodes] = np.arange(len(question.nodes))
     leaves, positions = reach_leaves(question.tree, vectors)
     return by_node[leaves].take(positions)
 
 
-def pack(histogram: np.ndarray) -> bytes:
-    """The filled columns of a histogram; deep in a tree most are empty."""
-    filled = np.flatnonzero(histogram[0] > 0)
-    return filled.tobytes() + histogram.take(filled, axis=1).tobytes()
+def add_up(histograms: Sequence[np.ndarray]) -> np.ndarray:
+    together = np.hstack(histograms)
+    together = together.take(together[0].argsort(kind="stable"), axis=1)
+    starts, _ = _runs(together[0])
+    return np.vstack([together[0, starts], np.add.reduceat(together[1:], starts, axis=1)])
+
+
+def pack(histogram: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """The histogram in numbered parts of a few nodes each, which different tasks can add up."""
+    parts = (histogram[0] >> 32) // _NODES_PER_PART
+    for start, size in zip(*_runs(parts)):
+        yield int(parts[start]), histogram[:, start : start + size].tobytes()
+
+
+def unpack(part: bytes) -> np.ndarray:
+    return np.frombuffer(part, np.int64).reshape(3, -1)
 
 
-def add_up(parts: Iterable[bytes], n_columns: int) -> np.ndarray:
-    """The sum of packed histograms."""
-    histogram = np.zeros((2, n_columns), np.int64)
-    for part in parts:
-        filled, counts, sums = np.frombuffer(part, np.int64).reshape(3, -1)
-        histogram[0][filled] += counts
-        histogram[1][filled] += sums
-    return histogram
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    starts = np.flatnonzero(np.diff(values, prepend=-1))
+    return starts, np.diff(starts, append=len(values))

@@ -1,48 +1,57 @@
 """Growing a random regression forest on all rows, one level of all trees per pass.
 
 This is the scheme of PLANET (Panda et al., VLDB 2009): tasks reduce their rows to histograms per node
-and feature bin, a shuffle adds these up per tree, and the best splits are read off the sums, whose size
-depends on the forest and not on the data. MLlib's forest works the same way, but visits every one-hot
-slot of every row and both children of every split, which makes it several times slower here. In this
-one a categorical feature costs one step, and only the smaller child is counted; the larger is what
-remains of its parent.
+and feature bin, and a shuffle adds these up and picks each node's best split, so only the winning splits
+leave the cluster. MLlib's forest works the same way, but visits every one-hot slot of every row, which
+makes it several times slower here. In this one a categorical feature costs one step however many values
+it has, because the histograms are sparse.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from txguard.functions.scalars import hash_sample
-from txguard.kernels.histograms import MAX_BLOCK_ROWS, TARGET_STEPS, Bins, Block, Question, add_up, count_blocks, pack
+from txguard.functions.scalars import columns, finite
+from txguard.kernels.histograms import (
+    MAX_BLOCK_ROWS,
+    SPLIT_FIELDS,
+    TARGET_STEPS,
+    Bins,
+    Block,
+    Question,
+    add_up,
+    count_block,
+    pack,
+    unpack,
+)
 from txguard.kernels.trees import Tree, as_matrix
 from txguard.models.forest import MAX_NODES, with_feature_names
 from txguard.models.isolation import AnomalyModel
 from txguard.models.preprocessing import VECTOR
 from txguard.models.surrogate import SurrogateForest
-from txguard.storage.scratch import fetch_bounded, materialize
+from txguard.operators.percentiles import BAND
+from txguard.storage.scratch import materialize
 
-_ROWS_FOR_BIN_EDGES = 10_000
-_MAX_BINS_IN_ALL = 65_535
-_MAX_HISTOGRAM_CELLS = 40_000_000
+_MAX_ROWS_PER_TASK = 1 << 23
+_MAX_CELLS_HELD = 8_000_000
+_MAX_MAGNITUDE_EDGES = 32
 
 
 @dataclass(frozen=True)
 class SurrogateSettings:
-    """The shape of the forest.
+    """The shape of the forest. Every slot is eligible at every split.
 
-    Every slot is eligible at every split. Only if there are over ``max_one_hot_slots`` categorical ones are
-    they narrowed down to those that the isolation forest tests, since no other can affect its score.
+    A number can be split between ``quantile_bins`` bins of similar weight, and at further edges in its tails.
     """
 
     n_trees: int = 100
     max_depth: int = 8
     min_leaf_rows: int = 4
-    max_bins: int = 32
-    max_one_hot_slots: int = 2048
+    quantile_bins: int = 32
     seed: int = 42
 
     def __post_init__(self):
@@ -51,11 +60,6 @@ class SurrogateSettings:
         if self.n_trees * 2 ** (self.max_depth + 1) > MAX_NODES:
             raise ValueError(f"a forest can have at most {MAX_NODES:,} nodes")
 
-    @property
-    def nodes_in_last_level(self) -> int:
-        """The most nodes of one tree that are ever split in the same pass."""
-        return 2 ** (self.max_depth - 1)
-
 
 def fit_surrogate(
     encoded: DataFrame, target: str, model: AnomalyModel, settings: SurrogateSettings = SurrogateSettings()
@@ -63,63 +67,55 @@ def fit_surrogate(
     """Learn ``target``, a score from 0 to 1, from a written table of encoded rows. Their order does not matter."""
     spark = encoded.sparkSession
     rows = encoded.selectExpr(f"xxhash64({settings.seed}L, row_id) AS hash", f"{target} AS target", *VECTOR)
-    bins = _choose_bins(rows, model, settings)
-    # One histogram per core rather than per file keeps the shuffle small.
-    blocks = materialize(_to_blocks(rows, bins), "binned-rows").coalesce(spark.sparkContext.defaultParallelism)
+    n_rows = rows.count()
+    if not n_rows:
+        raise ValueError("there are no rows to learn from")
+    bins = _choose_bins(rows, model.preprocessor.n_numeric, settings)
+    # Every task sends its own histograms, so tasks are made as large as a retry can bear.
+    n_tasks = max(spark.sparkContext.defaultParallelism, -(-n_rows // _MAX_ROWS_PER_TASK))
+    blocks = materialize(_to_blocks(rows, bins), "binned-rows").coalesce(n_tasks)
 
     bags = np.random.default_rng(settings.seed).integers(2**64, size=settings.n_trees, dtype=np.uint64) | 1
-    # With many bins the trees are grown in several lots, so that a level's histograms stay bounded.
-    trees_per_lot = _MAX_HISTOGRAM_CELLS // (bins.count * settings.nodes_in_last_level)
-    trees = [tree for lot in batched(bags.tolist(), trees_per_lot) for tree in _grow(blocks, lot, bins, settings)]
+    saplings = [_Sapling(bag, bins) for bag in bags.tolist()]
+    for _ in range(settings.max_depth):
+        if growing := [sapling for sapling in saplings if sapling.open_leaves]:
+            splits = _best_splits(blocks, [sapling.question() for sapling in growing], bins, settings.min_leaf_rows)
+            for number, sapling in enumerate(growing):
+                sapling.grow(splits[splits[:, 0] == number, 1:].tolist())
+
+    trees = (sapling.node_table() for sapling in saplings)
     numbered = (tree.append_column("tree_no", [np.full(len(tree), n, np.int32)]) for n, tree in enumerate(trees))
     nodes = spark.createDataFrame(pa.concat_tables(numbered))
     return SurrogateForest.from_table(with_feature_names(nodes, model.preprocessor))
 
 
-def _grow(blocks: DataFrame, bags: Sequence[int], bins: Bins, settings: SurrogateSettings) -> list[pa.Table]:
-    """The node tables of one tree per bag."""
-    saplings = [_Sapling(bag, bins, settings.min_leaf_rows) for bag in bags]
-    for _ in range(settings.max_depth):
-        growing = [sapling for sapling in saplings if sapling.is_growing]
-        if not growing:
-            break
-        questions = [sapling.question() for sapling in growing]
-        for sapling, histogram in zip(growing, _histograms(blocks, questions, bins), strict=True):
-            sapling.grow(histogram)
-    return [sapling.node_table() for sapling in saplings]
+def _choose_bins(rows: DataFrame, n_numbers: int, settings: SurrogateSettings) -> Bins:
+    """The candidate splits, from a histogram of all rows over logarithmic bands, whose number is bounded."""
+    values = rows.selectExpr("posexplode(scaled) AS (slot, _value)").where(f"{finite('_value')} IS NOT NULL")
+    figures = {"n": "count(*)", "low": "min(_value)", "high": "max(_value)"}
+    bands = values.groupBy("slot", *columns({"band": BAND})).agg(*columns(figures)).toArrow().sort_by("band")
+    per_slot = (bands.filter(pc.field("slot") == slot) for slot in range(n_numbers))
+    return Bins([_upper_edges(*(own[name].to_numpy() for name in figures), settings) for own in per_slot])
 
 
-def _choose_bins(rows: DataFrame, model: AnomalyModel, settings: SurrogateSettings) -> Bins:
-    """The candidate splits. As in MLlib, a sample only decides where they lie; all rows then choose among them."""
-    n_rows = rows.count()
-    if not n_rows:
-        raise ValueError("there are no rows to learn from")
-    sample = rows.where(hash_sample("hash", _ROWS_FOR_BIN_EDGES / n_rows)).select("scaled")
-    fetched = fetch_bounded(sample, 2 * _ROWS_FOR_BIN_EDGES, "rows with these unique ids")
-    numbers = np.nan_to_num(as_matrix(fetched["scaled"].combine_chunks()))
-
-    n_numeric, width = model.preprocessor.n_numeric, model.preprocessor.width
-    if width - n_numeric <= settings.max_one_hot_slots:
-        one_hot_slots = np.arange(n_numeric, width)
-    else:
-        tested = np.unique(model.forest.nodes["vector_no"].drop_null())
-        one_hot_slots = tested[tested >= n_numeric]
-
-    bins = Bins([_upper_edges(values, settings.max_bins) for values in numbers.T], one_hot_slots)
-    if bins.count > _MAX_BINS_IN_ALL or bins.count * settings.nodes_in_last_level > _MAX_HISTOGRAM_CELLS:
-        raise ValueError("one tree's histograms would be too large; use fewer levels or bins")
-    return bins
-
-
-def _upper_edges(values: np.ndarray, max_bins: int) -> np.ndarray:
-    """Edges between bins of similar weight, ending with infinity. A very common value gets one bin, not most."""
-    distinct, counts = np.unique(values, return_counts=True)
-    last_in_bin = np.arange(len(distinct) - 1)
-    if len(distinct) > max_bins:
-        weight_so_far = np.minimum(counts, len(values) / max_bins).cumsum()
-        even_shares = np.arange(1, max_bins) * weight_so_far[-1] / max_bins
-        last_in_bin = np.intersect1d(last_in_bin, np.searchsorted(weight_so_far, even_shares))
-    return np.append(distinct[last_in_bin] / 2 + distinct[last_in_bin + 1] / 2, np.inf)
+def _upper_edges(counts: np.ndarray, lows: np.ndarray, highs: np.ndarray, settings: SurrogateSettings) -> np.ndarray:
+    """Edges between bins of similar weight, ending with infinity. A very common value gets one bin, not most.
+
+    Anomalies lie in the tails, so the outermost bins are divided further: wherever half of their rows are left,
+    and wherever the values double.
+    """
+    last_in_bin, n_bins = np.arange(len(counts) - 1), settings.quantile_bins
+    if len(counts) > n_bins:
+        weight_so_far = np.minimum(counts, counts.sum() / n_bins).cumsum()
+        even = np.searchsorted(weight_so_far, np.arange(1, n_bins) * weight_so_far[-1] / n_bins)
+        tails = counts.sum() / n_bins / 2 ** np.arange(1, 62)
+        tails = tails[tails >= settings.min_leaf_rows]
+        halving = np.searchsorted(counts.cumsum(), np.append(tails, counts.sum() - tails))
+        doubling = np.flatnonzero(np.diff(np.frexp(highs)[1]))
+        doubling = doubling[(doubling < even[0]) | (doubling > even[-1])]
+        chosen = [*even, *halving, *doubling[:: len(doubling) // _MAX_MAGNITUDE_EDGES + 1]]
+        last_in_bin = np.intersect1d(last_in_bin, chosen)
+    return np.append(highs[last_in_bin] / 2 + lows[last_in_bin + 1] / 2, np.inf)
 
 
 def _to_blocks(rows: DataFrame, bins: Bins) -> DataFrame:
@@ -139,102 +135,81 @@ def _to_blocks(rows: DataFrame, bins: Bins) -> DataFrame:
     return rows.mapInArrow(convert, ", ".join(f"{name} binary" for name in Block._fields))
 
 
-def _histograms(blocks: DataFrame, questions: list[Question], bins: Bins) -> Iterator[np.ndarray]:
-    """One pass over all rows. Per question: counts and sums, by node and bin."""
-    sizes = [len(question.nodes) * bins.count for question in questions]
+def _best_splits(blocks: DataFrame, questions: list[Question], bins: Bins, min_leaf_rows: int) -> np.ndarray:
+    """One pass over all rows. Per node that has any, in order: its question's number and the ``SPLIT_FIELDS``."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own_blocks = (Block.from_bytes(**row) for batch in batches for row in batch.to_pylist())
-        parts = [pack(histogram) for histogram in count_blocks(own_blocks, questions, bins)]
-        yield pa.record_batch({"question": range(len(parts)), "histogram": parts})
+    def packed(totals: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for number, total in enumerate(totals):
+            if parts := dict(pack(total)):
+                yield pa.record_batch({"question": [number] * len(parts), "part": [*parts], "cells": [*parts.values()]})
 
-    def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = key[0].as_py()
-        total = add_up((part.as_buffer() for batch in batches for part in batch["histogram"]), sizes[number])
-        yield pa.record_batch({"question": [number], "histogram": [pack(total)]})
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = []
+        for block in (Block.from_bytes(**row) for batch in batches for row in batch.to_pylist()):
+            counted = count_block(block, questions, bins.n_numbers)
+            totals = list(map(add_up, zip(totals, counted)) if totals else counted)
+            if sum(total.shape[1] for total in totals) > _MAX_CELLS_HELD:
+                yield from packed(totals)
+                totals = []
+        yield from packed(totals)
+
+    def choose(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.empty((3, 0), np.int64)
+        for batch in batches:
+            total = add_up([total, *(unpack(part.as_buffer()) for part in batch["cells"])])
+        best = bins.best_splits(total, min_leaf_rows)
+        yield pa.record_batch({"question": np.full(len(best["place"]), key[0].as_py()), **best})
 
-    schema = "question bigint, histogram binary"
-    merged = blocks.mapInArrow(count, schema).groupBy("question").applyInArrow(merge, schema)
-    for total, size in zip(merged.toArrow().sort_by("question")["histogram"], sizes):
-        yield add_up([total.as_buffer()], size).reshape(2, -1, bins.count)
+    parts = blocks.mapInArrow(count, "question bigint, part bigint, cells binary").groupBy("question", "part")
+    chosen = parts.applyInArrow(choose, ", ".join(f"{name} bigint" for name in ("question", *SPLIT_FIELDS)))
+    return np.column_stack([column.to_numpy() for column in chosen.toArrow().sort_by("place").columns])
 
 
 @dataclass(slots=True)
 class _Node:
-    n_rows: int
-    target_sum: int
-    split_bin: int | None = None
+    n_rows: int = 0
+    target_sum: int = 0
+    split_bin: int = -1
     left_no: int | None = None
     right_no: int | None = None
 
 
 class _Sapling:
-    """A tree while it grows. Of each pair of open leaves one is counted, and its sibling follows from the parent."""
+    """A tree while it grows."""
 
-    def __init__(self, bag: int, bins: Bins, min_leaf_rows: int):
+    def __init__(self, bag: int, bins: Bins):
         self._bag = bag
         self._bins = bins
-        self._min_leaf_rows = min_leaf_rows
-        self._nodes = [_Node(0, 0)]
-        self._counted = [0]
-        self._siblings: list[int] = []
-        self._parents: np.ndarray | None = None
-
-    @property
-    def is_growing(self) -> bool:
-        return bool(self._counted)
+        self._nodes = [_Node()]
+        self.open_leaves = [0]
 
     def question(self) -> Question:
         """The tree as it applies to blocks, where a value is its bin and a one-hot slot goes by its bin's number."""
-        tree = Tree([], [], [node.left_no for node in self._nodes], [node.right_no for node in self._nodes], [])
-        for node in self._nodes:
-            is_numeric = node.split_bin is not None and node.split_bin < self._bins.n_numeric_bins
-            tree.slots.append(self._bins.slots[node.split_bin] if is_numeric else node.split_bin)
-            tree.splits.append(node.split_bin if is_numeric else 0)
-        return Question(tree, self._counted, self._bag)
-
-    def grow(self, counted: np.ndarray) -> None:
-        """Split every open leaf where that reduces the squared error most, if any split does."""
-        is_root = self._parents is None
-        histogram = counted if is_root else np.concatenate([counted, self._parents - counted], axis=1)
-        totals, left = self._bins.divide(histogram)
-        if is_root:
-            self._nodes[0] = _Node(*totals[:, 0, 0].tolist())
-
-        gains = self._gains(totals, left)
-        best_bins = gains.argmax(axis=1).tolist()
-        splitting = np.flatnonzero(gains.max(axis=1) > 0)
-        open_leaves = self._counted + self._siblings
-        self._counted, self._siblings, self._parents = [], [], histogram[:, splitting]
-        for line in splitting.tolist():
-            self._split(
-                self._nodes[open_leaves[line]], best_bins[line], _Node(*left[:, line, best_bins[line]].tolist())
-            )
-
-    def _gains(self, totals: np.ndarray, left: np.ndarray) -> np.ndarray:
-        """Within a node, proportional to the squared error that each split removes; 0 if a side is too small."""
-        (n_rows, target_sum), (n_left, left_sum) = totals.astype(float), left.astype(float)
-        n_right = n_rows - n_left
-        surplus = left_sum - n_left * (target_sum / np.maximum(n_rows, 1))
-        is_allowed = np.minimum(n_left, n_right) >= self._min_leaf_rows
-        return is_allowed * surplus**2 / np.maximum(n_left * n_right, 1)
-
-    def _split(self, parent: _Node, split_bin: int, left: _Node) -> None:
-        right = _Node(parent.n_rows - left.n_rows, parent.target_sum - left.target_sum)
-        parent.split_bin, parent.left_no, parent.right_no = split_bin, len(self._nodes), len(self._nodes) + 1
-        self._nodes += [left, right]
-        is_left_smaller = left.n_rows <= right.n_rows
-        self._counted.append(parent.left_no if is_left_smaller else parent.right_no)
-        self._siblings.append(parent.right_no if is_left_smaller else parent.left_no)
+        bins = np.array([node.split_bin for node in self._nodes])
+        is_numeric = bins < self._bins.n_numeric_bins
+        slots = np.where(bins < 0, None, np.where(is_numeric, self._bins.splits(bins)[0], bins))
+        children = [node.left_no for node in self._nodes], [node.right_no for node in self._nodes]
+        return Question(Tree(slots.tolist(), (bins * is_numeric).tolist(), *children, []), self.open_leaves, self._bag)
+
+    def grow(self, splits: list[list[int]]) -> None:
+        """Apply the answer to the last question: the ``SPLIT_FIELDS`` of each open leaf."""
+        asked, self.open_leaves = self.open_leaves, []
+        for place, n_rows, target_sum, split_bin, n_left, left_sum in splits:
+            children = [len(self._nodes), len(self._nodes) + 1] if split_bin >= 0 else []
+            self._nodes[asked[place]] = _Node(n_rows, target_sum, split_bin, *children)
+            if children:
+                self._nodes += [_Node(n_left, left_sum), _Node(n_rows - n_left, target_sum - left_sum)]
+                self.open_leaves += children
 
     def node_table(self) -> pa.Table:
         nodes = self._nodes
-        split_bins = pa.array([node.split_bin for node in nodes], pa.int32())
+        bins = np.array([node.split_bin for node in nodes])
+        slots, split_values = self._bins.splits(bins)
         return pa.table(
             {
                 "node_no": pa.array(range(len(nodes)), pa.int32()),
-                "vector_no": pa.array(self._bins.slots, pa.int32()).take(split_bins),
-                "split_value": pa.array(self._bins.split_values).take(split_bins),
+                "vector_no": pa.array(slots, pa.int32(), mask=bins < 0),
+                "split_value": pa.array(split_values, mask=bins < 0),
                 "left_no": pa.array([node.left_no for node in nodes], pa.int32()),
                 "right_no": pa.array([node.right_no for node in nodes], pa.int32()),
                 "n_rows": [node.n_rows for node in nodes],

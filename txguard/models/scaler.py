@@ -7,14 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from txguard.functions.scalars import constant, finite, literal, named, stacked
-from txguard.operators.percentiles import exact_percentiles
+from txguard.operators.percentiles import exact_percentiles, quantile_sketches
 from txguard.schemas import NUMERIC_FEATURES
 from txguard.storage.scratch import fetch_bounded
 
 _MAX_FEATURES = 10_000
 
-# A KLL sketch of this size is off by about 0.01% of the ranks, and it is read at every 0.025% of them.
-_SKETCH_SIZE = 16_384
+# A sketch is read at every 0.025% of the ranks.
 _SKETCH_STEPS = 4000
 
 
@@ -91,13 +90,7 @@ def estimate_scales(features: DataFrame, names: Sequence[str] = NUMERIC_FEATURES
     """
     steps = [step / _SKETCH_STEPS for step in range(_SKETCH_STEPS + 1)]
     grid = f"if(n_values > 0, kll_sketch_get_quantile_double(sketch, {constant(steps, 'array<double>')}), NULL)"
-    totals, per_feature = {"n_rows": "count(*)"}, []
-    for number, name in enumerate(names):
-        value = finite(f"double({name})")
-        totals |= {
-            f"n_{number}": f"count({value})", f"sketch_{number}": f"kll_sketch_agg_double({value}, {_SKETCH_SIZE})"
-        }
-        per_feature.append({"feature_no": str(number), "n_values": f"n_{number}", "sketch": f"sketch_{number}"})
+    per_feature = [{"feature_no": str(n), "n_values": f"n_{n}", "sketch": f"sketch_{n}"} for n in range(len(names))]
 
     def value_at(rank: str) -> str:
         step = f"int(rint(({rank}) / greatest(n_values - 1, 1) * {_SKETCH_STEPS}))"
@@ -112,9 +105,7 @@ def estimate_scales(features: DataFrame, names: Sequence[str] = NUMERIC_FEATURES
         "median_value": f"grid[{_SKETCH_STEPS // 2}]",
         "upper_quartile": after_filling(0.75),
     }
-    # One sketch per core rather than per input split keeps the final merge small.
-    cores = features.sparkSession.sparkContext.defaultParallelism
-    sketches = features.coalesce(cores).selectExpr(*named(totals)).selectExpr("n_rows", stacked(per_feature))
+    sketches = quantile_sketches(features, names).selectExpr("n_rows", stacked(per_feature))
     grids = sketches.selectExpr("feature_no", "n_values", "n_rows - n_values AS n_missing", f"{grid} AS grid")
     return _parameters(grids.selectExpr("*", *named(quartiles)), names)
 

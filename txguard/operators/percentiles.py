@@ -15,9 +15,11 @@ from txguard.storage.scratch import materialize_summary
 
 _MAX_LISTED_VALUES = 100_000
 _CELLS_PER_PASS = 4096
+_SKETCH_SIZE = 16_384
+_SKETCH_LOTS = 256
 
 # A logarithmic scale needs no knowledge of the data: fewer than 200,000 bands, each 1.6% wide, cover all doubles.
-_BAND = "int(signum(_value) * (coalesce(floor(ln(abs(_value)) * 64), 0) + 50000))"
+BAND = "int(signum(_value) * (coalesce(floor(ln(abs(_value)) * 64), 0) + 50000))"
 
 
 def exact_percentiles(
@@ -43,7 +45,7 @@ def exact_percentiles(
         size = "n_values"
         ranks = [rank for percent in percents.values() for rank in _neighbours(percent, size)]
         value_at = "_ranked[{rank}]"
-    values = rows.selectExpr(*by, f"{finite(f'double({value})')} AS _value").selectExpr("*", f"{_BAND} AS _band")
+    values = rows.selectExpr(*by, f"{finite(f'double({value})')} AS _value").selectExpr("*", f"{BAND} AS _band")
     return (
         _values_at_ranks(values, list(by), ranks, max_listed_values)
         .selectExpr("*", f"{_interpolated(50, 'n_values', '_ranked[{rank}]')} AS _median")
@@ -56,6 +58,21 @@ def exact_percentiles(
     )
 
 
+def quantile_sketches(rows: DataFrame, values: Sequence[str]) -> DataFrame:
+    """One row: ``n_rows``, and for the ``i``-th expression the count ``n_i`` and KLL ``sketch_i`` of its finite values.
+
+    A sketch is off by about 0.01% of the ranks. Those of the partitions are merged in two steps, so that no
+    task merges very many.
+    """
+    first, second = {"n_rows": "count(*)"}, {"n_rows": "coalesce(sum(n_rows), 0)"}
+    for number, value in enumerate(finite(f"double({value})") for value in values):
+        count, sketch = f"n_{number}", f"sketch_{number}"
+        first |= {count: f"count({value})", sketch: f"kll_sketch_agg_double({value}, {_SKETCH_SIZE})"}
+        second |= {count: f"coalesce(sum({count}), 0)", sketch: f"kll_merge_agg_double({sketch}, {_SKETCH_SIZE})"}
+    lots = rows.selectExpr("*", f"spark_partition_id() % {_SKETCH_LOTS} AS _lot")
+    return lots.groupBy("_lot").agg(*columns(first)).agg(*columns(second))
+
+
 def _neighbours(percent: int, size: str) -> tuple[str, str]:
     """The ranks on either side of a percentile's position; integer arithmetic keeps whole positions whole."""
     return f"({percent} * ({size} - 1)) div 100", f"({percent} * ({size} - 1) + 99) div 100"
