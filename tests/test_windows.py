@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import assert_same_rows, at, frame, keyed, rows_of, settings
 from txguard.functions.times import DAY, HOUR, MINUTE, to_micros
-from txguard.operators import on_arrival, trailing
+from txguard.operators import hot_keys, on_arrival, trailing
 from txguard.operators.hot_keys import Cuts, find_hot_keys, hot_key_rows
 from txguard.operators.measures import Count, Distinct, Sum
 from txguard.operators.on_arrival import measure_on_arrival
@@ -93,7 +93,7 @@ def arbitrary_cuts(request, rows, monkeypatch):
 
     everything = SimpleNamespace(include=lambda key: "true", cuts=(cuts("made"), cuts("arrived")))
     for module in (trailing, on_arrival):
-        monkeypatch.setattr(module, "find_hot_keys", lambda *_: everything)
+        monkeypatch.setattr(module, "find_hot_keys", lambda *_, **__: everything)
 
 
 def test_any_cuts_give_the_same_windows(spark, rows, arbitrary_cuts):
@@ -106,8 +106,8 @@ def test_rows_that_skip_the_same_slices_can_still_be_in_different_windows_there(
     made = [0, 3000, 5000]
     rows = [{"id": seconds, "key": "a", "made": at(seconds), "amount": 1.0, "device": None} for seconds in made]
     cuts = Cuts(tuple((2 * to_micros(at(seconds)), 0) for seconds in (4000, 6000)))
-    hot_keys = SimpleNamespace(include=lambda key: "true", cuts=[SimpleNamespace(transformed=lambda *_: cuts)])
-    monkeypatch.setattr(trailing, "find_hot_keys", lambda *_: hot_keys)
+    all_hot = SimpleNamespace(include=lambda key: "true", cuts=[SimpleNamespace(transformed=lambda *_: cuts)])
+    monkeypatch.setattr(trailing, "find_hot_keys", lambda *_: all_hot)
     check_trailing_windows(spark, rows)
 
 
@@ -220,6 +220,19 @@ def test_the_limit_for_a_whole_key_follows_the_size_of_the_table(spark):
         assert [hot_key_rows(spark, 10**power) for power in (5, 8, 10, 12)] == [20_000, 100_000, 2_000_000, 20_000_000]
 
 
+def test_all_keys_are_sliced_once_an_ordinary_one_might_not_fit_in_memory(spark, rows, monkeypatch):
+    monkeypatch.setattr(hot_keys, "ROWS_IN_MEMORY", 10)
+    with settings(spark, {hot_keys.MIN_HOT_ROWS_SETTING: "500"}):
+        found = find_hot_keys(frame(spark, rows, SCHEMA), len(rows), "key", [("id", "id")], held_in_memory=True)
+        assert found.include("key") == "true"
+        check_windows_on_arrival(spark, rows)
+
+
+def test_extreme_numbers_stay_exact_when_there_are_too_many_to_set_aside(spark, rows, monkeypatch):
+    monkeypatch.setattr(trailing, "_MAX_EXTREMES", 1)
+    check_trailing_windows(spark, rows)
+
+
 def test_evenly_spread_keys_are_not_hot(spark):
     assert find_hot_keys(spark.range(100_000), 100_000, "id % 100", [("id", "id")]) is None
 

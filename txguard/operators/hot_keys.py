@@ -65,13 +65,15 @@ class Cuts:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the hot keys, and one set of cuts for each order that was asked for."""
+    """The hashes of the hot keys, or ``None`` if all count as hot, and one set of cuts for each order asked for."""
 
-    hashes: tuple[int, ...]
+    hashes: tuple[int, ...] | None
     cuts: tuple[Cuts, ...]
 
     def include(self, key: str) -> str:
         """A condition that a key is hot. A hash collision merely has one more key sliced."""
+        if self.hashes is None:
+            return "true"
         return f"(xxhash64({key}) IN ({', '.join(f'{value}L' for value in self.hashes)}))"
 
 
@@ -84,10 +86,13 @@ def hot_key_rows(spark: SparkSession, n_rows: int) -> float:
     return max(min(n_rows / _partitions(spark), ROWS_IN_MEMORY), min_rows, n_rows / _MAX_HOT_KEYS)
 
 
-def find_hot_keys(rows: DataFrame, n_rows: int, key: str, orders: Sequence[tuple[str, str]]) -> HotKeys | None:
+def find_hot_keys(
+    rows: DataFrame, n_rows: int, key: str, orders: Sequence[tuple[str, str]], held_in_memory: bool = False
+) -> HotKeys | None:
     """The keys that have more than :func:`hot_key_rows`, if there are any.
 
     Each order is a pair of ``bigint`` expressions, time and tie; rows without a time are not considered.
+    If the other keys are to be ``held_in_memory`` and the table is so vast that they might not fit, all are hot.
     """
     limit = hot_key_rows(rows.sparkSession, n_rows)
     if n_rows <= limit:
@@ -99,11 +104,12 @@ def find_hot_keys(rows: DataFrame, n_rows: int, key: str, orders: Sequence[tuple
     hashes, *parts = (column.to_numpy() for column in fetched.columns)
 
     candidates, counts = np.unique(hashes, return_counts=True)
-    hot = candidates[counts / fraction > limit]
+    all_are_hot = held_in_memory and limit > ROWS_IN_MEMORY
+    hot = candidates if all_are_hot else candidates[counts / fraction > limit]
     if not hot.size:
         return None
     # Slices pass totals to one another, and those must stay few next to the rows themselves.
-    affordable = isqrt(n_rows // hot.size) // 2 + 1
+    affordable = isqrt(n_rows // min(hot.size, _MAX_HOT_KEYS)) // 2 + 1
     n_slices = min(_partitions(rows.sparkSession) * _SLICES_PER_PARTITION, _MAX_SLICES, affordable)
     chosen = np.isin(hashes, hot)
     step = -(-int(chosen.sum()) // n_slices)
@@ -111,7 +117,7 @@ def find_hot_keys(rows: DataFrame, n_rows: int, key: str, orders: Sequence[tuple
         Cuts(tuple(sorted(zip(times[chosen].tolist(), ties[chosen].tolist()))[::step]))
         for times, ties in zip(parts[::2], parts[1::2])
     )
-    return HotKeys(tuple(hot.tolist()), tuple(cuts))
+    return HotKeys(None if all_are_hot else tuple(hot.tolist()), tuple(cuts))
 
 
 def _partitions(spark: SparkSession) -> int:

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame
 from txguard.functions.exact_sums import Limbs, magnitude
 from txguard.functions.scalars import finite
 
+# The magnitudes of numbers from about a millionth to 10^16.
+_ORDINARY = range(-20, 54)
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -46,14 +49,24 @@ class Distinct(Measure):
 class Terms:
     """Sums and counts restated as ``bigint`` columns, which running totals can add and subtract exactly.
 
-    Building this scans the summed columns once, to learn how many integers each one needs.
+    Building this scans the summed columns once, to learn how many integers each one needs. A few absurdly
+    large or small numbers would call for dozens in every row. So if a column has at most ``max_extremes`` of
+    those, its terms leave them out; ``extremes`` then has an expression for them, and the caller adds them.
     """
 
-    def __init__(self, rows: DataFrame, measures: Sequence[Measure]):
+    def __init__(self, rows: DataFrame, measures: Sequence[Measure], max_extremes: int = 0):
         numbers = list(dict.fromkeys(measure.number for measure in measures if isinstance(measure, Sum)))
-        profile = rows.selectExpr("count(*)", *(f"collect_set({magnitude(number)})" for number in numbers))
-        self.n_rows, *magnitudes = profile.first()
-        self._limbs = {number: Limbs.covering(found, self.n_rows) for number, found in zip(numbers, magnitudes)}
+        is_extreme = f"{magnitude('{0}')} NOT BETWEEN {_ORDINARY[0]} AND {_ORDINARY[-1]}".format
+        figures = (f"struct(collect_set({magnitude(number)}), count_if({is_extreme(number)}))" for number in numbers)
+        self.n_rows, *profiles = rows.selectExpr("count(*)", *figures).first()
+
+        self.extremes: dict[str, str] = {}
+        self._limbs: dict[str, Limbs] = {}
+        for number, (magnitudes, n_extremes) in zip(numbers, profiles):
+            if 0 < n_extremes <= max_extremes:
+                self.extremes[number] = f"if({is_extreme(number)}, {number}, NULL)"
+                magnitudes = [found for found in magnitudes if found in _ORDINARY]
+            self._limbs[number] = Limbs.covering(magnitudes, self.n_rows)
         expressions = dict.fromkeys(term for measure in measures for term in self._expressions(measure))
         self._names = {expression: f"_term{number}" for number, expression in enumerate(expressions)}
 
@@ -73,7 +86,8 @@ class Terms:
 
     def _expressions(self, measure: Measure) -> list[str]:
         if isinstance(measure, Sum):
-            return self._limbs[measure.number].split(f"coalesce({measure.number}, 0D)")
+            number, extreme = measure.number, self.extremes.get(measure.number)
+            return self._limbs[number].split(f"coalesce({f'{extreme} * 0, ' if extreme else ''}{number}, 0D)")
         return [f"if(({measure.value}) IS NULL, 0L, 1L)"] if isinstance(measure, Count) else []
 
 

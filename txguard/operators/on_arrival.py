@@ -57,7 +57,8 @@ def measure_on_arrival(
         *named(windows.terms.columns),
         *named({value: f"string({measure.value})" for value, measure in windows.distinct.items()}),
     )
-    hot_keys = find_hot_keys(prepared, windows.terms.n_rows, "_key", [("_at", "_tie"), ("_arrival", "_tie")])
+    orders = [("_at", "_tie"), ("_arrival", "_tie")]
+    hot_keys = find_hot_keys(prepared, windows.terms.n_rows, "_key", orders, held_in_memory=True)
     is_hot = hot_keys.include("_key") if hot_keys else "false"
     measured = windows.shares(prepared.where(f"NOT {is_hot}").selectExpr("*", "0 AS _part"))
     if hot_keys:

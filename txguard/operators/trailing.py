@@ -8,7 +8,7 @@ with one that has no successor within it.
 An ordinary key is one window partition. A hot key is cut into slices, and each slice is given context
 from the earlier ones: a copy of whatever leaves a window during the slice, and mere totals of whatever
 stays in a window throughout. So a partition stays small however wide the window is, and the payload is
-shuffled only once.
+shuffled only once. All context comes from one narrow copy of the hot rows, so the input is not read again.
 """
 
 from collections.abc import Sequence
@@ -16,10 +16,13 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from txguard.functions.scalars import LOWEST_LONG, columns, integers_between, named, quoted, stacked
+from txguard.functions.scalars import LOWEST_LONG, columns, integers_between, named, quoted, replacing, stacked
 from txguard.operators.hot_keys import HotKeys, find_hot_keys
-from txguard.operators.measures import Measure, Terms, distinct_measures
-from txguard.storage.scratch import materialize
+from txguard.operators.measures import Measure, Sum, Terms, distinct_measures
+from txguard.storage.scratch import materialize, materialize_summary
+
+_POSITION = ("_key", "_at", "_tie")
+_MAX_EXTREMES = 1000
 
 
 def with_trailing(
@@ -40,13 +43,12 @@ def with_trailing(
     Given a condition ``wanted``, only the rows that meet it are returned, and the others serve as their
     history. That is cheap if the wanted rows lie close together in time, as those of a micro-batch do.
     """
-    terms, distinct = Terms(rows, measures), distinct_measures(measures)
+    terms, distinct = Terms(rows, measures, _MAX_EXTREMES), distinct_measures(measures)
     carried = [quoted(name) for name in keep or rows.columns if name not in {measure.name for measure in measures}]
+    position = named(dict(zip(_POSITION, (key, f"unix_micros({time})", f"bigint({tie})"))))
     prepared = rows.selectExpr(
         *carried,
-        f"{key} AS _key",
-        f"unix_micros({time}) AS _at",
-        f"bigint({tie}) AS _tie",
+        *position,
         f"coalesce({wanted or 'true'}, false) AS _is_own",
         *named(terms.columns),
         *named({value: measure.value for value, measure in distinct.items()}),
@@ -59,7 +61,26 @@ def with_trailing(
         parts = _Slicer(prepared, measures, terms, hot_keys).parts()
     else:
         parts = _in_parts(prepared, "0")
-    return _measure(parts, carried, measures, terms)
+    measured = _measure(parts, carried, measures, terms)
+    for number, extreme in terms.extremes.items():
+        sums = [measure for measure in measures if isinstance(measure, Sum) and measure.number == number]
+        measured = _add_extremes(measured, rows.selectExpr(*position, f"{extreme} AS value"), sums)
+    return measured.drop(*_POSITION)
+
+
+def _add_extremes(measured: DataFrame, extremes: DataFrame, sums: Sequence[Sum]) -> DataFrame:
+    """Add the few numbers that the terms leave out to the windows that hold them; largest first, so that they cancel."""
+    listed = "sort_array(collect_list(struct(abs(value) AS size, value, _at AS at, _tie AS tie)), false)"
+    per_key = extremes.where("value IS NOT NULL").groupBy(*columns({"_owner": "_key"})).agg(*columns({"_listed": listed}))
+    per_key = materialize_summary(per_key, "extremes").hint("broadcast")
+
+    def with_listed(measure: Sum) -> str:
+        inside = f"one.at >= _at - {measure.width}L AND (one.at < _at OR one.at = _at AND one.tie < _tie)"
+        total = f"aggregate(_listed, 0D, (total, one) -> if({inside}, total + one.value, total))"
+        return f"coalesce({total}, 0D) + {quoted(measure.name)}"
+
+    joined = measured.join(per_key, measured["_key"].eqNullSafe(per_key["_owner"]), "left")
+    return joined.selectExpr(*replacing(measured.columns, {measure.name: with_listed(measure) for measure in sums}))
 
 
 def _condensed(prepared: DataFrame, measures: Sequence[Measure], terms: Terms) -> DataFrame:
@@ -118,9 +139,9 @@ def _measure(parts: DataFrame, carried: Sequence[str], measures: Sequence[Measur
         .repartition("_hash")
         .selectExpr("*", *named(marks))
         .selectExpr("*", *named(entered))
-        .selectExpr("_row", "_is_own", *named(results))
+        .selectExpr("_row", "_is_own", *_POSITION, *named(results))
         .where("_is_own")
-        .selectExpr("_row.*", *map(quoted, results))
+        .selectExpr("_row.*", *_POSITION, *map(quoted, results))
     )
 
 
@@ -139,6 +160,7 @@ class _Slicer:
         self._additive_widths = sorted({measure.width for measure in measures if terms.of(measure)})
         exits = {2 * measure.width + 1 for measure in measures}
         self._cuts = hot_keys.cuts[0].transformed(2, {0, *exits})
+        self._hot = materialize(prepared.where(self._is_hot).select(*_POSITION, *self._terms, *self._distinct), "hot-rows")
 
     def parts(self) -> DataFrame:
         parts = _in_parts(self._prepared, f"if({self._is_hot}, {self._slice_at('2 * _at')}, 0)")
@@ -151,7 +173,7 @@ class _Slicer:
         if not self._additive_widths:
             return []
         stops = ", ".join([self._slice_at("2 * _at"), *map(self._exit_slice, self._additive_widths)])
-        routed = self._prepared.where(self._is_hot).selectExpr("_key", "_at", *self._terms, f"array({stops}) AS _stops")
+        routed = self._hot.selectExpr("_key", "_at", *self._terms, f"array({stops}) AS _stops")
         leaving = routed.selectExpr("*", "explode(array_except(_stops, array(_stops[0]))) AS _part")
         # Rows with the same stop for every width are in the same windows in between, so any of their times will do.
         staying = (
@@ -179,8 +201,7 @@ class _Slicer:
         ]
         next_slice = f"lead(_slice) OVER (PARTITION BY _key, {', '.join(self._distinct)} ORDER BY _slice)"
         passed_on = (
-            self._prepared.where(self._is_hot)
-            .selectExpr("*", f"{self._slice_at('2 * _at')} AS _slice")
+            self._hot.selectExpr("*", f"{self._slice_at('2 * _at')} AS _slice")
             .selectExpr("_key", "_at", "_slice", stacked(per_measure))
             .where("_start < _exit")
             .groupBy("_key", *self._distinct, "_slice")
