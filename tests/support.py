@@ -141,6 +141,16 @@ def plan(rows, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows computing a result takes from files, after all that the scans could skip."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows = rows.select("*")
+        rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "Scan parquet" in scan.nodeName())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict) -> Iterator[None]:
     """Session settings that hold inside the block only."""

@@ -2,6 +2,7 @@ import json
 
 import pytest
 
+from tests.support import assert_same_rows
 from txguard.cli import main
 from txguard.plans.ingest import read_published
 from txguard.storage.tables import Table
@@ -48,6 +49,9 @@ def test_from_export_pages_to_a_scored_stream(spark, run, small_dir, tmp_path):
     for _ in range(2):
         run("stream-score", "--drain", requests=f"{requests}*", deployment=deployment, output=tmp_path / "stream")
     assert dict(spark.read.parquet(str(tmp_path / "stream/scored")).groupBy("band").count().collect()) == bands
+    run("stream-answer", "--drain", requests=f"{requests}*", deployment=deployment, output=tmp_path / "answers")
+    answered = spark.read.parquet(str(tmp_path / "answers/replies")).selectExpr("explode(bands) AS band")
+    assert dict(answered.where("band <> 'ERROR'").groupBy("band").count().collect()) == bands
 
 
 def test_a_named_query_can_be_published(spark, run, small_dir, tmp_path):
@@ -87,7 +91,6 @@ def test_requests_are_answered_from_a_fresh_snapshot(run, small_dir, tmp_path):
     ("command", "option", "table", "written"),
     [
         ("stream-pages", "pages", "export_pages", "payments"),
-        ("stream-velocity", "payments", "transfers", "features"),
         ("stream-alerts", "payments", "transfers", "alerts"),
         ("stream-delays", "payments", "transfers", "delays"),
         ("stream-replies", "replies", "backend_replies", "totals"),
@@ -96,3 +99,23 @@ def test_requests_are_answered_from_a_fresh_snapshot(run, small_dir, tmp_path):
 def test_a_stream_can_be_drained(spark, run, small_dir, tmp_path, command, option, table, written):
     run(command, "--drain", output=tmp_path, **{option: f"{small_dir}/{table}.parquet*"})
     assert read_published(spark, tmp_path / written).count()
+
+
+def test_a_drained_stream_leaves_the_table_of_its_query(spark, run, small_dir, definitions, tmp_path):
+    index, expected = f"{small_dir}/transfers.parquet*", definitions(small_dir)
+    run("stream-velocity", "--drain", payments=index, output=tmp_path)
+    assert_same_rows(read_published(spark, tmp_path / "features").drop("batch_id"), expected["stream_velocity_features"])
+
+    stored = f"{small_dir}/stored_snapshot.parquet"
+    run("stream-changes", "--drain", payments=index, deployment=tmp_path, snapshot=stored, as_of="2025-03-17T09:01")
+    assert_same_rows(read_published(spark, tmp_path / "lookup"), expected["stream_snapshot_changed_accounts"])
+
+
+def test_a_recorded_version_scores_given_velocity_and_exports_its_run(spark, run, small_dir, tmp_path):
+    version = {"models": small_dir, "version": "v3"}
+    record = run("record", payments=f"{small_dir}/transfers.parquet", **version, output=tmp_path)
+    requests = f"{small_dir}/score_requests.parquet"
+    assert run("score-given", documents=requests, **version, records=tmp_path, output=tmp_path / "given")["LOW"]
+    exported = run("export-csv", payments=f"{small_dir}/transfers.parquet", **version, output=tmp_path)
+    for folder in exported.values():
+        assert spark.read.csv(folder, header=True, multiLine=True, escape='"').count() == record["n_train"]

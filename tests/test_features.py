@@ -3,6 +3,7 @@ import math
 import pytest
 
 from tests.support import assert_same_rows, at, frame, keyed, payments, rows_of, traffic
+from txguard.functions.times import DAY, to_micros
 from txguard.plans.features import engineer_with_given_velocity, update_velocity_table, with_row_features, with_velocity
 from txguard.plans.rules import Rule, backtest, with_rule_hits
 from txguard.schemas import DERIVED, VELOCITY
@@ -29,7 +30,7 @@ def test_derived_features(spark):
 
 def test_absent_columns_count_as_null_and_absent_velocity_as_zero(spark):
     (row,) = rows_of(engineer_with_given_velocity(spark.sql("SELECT 5 AS fee, '7' AS tx_count_1h, 'x' AS amt_sum_1h")))
-    assert (row["amount"], row["has_device"], row["channel"]) == (None, 0, "UNKNOWN")
+    assert (row["amount"], row["has_device"], row["channel"], row["n_given"]) == (None, 0, "UNKNOWN", 1)
     assert {name: row[name] for name in VELOCITY} == {**dict.fromkeys(VELOCITY, 0), "tx_count_1h": 7}
 
 
@@ -75,3 +76,16 @@ def test_loads_keep_a_velocity_table_equal_to_a_full_computation(spark, tmp_path
     assert {row.merge_action for row in changes.collect()} == {"inserted", "updated"}
     assert update_velocity_table(table, everything.where("row_id < 20")).isEmpty()
     assert_same_rows(table.read().select("row_id", *VELOCITY), with_velocity(everything, keep=["row_id"]))
+
+
+def test_a_load_reads_only_the_days_that_it_touches(spark, tmp_path):
+    month = payments(spark, ({"event_ts": at(86_400 * day), "amount": 1.0} for day in [*range(30), 20]))
+    table = Table(spark, tmp_path)
+    update_velocity_table(table, month.where("row_id BETWEEN 1 AND 29"))
+    update_velocity_table(table, month.where("row_id = 0"))
+    touched = {f"event_day={to_micros(at(86_400 * day)) // DAY}" for day in (19, 20, 21)}
+    for file in tmp_path.glob("segment-*/event_day=*/*.parquet"):
+        if file.parent.name not in touched:
+            file.write_text("made unreadable on purpose")
+    changes = update_velocity_table(table, month.where("row_id = 30")).select("row_id", "merge_action", "amt_sum_1d")
+    assert sorted(changes.collect()) == [(21, "updated", 2), (30, "inserted", 2)]

@@ -44,15 +44,26 @@ def test_an_extract_keeps_every_key_in_csv_and_json(spark, tmp_path, caplog):
     assert sorted(row.row_id for row in ingest.read_payments(spark, tmp_path / "payments").collect()) == [0, 1]
 
 
-def test_a_rerun_replaces_the_extract_unless_it_finds_nothing(spark, tmp_path, monkeypatch):
+def test_a_rerun_replaces_the_extract_unless_it_finds_nothing(spark, tmp_path):
     assert ingest.extract(pages(spark, [None, page_body()]), tmp_path).isEmpty()
     assert not list(tmp_path.iterdir())
 
-    monkeypatch.setattr(ingest, "_MAX_CSV_COLUMNS", 1)
-    ingest.extract(pages(spark, [page_body(*DOCUMENTS)]), tmp_path)
-    ingest.extract(pages(spark, [page_body({"transferId": "t3", "rare": 1}, {"transferId": "t4"})]), tmp_path)
-    overflow = {key: row["(other keys)"] for key, row in csv_records(spark, tmp_path / "csv").items()}
-    assert overflow == {"t3": '{"rare":"1"}', "t4": "{}"}
+    assert ingest.extract(pages(spark, [page_body({}, {})]), tmp_path).count() == 2
+    assert "".join(written_files(spark, tmp_path / "json")) == "{}\n{}\n"
+    assert sum(len(text.splitlines()) - 1 for text in written_files(spark, tmp_path / "csv")) == 2
+
+    wide = {"transferId": "t3", **{f"key{number}": str(number) for number in range(1499)}}
+    ingest.extract(pages(spark, [page_body(wide)]), tmp_path)
+    assert csv_records(spark, tmp_path / "csv") == {"t3": wide}
+
+
+def test_the_copies_keep_numbers_that_no_double_can_hold(spark, tmp_path):
+    document = f'{{"amount":{"9" * 1200},"fee":1e999,"sourceAccount":1.0,"transferId":"t"}}'
+    ingest.extract(pages(spark, [page_body(None).replace("null", document)]), tmp_path)
+    assert "".join(written_files(spark, tmp_path / "json")) == document + "\n"
+    assert csv_records(spark, tmp_path / "csv") == {
+        "t": {"transferId": "t", "sourceAccount": "1.0", "fee": "1e999", "amount": "9" * 1200}
+    }
 
 
 def test_a_merge_takes_whole_versions_and_can_be_rerun_after_an_interruption(spark, tmp_path, monkeypatch):

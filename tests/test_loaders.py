@@ -82,6 +82,29 @@ def test_keys_are_unescaped_and_the_last_of_a_repeated_key_counts(spark):
     assert counted == {"amount": {"n_number", "n_absent"}, "a b": {"n_null", "n_absent"}}
 
 
+def test_other_values_in_text_fields_keep_their_json_text(spark):
+    document = '{"sourceAccount": 1234567890.0, "channel": 12e7, "currency": -0, "d\\u0065viceId": {"z": 1.50, "a": "星"}}'
+    body = page_body(None).replace("null", document)
+    expected = {"source_account": "1234567890.0", "channel": "12e7", "currency": "-0", "device_id": '{"z":1.50,"a":"星"}'}
+    (row,) = rows_of(load_pages(pages(spark, [body])).rows)
+    assert filled(row, "page_id", "hit_no") == expected
+    types = keyed(field_types(page_documents(pages(spark, [body])).rows), "field_name")
+    assert {name: (row["n_number"], row["n_nested"]) for name, row in types.items()} == {
+        "sourceAccount": (1, 0), "channel": (1, 0), "currency": (1, 0), "deviceId": (0, 1)
+    }
+
+
+@pytest.mark.parametrize("stored", [False, True])
+def test_an_endless_number_spares_its_neighbours_and_trailing_values_spoil_a_body(spark, stored):
+    endless = f'{{"docs": [{{"amount": {"9" * 1200}, "fee": 2}}, {{"_source": {{"amount": 3}}}}]}}'
+    spoilt = ['{"docs": [{}]},"end of the body"', '{"docs": [{}]},"end of the body"]', '{"docs": [{"a": 1e999, "b": NaN}]}']
+    loaded = load_requests(requests(spark, [endless, *spoilt]), stored)
+    assert sorted(loaded.rows.select("request_id", "doc_no", "amount", "fee").collect()) == [
+        (0, 0, None, 2), (0, 1, 3, None)
+    ]
+    assert reasons(loaded.rejected) == {(number, -1): "unreadable" for number in (1, 2, 3)}
+
+
 def test_a_request_element_is_wrapped_if_it_has_the_key_at_all(spark):
     document = {"amount": "1.5e+04", "tx_count_1h": "3"}
     elements = [document, {"_source": document, "fee": 1}, {"_source": None, "amount": 1}, "ping", {"_source": {}}, {}]

@@ -3,12 +3,13 @@
 import re
 
 from tests.support import plan, settings
-from txguard.plans.features import VELOCITY_INPUTS
+from txguard.plans import lookup
+from txguard.plans.features import VELOCITY_INPUTS, with_velocity
 from txguard.plans.lookup import build_snapshot, enrich
 from txguard.plans.serving import score_documents
-from txguard.queries import cases, features, preprocessing
+from txguard.queries import cases, features, preprocessing, snapshots
 from txguard.queries.dates import AS_OF
-from txguard.schemas import VELOCITY
+from txguard.schemas import TABLES, VELOCITY
 from txguard.sources.catalog import conform, read_table
 from txguard.storage.scratch import materialize
 
@@ -29,7 +30,27 @@ def test_velocity_reads_only_the_columns_it_measures(spark, data_dir):
     assert columns_read(features.velocity_features(spark, data_dir)) == set(VELOCITY_INPUTS)
     with settings(spark, {"spark.txguard.minHotKeyRows": "1", "spark.sql.shuffle.partitions": "32"}):
         sliced = features.velocity_features(spark, data_dir)
-    assert "Union" in plan(sliced) and columns_read(sliced) == set(VELOCITY_INPUTS)
+    assert "Union" in plan(sliced) and plan(sliced, "formatted").count("transfers.parquet") == 1
+    assert {name for name in columns_read(sliced) if name in TABLES["transfers"].split()} == set(VELOCITY_INPUTS)
+
+
+def test_a_few_extreme_amounts_do_not_widen_the_other_rows(spark):
+    def n_terms(amount: str) -> int:
+        rows = spark.range(5000).selectExpr("id AS row_id", "timestamp_seconds(id) AS event_ts", f"{amount} AS amount")
+        return len(set(re.findall(r"_term\d+", plan(with_velocity(conform(rows))))))
+
+    assert n_terms("if(id < 30, pow(10, 20 * id - 290), 1e9 + id)") == n_terms("1e9 + id") == 2
+
+
+def test_only_changed_accounts_are_aggregated(spark, data_dir, monkeypatch):
+    def spying(rows, label):
+        plans.append(plan(rows))
+        return materialize(rows, label)
+
+    plans = []
+    monkeypatch.setattr(lookup, "materialize", spying)
+    snapshots.snapshot_upsert_changed(spark, data_dir)
+    assert plans[0].index("partial_sum") < plans[0].index("LeftSemi")
 
 
 def test_the_feature_matrix_takes_one_shuffle_and_no_python(spark, data_dir):

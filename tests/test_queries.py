@@ -11,6 +11,7 @@ import pytest
 
 from tests.support import assert_same_rows, keyed, rank_correlation
 from txguard.models.serving import OUTCOME
+from txguard.plans.rules import BANK_RULES
 from txguard.queries.catalog import defining_sql, named_queries, sql_files
 from txguard.schemas import VELOCITY
 
@@ -112,6 +113,28 @@ def test_stream_reply_monitor(result, expected):
 
 
 def test_answer_requests(result, expected):
+    check_replies(result, expected)
+
+
+def test_stream_answer_requests(result, expected):
+    check_replies(result, expected)
+    received = expected.connection.sql("SELECT DISTINCT request_id, received_at FROM score_requests").to_arrow_table()
+    assert_same_rows(result.select(["request_id", "received_at"]), received)
+
+
+def test_score_with_given_velocity(result, expected):
+    scored, (record,) = keyed(result, "request_id", "doc_no"), expected["run_metadata"].to_pylist()
+    documents = keyed(expected["unwrap_requests"], "request_id", "doc_no")
+    assert scored.keys() == documents.keys()
+    assert_banded(scored.values(), record["threshold_medium"], record["threshold_high"])
+    for key, row in scored.items():
+        share = (record["raw_max"] - row["raw_score"]) / (record["raw_max"] - record["raw_min"])
+        assert row["outlier_score"] == pytest.approx(min(max(share, 0), 1), abs=1e-9)
+        assert row["n_given"] == sum(documents[key][name] is not None for name in VELOCITY)
+        assert row["rule_hit"] == any((documents[key][rule.feature] or 0) >= rule.limit_value for rule in BANK_RULES)
+
+
+def check_replies(result, expected) -> None:
     scored = keyed(expected["score_request_batch"], "request_id", "doc_no")
     elements = keyed(expected["request_elements"], "request_id", "element_no")
     replies = keyed(result, "request_id")
@@ -194,8 +217,9 @@ def test_retrain_and_release(result, expected):
 def test_stream_scheduled_retraining(result, expected):
     scored = keyed(result, "request_id", "doc_no")
     live = keyed(expected["stream_live_scoring"], "request_id", "doc_no")
-    assert {key: row["matched"] for key, row in scored.items()} == {key: row["matched"] for key, row in live.items()}
+    enrichment = ["request_id", "doc_no", "matched", *VELOCITY]
+    assert_same_rows(result.select(enrichment), expected["enrich_point_in_time"].select(enrichment))
     for row in scored.values():
-        is_after_second_release = row["received_at"] >= datetime(2025, 3, 13, tzinfo=timezone.utc)
-        assert row["model_id"] == ("20250313T0000" if is_after_second_release else "20250308T0000")
+        is_after_second_release = row["received_at"] >= datetime(2025, 3, 11, 1, tzinfo=timezone.utc)
+        assert row["model_id"] == ("20250311T0000" if is_after_second_release else "20250304T0000")
     assert rank_correlation(scored, live) >= 0.6

@@ -73,6 +73,12 @@ def test_replies_keep_every_key_and_a_bad_element_spares_its_neighbours(spark, s
         assert "error" in json.loads(refused["reply"])
 
 
+def test_a_reply_returns_numbers_as_they_were_sent(spark, snapshot, serving_model):
+    members = '"amount":1e999,"channel":1.50,"note":{"z":[1e-999],"a":1}'
+    reply = answer(requests(spark, [f'{{"docs": [{{{members}}}]}}']), snapshot, serving_model).first().reply
+    assert reply.startswith(f'{{"docs":[{{{members},"ml":') and len(json.loads(reply)["docs"][0]) == 4
+
+
 def test_a_scored_batch_sets_the_unusable_aside(spark, snapshot, serving_model, tmp_path):
     scored = score_batch(requests(spark, [[{}, 7], "not JSON"]), snapshot, serving_model, tmp_path)
     assert scored.count() == 1 and not {"log_amount", "scaled"} & set(scored.columns)

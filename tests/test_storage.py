@@ -5,12 +5,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import frame, keyed
+from tests.support import frame, keyed, settings
 from txguard.session import concurrently
 from txguard.storage import tables
 from txguard.storage.files import Location
 from txguard.storage.scratch import fetch_bounded, materialize, materialize_summary, scratch_scope, shared_folder
-from txguard.storage.tables import Document, Table
+from txguard.storage.tables import RETENTION_SETTING, Document, Table
 
 
 def versions(spark, *rows: tuple):
@@ -66,21 +66,41 @@ def test_upserts_survive_merging(spark, tmp_path, monkeypatch, newest_by, winner
     assert len(table.paths()) <= 3
 
 
+def test_a_reader_survives_a_hundred_refreshes(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    table.replace(versions(spark, (1, 1, "first")))
+    reader = table.read()
+    for _ in range(100):
+        table.replace(spark.range(1, numPartitions=1))
+    assert reader.first().text == "first"
+
+
 def test_expired_rows_leave_the_disk_but_only_own_folders_are_removed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "_MAX_SEGMENTS", 2)
-    monkeypatch.setattr(tables, "_READABLE_VERSIONS", 1)
     earlier_run = Table(spark, tmp_path)
     earlier_run.append(versions(spark, (0, 0, "x")))
     foreign = earlier_run.paths()
 
     table = Table(spark, tmp_path)
-    for number in range(1, 5):
-        table.append(versions(spark, (number, 0, "x")), keep=f"id >= {number - 1}")
-        assert set(texts(table)) == {number - 1, number}
+    with settings(spark, {RETENTION_SETTING: "0"}):
+        for number in range(1, 5):
+            table.append(versions(spark, (number, 0, "x")), keep=f"id >= {number - 1}")
+            assert set(texts(table)) == {number - 1, number}
     assert spark.read.parquet(*table.paths()).count() == 2
     assert {str(path) for path in tmp_path.glob("segment-*")} == {*foreign, *table.paths()}
 
 
+def test_small_appends_never_rewrite_a_large_segment(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_MAX_SEGMENTS", 3)
+    table = Table(spark, tmp_path)
+    table.append(spark.range(100_000).selectExpr("id % 2 AS part", "id"), partition_by=["part"])
+    (large,) = table.paths()
+    for _ in range(6):
+        Table(spark, tmp_path).append(spark.sql("SELECT 2L AS part, 0L AS id"), partition_by=["part"])
+    assert table.paths()[0] == large and len(table.paths()) <= 3
+    assert table.read().columns == ["part", "id"] and table.read().where("part = 2").count() == 6
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     with scratch_scope():
         (written,) = concurrently(spark, lambda: materialize(spark.range(3), "numbers"))

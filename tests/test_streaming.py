@@ -4,27 +4,33 @@ import json
 import random
 import time
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
-from threading import Thread
+from threading import Event, Thread
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import Definitions, assert_same_rows, at, frame, keyed, page_body, payments, rows_of, traffic
-from txguard.functions.times import DAY
+from tests.support import Definitions, assert_same_rows, at, frame, page_body, payments, rows_of, rows_scanned, traffic
+from txguard.functions.times import DAY, HOUR, to_micros
 from txguard.models.distillation import SurrogateSettings
 from txguard.models.isolation import IsolationSettings
-from txguard.plans.deployment import Deployment
-from txguard.plans.lookup import build_snapshot, enrich_as_of_arrival
-from txguard.plans.serving import score_documents
+from txguard.plans.deployment import Deployment, go_live
+from txguard.plans.lookup import LOOKUP_INPUTS, build_snapshot, enrich_as_of_arrival
+from txguard.plans.serving import answer, score_documents
 from txguard.sources.requests import load_requests
+from txguard.storage import tables
+from txguard.storage.files import Location
 from txguard.storage.tables import Table
+from txguard.streaming import retraining
 from txguard.streaming.ingest import PageFollower
-from txguard.streaming.job import StreamingJob, read_stream
-from txguard.streaming.lookup import LookupRefresher
+from txguard.streaming.job import Deliveries, StreamingJob, read_stream
+from txguard.streaming.lookup import ChangedAccountRefresher, LookupRefresher
 from txguard.streaming.monitors import DelayMonitor, ReplyMonitor
-from txguard.streaming.retraining import Retrainer, RetrainingScorer
-from txguard.streaming.scoring import LiveScorer, RequestScorer
+from txguard.streaming.replay import Replay, run_to_end
+from txguard.streaming.retained import RetainedPayments
+from txguard.streaming.retraining import Retrainer, RetrainingScorer, Schedule
+from txguard.streaming.scoring import LiveScorer, RequestAnswerer, RequestScorer
 from txguard.streaming.velocity import RuleAlerts, VelocityStream
 
 ARRIVALS = sorted(traffic(400), key=lambda row: (row["indexed_at"], row["row_id"]))
@@ -34,6 +40,9 @@ _TIES = [n for n in range(1, len(ARRIVALS)) if ARRIVALS[n]["indexed_at"] == ARRI
 _FIRST_CUT, _SECOND_CUT = _TIES[len(_TIES) // 3], _TIES[2 * len(_TIES) // 3]
 DELIVERIES = [ARRIVALS[:_FIRST_CUT], ARRIVALS[_FIRST_CUT:_SECOND_CUT], ARRIVALS[_SECOND_CUT:]]
 
+# The last deliveries span far less than a day, so they are served by hourly totals.
+SHRINKING_DELIVERIES = [ARRIVALS[:_FIRST_CUT], ARRIVALS[_FIRST_CUT:330], ARRIVALS[330:360], ARRIVALS[360:]]
+
 
 class Feed:
     """Lands deliveries for one or more input tables, and runs a new instance of a job over each."""
@@ -76,25 +85,74 @@ def request(request_id: int, seconds: float, *documents) -> dict:
     return {"request_id": request_id, "received_at": at(seconds), "body": json.dumps({"docs": documents})}
 
 
+def calls() -> list[dict]:
+    """Requests in the order they were received, during the bursts of the payments and long after the last."""
+    chance = random.Random(2)
+    moments = sorted([*(4 * 3600 * chance.randrange(18) + chance.randrange(600) for _ in range(90)), 400_000])
+    accounts = ["busy", "a1", "", "x", None]
+    return [request(n, seconds, {"sourceAccount": chance.choice(accounts)}) for n, seconds in enumerate(moments)]
+
+
+def stored_snapshot(spark):
+    rows = ({"source_account": account, "refreshed_at": at(-1), "tx_count_1h": {"c": 9}} for account in ("busy", "idle"))
+    return frame(spark, rows, "stored_snapshot")
+
+
+def small_retrainer(spark, folder: Path) -> Retrainer:
+    small = IsolationSettings(n_trees=5), SurrogateSettings(n_trees=2, max_depth=2)
+    return Retrainer(Deployment(spark, folder / "live"), folder, Schedule(2 * DAY, warm_up=6 * HOUR), *small)
+
+
 @pytest.fixture(scope="module")
 def expected(spark, tmp_path_factory) -> Definitions:
     folder = tmp_path_factory.mktemp("arrivals")
     payments(spark, ARRIVALS).write.parquet(str(folder / "transfers.parquet"))
+    stored_snapshot(spark).write.parquet(str(folder / "stored_snapshot.parquet"))
     return Definitions(str(folder))
 
 
 def test_velocity_stream(spark, tmp_path, expected):
-    job = Feed(spark, tmp_path, lambda: VelocityStream(spark, tmp_path), "transfers").deliver_all(DELIVERIES)
-    settled, waiting = rows_of(job.features.read()), rows_of(job.waiting())
-    assert_same_rows(settled + waiting, expected["stream_velocity_features"])
-    assert job.n_late == job.late.read().count() == len(ARRIVALS) - len(settled + waiting) > 0
-    assert len(waiting) < 30 and job.retained.read().count() < len(ARRIVALS) / 2
+    feed = Feed(spark, tmp_path, lambda: VelocityStream(spark, tmp_path), "transfers")
+    n_waiting = []
+    for number, rows in enumerate(SHRINKING_DELIVERIES):
+        job = feed.deliver(rows, crash=number == 1)
+        n_settled = job.features.read().count()
+        job.finish()
+        n_waiting.append(job.features.read().count() - n_settled)
+    job.finish()
+    finished = rows_of(job.features.read())
+    assert_same_rows(finished, expected["stream_velocity_features"])
+    assert job.n_late == job.late.read().count() == len(ARRIVALS) - len(finished) > 0
+    assert 0 < max(n_waiting) < 30 and job.retained.payments().count() < len(ARRIVALS) / 2
 
 
 def test_rule_alerts(spark, tmp_path, expected):
-    job = Feed(spark, tmp_path, lambda: RuleAlerts(spark, tmp_path), "transfers").deliver_all(DELIVERIES)
+    job = Feed(spark, tmp_path, lambda: RuleAlerts(spark, tmp_path), "transfers").deliver_all(SHRINKING_DELIVERIES)
     assert_same_rows(job.alerts.read(), expected["stream_rule_alerts"])
-    assert job.retained.read().count() < len(ARRIVALS) / 2
+    assert job.retained.payments().count() < len(ARRIVALS) / 2
+
+
+def test_a_small_batch_reads_little_of_the_retained_day(spark, tmp_path):
+    made = f"timestamp_micros({to_micros(at(0))}L + id * 500000)"
+    day = spark.range(172_800, numPartitions=48).selectExpr(
+        f"{made} AS indexed_at", f"{made} AS event_ts", "string(id % 200) AS source_account", "id / 100 AS amount"
+    )
+    day = day.unionByName(payments(spark, []), allowMissingColumns=True)
+    retained, now = RetainedPayments(Location(spark, tmp_path), LOOKUP_INPUTS), at(86_400 + 100)
+    retained.add(day, oldest=0)
+    snapshot = build_snapshot(retained.history(to_micros(now), to_micros(now)), now)
+    assert_same_rows(snapshot, build_snapshot(day, now), 1e-12)
+    assert rows_scanned(snapshot) < 0.2 * day.count()
+
+
+def test_delivery_ids_stay_in_few_segments_across_restarts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_MAX_SEGMENTS", 3)
+    batches = [frame(spark, [request(number, 50_000 * number)], "score_requests") for number in range(9)]
+    for number, batch in enumerate(batches[:-1]):
+        deliveries = Deliveries(Location(spark, tmp_path), "request_id", "received_at")
+        deliveries.record(batch, number)
+    assert len(deliveries.ids.paths()) <= 3
+    assert [row.request_id for row in deliveries.first_time(batches[0].union(batches[8]), 8).collect()] == [8]
 
 
 def test_delay_monitor(spark, tmp_path, expected):
@@ -108,7 +166,7 @@ def test_the_lookup_follows_the_stream_and_can_be_reset(spark, tmp_path):
     job = feed.deliver_all(DELIVERIES)
     batch = rows_of(build_snapshot(payments(spark, ARRIVALS), as_of))
     assert_same_rows(deployment.lookup.read(), batch)
-    assert job.retained.read().count() < len(ARRIVALS) / 2
+    assert job.retained.payments().count() < len(ARRIVALS) / 2
 
     deployment.lookup.replace(deployment.lookup.read().limit(0))
     deployment.reset_progress()
@@ -116,17 +174,23 @@ def test_the_lookup_follows_the_stream_and_can_be_reset(spark, tmp_path):
     assert_same_rows(deployment.lookup.read(), batch)
 
 
-def test_idle_accounts_stand_still_if_only_changes_are_refreshed(spark, tmp_path):
-    def paying(account: str, seconds: int) -> list[dict]:
-        return [{"source_account": account, "event_ts": at(seconds), "indexed_at": at(seconds + 70), "amount": 1.0}]
-
+def test_changed_accounts_are_refreshed_once_per_cycle_and_the_job_can_be_reset(spark, tmp_path, expected):
     deployment = Deployment(spark, tmp_path)
-    feed = Feed(spark, tmp_path, lambda: LookupRefresher(deployment, changed_only=True), "transfers")
-    feed.deliver(paying("idle", 0))
-    feed.deliver(paying("active", 5000))
-    assert {
-        row.source_account: row.tx_count_5min for row in deployment.lookup.read().collect()
-    } == {"idle": 1, "active": 1}
+
+    def new_job() -> ChangedAccountRefresher:
+        return ChangedAccountRefresher(deployment, at(500_000), stored_snapshot(spark))
+
+    feed = Feed(spark, tmp_path, new_job, "transfers")
+    job = feed.deliver_all(SHRINKING_DELIVERIES)
+    assert job.retained.payments().count() < len(ARRIVALS) / 2
+    for _ in range(2):
+        job.finish()
+    assert_same_rows(deployment.lookup.read(), expected["stream_snapshot_changed_accounts"])
+
+    deployment.reset_progress()
+    assert new_job().lookup.read().count() == 2
+    feed.deliver([]).finish()
+    assert_same_rows(deployment.lookup.read(), expected["stream_snapshot_changed_accounts"])
 
 
 def test_a_live_lookup_is_refreshed_while_nothing_arrives(spark, tmp_path):
@@ -204,51 +268,81 @@ def test_a_running_scorer_takes_up_a_new_lookup_and_a_new_release(spark, tmp_pat
     assert job.rejected.read().count() == 1
 
 
-def test_live_scores_do_not_depend_on_which_stream_runs_ahead(spark, tmp_path, serving_model):
-    chance = random.Random(2)
-    moments = sorted([*(4 * 3600 * chance.randrange(18) + chance.randrange(600) for _ in range(90)), 400_000])
-    asked = [
-        request(n, seconds, {"sourceAccount": chance.choice(["busy", "a1", "", "x"])})
-        for n, seconds in enumerate(moments)
-    ]
+def test_every_call_is_answered_once_and_as_in_bulk(spark, tmp_path, serving_model):
+    deployment, snapshot = Deployment(spark, tmp_path), stored_snapshot(spark)
+    deployment.lookup.replace(snapshot)
+    go_live(deployment, serving_model)
+    asked = [request(1, 9, {"sourceAccount": "busy"}, "ping"), request(2, 0), {**request(3, -10**7), "body": None}]
+    feed = Feed(spark, tmp_path, lambda: RequestAnswerer(deployment, tmp_path / "job"), "score_requests")
+    job = feed.deliver_all([asked[:1] * 2, asked[:2], asked])
+    assert_same_rows(job.replies.read(), answer(frame(spark, asked, "score_requests"), snapshot, serving_model))
+
+
+def test_live_scores_depend_neither_on_the_order_of_requests_nor_on_which_stream_runs_ahead(spark, tmp_path, serving_model):
+    asked = calls()
     feed = Feed(spark, tmp_path, lambda: LiveScorer(spark, tmp_path, serving_model), "transfers", "score_requests")
-    feed.deliver(DELIVERIES[0], asked[:55])
-    feed.deliver(DELIVERIES[1] + DELIVERIES[2], asked[54:60], crash=True)
-    job = feed.deliver([], [*asked[60:], request(-1, 0, {})])
+    feed.deliver(DELIVERIES[0], asked[20:55])
+    feed.deliver(ARRIVALS[_FIRST_CUT:360], asked[54:60], crash=True)
+    job = feed.deliver(ARRIVALS[360:], [*asked[60:], *asked[:21]])  # The last ones are over two days out of order.
+    assert job.scored.read().count() == len(asked) - 1
+    job.finish()
 
     documents = load_requests(frame(spark, asked, "score_requests")).rows
     batch = score_documents(enrich_as_of_arrival(documents, payments(spark, ARRIVALS)), serving_model)
-    waiting = rows_of(job.waiting())
-    assert_same_rows(rows_of(job.scored.read()) + waiting, batch.drop("wrapped"))
-    assert len(waiting) == 1 and job.retained.read().count() < 0.7 * len(ARRIVALS)
-    assert keyed(job.rejected.read(), "source_id", "reason").keys() == {(-1, "too_late")}
+    assert_same_rows(job.scored.read(), batch.drop("wrapped"))
+    assert job.retained.payments().count() < 0.6 * len(ARRIVALS) and job.rejected.read().isEmpty()
+
+
+def test_requests_are_scored_while_the_next_release_is_trained(spark, tmp_path, monkeypatch):
+    def slow_training(*arguments):
+        training.set()
+        assert may_go_on.wait(300)
+        return train(*arguments)
+
+    def models_used(job: RetrainingScorer) -> list:
+        return [model_id for _, model_id in sorted(job.scored.read().select("request_id", "model_id").collect())]
+
+    second_cut, training, may_go_on, train = 54 * 3600, Event(), Event(), retraining.train
+    early = [row for row in ARRIVALS if at(0) <= row["indexed_at"] < at(second_cut)]
+    later = [row for row in ARRIVALS if row["indexed_at"] >= at(second_cut)]
+    trainer = Feed(spark, tmp_path / "a", lambda: small_retrainer(spark, tmp_path), "transfers")
+    scorer = Feed(spark, tmp_path, lambda: RetrainingScorer(trainer.new_job(), tmp_path / "b"), "transfers", "score_requests")
+    assert not models_used(scorer.deliver(early, [request(1, 500, {})]))
+    trainer.deliver(early, crash=True)
+
+    monkeypatch.setattr(retraining, "train", slow_training)
+    trainer.land(later)
+    running = trainer.new_job().start(*trainer.streams(), until_drained=True)
+    try:
+        assert training.wait(300)
+        job = scorer.deliver(later, [request(2, second_cut + 3599, {}), request(3, second_cut + 3600, {})])
+        assert models_used(job) == ["20250310T0600"] * 2
+    finally:
+        may_go_on.set()
+        running.awaitTermination()
+    job.finish()
+    assert models_used(job) == ["20250310T0600", "20250310T0600", "20250312T0600"]
+    assert job.retrainer.store.record("20250312T0600")["n_train"] == len(early)
+    assert len(list(tmp_path.glob("models/*/training-*"))) == 2
+
 
+def test_retraining_gives_the_same_rows_in_any_number_of_deliveries(spark, tmp_path):
+    paid = payments(spark, [row for row in ARRIVALS if row["indexed_at"] >= at(0)])
+    asked = frame(spark, calls(), "score_requests")
 
-def test_each_period_is_released_once_and_scores_the_requests_after_it(spark, tmp_path):
-    def new_job() -> RetrainingScorer:
-        small = IsolationSettings(n_trees=5), SurrogateSettings(n_trees=2, max_depth=2)
-        return RetrainingScorer(
-            Retrainer(Deployment(spark, tmp_path / "live"), tmp_path, DAY, *small), tmp_path / "job"
+    def run(deliveries: int) -> RetrainingScorer:
+        cuts = [to_micros(at(260_000 * number / deliveries)) for number in range(1, deliveries)]
+        retrainer = small_retrainer(spark, tmp_path / str(deliveries))
+        scorer = RetrainingScorer(retrainer, tmp_path / f"scorer-{deliveries}")
+        concurrently(
+            spark,
+            lambda: run_to_end(retrainer, Replay(paid, "indexed_at", cuts)),
+            lambda: run_to_end(scorer, Replay(paid, "indexed_at", cuts), Replay(asked, "received_at", cuts)),
         )
+        scorer.finish()
+        return scorer
 
-    days = [
-        [row for row in ARRIVALS if at(day * 86_400) <= row["indexed_at"] < at((day + 1) * 86_400)] for day in range(3)
-    ]
-    feed = Feed(spark, tmp_path, new_job, "transfers", "score_requests")
-    assert feed.deliver(days[0], [request(1, 500, {})]).scored.read().isEmpty()
-
-    feed.land(days[1] + days[2], [request(2, 2 * 86_400 - 1, {}), request(3, 2 * 86_400, {})])
-    interrupted = new_job()
-    interrupted.scored.append = power_cut
-    with pytest.raises(StreamingQueryException, match="power cut"):
-        interrupted.start(*feed.streams(), until_drained=True).awaitTermination()
-    job = feed.deliver([], [])
-
-    first, second = versions = [release["model_id"] for release in job.deployment.releases()]
-    trained_on = [
-        (job.retrainer.store.outputs(version, "training") / "metadata.json").read_json()["n_train"]
-        for version in versions
-    ]
-    assert trained_on == [len(days[0]), len(days[0] + days[1])]
-    assert len(list(tmp_path.glob("models/*/training-*"))) == 2
-    assert sorted(job.scored.read().select("request_id", "model_id").collect()) == [(1, first), (2, first), (3, second)]
+    scorers = concurrently(spark, *(partial(run, deliveries) for deliveries in (1, 2, 15)))
+    at_once = rows_of(scorers[0].decide(enrich_as_of_arrival(load_requests(asked).rows, paid)).drop("wrapped"))
+    for scorer in scorers:
+        assert_same_rows(scorer.scored.read(), at_once)

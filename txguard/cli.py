@@ -8,26 +8,30 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txguard.functions.times import HOUR
+from txguard.functions.times import DAY, HOUR
+from txguard.models.importing import UnusableModel, import_model
 from txguard.models.isolation import IsolationSettings
 from txguard.models.stores import ModelNotFound, ModelStore, open_models
-from txguard.plans import ingest, lookup, serving, training
-from txguard.plans.deployment import Deployment, retrain, set_up
+from txguard.plans import audit, ingest, lookup, serving, training
+from txguard.plans.deployment import Deployment, go_live, retrain, set_up
 from txguard.plans.features import engineer
+from txguard.plans.history import ScoredHistory, score_given_velocity
 from txguard.queries.catalog import named_queries
 from txguard.schemas import DERIVED, NUMBERS, NUMERIC_FEATURES
 from txguard.session import build_session, tune
 from txguard.sources.catalog import read_input
 from txguard.sources.csv_lines import load_csv_lines, read_csv_lines
 from txguard.sources.pages import load_pages
+from txguard.sources.requests import load_requests
+from txguard.storage.files import Location
 from txguard.storage.scratch import scratch_scope
 from txguard.storage.tables import publish
 from txguard.streaming.ingest import PageFollower
 from txguard.streaming.job import StreamingJob, read_stream
-from txguard.streaming.lookup import LookupRefresher
+from txguard.streaming.lookup import ChangedAccountRefresher, LookupRefresher
 from txguard.streaming.monitors import DelayMonitor, ReplyMonitor
-from txguard.streaming.retraining import Retrainer
-from txguard.streaming.scoring import LiveScorer, RequestScorer
+from txguard.streaming.retraining import Retrainer, Schedule
+from txguard.streaming.scoring import LiveScorer, RequestAnswerer, RequestScorer
 from txguard.streaming.velocity import RuleAlerts, VelocityStream
 
 log = logging.getLogger("txguard")
@@ -42,6 +46,11 @@ _OPTIONS = {
     "replies": {"help": "logged scoring replies, as Parquet"},
     "snapshot": {"help": "a velocity snapshot, as Parquet or as a published table"},
     "models": {"help": "a model store, or a folder with imported model tables"},
+    "documents": {"help": "scoring requests, or payments with velocity columns, as Parquet"},
+    "parameters": {"help": "the JSON file with a foreign model's preprocessing"},
+    "metadata": {"help": "the JSON file with a foreign model's id and thresholds"},
+    "trees": {"help": "a foreign model's surrogate trees, as Parquet"},
+    "records": {"help": "the model store with the version's run record; by default that at --models"},
     "deployment": {"help": "the folder of a deployment"},
     "output": {"help": "the folder to write to"},
     "data-dir": {"help": "a folder with the input tables"},
@@ -53,8 +62,7 @@ _OPTIONS = {
     "approximate": {"action": "store_true", "help": "fit the scaling from sketches, in one pass"},
     "smoke-only": {"action": "store_true", "help": "only run the smoke test"},
     "reset": {"action": "store_true", "help": "forget the saved progress and start from the beginning"},
-    "changed-only": {"action": "store_true", "help": "refresh only the accounts that have paid"},
-    "drain": {"action": "store_true", "help": "stop when the input that has landed is used up"},
+    "drain": {"action": "store_true", "help": "use up the input that has landed, complete the outputs and stop"},
     "interval": {"default": "10 seconds", "help": "the time between micro-batches"},
     "max-batch-bytes": {"type": int, "help": "the most input for one micro-batch"},
     "period-hours": {"type": int, "default": 168, "help": "the time between two trainings"},
@@ -79,7 +87,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             report = options.handler(tune(active) if active else build_session(f"txguard {options.command}"), options)
     except UsageError as error:
         parser.error(str(error))
-    except ModelNotFound as error:
+    except (ModelNotFound, UnusableModel) as error:
         log.error("%s", error)
         return 1
     if report is not None:
@@ -123,7 +131,8 @@ def _extract(spark: SparkSession, options: Options) -> dict:
 @_command("load-csv", "payments", "output")
 def _load_csv(spark: SparkSession, options: Options) -> dict:
     """Turn CSV extracts into a typed table, and set broken lines aside."""
-    return {"payments": ingest.land(load_csv_lines(read_csv_lines(spark, options.payments)), options.output).count()}
+    loaded = load_csv_lines(read_csv_lines(spark, options.payments), stored=True)
+    return {"payments": ingest.land(loaded, options.output).count()}
 
 
 @_command("merge", "pages", "output", optional=("payments", "format"))
@@ -165,6 +174,42 @@ def _rescore(spark: SparkSession, options: Options) -> dict:
     return dict(scored.groupBy("band").count().collect())
 
 
+@_command("record", "payments", "models", "version", "output", optional=("format",))
+def _record(spark: SparkSession, options: Options) -> dict:
+    """Save a version's score range, thresholds and calibration on these payments in the model store at --output."""
+    model = open_models(spark, options.models).anomaly_model(options.version)
+    record = ScoredHistory.of(engineer(_payments(spark, options)), model).metadata()
+    ModelStore(spark, options.output).save_record(options.version, record)
+    return record
+
+
+@_command("export-csv", "payments", "models", "version", "output", optional=("format",))
+def _export_csv(spark: SparkSession, options: Options) -> dict:
+    """Write a version's scored payments and their features as CSV files, to the model store at --output."""
+    model = open_models(spark, options.models).anomaly_model(options.version)
+    scored, features = audit.export_run(_payments(spark, options), model, ModelStore(spark, options.output))
+    return {"scored": scored.paths()[0], "features": features.paths()[0]}
+
+
+@_command("score-given", "documents", "models", "version", "output", optional=("records",))
+def _score_given(spark: SparkSession, options: Options) -> dict:
+    """Score documents that bring their own velocity, with the isolation forest and without any history."""
+    model = open_models(spark, options.models).anomaly_model(options.version)
+    record = ModelStore(spark, options.records or options.models).record(options.version)
+    documents = ingest.read_published(spark, options.documents)
+    if "body" in documents.columns:
+        documents = load_requests(documents).rows
+    return dict(publish(score_given_velocity(documents, model, record), options.output).groupBy("band").count().collect())
+
+
+@_command("import-model", "parameters", "metadata", "trees", "deployment")
+def _import_model(spark: SparkSession, options: Options) -> dict:
+    """Check a model that was trained elsewhere, publish it under its own id and release it."""
+    files = Location(spark, options.parameters), Location(spark, options.metadata)
+    model = import_model(*files, read_input(spark, options.trees, "model_trees"))
+    return go_live(Deployment(spark, options.deployment), model)._asdict()
+
+
 @_command("distil", "models", "version", optional=("payments", "format", "output", "deployment"))
 def _distil(spark: SparkSession, options: Options) -> dict:
     """Fit a version's surrogate, and publish it if a deployment is named.
@@ -249,25 +294,44 @@ def _query(spark: SparkSession, options: Options) -> None:
         result.show()
 
 
-@_command(
-    "stream-lookup", "payments", "deployment", optional=("reset", "changed-only", "as-of", "drain", "max-batch-bytes")
-)
+@_command("stream-lookup", "payments", "deployment", optional=("reset", "as-of", "drain", "max-batch-bytes"))
 def _stream_lookup(spark: SparkSession, options: Options) -> None:
-    """Start, resume or reset the job that refreshes the lookup every minute.
+    """Start, resume or reset the job that refreshes the whole lookup every minute.
 
     With --as-of the clock stops there, and --drain ends with a refresh at that moment.
     """
+    job = LookupRefresher(_deployment_to_refresh(spark, options), options.as_of)
+    payments = read_stream(spark, options.payments, "transfers", options.max_batch_bytes)
+    if options.drain:
+        job.drain(payments)
+    else:
+        job.run_live(payments)
+
+
+@_command("stream-changes", "payments", "deployment", optional=("snapshot", "reset", "as-of", *_STREAM_OPTIONS))
+def _stream_changes(spark: SparkSession, options: Options) -> None:
+    """Start, resume or reset the job that refreshes, every minute, only the accounts that have paid.
+
+    A new start copies --snapshot, if it is given, into the lookup. With --as-of no cycle runs after that
+    moment, and --drain ends with all cycles up to it.
+    """
+    snapshot = ingest.read_published(spark, options.snapshot) if options.snapshot else None
+    job = ChangedAccountRefresher(_deployment_to_refresh(spark, options), options.as_of, snapshot)
+    _follow(job, options, transfers=options.payments)
+
+
+def _deployment_to_refresh(spark: SparkSession, options: Options) -> Deployment:
     deployment = Deployment(spark, options.deployment)
     if options.reset:
         deployment.reset_progress()
-    job = LookupRefresher(deployment, options.as_of, options.changed_only)
-    payments = read_stream(spark, options.payments, "transfers", options.max_batch_bytes)
-    if not options.drain:
-        job.run_live(payments)
-        return
-    job.start(payments, until_drained=True).awaitTermination()
-    if options.as_of and job.retained.exists():
-        job.refresh(options.as_of)
+    return deployment
+
+
+@_command("stream-answer", "requests", "deployment", "output", optional=_STREAM_OPTIONS)
+def _stream_answer(spark: SparkSession, options: Options) -> None:
+    """Start or resume answering each call of the request stream with one JSON reply."""
+    job = RequestAnswerer(Deployment(spark, options.deployment), options.output)
+    _follow(job, options, score_requests=options.requests)
 
 
 @_command("stream-score", "requests", "deployment", "output", optional=_STREAM_OPTIONS)
@@ -287,7 +351,8 @@ def _stream_live(spark: SparkSession, options: Options) -> None:
 @_command("stream-retrain", "payments", "deployment", "output", optional=("period-hours", *_STREAM_OPTIONS))
 def _stream_retrain(spark: SparkSession, options: Options) -> None:
     """Start or resume releasing a newly trained version to a deployment on a schedule."""
-    job = Retrainer(Deployment(spark, options.deployment), options.output, options.period_hours * HOUR)
+    period = options.period_hours * HOUR
+    job = Retrainer(Deployment(spark, options.deployment), options.output, Schedule(period, min(period, DAY)))
     _follow(job, options, transfers=options.payments)
 
 
@@ -323,4 +388,7 @@ def _stream_replies(spark: SparkSession, options: Options) -> None:
 
 def _follow(job: StreamingJob, options: Options, **paths: str) -> None:
     streams = (read_stream(job.spark, path, table, options.max_batch_bytes) for table, path in paths.items())
-    job.start(*streams, interval=options.interval, until_drained=options.drain).awaitTermination()
+    if options.drain:
+        job.drain(*streams)
+    else:
+        job.start(*streams, interval=options.interval).awaitTermination()

@@ -7,6 +7,10 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# Whole days far beyond any real time, yet far from overflowing.
+END_OF_TIME = 10_000_000 * DAY
+DAWN_OF_TIME = -END_OF_TIME
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
 _TO_THE_MINUTE = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d"

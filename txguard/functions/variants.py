@@ -1,10 +1,13 @@
 """Strict JSON parsing into Spark's VARIANT type, and typed access to the result."""
 
 from collections.abc import Iterable
+from uuid import uuid4
 
 from txguard.functions.scalars import quoted
 
-_END_MARK = "end of the body"
+# Neither name can be guessed, so no body can contain it.
+_END_MARK = f"end{uuid4().hex}"
+VERBATIM_KEY = f"verbatim{uuid4().hex}"
 
 
 def parse_json(text: str) -> str:
@@ -61,7 +64,21 @@ def texts_of(variant: str, keys: Iterable[str]) -> str:
     return f"try_cast({variant} AS struct<{', '.join(f'{quoted(key)}: string' for key in keys)}>)"
 
 
-def json_type(variant: str) -> str:
-    """One of ``text``, ``number``, ``boolean``, ``nested`` and ``null``."""
+def verbatim_members(variant: str) -> str:
+    """For a document that :mod:`txguard.kernels.verbatim` has rewritten, each key's ``"key":value``; else null."""
+    return f"try_variant_get({variant}, '$.{VERBATIM_KEY}', 'map<string, string>')"
+
+
+def verbatim_json(members: str) -> str:
+    """The object that some :func:`verbatim_members` make up."""
+    return f"concat('{{', array_join(map_values({members}), ','), '}}')"
+
+
+def json_type(variant: str, verbatim_member: str) -> str:
+    """One of ``text``, ``number``, ``boolean``, ``nested`` and ``null``; by the member's own text if there is one."""
     kinds = "'STRI', 'text', 'BOOL', 'boolean', 'OBJE', 'nested', 'ARRA', 'nested', 'VOID', 'null', 'number'"
-    return f"decode(left(schema_of_variant({variant}), 4), {kinds})"
+    last = f"right({verbatim_member}, 1)"
+    return (
+        f"CASE WHEN {last} IN (']', '}}') THEN 'nested' WHEN {last} BETWEEN '0' AND '9' THEN 'number' "
+        f"ELSE decode(left(schema_of_variant({variant}), 4), {kinds}) END"
+    )

@@ -6,6 +6,7 @@ their size does not depend on the size of the vocabulary.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from math import isfinite
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -61,24 +62,29 @@ class Preprocessor:
 
     @classmethod
     def from_record(cls, spark: SparkSession, record: Mapping) -> "Preprocessor":
-        """Import parameters that were exported elsewhere as one JSON object, with features named by document key.
+        """Import parameters that were exported elsewhere as one JSON object; features may go by their document keys.
 
-        The object has the parallel lists ``num_cols``, ``medians``, ``center`` and ``scale``, the list
-        ``cat_cols``, and for each of those its ``cat_categories`` and the ``infrequent`` ones among them.
+        The object has the parallel lists ``num_cols``, ``medians``, ``center`` and ``scale``, and the list
+        ``cat_cols``. For each of those, by name or by position, ``cat_categories`` lists its values and
+        ``infrequent`` the rare ones among them.
         """
-        column_of = {document_key(name): name for name in CATEGORICAL_FEATURES}
-        numeric = zip(record["num_cols"], record["medians"], record["center"], record["scale"], strict=True)
+        keys = record["cat_cols"]
+        column_of = {key: name for name in CATEGORICAL_FEATURES for key in (name, document_key(name))}
+        listed, rare = (
+            lists if isinstance(lists, Mapping) else dict(zip(keys, lists, strict=True))
+            for lists in (record["cat_categories"], record["infrequent"])
+        )
+        rare = {(key, value) for key, values in rare.items() for value in values or ()}
         entries = (
-            {
-                "feature_no": number,
-                "feature": column_of[key],
-                "category": category,
-                "infrequent": category in (record["infrequent"].get(key) or ()),
-            }
-            for number, key in enumerate(record["cat_cols"])
-            for category in record["cat_categories"][key]
+            {"feature_no": number, "feature": column_of[key], "category": value, "infrequent": (key, value) in rare}
+            for number, key in enumerate(keys)
+            for value in listed[key]
         )
+        numeric = zip(record["num_cols"], record["medians"], record["center"], record["scale"], strict=True)
         scales = tuple(Scale(feature, *map(float, parameters)) for feature, *parameters in numeric)
+        for feature, *parameters in scales:
+            if feature not in NUMERIC_FEATURES or not all(map(isfinite, parameters)) or parameters[-1] <= 0:
+                raise ValueError(f"{feature!r} is no numeric feature with finite parameters and a positive scale")
         return cls(Scaler(scales), Vocabulary.from_entries(spark, entries)[0])
 
     def save(self, folder: Location) -> None:

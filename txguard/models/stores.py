@@ -42,7 +42,7 @@ class ModelNotFound(LookupError):
 class ModelStore:
     """A folder with one subfolder per version.
 
-    Each run of a stage (``training``, ``distillation``) writes a folder of its own, and the version's
+    Each run of a stage, such as ``training``, writes a folder of its own, and the version's
     manifest then points to it. So a failed run changes nothing, and a rerun touches no other version.
     """
 
@@ -75,6 +75,17 @@ class ModelStore:
         """The version's surrogate, preprocessing and thresholds."""
         return ServingModel.load(self.outputs(version, "distillation"))
 
+    def save_record(self, version: str, record: dict) -> None:
+        """Keep the record of a scoring run with the version."""
+        outputs = self.begin(version, "record")
+        (outputs / "metadata.json").create_json(record)
+        self.complete(version, "record", outputs)
+
+    def record(self, version: str) -> dict:
+        """The version's score range, thresholds and counts, as last recorded or else as its training found them."""
+        stage = "record" if "record" in (self._manifest(version).read() or {}) else "training"
+        return (self.outputs(version, stage) / "metadata.json").read_json()
+
     def _manifest(self, version: str) -> Document:
         return Document(self.spark, self._version_folder(version) / "manifest")
 
@@ -126,15 +137,10 @@ class ModelTables:
         return Vocabulary.from_entries(self.spark, entries.to_pylist())
 
     def _nodes(self, version: str, kind: str) -> pa.Table:
-        trees = self._rows("model_trees", version).where(f"model_kind = '{kind}'")
-        flat = (
-            trees.selectExpr("tree_id", "posexplode(nodes) AS (node_no, node)")
-            .selectExpr("tree_id", "node_no", "node.*")
-        )
-        nodes = fetch_bounded(flat, MAX_NODES, "tree nodes")
+        nodes = tree_nodes(self._rows("model_trees", version).where(f"model_kind = '{kind}'"))
         if not nodes.num_rows:
             raise ModelNotFound(f"{self.data_dir} has no {kind} trees of model version {version!r}")
-        return nodes.append_column("tree_no", pc.index_in(nodes["tree_id"], nodes["tree_id"].unique().sort()))
+        return nodes
 
     def _with_forest(self, version: str, kind: str, forest_type: type[AnyForest]) -> tuple[Preprocessor, AnyForest]:
         scaler, (vocabulary, category_slots), nodes = concurrently(
@@ -149,6 +155,13 @@ class ModelTables:
         return Preprocessor(scaler, vocabulary), forest_type(self.spark, nodes.append_column("vector_no", slots))
 
 
+def tree_nodes(trees: DataFrame) -> pa.Table:
+    """One row per node of rows with ``tree_id`` and ``nodes``, with the trees numbered from 0 as ``tree_no``."""
+    flat = trees.selectExpr("tree_id", "posexplode(nodes) AS (node_no, node)").selectExpr("tree_id", "node_no", "node.*")
+    nodes = fetch_bounded(flat, MAX_NODES, "tree nodes")
+    return nodes.append_column("tree_no", pc.index_in(nodes["tree_id"], nodes["tree_id"].unique().sort()))
+
+
 def open_models(spark: SparkSession, path: str | os.PathLike) -> ModelStore | ModelTables:
     """The model versions at ``path``, in whichever of the two forms they are kept."""
     imported = (Location(spark, path) / "model_trees.parquet").exists()

@@ -47,6 +47,11 @@ def clean_slot_name(raw_name: str) -> str:
     return f"translate({raw_name}, {literal(found)}, {literal(replacements)})"
 
 
+def cleaned(raw_name: str) -> str:
+    """The name under which a slot is published."""
+    return raw_name.translate(str.maketrans(_NAME_REPLACEMENTS))
+
+
 def category_values(payments: DataFrame, *keep: str) -> DataFrame:
     """One row per payment and categorical feature: the ``keep`` expressions, ``feature_no`` and ``category``."""
     values = ", ".join(map(category, CATEGORICAL_FEATURES))
@@ -117,8 +122,7 @@ class Vocabulary:
             rows += [{**entry, "slot_no": slots[entry["category"]]} for entry in listed]
 
         table = spark.createDataFrame(pa.table({name: [row.get(name) for row in rows] for name in _FIELDS}), _SCHEMA)
-        names = [name.translate(str.maketrans(_NAME_REPLACEMENTS)) for name in raw_names]
-        return cls(table.coalesce(1), tuple(features)), names
+        return cls(table.coalesce(1), tuple(features)), list(map(cleaned, raw_names))
 
     @classmethod
     def load(cls, folder: Location) -> "Vocabulary":

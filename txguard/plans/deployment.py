@@ -17,7 +17,7 @@ from txguard.models.isolation import IsolationSettings
 from txguard.models.serving import ServingModel
 from txguard.models.stores import ModelNotFound, ModelStore
 from txguard.plans.lookup import build_snapshot, enrich, publish_snapshot
-from txguard.plans.serving import score_documents
+from txguard.plans.serving import answer_with, score_documents
 from txguard.plans.training import distil_version, train
 from txguard.session import concurrently
 from txguard.sources.documents import Loaded
@@ -113,10 +113,18 @@ class Deployment:
         )
         return reduce(DataFrame.union, parts)
 
+    def serve(self, documents: DataFrame) -> DataFrame:
+        """Enrich and score documents through the lookup and the releases as they are published at this moment."""
+        return self.score_documents(enrich(documents, self.lookup.read()))
+
     def score(self, requests: DataFrame) -> Loaded:
-        """Score requests through the lookup and the releases as they are published at this moment."""
+        """:meth:`serve` the usable documents of requests."""
         documents, rejected = load_requests(requests)
-        return Loaded(self.score_documents(enrich(documents, self.lookup.read())), rejected)
+        return Loaded(self.serve(documents), rejected)
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """:meth:`serve` requests, and give each one JSON reply."""
+        return answer_with(requests, self.serve)
 
     def smoke_test(self, model_id: str | None = None, snapshot: DataFrame | None = None) -> SmokeTest:
         """Send one made-up payment through the whole chain, by default with the newest release and the lookup.
@@ -176,6 +184,14 @@ def set_up(
     return smoke_test
 
 
+def go_live(deployment: Deployment, model: ServingModel, effective_from: datetime | None = None) -> SmokeTest:
+    """Publish a model under its id, and release it once it has passed the smoke test."""
+    deployment.publish_model(model)
+    smoke_test = deployment.smoke_test(model.model_id)
+    deployment.release(model.model_id, effective_from)
+    return smoke_test
+
+
 def retrain(
     payments: DataFrame,
     store: ModelStore,

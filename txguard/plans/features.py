@@ -3,20 +3,25 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txguard.functions.scalars import account_key, category, finite, parse_number, replacing
-from txguard.functions.times import DAY, HOUR, MINUTE, period_no
+from txguard.functions.times import DAWN_OF_TIME, DAY, HOUR, MINUTE, period_no
 from txguard.operators.joins import matching
 from txguard.operators.measures import Count, Distinct, Measure, Sum
 from txguard.operators.trailing import with_trailing
 from txguard.schemas import CATEGORICAL_FEATURES, NUMBERS, NUMERIC_FEATURES, PAYLOAD, VELOCITY
 from txguard.sources.catalog import conform
-from txguard.storage.scratch import materialize
+from txguard.storage.scratch import fetch_bounded, materialize
 from txguard.storage.tables import Table
 
 VELOCITY_INPUTS = ("row_id", "event_ts", "source_account", "amount", "device_id", "ip_address", "latitude", "longitude")
 _ROW_FEATURE_INPUTS = (*NUMBERS, *CATEGORICAL_FEATURES, "ip_address", "source_country_code", "destination_country_code")
 
+_CELL = ("account", "event_day")
+_NO_DAY = DAWN_OF_TIME // DAY
+_MAX_DAYS_PER_LOAD = 100_000
+
 
 def or_empty(text: str) -> str:
     """For distinct counts in which missing text is a value like any other."""
@@ -109,10 +114,15 @@ def engineer(payments: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def engineer_with_given_velocity(payments: DataFrame) -> DataFrame:
-    """:func:`engineer` for payments whose velocity was computed elsewhere; whatever is absent or unreadable is 0."""
+    """:func:`engineer` for payments whose velocity was computed elsewhere.
+
+    Whatever is absent or unreadable is 0, and ``n_given`` counts the other values.
+    """
     given = {name: parse_number(f"string({name})") if name in payments.columns else "NULL" for name in VELOCITY}
-    filled = {name: f"coalesce({value}, 0D)" for name, value in given.items()}
-    return with_row_features(payments.selectExpr(*replacing(payments.columns, filled)))
+    parsed = payments.selectExpr(*replacing(payments.columns, given))
+    filled = {name: f"coalesce({name}, 0D)" for name in VELOCITY}
+    n_given = " + ".join(f"int({name} IS NOT NULL)" for name in VELOCITY)
+    return with_row_features(parsed.selectExpr(*replacing(parsed.columns, {**filled, "n_given": n_given})))
 
 
 def model_inputs(features: DataFrame) -> DataFrame:
@@ -130,24 +140,27 @@ def numeric_features_with_values(payments: DataFrame) -> list[str]:
 def update_velocity_table(table: Table, load: DataFrame) -> DataFrame:
     """Add a load of payments to a stored velocity table, and correct the older rows whose windows it enters.
 
-    Only the accounts and days that the load touches are computed again. Payments that the table already
-    has are skipped, so applying a load twice changes nothing. Returns the upserted rows with their
-    ``merge_action``.
+    The table is partitioned by ``event_day``. Only the days that the load touches are read, and of those only
+    its accounts are computed again. Payments that the table already has are skipped, so applying a load twice
+    changes nothing. Returns the upserted rows with their ``merge_action``.
     """
-    load = load.selectExpr(*VELOCITY_INPUTS)
+    stored_columns = (*VELOCITY_INPUTS, "event_day")
+    load = load.selectExpr(*VELOCITY_INPUTS, f"coalesce({period_no('event_ts', DAY)}, {_NO_DAY}L) AS event_day")
     if not table.exists():
-        table.replace(with_velocity(load))
+        table.replace(with_velocity(load).hint("rebalance", "event_day"), partition_by=["event_day"])
         return table.read().selectExpr("row_id", "'inserted' AS merge_action", *VELOCITY)
 
-    cell = [f"{account_key('source_account')} AS account", f"{period_no('event_ts', DAY)} AS day"]
-    stored = table.read().selectExpr(*VELOCITY_INPUTS, *cell)
-    new = materialize(load.join(stored, "row_id", "left_anti").selectExpr("*", *cell), "new-payments")
     # A new row affects its own day and the next, and the windows on its day reach into the day before.
-    touched = new.selectExpr("account", "explode(array(day - 1, day, day + 1)) AS day")
-    nearby = matching(stored, touched, ["account", "day"])
+    around = "explode(sequence(event_day - 1, event_day + 1)) AS event_day"
+    days = fetch_bounded(load.selectExpr(around).distinct(), _MAX_DAYS_PER_LOAD, "days in one load")
+    account = f"{account_key('source_account')} AS account"
+    stored = table.read().where(F.col("event_day").isin(days["event_day"].to_pylist()))
+    new = materialize(load.join(stored.select("row_id"), "row_id", "left_anti").selectExpr("*", account), "new-payments")
+
+    nearby = matching(stored.selectExpr(*stored_columns, account), new.selectExpr("account", around), _CELL)
     both = new.selectExpr("*", "true AS is_new").unionByName(nearby, allowMissingColumns=True)
     both = materialize(both, "nearby-payments")
     measured = with_velocity(both, measures=(*PAYER_VELOCITY, Count("n_new", DAY, "is_new")))
     changes = materialize(measured.where("is_new OR n_new > 0"), "velocity-changes")
-    table.upsert(changes.selectExpr(*VELOCITY_INPUTS, *VELOCITY), ["row_id"])
+    table.upsert(changes.selectExpr(*stored_columns, *VELOCITY).hint("rebalance", "event_day"), ["event_day", "row_id"])
     return changes.selectExpr("row_id", "if(is_new, 'inserted', 'updated') AS merge_action", *VELOCITY)

@@ -1,6 +1,6 @@
 """Scoring a history of payments with an isolation forest, and everything that follows from those scores."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame
 from txguard.functions.scalars import columns, literal, named, stacked
 from txguard.models.bands import HIGH_PERCENTILE, MEDIUM_PERCENTILE, Bands, ScoreRange
 from txguard.models.isolation import AnomalyModel
-from txguard.operators.percentiles import exact_percentiles
+from txguard.operators.percentiles import exact_percentiles, quantile_sketches
 from txguard.plans import calibration
-from txguard.plans.features import as_received
+from txguard.plans.features import as_received, engineer_with_given_velocity
 from txguard.plans.rules import BANK_RULES, Rule, with_rule_hits
 from txguard.session import concurrently
 from txguard.storage.scratch import materialize
 
+VERDICT = ("outlier_score", "rule_hit", "is_anomaly", "band")
 REPORT_COLUMNS = ("transfer_id", "amount", "channel", "source_bic", "destination_bic", "device_id")
 
 _THRESHOLDS = {"threshold_medium": MEDIUM_PERCENTILE, "threshold_p95": 95, "threshold_high": HIGH_PERCENTILE}
-_SKETCH_ACCURACY = 5000
 
 
 class ScoredHistory:
@@ -68,10 +68,8 @@ class ScoredHistory:
         """The three percentiles from a sketch, each with the exact number of rows it would flag."""
         percents = list(_THRESHOLDS.values())
         fractions = ", ".join(literal(percent / 100) for percent in percents)
-        sketch = f"percentile_approx(outlier_score, array({fractions}), {_SKETCH_ACCURACY})"
-        # One sketch per core rather than per input split keeps the final merge small.
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        cuts = self.rows.coalesce(cores).selectExpr(sketch).first()[0] or [None] * len(percents)
+        estimates = f"if(n_0 > 0, kll_sketch_get_quantile_double(sketch_0, array({fractions})), NULL)"
+        cuts = quantile_sketches(self.rows, ["outlier_score"]).selectExpr(estimates).first()[0] or [None] * len(percents)
         cuts = {percent: f"double({literal(cut)})" for percent, cut in zip(percents, cuts)}
         flagged = {f"flagged_{percent}": f"count_if(outlier_score >= {cut})" for percent, cut in cuts.items()}
         per_percent = [
@@ -124,3 +122,18 @@ class ScoredHistory:
             "bands": self.bands.ranges(),
             "rules": [rule._asdict() for rule in self.rules],
         }
+
+
+def score_given_velocity(
+    payments: DataFrame, model: AnomalyModel, record: Mapping, rules: Sequence[Rule] = BANK_RULES
+) -> DataFrame:
+    """Judge payments that bring their own velocity, by the forest itself and with training's defaults.
+
+    The score range and thresholds come from a run's saved ``record``, so this needs no history and no shuffle.
+    Adds ``n_given``, ``raw_score`` and the ``VERDICT`` to the payments, whose missing velocity becomes 0.
+    """
+    payments = payments.drop("n_given", "raw_score", *VERDICT)
+    raw = model.with_raw_score(with_rule_hits(engineer_with_given_velocity(payments), rules))
+    scored = raw.selectExpr("*", f"{ScoreRange(record['raw_min'], record['raw_max']).normalised()} AS outlier_score")
+    banded = Bands.from_record(record).assign(scored)
+    return banded.selectExpr(*as_received([*payments.columns, "n_given", "raw_score", *VERDICT]))

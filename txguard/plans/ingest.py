@@ -14,10 +14,10 @@ from txguard.schemas import NUMBERS, PAYLOAD
 from txguard.session import concurrently, derived_session
 from txguard.sources.catalog import conform
 from txguard.sources.csv_lines import load_csv_lines, read_csv_lines
-from txguard.sources.documents import Loaded, read_fields
-from txguard.sources.pages import page_documents
+from txguard.sources.documents import Loaded
+from txguard.sources.pages import load_pages
 from txguard.storage.files import Location
-from txguard.storage.scratch import materialize
+from txguard.storage.scratch import fetch_bounded, materialize
 from txguard.storage.tables import Table, publish
 
 log = logging.getLogger(__name__)
@@ -25,8 +25,8 @@ log = logging.getLogger(__name__)
 PAYMENT = ("event_ts", *PAYLOAD)
 HAS_ID = "coalesce(transfer_id <> '', false)"
 
-_MAX_CSV_COLUMNS = 1000
-_OVERFLOW_COLUMN = "(other keys)"
+# More keys than this mean that values have been used as keys, and no table could show them.
+_MAX_CSV_COLUMNS = 20_000
 
 
 def land(loaded: Loaded, output: str | os.PathLike) -> DataFrame:
@@ -39,8 +39,7 @@ def land(loaded: Loaded, output: str | os.PathLike) -> DataFrame:
 def read_payments(spark: SparkSession, path: str | os.PathLike, file_format: str = "parquet") -> DataFrame:
     """Payments with a ``row_id``, from CSV extracts, from Parquet files or from a table published by this package."""
     if file_format == "csv":
-        payments, rejected = load_csv_lines(read_csv_lines(spark, path))
-        payments = materialize(payments, "payments")
+        payments, rejected = load_csv_lines(read_csv_lines(spark, path), stored=True)
         if n_broken := rejected.count():
             log.warning("%d broken lines in %s were skipped; load-csv sets them aside", n_broken, path)
     else:
@@ -69,13 +68,9 @@ def extract(pages: DataFrame, output: str | os.PathLike) -> DataFrame:
     """
     spark = pages.sparkSession
     folder = Location(spark, output)
-    documents, rejected = page_documents(pages)
-    whole = ("to_json(document) AS json", f"{variants.members_as_text('document')} AS fields")
-    parsed, rejected = concurrently(
-        spark,
-        lambda: materialize(read_fields(documents, ("page_id", "hit_no"), PAYMENT, whole), "documents"),
-        lambda: materialize(rejected, "rejected-pages"),
-    )
+    as_sent = variants.verbatim_json(variants.verbatim_members("document"))
+    whole = (f"coalesce({as_sent}, to_json(document)) AS json", f"{variants.members_as_text('document')} AS fields")
+    parsed, rejected = load_pages(pages, stored=True, extra=whole)
     for reason, count in rejected.groupBy("reason").count().collect():
         log.warning("skipped %d pages or hits: %s", count, reason)
     payments = parsed.drop("json", "fields")
@@ -92,14 +87,14 @@ def extract(pages: DataFrame, output: str | os.PathLike) -> DataFrame:
 
 
 def _write_csv(documents: DataFrame, output: Location) -> None:
-    """One column per key. Should there be too many, the rarest share one last column as a JSON object."""
-    counted = documents.selectExpr("explode(map_keys(fields)) AS key").groupBy("key").count()
-    found = [row.key for row in counted.orderBy(["count", "key"], ascending=[False, True]).take(_MAX_CSV_COLUMNS + 1)]
-    keys = sorted(found[:_MAX_CSV_COLUMNS])
+    """One column per key of any document. If no document has a key, each is a line with one nameless empty field."""
+    found = documents.selectExpr("explode(map_keys(fields)) AS key").where(f"key <> '{variants.VERBATIM_KEY}'")
+    keys = sorted(fetch_bounded(found.distinct(), _MAX_CSV_COLUMNS, "different keys")["key"].to_pylist())
+    if not keys:
+        blank = documents.selectExpr("'' AS value").toDF("")
+        Table(documents.sparkSession, output).replace(blank, "csv", options={"emptyValue": '""'})
+        return
     values = [f"fields[{literal(key)}]" for key in keys]
-    if len(found) > len(keys):
-        values.append(f"to_json(map_filter(fields, (key, value) -> key NOT IN ({', '.join(map(literal, keys))})))")
-        keys.append(_OVERFLOW_COLUMN)
 
     # Keys may differ only in case, which the writer accepts only in a case-sensitive session.
     session = derived_session(documents.sparkSession, {"spark.sql.caseSensitive": "true"})

@@ -24,6 +24,7 @@ from txguard.functions.times import (
     to_micros,
     utc_date,
 )
+from txguard.operators.joins import matching
 from txguard.operators.measures import Count, Distinct, Sum
 from txguard.operators.past_snapshots import snapshots_over_time
 from txguard.operators.snapshots import snapshot_at, window_start
@@ -108,13 +109,11 @@ def refresh_changed_accounts(table: Table, payments: DataFrame, as_of: datetime)
     processed = table.notes().get("processed_until")
     since = to_micros(datetime.fromisoformat(processed)) if processed else window_start(now, DAY)
     until = max(since, now - ARRIVAL_ALLOWANCE)
-    is_change = f"if(event_ts >= {timestamp(since)} AND event_ts < {timestamp(until)}, 1, NULL)"
-    fresh = snapshot_at(
-        payments, "source_account", "event_ts", as_of, (*LOOKUP_VELOCITY, Count("n_changes", DAY, is_change))
-    )
+    changed = payments.where(f"event_ts >= {timestamp(since)} AND event_ts < {timestamp(until)}")
+    fresh = build_snapshot(matching(payments, changed, ["source_account"]), as_of)
 
     before = table.read()
-    refreshed = fresh.where("n_changes > 0").selectExpr("*", "as_of AS refreshed_at").selectExpr(*before.columns)
+    refreshed = fresh.selectExpr("*", "as_of AS refreshed_at").selectExpr(*before.columns)
     changes = materialize(refreshed, "changed-accounts")
     table.upsert(changes, ["source_account"], **_progress(as_of, until))
     known = before.selectExpr("source_account", "'updated' AS merge_action")
@@ -143,11 +142,18 @@ def enrich(documents: DataFrame, snapshot: DataFrame) -> DataFrame:
 def enrich_as_of_arrival(documents: DataFrame, payments: DataFrame) -> DataFrame:
     """:func:`enrich` from the snapshot of the minute ``as_of`` in which each document was received.
 
-    Only the payments that an account's requests can see are replayed. ``documents`` is read several
-    times, so it should be a written table.
+    ``documents`` is read several times, so it should be a written table.
     """
     timed = documents.selectExpr("*", f"{period_start('received_at', MINUTE)} AS as_of")
-    spans = timed.groupBy(*columns({"account": "source_account"})).agg(
+    return _prefer_lookup(timed, snapshots_at_minutes(payments, timed), ["source_account", "as_of"])
+
+
+def snapshots_at_minutes(payments: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The snapshot row, if there was one, of each ``source_account`` at a whole minute ``as_of`` in ``wanted``.
+
+    Only the payments that these refreshes can see are replayed.
+    """
+    spans = wanted.groupBy(*columns({"account": "source_account"})).agg(
         *columns({"first_asked": "unix_micros(min(as_of))", "last_asked": "max(as_of)"})
     )
     is_visible = (
@@ -155,7 +161,7 @@ def enrich_as_of_arrival(documents: DataFrame, payments: DataFrame) -> DataFrame
     )
     visible = payments.join(materialize(spans, "request-spans"), F.expr(is_visible), "left_semi")
     visible = materialize(visible.selectExpr(*LOOKUP_INPUTS), "visible-payments")
-    return _prefer_lookup(timed, _past_snapshots(visible, timed).where("matched"), ["source_account", "as_of"])
+    return _past_snapshots(visible, wanted).where("matched").drop("matched")
 
 
 def audit_staleness(published: DataFrame, payments: DataFrame, as_of: datetime) -> DataFrame:

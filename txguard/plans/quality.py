@@ -15,9 +15,11 @@ _JSON_TYPES = ("text", "number", "boolean", "nested", "null")
 def field_types(documents: DataFrame) -> DataFrame:
     """Per top-level key of any variant ``document``: how many documents have it in each JSON type, or not at all."""
     counts = {f"n_{kind}": f"count_if(kind = '{kind}')" for kind in _JSON_TYPES}
+    members = f"posexplode_outer({variants.members('document')}) AS (position, field_name, value)"
     per_key = (
-        documents.selectExpr(f"posexplode_outer({variants.members('document')}) AS (position, field_name, value)")
-        .selectExpr("field_name", "position", f"{variants.json_type('value')} AS kind")
+        documents.selectExpr("*", f"{variants.verbatim_members('document')} AS verbatim")
+        .selectExpr("verbatim", members)
+        .selectExpr("field_name", "position", f"{variants.json_type('value', 'verbatim[field_name]')} AS kind")
         .groupBy("field_name")
         .agg(*columns({**counts, "n_first": "count_if(coalesce(position, 0) = 0)"}))
     )
@@ -25,7 +27,7 @@ def field_types(documents: DataFrame) -> DataFrame:
     # Every document has exactly one first row, even an empty one, so they need not be parsed again to count them.
     n_documents = per_key.selectExpr("coalesce(sum(n_first), 0)").first()[0]
     absent = f"{n_documents}L - ({' + '.join(counts)}) AS n_absent"
-    return per_key.where("field_name IS NOT NULL").selectExpr("field_name", *counts, absent)
+    return per_key.where(f"field_name <> '{variants.VERBATIM_KEY}'").selectExpr("field_name", *counts, absent)
 
 
 def daily_field_quality(payments: DataFrame) -> DataFrame:

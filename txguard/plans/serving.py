@@ -1,12 +1,13 @@
 """The serving chain: look up velocity, prepare features, apply the surrogate, assign a band and answer."""
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txguard.functions import variants
-from txguard.functions.scalars import columns, evaluated_once, literal, replacing
+from txguard.functions.scalars import columns, evaluated_once, literal, named, replacing
 from txguard.models.preprocessing import VECTOR, Preprocessor
 from txguard.models.serving import OUTCOME, ServingModel
 from txguard.plans.features import as_received, with_row_features
@@ -37,15 +38,15 @@ def score_documents(enriched: DataFrame, model: ServingModel) -> DataFrame:
     return model.decide(encode_documents(enriched, model.preprocessor)).drop(*VECTOR)
 
 
-def score_requests(requests: DataFrame, snapshot: DataFrame, model: ServingModel) -> Loaded:
+def score_requests(requests: DataFrame, snapshot: DataFrame, model: ServingModel, stored: bool = False) -> Loaded:
     """Score every usable document of the requests against a velocity snapshot."""
-    documents, rejected = load_requests(requests)
+    documents, rejected = load_requests(requests, stored)
     return Loaded(score_documents(enrich(documents, snapshot), model), rejected)
 
 
 def score_batch(requests: DataFrame, snapshot: DataFrame, model: ServingModel, output: str | os.PathLike) -> DataFrame:
     """Publish the scored documents as ``rows``, and unusable requests and elements as ``rejected``."""
-    scored, rejected = score_requests(requests, snapshot, model)
+    scored, rejected = score_requests(requests, snapshot, model, stored=True)
     return land(Loaded(scored.selectExpr(*SCORED_DOCUMENT), rejected), output)
 
 
@@ -61,24 +62,30 @@ def explain_anomalies(enriched: DataFrame, model: ServingModel, limit: int = 3)
 
 
 def answer(requests: DataFrame, snapshot: DataFrame, model: ServingModel) -> DataFrame:
-    """One JSON ``reply`` per request, with one entry per element in order.
+    """:func:`answer_with` one snapshot and one model."""
+    return answer_with(requests, lambda documents: score_documents(enrich(documents, snapshot), model))
+
+
+def answer_with(requests: DataFrame, serve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One JSON ``reply`` per request, with one entry per element in order; ``serve`` enriches and scores.
 
     An entry is the document with all its keys, its velocity and the outcome under ``ml``, or an error for
     an element that is no document. A request without elements is answered with status 400. A reply only
     gathers what arrived in one row, so no group can outgrow a task.
     """
-    elements = typed_documents(request_elements(requests), ["reason", f"{variants.members('document')} AS members"])
-    entries = _entries(score_documents(enrich(elements, snapshot), model))
+    whole = {"members": variants.members("document"), "verbatim": variants.verbatim_members("document")}
+    entries = _entries(serve(typed_documents(request_elements(requests), ["reason", *named(whole)])))
     gathered = {
         "entries": "sort_array(collect_list(if(doc_no >= 0, struct(doc_no, band, json), NULL)))",
         "reason": "coalesce(first(reason), 'empty_list')",
     }
     listed = """concat('{"docs":[', array_join(entries.json, ','), ']}')"""
     return (
-        entries.groupBy("request_id")
+        entries.groupBy("request_id", "received_at")
         .agg(*columns(gathered))
         .selectExpr(
             "request_id",
+            "received_at",
             "if(size(entries) > 0, 200, 400) AS http_status",
             "size(entries) AS n_docs",
             "entries.band AS bands",
@@ -91,14 +98,16 @@ def _entries(scored: DataFrame) -> DataFrame:
     """Each element's ``band`` and ``json``: its own ``members``, spliced together with those that scoring sets."""
     is_replaced = " OR ".join(["key = 'ml'", *(f"(key = '{name}' AND {name} IS NOT NULL)" for name in VELOCITY)])
     added = f"struct({', '.join(VELOCITY)}, struct({', '.join(OUTCOME)}) AS ml)"
+    verbatim, parsed = (f"map_filter({each}, (key, value) -> NOT ({is_replaced}))" for each in ("verbatim", "members"))
     halves = scored.selectExpr(
         "*",
-        f"to_json(map_filter(members, (key, value) -> NOT ({is_replaced}))) AS own",
+        f"coalesce({variants.verbatim_json(verbatim)}, to_json({parsed})) AS own",
         f"to_json({added}, map('ignoreNullFields', 'true')) AS added",
     )
     spliced = "if(own = '{}', added, concat(left(own, length(own) - 1), ',', substring(added, 2)))"
     return halves.selectExpr(
         *DOCUMENT_KEY,
+        "received_at",
         "reason",
         "if(own IS NULL, 'ERROR', band) AS band",
         f"if(own IS NULL, {_error(literal('not_object'))}, {spliced}) AS json",

@@ -17,15 +17,13 @@ from txguard.models.stores import ModelStore
 from txguard.models.surrogate import SurrogateForest
 from txguard.plans.evaluation import FIT_FIGURES
 from txguard.plans.features import engineer
-from txguard.plans.history import ScoredHistory
+from txguard.plans.history import VERDICT, ScoredHistory
 from txguard.plans.rules import BANK_RULES, Rule
 from txguard.session import concurrently
 from txguard.storage.scratch import scratch_scope, write_and_read
 
 log = logging.getLogger(__name__)
 
-_VERDICT = ("outlier_score", "rule_hit", "is_anomaly", "band")
-
 
 class Training(NamedTuple):
     """The new model, every input row with its verdict, the run's record and its highest scores."""
@@ -58,7 +56,7 @@ def train(
     ``strangest.json`` together, and only if all of them could be written.
     """
     outputs = store.begin(version, "training")
-    payments = payments.drop(*_VERDICT)
+    payments = payments.drop(*VERDICT)
     features = write_and_read(engineer(payments, payments.columns), outputs / "features")
     model = AnomalyModel.fit(features, version, outputs, settings)
     history = ScoredHistory.of(features, model, payments.columns, rules)
@@ -84,7 +82,7 @@ def rescore(
 ) -> DataFrame:
     """Score a history with an existing forest, and make that the version's ``rescoring`` table."""
     outputs = store.begin(model.version, "rescoring")
-    payments = payments.drop(*_VERDICT)
+    payments = payments.drop(*VERDICT)
     history = ScoredHistory.of(engineer(payments, payments.columns), model, payments.columns, rules)
     scored = write_and_read(_with_verdict(history, payments.columns), outputs)
     store.complete(model.version, "rescoring", outputs)
@@ -137,4 +135,4 @@ def distil_version(store: ModelStore, version: str, settings: SurrogateSettings
 
 
 def _with_verdict(history: ScoredHistory, input_columns: Sequence[str]) -> DataFrame:
-    return history.banded().selectExpr(*map(quoted, input_columns), *_VERDICT)
+    return history.banded().selectExpr(*map(quoted, input_columns), *VERDICT)

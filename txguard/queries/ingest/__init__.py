@@ -18,7 +18,8 @@ def extract_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_transfers_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per sound line of the CSV extracts, whatever each file's header."""
-    return ingest.land(load_csv_lines(read_table(spark, data_dir, "csv_lines")), new_folder(spark, "csv-payments"))
+    loaded = load_csv_lines(read_table(spark, data_dir, "csv_lines"), stored=True)
+    return ingest.land(loaded, new_folder(spark, "csv-payments"))
 
 
 def unwrap_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,8 @@ def unwrap_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per result in the logged scoring replies, error entries included."""
-    return ingest.land(load_replies(read_table(spark, data_dir, "backend_replies")), new_folder(spark, "replies"))
+    loaded = load_replies(read_table(spark, data_dir, "backend_replies"), stored=True)
+    return ingest.land(loaded, new_folder(spark, "replies"))
 
 
 def rejected_inputs(spark: SparkSession, data_dir: str) -> DataFrame:

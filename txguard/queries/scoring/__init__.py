@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txguard.models.isolation import AnomalyModel
 from txguard.models.stores import ModelStore, ModelTables
-from txguard.plans import evaluation, training
+from txguard.plans import audit, evaluation, training
 from txguard.plans.features import engineer
-from txguard.plans.history import REPORT_COLUMNS, ScoredHistory
-from txguard.schemas import ddl
+from txguard.plans.history import REPORT_COLUMNS, ScoredHistory, score_given_velocity
+from txguard.plans.serving import DOCUMENT_KEY
+from txguard.schemas import DERIVED, PAYLOAD, VELOCITY, ddl
 from txguard.session import concurrently
 from txguard.sources.catalog import read_table
+from txguard.sources.requests import load_requests
 from txguard.storage.scratch import new_folder
+from txguard.storage.tables import publish
 
 _METADATA_FIELDS = {
     "model_id": "string",
@@ -48,10 +51,30 @@ def rescore_history(spark: SparkSession, data_dir: str, version: str = "v3") ->
 def run_metadata(spark: SparkSession, data_dir: str, version: str = "v3") -> DataFrame:
     """The record of a scoring run, also written as JSON: thresholds, flagged counts, raw range and calibration."""
     record = _history(spark, data_dir, version).metadata()
-    (new_folder(spark, "run") / "metadata.json").create_json(record)
+    ModelStore(spark, new_folder(spark, "models")).save_record(version, record)
     return spark.createDataFrame(pa.table({name: [record[name]] for name in _METADATA_FIELDS}), ddl(_METADATA_FIELDS))
 
 
+def export_run_csv(spark: SparkSession, data_dir: str, version: str = "v3") -> DataFrame:
+    """Every payment's verdict and engineered features, as read back from the two CSV outputs for auditors."""
+    model = ModelTables(spark, data_dir).anomaly_model(version)
+    payments = read_table(spark, data_dir, "transfers").drop("indexed_at")
+    scored, features = audit.export_run(payments, model, ModelStore(spark, new_folder(spark, "models")))
+    both = scored.read().join(features.read().select("row_id", *DERIVED, *VELOCITY), "row_id")
+    return both.select("row_id", "event_ts", *PAYLOAD, *DERIVED, *VELOCITY, "outlier_score", "rule_hit", "band")
+
+
+def score_with_given_velocity(spark: SparkSession, data_dir: str, version: str = "v3") -> DataFrame:
+    """Each request document, scored by the forest on the velocity it brings, under the history's saved record."""
+    features, model = _features_and_models(spark, data_dir, version)
+    store = ModelStore(spark, new_folder(spark, "models"))
+    store.save_record(version, ScoredHistory.of(features, model).metadata())
+    documents = load_requests(read_table(spark, data_dir, "score_requests")).rows
+    scored = score_given_velocity(documents, model, store.record(version))
+    verdicts = scored.select(*DOCUMENT_KEY, "transfer_id", "n_given", "raw_score", "outlier_score", "band", "rule_hit")
+    return publish(verdicts, new_folder(spark, "scored"))
+
+
 def score_thresholds_approx(spark: SparkSession, data_dir: str, version: str = "v3") -> DataFrame:
     """The band thresholds estimated in bounded memory, and exactly how many payments each would flag."""
     return _history(spark, data_dir, version).estimated_thresholds()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txguard.models.serving import OUTCOME, ServingModel
 from txguard.models.stores import ModelTables
-from txguard.plans import lookup, monitoring, serving
+from txguard.plans import audit, lookup, monitoring, serving
 from txguard.plans.deployment import Deployment, set_up
 from txguard.plans.serving import DOCUMENT_KEY
 from txguard.queries.dates import AS_OF
@@ -47,7 +47,8 @@ def score_request_batch(spark: SparkSession, data_dir: str, version: str = "v3")
 
 def answer_requests(spark: SparkSession, data_dir: str, version: str = "v3") -> DataFrame:
     """The written JSON reply to every scoring call."""
-    return publish(serving.answer(*_inputs(spark, data_dir, version)), new_folder(spark, "replies"))
+    replies = publish(serving.answer(*_inputs(spark, data_dir, version)), new_folder(spark, "replies"))
+    return replies.drop("received_at")
 
 
 def deploy_scoring(spark: SparkSession, data_dir: str, version: str = "v3", as_of: datetime = AS_OF) -> DataFrame:
@@ -76,6 +77,12 @@ def stale_lookup_impact(spark: SparkSession, data_dir: str, version: str = "v3")
     return monitoring.lookup_staleness_impact(load_requests(requests).rows, snapshot, payments, model)
 
 
+def reconcile_scored_payments(spark: SparkSession, data_dir: str, version: str = "v3") -> DataFrame:
+    """Which payments were never scored, never indexed, or indexed with another amount or account than was scored."""
+    scored = serving.score_requests(*_inputs(spark, data_dir, version)).rows
+    return audit.reconcile(read_table(spark, data_dir, "transfers"), scored)
+
+
 def reband_logged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fresh thresholds from each model's logged scores, and how its past decisions would move under them."""
     return monitoring.reband(load_replies(read_table(spark, data_dir, "backend_replies")).rows)

@@ -5,23 +5,23 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txguard.functions.times import DAY
+from txguard.functions.times import END_OF_TIME, to_micros
 from txguard.models.serving import OUTCOME
 from txguard.models.stores import ModelTables
 from txguard.plans.deployment import Deployment
 from txguard.plans.lookup import flatten_snapshot
 from txguard.plans.serving import DOCUMENT_KEY
-from txguard.queries.dates import AS_OF, ROLLOVER
+from txguard.queries.dates import AS_OF, LAST_CYCLE, ROLLOVER
 from txguard.schemas import VELOCITY
 from txguard.session import concurrently
 from txguard.sources.catalog import read_table
 from txguard.storage.scratch import new_folder
 from txguard.streaming.ingest import PageFollower
-from txguard.streaming.lookup import LookupRefresher
+from txguard.streaming.lookup import ChangedAccountRefresher, LookupRefresher
 from txguard.streaming.monitors import DelayMonitor, ReplyMonitor
-from txguard.streaming.replay import Replay, run_to_end
-from txguard.streaming.retraining import Retrainer, RetrainingScorer
-from txguard.streaming.scoring import LiveScorer, RequestScorer, ScorerOnOneClock
+from txguard.streaming.replay import Replay, replaying, run_to_end
+from txguard.streaming.retraining import Retrainer, RetrainingScorer, Schedule
+from txguard.streaming.scoring import LiveScorer, RequestAnswerer, RequestScorer, ScorerOnOneClock
 from txguard.streaming.velocity import RuleAlerts, VelocityStream
 
 _ARRIVAL_COLUMNS = {
@@ -43,7 +43,16 @@ def stream_velocity_snapshot(spark: SparkSession, data_dir: str, as_of: datetime
     """The lookup as the payment stream keeps it, after a last refresh at ``as_of``."""
     job = LookupRefresher(Deployment(spark, new_folder(spark, "deployment")), stop_at=as_of)
     run_to_end(job, _replay(spark, data_dir, "transfers", job.inputs))
-    job.refresh(as_of)
+    job.finish()
+    return job.lookup.read()
+
+
+def stream_snapshot_changed_accounts(spark: SparkSession, data_dir: str, last_cycle: datetime = LAST_CYCLE) -> DataFrame:
+    """A copy of the stored snapshot in which, minute by minute, only the accounts that paid have been refreshed."""
+    deployment = Deployment(spark, new_folder(spark, "deployment"))
+    job = ChangedAccountRefresher(deployment, last_cycle, read_table(spark, data_dir, "stored_snapshot"))
+    run_to_end(job, _replay(spark, data_dir, "transfers", job.inputs))
+    job.finish()
     return job.lookup.read()
 
 
@@ -51,7 +60,8 @@ def stream_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The velocity of every payment that arrived within 30 seconds, with the meaning it has in training."""
     job = VelocityStream(spark, new_folder(spark, "velocity-stream"))
     run_to_end(job, _replay(spark, data_dir, "transfers", job.inputs))
-    return job.features.read().union(job.waiting())
+    job.finish()
+    return job.features.read()
 
 
 def stream_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,58 +87,82 @@ def stream_reply_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_requests(spark: SparkSession, data_dir: str, version: str = "v3") -> DataFrame:
     """Every request document, scored once as it comes, against the stored snapshot."""
-    return _score_stream(spark, data_dir, {version: None})
+    deployment, requests = _deployment_and_requests(spark, data_dir, version)
+    job = RequestScorer(deployment, new_folder(spark, "request-scorer"))
+    run_to_end(job, requests)
+    return job.scored.read()
+
+
+def stream_answer_requests(spark: SparkSession, data_dir: str, version: str = "v3") -> DataFrame:
+    """The JSON reply to every scoring call, failed ones included, given once as the calls come."""
+    deployment, requests = _deployment_and_requests(spark, data_dir, version)
+    job = RequestAnswerer(deployment, new_folder(spark, "request-answerer"))
+    run_to_end(job, requests)
+    return job.replies.read()
 
 
 def stream_model_rollover(
     spark: SparkSession, data_dir: str, old: str = "v2", new: str = "v3", switch_at: datetime = ROLLOVER
 ) -> DataFrame:
-    """The request stream, scored by the old version up to the switch and by the new one from then on."""
-    scored = _score_stream(spark, data_dir, {old: None, new: switch_at})
-    return scored.selectExpr(*DOCUMENT_KEY, "transfer_id", *OUTCOME)
+    """The request stream, scored by the old version until the new one is released into the running job."""
+    deployment, requests = _deployment_and_requests(spark, data_dir, old, [to_micros(switch_at)])
+    job = RequestScorer(deployment, new_folder(spark, "request-scorer"))
+    with replaying(job, requests) as play_until:
+        play_until(to_micros(switch_at))
+        _release(deployment, data_dir, new, switch_at)
+        play_until(END_OF_TIME)
+    return job.scored.read().selectExpr(*DOCUMENT_KEY, "transfer_id", *OUTCOME)
 
 
 def stream_live_scoring(spark: SparkSession, data_dir: str, version: str = "v3") -> DataFrame:
     """The request stream, scored against the lookup that the payment stream feeds minute by minute."""
     job = LiveScorer(spark, new_folder(spark, "live-scorer"), ModelTables(spark, data_dir).serving_model(version))
-    scored = _run_on_both_streams(job, data_dir)
-    return scored.selectExpr(*DOCUMENT_KEY, "source_account", "as_of", "matched", *VELOCITY, *OUTCOME)
+    _run_on_both_streams(job, data_dir)
+    job.finish()
+    return job.scored.read().selectExpr(*DOCUMENT_KEY, "source_account", "as_of", "matched", *VELOCITY, *OUTCOME)
 
 
-def stream_scheduled_retraining(spark: SparkSession, data_dir: str, period: int = 5 * DAY) -> DataFrame:
-    """The request stream, scored by the newest of the releases that are trained from the payment stream."""
-    retrainer = Retrainer(Deployment(spark, new_folder(spark, "deployment")), new_folder(spark, "retrainer"), period)
-    scored = _run_on_both_streams(RetrainingScorer(retrainer, new_folder(spark, "retraining-scorer")), data_dir)
-    return scored.selectExpr(*DOCUMENT_KEY, "received_at", "transfer_id", "matched", *OUTCOME)
+def stream_scheduled_retraining(spark: SparkSession, data_dir: str, schedule: Schedule = Schedule()) -> DataFrame:
+    """The request stream, scored by the newest of the releases that a second stream trains from the payments."""
+    retrainer = Retrainer(Deployment(spark, new_folder(spark, "deployment")), new_folder(spark, "retrainer"), schedule)
+    scorer = RetrainingScorer(retrainer, new_folder(spark, "retraining-scorer"))
+    concurrently(
+        spark,
+        lambda: run_to_end(retrainer, _replay(spark, data_dir, "transfers")),
+        lambda: _run_on_both_streams(scorer, data_dir),
+    )
+    scorer.finish()
+    return scorer.scored.read().selectExpr(*DOCUMENT_KEY, "received_at", "transfer_id", "matched", *VELOCITY, *OUTCOME)
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str, inputs: Sequence[str] = ("*",)) -> Replay:
-    return Replay(read_table(spark, data_dir, table).selectExpr(*inputs), _ARRIVAL_COLUMNS[table])
+def _replay(
+    spark: SparkSession, data_dir: str, table: str, inputs: Sequence[str] = ("*",), cuts: Sequence[int] | None = None
+) -> Replay:
+    return Replay(read_table(spark, data_dir, table).selectExpr(*inputs), _ARRIVAL_COLUMNS[table], cuts)
 
 
-def _score_stream(spark: SparkSession, data_dir: str, releases: dict[str, datetime | None]) -> DataFrame:
-    deployment = Deployment(spark, new_folder(spark, "deployment"))
+def _release(deployment: Deployment, data_dir: str, version: str, effective_from: datetime | None = None) -> None:
+    deployment.publish_model(ModelTables(deployment.spark, data_dir).serving_model(version))
+    deployment.release(version, effective_from)
 
-    def release_models() -> None:
-        for version, effective_from in releases.items():
-            deployment.publish_model(ModelTables(spark, data_dir).serving_model(version))
-            deployment.release(version, effective_from)
 
+def _deployment_and_requests(
+    spark: SparkSession, data_dir: str, version: str, cuts: Sequence[int] | None = None
+) -> tuple[Deployment, Replay]:
+    """A deployment of the stored snapshot and a stored version, and the requests to be played to it."""
+    deployment = Deployment(spark, new_folder(spark, "deployment"))
     requests, *_ = concurrently(
         spark,
-        lambda: _replay(spark, data_dir, "score_requests"),
+        lambda: _replay(spark, data_dir, "score_requests", cuts=cuts),
         lambda: deployment.lookup.replace(flatten_snapshot(read_table(spark, data_dir, "stored_snapshot"))),
-        release_models,
+        lambda: _release(deployment, data_dir, version),
     )
-    job = RequestScorer(deployment, new_folder(spark, "request-scorer"))
-    run_to_end(job, requests)
-    return job.scored.read()
+    return deployment, requests
 
 
-def _run_on_both_streams(job: ScorerOnOneClock, data_dir: str) -> DataFrame:
+def _run_on_both_streams(job: ScorerOnOneClock, data_dir: str) -> None:
     spark = job.spark
     replays = (
         lambda: _replay(spark, data_dir, "transfers", job.inputs), lambda: _replay(spark, data_dir, "score_requests")
     )
     run_to_end(job, *concurrently(spark, *replays))
-    return job.scored.read().union(job.waiting())

@@ -20,7 +20,7 @@ _QUOTED = '"(?:[^"]++|"")*+"'
 _FIELD_AND_COMMA = rf'\G((?:{_QUOTED}|(?!"))[^,]*+),'
 
 
-def load_csv_lines(lines: DataFrame) -> Loaded:
+def load_csv_lines(lines: DataFrame, stored: bool = False) -> Loaded:
     """Type the ``line_id, file_name, line_text`` rows by their file's header, which is its first line.
 
     A line is rejected if it is empty, leaves a quote open or has another number of fields than the
@@ -33,16 +33,18 @@ def load_csv_lines(lines: DataFrame) -> Loaded:
     )
     sound = f"coalesce({_is_complete('line_text', '_fields')} AND size(_fields) = _n_fields, false)"
     texts = {name: f"get(_fields, _positions[{number}])" for number, name in enumerate(_COLUMNS)}
-    rows = (
-        with_header.where(sound)
-        .selectExpr("line_id", "file_name", *(f"{text} AS {name}" for name, text in texts.items()))
-        .selectExpr("line_id", "file_name", *(f"{_unquoted(name)} AS {name}" for name in _COLUMNS))
-        .selectExpr("line_id", "file_name", *typed_fields(_COLUMNS, str))
+    tag = ("line_id", "file_name", "is_sound")
+    tagged = (
+        with_header.selectExpr("*", f"{sound} AS is_sound", *(f"{text} AS {name}" for name, text in texts.items()))
+        .selectExpr(*tag, "line_text", *(f"{_unquoted(name)} AS {name}" for name in _COLUMNS))
+        .selectExpr(*tag, "if(is_sound, NULL, line_text) AS raw_text", *typed_fields(_COLUMNS, str))
     )
-    rejected = with_header.where(f"NOT {sound}").selectExpr(
-        "line_id AS source_id", "-1 AS element_no", "'bad_line' AS reason", "line_text AS raw_text", "file_name"
+    if stored:
+        tagged = materialize(tagged, "parsed")
+    rejected = tagged.where("NOT is_sound").selectExpr(
+        "line_id AS source_id", "-1 AS element_no", "'bad_line' AS reason", "raw_text", "file_name"
     )
-    return Loaded(rows, rejected)
+    return Loaded(tagged.where("is_sound").drop("is_sound", "raw_text"), rejected)
 
 
 def read_csv_lines(spark: SparkSession, path: str | os.PathLike) -> DataFrame:

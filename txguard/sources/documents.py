@@ -3,34 +3,53 @@
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from txguard.functions import variants
-from txguard.functions.scalars import named, parse_number, quoted
+from txguard.functions.scalars import named, parse_number, quoted, replacing
 from txguard.functions.times import parse_timestamp
-from txguard.schemas import NUMBERS, VELOCITY, document_key
+from txguard.kernels.verbatim import LOSSY_NUMBER, Rewriter
+from txguard.schemas import NUMBERS, PAYLOAD, VELOCITY, document_key
+from txguard.storage.scratch import materialize
+
+REJECTION = ("reason", "raw_text")
+
+_TEXT_KEYS = tuple(document_key(name) for name in PAYLOAD if name not in NUMBERS)
+# A text field, or a key with a letter in escapes, whose value is nested or a number that Spark spells its own way.
+_KEY = rf'"(?:{"|".join(_TEXT_KEYS)})"|\\u00[4-7][^"]{{1,24}}"'
+_RESPELLED_TEXT = rf'"(?=\s*+:\s*+(?:[\[{{]|-0|-?[0-9]++[.eE]))(?<={_KEY})'
+_LOSSY_VALUE = rf"[:,\[]\s*+{LOSSY_NUMBER}"
 
 
 class Loaded(NamedTuple):
-    """A loader's usable rows, and what it skipped as ``source_id, element_no, reason, raw_text``."""
+    """A loader's usable rows, and what it skipped as ``source_id, element_no, reason, raw_text``.
+
+    Each of the two parses the input when it is read, unless the loader was asked for them ``stored``: then
+    the input has been parsed once, into a scratch table that both read.
+    """
 
     rows: DataFrame
     rejected: DataFrame
 
 
-def list_elements(bodies: DataFrame, path: str) -> DataFrame:
+def list_elements(bodies: DataFrame, path: str, wrapper: str) -> DataFrame:
     """One row per element of the array at ``path`` (such as ``hits.hits``) in each JSON ``body``.
 
-    ``body`` gives way to ``element_no``, the variant ``element``, ``reason`` and ``raw_text``. A body
-    without elements keeps one row with ``element_no`` -1. If it has no array at all, ``reason`` says
-    why and ``raw_text`` is the body.
+    ``body`` gives way to ``element_no``, the variant ``element``, its ``content`` at ``wrapper`` if it has
+    any, ``reason`` and ``raw_text``. A body without elements keeps one row with ``element_no`` -1. If it has
+    no array at all, ``reason`` says why and ``raw_text`` is the body.
     """
     # Without this setting a repeated key makes the whole body unreadable; with it, the last value counts.
     bodies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     others = [name for name in bodies.columns if name != "body"]
     readable = variants.is_well_formed("_parsed")
+    content = f"{variants.value_at('element', f'$.{wrapper}')} AS content"
     return (
-        bodies.selectExpr("*", f"{variants.parse_json('body')} AS _parsed")
+        bodies.withColumn("_rewritten", _rewritten_if_needed(path, wrapper))
+        .selectExpr("*", f"{variants.parse_json('coalesce(_rewritten, body)')} AS _parsed")
         .selectExpr(
             *others,
             "body",
@@ -43,21 +62,38 @@ def list_elements(bodies: DataFrame, path: str) -> DataFrame:
             "CASE WHEN NOT _readable THEN 'unreadable' WHEN _elements IS NULL THEN 'no_list' END AS reason",
             "if(_elements IS NULL, body, NULL) AS raw_text",
         )
-        .selectExpr(*others, "reason", "raw_text", "posexplode_outer(_elements) AS (element_no, element)")
-        .selectExpr(*others, "coalesce(element_no, -1) AS element_no", "element", "reason", "raw_text")
+        .selectExpr(*others, *REJECTION, "posexplode_outer(_elements) AS (element_no, element)")
+        .selectExpr(*others, "coalesce(element_no, -1) AS element_no", "element", content, *REJECTION)
     )
 
 
-def split_documents(elements: DataFrame, source_id: str) -> Loaded:
-    """Separate the elements whose variant ``document`` is an object from unusable elements and bodies."""
-    usable = variants.is_object("document")
-    rejected = elements.where(f"if(element_no < 0, reason IS NOT NULL, NOT {usable})").selectExpr(
-        f"{source_id} AS source_id",
-        "element_no",
-        "coalesce(reason, 'not_object') AS reason",
-        "if(element_no < 0, raw_text, to_json(element)) AS raw_text",
+def _rewritten_if_needed(path: str, wrapper: str) -> Column:
+    """Only the bodies that Spark's parser might refuse or alter are sent to Python; for all others this is null."""
+    rewriter = Rewriter(path.split("."), wrapper.split("."), frozenset(_TEXT_KEYS), variants.VERBATIM_KEY)
+
+    def rewrite(bodies: pa.Array) -> pa.Array:
+        return rewriter.rewrite(bodies)
+
+    body = F.col("body")
+    return F.arrow_udf(rewrite, StringType())(F.when(body.rlike(_RESPELLED_TEXT) | body.rlike(_LOSSY_VALUE), body))
+
+
+def reject_non_objects(elements: DataFrame) -> DataFrame:
+    """Give a ``reason`` and ``raw_text`` also to the elements whose variant ``document`` is not an object."""
+    unusable = f"if(element_no < 0, false, NOT {variants.is_object('document')})"
+    changed = {"reason": f"if({unusable}, 'not_object', reason)", "raw_text": f"if({unusable}, to_json(element), raw_text)"}
+    return elements.selectExpr(*replacing(elements.columns, changed))
+
+
+def split_rejected(tagged: DataFrame, source_id: str, element_no: str, stored: bool = False) -> Loaded:
+    """Separate the rows that have a ``reason`` from the usable ones."""
+    if stored:
+        tagged = materialize(tagged, "parsed")
+    rejected = tagged.where("reason IS NOT NULL")
+    return Loaded(
+        tagged.where(f"{element_no} >= 0 AND reason IS NULL").drop(*REJECTION),
+        rejected.selectExpr(f"{source_id} AS source_id", f"{element_no} AS element_no", *REJECTION),
     )
-    return Loaded(elements.where(usable), rejected)
 
 
 def typed_fields(names: Iterable[str], text_of: Callable[[str], str]) -> list[str]:

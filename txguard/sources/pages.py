@@ -1,21 +1,28 @@
 """Pages of an index export: ``{"hits": {"hits": [{"_source": document}, ...]}}``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from txguard.functions import variants
 from txguard.schemas import PAYLOAD
-from txguard.sources.documents import Loaded, list_elements, read_fields, split_documents
+from txguard.sources.documents import REJECTION, Loaded, list_elements, read_fields, reject_non_objects, split_rejected
+
+_HIT = ("page_id", "hit_no")
 
 
 def page_documents(pages: DataFrame) -> Loaded:
     """Every exported document as it came: ``page_id``, ``hit_no`` and the variant ``document``."""
-    hits = list_elements(pages.select("page_id", "body"), "hits.hits")
-    hits = hits.selectExpr("*", f"{variants.value_at('element', '$._source')} AS document")
-    documents, rejected = split_documents(hits, "page_id")
-    return Loaded(documents.selectExpr("page_id", "element_no AS hit_no", "document"), rejected)
+    return split_rejected(_hits(pages), *_HIT)
+
+
+def load_pages(pages: DataFrame, stored: bool = False, extra: Sequence[str] = ()) -> Loaded:
+    """Every exported document as a typed payment: ``page_id``, ``hit_no``, ``event_ts`` and the payload.
+
+    ``extra`` expressions over the variant ``document`` follow.
+    """
+    return split_rejected(read_fields(_hits(pages), _HIT, ("event_ts", *PAYLOAD), (*extra, *REJECTION)), *_HIT, stored)
 
 
-def load_pages(pages: DataFrame) -> Loaded:
-    """Every exported document as a typed payment: ``page_id``, ``hit_no``, ``event_ts`` and the payload."""
-    documents, rejected = page_documents(pages)
-    return Loaded(read_fields(documents, ("page_id", "hit_no"), ("event_ts", *PAYLOAD)), rejected)
+def _hits(pages: DataFrame) -> DataFrame:
+    hits = list_elements(pages.select("page_id", "body"), "hits.hits", "_source").withColumnRenamed("content", "document")
+    return reject_non_objects(hits).selectExpr("page_id", "element_no AS hit_no", "document", *REJECTION)

@@ -6,6 +6,7 @@ from txguard.functions import variants
 from txguard.functions.scalars import named, parse_number
 from txguard.schemas import PAYLOAD, VELOCITY
 from txguard.sources.documents import Loaded, list_elements, read_fields
+from txguard.storage.scratch import materialize
 
 _OUTCOME = {
     "outlier_score": parse_number(variants.text_at("document", "$.ml.outlier_score")),
@@ -16,7 +17,7 @@ _OUTCOME = {
 }
 
 
-def load_replies(replies: DataFrame) -> Loaded:
+def load_replies(replies: DataFrame, stored: bool = False) -> Loaded:
     """One flat row per result, nested or not, error entries included; a repeated reply counts once.
 
     Failed calls and bodies without a list of results are rejected as the unchanged input rows.
@@ -28,12 +29,13 @@ def load_replies(replies: DataFrame) -> Loaded:
         "if(http_status = 200, body, NULL) AS body",
         "if(http_status = 200, NULL, body) AS failure",
     )
-    elements = list_elements(once, "docs")
-    results = elements.where("element_no >= 0").selectExpr(
-        "*", f"coalesce({variants.value_at('element', '$.doc._source')}, element) AS document"
+    elements = list_elements(once, "docs", "doc._source").selectExpr("*", "coalesce(content, element) AS document")
+    rejection = {"reason": "reason", "http_status": "http_status", "body": "coalesce(raw_text, failure)"}
+    identity = ("reply_id", "element_no AS doc_no", "replied_at")
+    tagged = read_fields(elements, identity, PAYLOAD + VELOCITY, named({**_OUTCOME, **rejection}))
+    if stored:
+        tagged = materialize(tagged, "parsed")
+    return Loaded(
+        tagged.where("doc_no >= 0").drop(*rejection),
+        tagged.where("reason IS NOT NULL").select("reply_id", "replied_at", "http_status", "body"),
     )
-    rows = read_fields(results, ("reply_id", "element_no AS doc_no", "replied_at"), PAYLOAD + VELOCITY, named(_OUTCOME))
-    rejected = elements.where("if(element_no < 0, reason IS NOT NULL, false)").selectExpr(
-        "reply_id", "replied_at", "http_status", "coalesce(raw_text, failure) AS body"
-    )
-    return Loaded(rows, rejected)

@@ -4,9 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from txguard.functions import variants
 from txguard.schemas import PAYLOAD, VELOCITY
-from txguard.sources.documents import Loaded, list_elements, read_fields, split_documents
+from txguard.sources.documents import REJECTION, Loaded, list_elements, read_fields, reject_non_objects, split_rejected
 
 
 def request_elements(requests: DataFrame) -> DataFrame:
@@ -15,8 +14,8 @@ def request_elements(requests: DataFrame) -> DataFrame:
     It is the presence of ``_source`` that makes an element a wrapper, even if its value is null.
     """
     once = requests.select("request_id", "received_at", "body").dropDuplicates(["request_id"])
-    elements = list_elements(once, "docs").selectExpr("*", f"{variants.value_at('element', '$._source')} AS _source")
-    return elements.selectExpr("*", "_source IS NOT NULL AS wrapped", "coalesce(_source, element) AS document")
+    elements = list_elements(once, "docs", "_source")
+    return elements.selectExpr("*", "content IS NOT NULL AS wrapped", "coalesce(content, element) AS document")
 
 
 def typed_documents(elements: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -25,7 +24,7 @@ def typed_documents(elements: DataFrame, extra: Sequence[str] = ()) -> DataFrame
     return read_fields(elements, identity, PAYLOAD + VELOCITY, extra)
 
 
-def load_requests(requests: DataFrame) -> Loaded:
+def load_requests(requests: DataFrame, stored: bool = False) -> Loaded:
     """One typed row per usable document, keyed by ``request_id`` and ``doc_no``."""
-    documents, rejected = split_documents(request_elements(requests), "request_id")
-    return Loaded(typed_documents(documents), rejected)
+    tagged = typed_documents(reject_non_objects(request_elements(requests)), REJECTION)
+    return split_rejected(tagged, "request_id", "doc_no", stored)

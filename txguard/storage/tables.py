@@ -6,26 +6,33 @@ streaming checkpoints, this assumes one writer per output and a file system with
 """
 
 import os
-from collections import deque
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from txguard.functions.scalars import quoted
 from txguard.storage.files import Location, OwnFolder
 
+RETENTION_SETTING = "spark.txguard.retentionMinutes"
+
+_DEFAULT_RETENTION_MINUTES = 6 * 60
 _MAX_SEGMENTS = 12
-_READABLE_VERSIONS = 30
 
 _CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
     "multiLine": "true",
+    "lineSep": "\n",
+    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timeZone": "UTC",
 }
 
 
@@ -63,16 +70,22 @@ class Document:
 class Table:
     """A table made of immutable folders, its segments, that is changed one atomic version at a time.
 
-    Every change can record ``notes`` along with the data, such as how far a stream has got. Superseded
-    segments stay readable for a while; this object later removes those it wrote itself, and no others.
+    Every change can record ``notes`` along with the data, such as how far a stream has got. A superseded
+    segment stays readable for ``spark.txguard.retentionMinutes``, however many versions follow. After that
+    this object removes it if it wrote it itself; it never removes any other.
+
+    ``arrange`` is applied to all rows that are written, merged ones included. It may sort them, so that
+    filters skip most of a segment, or add up rows that readers would add up anyway.
     """
 
-    def __init__(self, spark: SparkSession, path: str | os.PathLike):
+    def __init__(
+        self, spark: SparkSession, path: str | os.PathLike, arrange: Callable[[DataFrame], DataFrame] | None = None
+    ):
         self.spark = spark
         self.folder = Location(spark, path)
+        self._arrange = arrange
         self._versions = Document(spark, self.folder / "_versions")
-        self._own_segments: list[OwnFolder] = []
-        self._recent_versions: deque[list[str]] = deque(maxlen=_READABLE_VERSIONS)
+        self._superseded_at: dict[OwnFolder, float | None] = {}
 
     def exists(self) -> bool:
         return self._versions.read() is not None
@@ -90,14 +103,22 @@ class Table:
         version = self._current()
         return self._merged(version, version["segments"])
 
-    def replace(self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = (), **notes) -> None:
-        """Make ``rows`` the whole content."""
-        segment = self._write(rows, file_format, partition_by)
-        self._publish({"format": file_format, "schema": rows.schema.jsonValue(), "segments": [segment], "notes": notes})
-
-    def append(self, rows: DataFrame, keep: str = "true", **notes) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+        options: Mapping[str, str] | None = None,
+        **notes,
+    ) -> None:
+        """Make ``rows`` the whole content; ``options`` override those that the format is usually written with."""
+        version = {"format": file_format, "schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
+        version["options"] = dict(options or {})
+        self._publish({**version, "segments": [self._write(rows, version)], "notes": notes})
+
+    def append(self, rows: DataFrame, keep: str = "true", partition_by: Sequence[str] = (), **notes) -> None:
         """Add rows, and drop all that fail the condition ``keep``, which may only get stricter over time."""
-        self._add(rows.where(keep), {"keep": keep, "notes": notes})
+        self._add(rows.where(keep), {"keep": keep, "partition_by": list(partition_by), "notes": notes})
 
     def upsert(self, rows: DataFrame, key: Sequence[str], newest_by: Sequence[str] = (), **notes) -> None:
         """Insert or replace rows, one per non-null key, at a cost that depends on them and not on the table.
@@ -116,10 +137,13 @@ class Table:
     def _add(self, rows: DataFrame, changes: dict[str, Any]) -> None:
         earlier = self._versions.read() or {"format": "parquet", "schema": rows.schema.jsonValue(), "segments": []}
         version = {**earlier, **changes}
-        segments = [*earlier["segments"], self._write(rows, version["format"])]
+        segments = [*earlier["segments"], self._write(rows, version)]
+        if len(segments) > _MAX_SEGMENTS:
+            while len(segments) > 1 and self._merged(version, segments[:1]).isEmpty():
+                del segments[0]
         if len(segments) > _MAX_SEGMENTS:
-            first = self._first_to_merge(segments) if "key" in version else 0
-            segments[first:] = [self._write(self._merged(version, segments[first:]), version["format"])]
+            first = self._first_to_merge(segments)
+            segments[first:] = [self._write(self._merged(version, segments[first:]), version)]
         self._publish({**version, "segments": segments})
 
     def _first_to_merge(self, segments: list[str]) -> int:
@@ -128,26 +152,33 @@ class Table:
         return next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(sizes) - 2)
 
     def _merged(self, version: dict[str, Any], segments: list[str]) -> DataFrame:
-        reader = self.spark.read.format(version["format"]).schema(StructType.fromJson(version["schema"]))
-        reader = reader.options(**_options(version["format"]))
+        schema = StructType.fromJson(version["schema"])
+        reader = self.spark.read.format(version["format"]).schema(schema).options(**_options(version))
         paths = [(self.folder / segment).path for segment in segments]
-        if "key" not in version or len(paths) == 1:
+        if "key" in version and len(paths) > 1:
+            rows = _newest_per_key(list(map(reader.load, paths)), version["key"], version["newest_by"])
+        elif version.get("partition_by"):
+            rows = reduce(DataFrame.unionByName, map(reader.load, paths))
+        else:
             return reader.load(paths).where(version.get("keep", "true"))
-        return _newest_per_key([reader.load(path) for path in paths], version["key"], version["newest_by"])
+        return rows.selectExpr(*map(quoted, schema.names)).where(version.get("keep", "true"))
 
-    def _write(self, rows: DataFrame, file_format: str, partition_by: Sequence[str] = ()) -> str:
+    def _write(self, rows: DataFrame, version: dict[str, Any]) -> str:
         segment = OwnFolder(self.folder, "segment")
-        self._own_segments.append(segment)
-        rows.write.save(segment.path, file_format, partitionBy=list(partition_by) or None, **_options(file_format))
+        self._superseded_at[segment] = None
+        writer = (self._arrange(rows) if self._arrange else rows).write.options(**_options(version))
+        writer.save(segment.path, version["format"], partitionBy=version.get("partition_by") or None)
         return segment.name
 
     def _publish(self, version: dict[str, Any]) -> None:
         self._versions.write(version)
-        self._recent_versions.append(version["segments"])
-        readable = {segment for segments in self._recent_versions for segment in segments}
-        for segment in [segment for segment in self._own_segments if segment.name not in readable]:
-            segment.remove()
-            self._own_segments.remove(segment)
+        now = time.monotonic()
+        retention = 60 * float(self.spark.conf.get(RETENTION_SETTING, str(_DEFAULT_RETENTION_MINUTES)))
+        for segment in [segment for segment in self._superseded_at if segment.name not in version["segments"]]:
+            self._superseded_at[segment] = self._superseded_at[segment] or now
+            if now - self._superseded_at[segment] >= retention:
+                segment.remove()
+                del self._superseded_at[segment]
 
 
 def publish(rows: DataFrame, path: str | os.PathLike) -> DataFrame:
@@ -157,8 +188,8 @@ def publish(rows: DataFrame, path: str | os.PathLike) -> DataFrame:
     return table.read()
 
 
-def _options(file_format: str) -> dict[str, str]:
-    return _CSV_OPTIONS if file_format == "csv" else {}
+def _options(version: dict[str, Any]) -> dict[str, str]:
+    return {**(_CSV_OPTIONS if version["format"] == "csv" else {}), **version.get("options", {})}
 
 
 def _newest_per_key(segments: list[DataFrame], key: list[str], newest_by: list[str]) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from txguard.functions.scalars import columns
-from txguard.functions.times import utc_date
+from txguard.functions.times import DAY, period_no
 from txguard.schemas import TABLES
 from txguard.storage.files import Location
-from txguard.storage.scratch import fetch_bounded, scratch_scope
+from txguard.storage.scratch import fetch_if_small, scratch_scope
 from txguard.storage.tables import Table
 
-_MAX_DAYS_PER_BATCH = 100_000
+_MAX_DAYS_IN_A_FILTER = 64
 
 
 def read_stream(spark: SparkSession, path: str | os.PathLike, table: str, max_bytes: int | None = None) -> DataFrame:
@@ -48,6 +48,12 @@ class StreamingJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch."""
 
+    def finish(self) -> None:
+        """Complete the outputs as they stand if the input ends here. The job must not be running.
+
+        Repeating this changes nothing, and the job may still be resumed afterwards.
+        """
+
     def start(self, *streams: DataFrame, interval: str = "0 seconds", until_drained: bool = False) -> StreamingQuery:
         """Start or resume the job, with a micro-batch every ``interval`` or only until the input is used up."""
         trigger = {"availableNow": True} if until_drained else {"processingTime": interval}
@@ -60,6 +66,11 @@ class StreamingJob(ABC):
             .start()
         )
 
+    def drain(self, *streams: DataFrame) -> None:
+        """Process the input that has landed, and :meth:`finish`."""
+        self.start(*streams, until_drained=True).awaitTermination()
+        self.finish()
+
     def _run(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             self.process(batch, batch_id)
@@ -85,53 +96,58 @@ class BatchLog:
 
     def __init__(self, folder: Location):
         self.folder = folder
+        self._conclusion = folder / "batch_id=-1"
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch's rows, unless they are there already."""
-        partition = self.folder / f"batch_id={batch_id}"
+        """Add a micro-batch's rows, unless they are there already. This withdraws a conclusion."""
+        self._add(rows, self.folder / f"batch_id={batch_id}")
+
+    def conclude(self, rows: DataFrame) -> None:
+        """Add the rows that were still waiting when the input ended. They stay until a further micro-batch."""
+        self._add(rows, self._conclusion)
+
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """The rows of one micro-batch, or else all rows so far; at least one micro-batch must have run."""
+        folder = self.folder if batch_id is None else self.folder / f"batch_id={batch_id}"
+        return folder.spark.read.parquet(folder.path).drop("batch_id")
+
+    def _add(self, rows: DataFrame, partition: Location) -> None:
         if not partition.exists():
             staged = self.folder.fresh("_staged")
             rows.write.parquet(staged.path)
+            if self._conclusion.exists():
+                self._conclusion.rename(self.folder.fresh("_withdrawn"))
             staged.rename(partition)
 
-    def read(self) -> DataFrame:
-        """All rows so far; at least one micro-batch must have run."""
-        return self.folder.spark.read.parquet(self.folder.path).drop("batch_id")
-
 
 class Deliveries:
     """Recognises a repeated delivery however long after the first one it comes.
 
     A watermark would forget ids and drop late rows, and state without one would grow forever. Copies
-    have the same timestamp, so the ids are kept in a folder per day, and a micro-batch reads only the
-    days and the range of ids that it holds itself.
+    have the same timestamp, so the ids are kept in a few files sorted by day and id, and a micro-batch
+    reads only the days and the ranges of ids that it holds itself.
     """
 
     def __init__(self, folder: Location, id_column: str, time_column: str):
-        self.folder = folder
+        self.ids = Table(folder.spark, folder, lambda ids: ids.sortWithinPartitions("day", "id"))
         self.id_column = id_column
         self.time_column = time_column
 
     def first_time(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The rows whose id no earlier micro-batch has recorded."""
-        if not self.folder.exists():
+        if not self.ids.exists():
             return batch
         spans = self._ids(batch).groupBy("day").agg(*columns({"low": "min(id)", "high": "max(id)"}))
-        days = fetch_bounded(spans, _MAX_DAYS_PER_BATCH, "days in one micro-batch").to_pylist()
-        known = [day for day in days if (self.folder / f"day={day['day']}").exists()]
-        if not known:
-            return batch
-        seen = self.folder.spark.read.schema("id bigint, batch_id bigint").parquet(
-            *((self.folder / f"day={day['day']}").path for day in known)
-        )
-        nearby = f"id BETWEEN {min(day['low'] for day in known)}L AND {max(day['high'] for day in known)}L"
-        earlier = seen.where(f"batch_id < {batch_id} AND {nearby}").selectExpr(f"id AS {self.id_column}")
-        return batch.join(earlier, self.id_column, "left_anti")
+        earlier = self.ids.read().where(f"batch_id < {batch_id}")
+        if days := fetch_if_small(spans, _MAX_DAYS_IN_A_FILTER):
+            nearby = ("day = {day}L AND id BETWEEN {low}L AND {high}L".format(**day) for day in days.to_pylist())
+            earlier = earlier.where(" OR ".join(nearby))
+        return batch.join(earlier.selectExpr(f"id AS {self.id_column}"), self.id_column, "left_anti")
 
     def record(self, batch: DataFrame, batch_id: int) -> None:
         """Remember the batch's ids. Recording a batch twice does no harm."""
-        ids = self._ids(batch).distinct().selectExpr("*", f"{batch_id}L AS batch_id")
-        ids.write.mode("append").partitionBy("day").parquet(self.folder.path)
+        if not has_batch(self.ids, batch_id):
+            self.ids.append(self._ids(batch).distinct().selectExpr("*", f"{batch_id}L AS batch_id"), batch_id=batch_id)
 
     def _ids(self, batch: DataFrame) -> DataFrame:
-        return batch.selectExpr(f"{self.id_column} AS id", f"string({utc_date(self.time_column)}) AS day")
+        return batch.selectExpr(f"{self.id_column} AS id", f"{period_no(self.time_column, DAY)} AS day")

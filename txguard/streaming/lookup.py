@@ -6,19 +6,22 @@ from threading import RLock
 
 from pyspark.sql import DataFrame
 
-from txguard.functions.times import DAY, SECOND, from_micros, timestamp, to_micros
+from txguard.functions.scalars import columns
+from txguard.functions.times import DAWN_OF_TIME, DAY, MINUTE, SECOND, from_micros, period_start, timestamp, to_micros
 from txguard.operators.snapshots import window_start
 from txguard.plans.deployment import Deployment
 from txguard.plans.lookup import (
     ARRIVAL_ALLOWANCE,
     LOOKUP_INPUTS,
     build_snapshot,
+    flatten_snapshot,
     publish_snapshot,
-    refresh_changed_accounts,
+    snapshots_at_minutes,
 )
-from txguard.storage.scratch import scratch_scope
-from txguard.storage.tables import Table
+from txguard.schemas import TABLES, VELOCITY
+from txguard.storage.scratch import materialize, scratch_scope
 from txguard.streaming.job import StreamingJob, has_batch, last_arrival, latest
+from txguard.streaming.retained import RetainedPayments
 
 REFRESH_SECONDS = 60
 
@@ -29,47 +32,43 @@ class LookupRefresher(StreamingJob):
     The clock is the latest ``indexed_at``, held back by 30 seconds so that payments made just before a
     refresh have had time to arrive. It never passes ``stop_at``. To start over, call the deployment's
     ``reset_progress`` and create the job anew.
-
-    With ``changed_only`` a refresh rewrites just the accounts that have paid since the last one. That
-    writes far less, but the windows of idle accounts stand still.
     """
 
     inputs = LOOKUP_INPUTS
 
-    def __init__(self, deployment: Deployment, stop_at: datetime | None = None, changed_only: bool = False):
+    def __init__(self, deployment: Deployment, stop_at: datetime | None = None):
         super().__init__(deployment.spark, deployment.progress_folder())
         self.lookup = deployment.lookup
-        self.retained = Table(self.spark, self.folder / "retained")
-        self._stop_at = stop_at and to_micros(stop_at)
-        self._changed_only = changed_only
+        self.retained = RetainedPayments(self.folder / "retained", LOOKUP_INPUTS)
+        self._stop_at = stop_at
         self._publishing = RLock()
         self._last_batch_at = time.monotonic()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with self._publishing:
-            clock = latest(self.retained.notes().get("clock"), last_arrival(batch))
-            if not has_batch(self.retained, batch_id):
-                oldest = timestamp(window_start(self._as_of(clock or 0), DAY))
-                needed = f"source_account IS NOT NULL AND event_ts >= {oldest}"
-                self.retained.append(batch, needed, batch_id=batch_id, clock=clock)
+            clock = latest(self._clock(), last_arrival(batch))
+            if not has_batch(self.retained.table, batch_id):
+                self.retained.add(batch, window_start(self._as_of(clock or 0), DAY), batch_id=batch_id, clock=clock)
             if clock is not None:
                 self.refresh(from_micros(self._as_of(clock)))
             self._last_batch_at = time.monotonic()
 
+    def finish(self) -> None:
+        """Refresh at ``stop_at``, if there is one, even though the clock may not have reached it."""
+        if self._stop_at and self.retained.table.exists():
+            self.refresh(self._stop_at)
+
     @scratch_scope()
     def refresh(self, as_of: datetime) -> None:
         """Publish the snapshot of the retained payments: every account is inserted, updated or dropped at once."""
         with self._publishing:
-            if self._changed_only and self.lookup.exists():
-                refresh_changed_accounts(self.lookup, self.retained.read(), as_of)
-            else:
-                publish_snapshot(self.lookup, build_snapshot(self.retained.read(), as_of), as_of)
+            history = self.retained.history(to_micros(as_of), to_micros(as_of))
+            publish_snapshot(self.lookup, build_snapshot(history, as_of), as_of)
 
     def refresh_if_idle(self, seconds: float = REFRESH_SECONDS) -> None:
         """Without input Spark runs no micro-batch, so move the windows on by the time since the last one."""
         with self._publishing:
-            idle = time.monotonic() - self._last_batch_at
-            clock = self.retained.notes().get("clock")
+            idle, clock = time.monotonic() - self._last_batch_at, self._clock()
             if idle >= seconds and clock is not None:
                 self.refresh(from_micros(self._as_of(clock + int(idle * SECOND))))
 
@@ -79,6 +78,78 @@ class LookupRefresher(StreamingJob):
         while not query.awaitTermination(seconds):
             self.refresh_if_idle(seconds)
 
+    def _clock(self) -> int | None:
+        return self.retained.table.notes().get("clock")
+
     def _as_of(self, clock: int) -> int:
         held_back = clock - ARRIVAL_ALLOWANCE
-        return held_back if self._stop_at is None else min(held_back, self._stop_at)
+        return held_back if self._stop_at is None else min(held_back, to_micros(self._stop_at))
+
+
+class ChangedAccountRefresher(StreamingJob):
+    """Upserts into the lookup, at every whole minute, just the accounts that have paid since the last one.
+
+    That writes far less than a complete refresh, but the windows of idle accounts stand still. The cycle of
+    minute T sees the payments indexed before T, and refreshes the accounts of those made in the minute that
+    ended 30 seconds before T. A payment that misses its cycle only counts in later ones. ``n_refreshes``
+    says how many cycles have refreshed an account.
+
+    The lookup starts as a copy of ``snapshot``, or else as it is published. No cycle runs after ``stop_at``.
+    To start over, call the deployment's ``reset_progress`` and create the job anew.
+    """
+
+    inputs = LOOKUP_INPUTS
+
+    def __init__(self, deployment: Deployment, stop_at: datetime | None = None, snapshot: DataFrame | None = None):
+        super().__init__(deployment.spark, deployment.progress_folder() / "changed-accounts")
+        self.lookup = deployment.lookup
+        self.retained = RetainedPayments(self.folder / "retained", LOOKUP_INPUTS)
+        self._stop_at = stop_at and to_micros(stop_at)
+        self._progress = deployment.progress_folder().name
+        if self.lookup.notes().get("progress") != self._progress:
+            self._begin_with(snapshot)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if not has_batch(self.retained.table, batch_id):
+            upcoming = self._last_cycle() + MINUTE
+            self.retained.add(batch, upcoming - DAY, unsummed_from=upcoming, batch_id=batch_id)
+        if (clock := last_arrival(batch)) is not None:
+            self._run_cycles(clock if self._stop_at is None else min(clock, self._stop_at))
+
+    @scratch_scope()
+    def finish(self) -> None:
+        """Run the cycles up to ``stop_at``, if there is one, even though the clock may not have reached it."""
+        if self._stop_at is not None and self.retained.table.exists():
+            self._run_cycles(self._stop_at)
+
+    def _begin_with(self, snapshot: DataFrame | None) -> None:
+        if snapshot is None:
+            nothing = self.spark.createDataFrame([], TABLES["stored_snapshot"])
+            snapshot = self.lookup.read() if self.lookup.exists() else nothing
+        counted = flatten_snapshot(snapshot).selectExpr("*", "0L AS n_refreshes")
+        self.lookup.replace(counted, progress=self._progress, last_cycle=DAWN_OF_TIME)
+
+    def _last_cycle(self) -> int:
+        return self.lookup.notes()["last_cycle"]
+
+    def _run_cycles(self, clock: int) -> None:
+        """All cycles that are due, at once: only an account's last one leaves values behind."""
+        first, last, lag = self._last_cycle() + MINUTE, clock // MINUTE * MINUTE, MINUTE + ARRIVAL_ALLOWANCE
+        if first > last:
+            return
+        cycle = period_start(f"timestamp_micros(unix_micros(event_ts) + {lag}L)", MINUTE)
+        due = (
+            self.retained.payments()
+            .where(f"event_ts >= {timestamp(first - lag)} AND event_ts < {timestamp(last - ARRIVAL_ALLOWANCE)}")
+            .where(f"indexed_at < {cycle}")
+            .groupBy("source_account")
+            .agg(*columns({"as_of": f"max({cycle})", "n_cycles": f"count(DISTINCT {cycle})"}))
+        )
+        due = materialize(due, "changed-accounts")
+        refreshed = (
+            flatten_snapshot(snapshots_at_minutes(self.retained.history(first, last), due))
+            .join(due, "source_account")
+            .join(self.lookup.read().select("source_account", "n_refreshes"), "source_account", "left")
+            .selectExpr("source_account", "refreshed_at", *VELOCITY, "coalesce(n_refreshes, 0) + n_cycles AS n_refreshes")
+        )
+        self.lookup.upsert(refreshed, ["source_account"], progress=self._progress, last_cycle=last)

@@ -1,45 +1,73 @@
 """Feeding stored rows to a streaming job in the order of their arrival, for backfills and rehearsals."""
 
 from collections import deque
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from txguard.functions.times import END_OF_TIME, timestamp
 from txguard.storage.scratch import new_folder
 from txguard.streaming.job import StreamingJob
 
-DELIVERIES = 2
+DELIVERIES_SETTING = "spark.txguard.replayDeliveries"
+
+_DEFAULT_DELIVERIES = 2
 
 
 class Replay:
-    """All rows of a table, unchanged, as a file stream that is delivered in equal spans of an arrival time."""
+    """All rows of a table, unchanged, as a file stream that is delivered in spans of an arrival time.
+
+    The spans end at the given ``cuts``; by default there are ``spark.txguard.replayDeliveries`` equal ones.
+    """
 
-    def __init__(self, rows: DataFrame, arrival: str, deliveries: int = DELIVERIES):
+    def __init__(self, rows: DataFrame, arrival: str, cuts: Sequence[int] | None = None):
         folder = new_folder(rows.sparkSession, "replay")
         self._staged, self._landed = folder / "staged", folder / "landed"
-        first, last = rows.selectExpr(f"unix_micros(min({arrival}))", f"unix_micros(max({arrival}))").first()
-        if first is None:
+        ends = [*(_even_cuts(rows, arrival) if cuts is None else cuts), END_OF_TIME]
+        number = " + ".join(f"int({arrival} >= {timestamp(end)})" for end in ends)
+        rows.selectExpr("*", f"{number} AS delivery").write.partitionBy("delivery").parquet(self._staged.path)
+        self._waiting = deque(span for span in enumerate(ends) if (self._staged / f"delivery={span[0]}").exists())
+        if not self._waiting:
             rows.write.parquet((self._staged / "delivery=0").path)
-        else:
-            number = f"(unix_micros({arrival}) - {first}L) div {(last - first) // deliveries + 1}L AS delivery"
-            rows.selectExpr("*", number).write.partitionBy("delivery").parquet(self._staged.path)
-        self._waiting = deque(number for number in range(deliveries) if (self._staged / f"delivery={number}").exists())
+            self._waiting.append((0, END_OF_TIME))
         self._landed.create_folder()
         self.stream = rows.sparkSession.readStream.schema(rows.schema).parquet((self._landed / "*").path)
 
-    def deliver(self) -> bool:
-        """Let the next span land, all of its files at once; false if none is left."""
-        if not self._waiting:
+    def deliver(self, until: int = END_OF_TIME) -> bool:
+        """Let the next span land, all of its files at once; false if none is left that ends by ``until``."""
+        if not self._waiting or self._waiting[0][1] > until:
             return False
-        number = self._waiting.popleft()
+        number, _ = self._waiting.popleft()
         (self._staged / f"delivery={number}").rename(self._landed / f"delivery-{number}")
         return True
 
 
-def run_to_end(job: StreamingJob, *replays: Replay) -> None:
-    """Run a job over the replays, one micro-batch per delivery, and stop it when they are used up."""
+@contextmanager
+def replaying(job: StreamingJob, *replays: Replay) -> Iterator[Callable[[int], None]]:
+    """Run a job over the replays, one micro-batch per delivery. The block gets a function that plays up to a moment."""
     query = job.start(*(replay.stream for replay in replays))
-    try:
-        while any([replay.deliver() for replay in replays]):
+
+    def play_until(moment: int) -> None:
+        while any([replay.deliver(moment) for replay in replays]):
             query.processAllAvailable()
+
+    try:
+        yield play_until
     finally:
         query.stop()
+
+
+def run_to_end(job: StreamingJob, *replays: Replay) -> None:
+    """Run a job over the replays, and stop it when they are used up."""
+    with replaying(job, *replays) as play_until:
+        play_until(END_OF_TIME)
+
+
+def _even_cuts(rows: DataFrame, arrival: str) -> range:
+    deliveries = int(rows.sparkSession.conf.get(DELIVERIES_SETTING, str(_DEFAULT_DELIVERIES)))
+    first, last = rows.selectExpr(f"unix_micros(min({arrival}))", f"unix_micros(max({arrival}))").first()
+    if first is None:
+        return range(0)
+    step = (last - first) // deliveries + 1
+    return range(first + step, last + 1, step)

@@ -1,21 +1,21 @@
 """Training, distilling and releasing on a schedule, from the growing payment stream."""
 
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from txguard.functions.times import HOUR, MINUTE, from_micros, period_no, timestamp
+from txguard.functions.times import DAWN_OF_TIME, DAY, HOUR, MINUTE, from_micros, timestamp
 from txguard.models.distillation import SurrogateSettings
 from txguard.models.isolation import IsolationSettings
 from txguard.models.stores import ModelStore
-from txguard.plans.deployment import Deployment
+from txguard.plans.deployment import Deployment, go_live
 from txguard.plans.training import distil_version, train
-from txguard.storage.scratch import fetch_bounded
+from txguard.storage.scratch import scratch_scope
 from txguard.storage.tables import Document
 from txguard.streaming.job import BatchLog, StreamingJob
 from txguard.streaming.scoring import ScorerOnOneClock
 
-_MAX_PERIODS_PER_BATCH = 10_000
 _NO_OUTCOME = (
     "double(NULL) AS outlier_score",
     "boolean(NULL) AS is_anomaly",
@@ -24,84 +24,104 @@ _NO_OUTCOME = (
 )
 
 
+@dataclass(frozen=True)
+class Schedule:
+    """When the history is cut off for a training, on the clock of ``indexed_at``.
+
+    The first cut is at the next multiple of ``warm_up`` after the first payment, so that scoring starts early.
+    The others follow every ``period``, except after a period without payments. A release takes effect ``lead``
+    after its cut, which is the time that training may take without holding up any request.
+    """
+
+    period: int = 7 * DAY
+    warm_up: int = DAY
+    lead: int = HOUR
+
+    def __post_init__(self):
+        if any(span <= 0 or span % MINUTE for span in (self.period, self.warm_up, self.lead)):
+            raise ValueError("the spans of a schedule must be positive numbers of whole minutes")
+
+    def cut_after(self, arrival: int, last_cut: int | None) -> int:
+        origin, step = (0, self.warm_up) if last_cut is None else (last_cut, self.period)
+        return origin + ((arrival - origin) // step + 1) * step
+
+
 class Retrainer(StreamingJob):
-    """Collects the payment stream, and releases a new version to a deployment whenever a ``period`` has ended.
+    """Collects the payment stream, which comes in ``indexed_at`` order, and releases a version at every cut.
 
-    Periods go by ``indexed_at``, in whose order the stream comes. A version is named after the end of its
-    period, is trained on all payments indexed before then, and takes effect from then on. Scoring jobs
-    that read the deployment go on undisturbed, and take the release up when it is ready.
+    A version is named after its cut and trained on all payments indexed before then. Scoring jobs that read
+    the deployment go on undisturbed, and take the release up when it is ready.
     """
 
     def __init__(
         self,
         deployment: Deployment,
         path: str | os.PathLike,
-        period: int,
+        schedule: Schedule = Schedule(),
         forest: IsolationSettings = IsolationSettings(),
         surrogate: SurrogateSettings = SurrogateSettings(),
     ):
-        if period <= 0 or period % MINUTE:
-            raise ValueError("the retraining period must be a positive number of whole minutes")
         super().__init__(deployment.spark, path)
         self.deployment = deployment
-        self.period, self.forest, self.surrogate = period, forest, surrogate
+        self.schedule, self.forest, self.surrogate = schedule, forest, surrogate
         self.history = BatchLog(self.folder / "history")
         self.store = ModelStore(self.spark, self.folder / "models")
-        self._schedule = Document(self.spark, self.folder / "schedule")
+        self._progress = Document(self.spark, self.folder / "schedule")
+
+    def next_cut(self) -> int | None:
+        """The earliest cut that has not been released; there is none before the first payment."""
+        return (self._progress.read() or {}).get("next_cut")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.history.append(batch, batch_id)
-        numbers = batch.selectExpr(f"{period_no('indexed_at', self.period)} AS number").distinct()
-        arrived_in = fetch_bounded(numbers, _MAX_PERIODS_PER_BATCH, "periods in one micro-batch")["number"]
-        periods = sorted({*self._open_periods(), *arrived_in.to_pylist()})
-        for ended in periods[:-1]:
-            self._release(ended)
-        self._schedule.write({"open_periods": periods[-1:]})
-
-    def release_open_period(self) -> None:
-        """Release the current period now, with the payments that have arrived in it."""
-        for number in self._open_periods():
-            self._release(number)
-
-    def _open_periods(self) -> list[int]:
-        return (self._schedule.read() or {"open_periods": []})["open_periods"]
-
-    def _release(self, period_number: int) -> None:
-        end = (period_number + 1) * self.period
-        version = from_micros(end).strftime("%Y%m%dT%H%M")
+        cut = self.next_cut()
+        while (arrival := _first_arrival(batch, DAWN_OF_TIME if cut is None else cut)) is not None:
+            if cut is not None:
+                self._release(cut)
+            cut = self.schedule.cut_after(arrival, cut)
+            self._progress.write({"next_cut": cut})
+
+    @scratch_scope()
+    def release_if_there_is_none(self) -> None:
+        """For a stream that has ended before its first cut: train on what has arrived."""
+        if not self.deployment.releases() and (cut := self.next_cut()) is not None:
+            self._release(cut)
+
+    def _release(self, cut: int) -> None:
+        version = from_micros(cut).strftime("%Y%m%dT%H%M")
         if any(release["model_id"] == version for release in self.deployment.releases()):
             return
-        train(self.history.read().where(f"indexed_at < {timestamp(end)}"), self.store, version, self.forest)
-        self.deployment.publish_model(distil_version(self.store, version, self.surrogate).model)
-        self.deployment.smoke_test(version)
-        self.deployment.release(version, from_micros(end))
+        train(self.history.read().where(f"indexed_at < {timestamp(cut)}"), self.store, version, self.forest)
+        distilled = distil_version(self.store, version, self.surrogate)
+        go_live(self.deployment, distilled.model, from_micros(cut + self.schedule.lead))
 
 
 class RetrainingScorer(ScorerOnOneClock):
-    """Live scoring and a :class:`Retrainer` on one clock, so that results do not depend on how long training takes.
+    """Live scoring beside a :class:`Retrainer`, which runs as a stream of its own.
 
-    A request waits for the release that is due by the time it was received. Requests from before the first
-    release wait for that one.
+    A request is scored by the release in effect when it was received, so results do not depend on how long
+    training takes. It waits only for the first release, or for a training that has overrun its lead time.
     """
 
-    def __init__(self, retrainer: Retrainer, path: str | os.PathLike, max_request_delay: int = HOUR):
-        super().__init__(retrainer.spark, path, max_request_delay)
+    def __init__(self, retrainer: Retrainer, path: str | os.PathLike):
+        super().__init__(retrainer.spark, path)
         self.retrainer = retrainer
         self.deployment = retrainer.deployment
 
-    def take_payments(self, payments: DataFrame, batch_id: int) -> None:
-        self.retrainer.process(payments, batch_id)
-
-    def can_decide(self) -> bool:
-        return bool(self.deployment.releases())
+    def decidable_until(self) -> int:
+        cut = self.retrainer.next_cut()
+        return cut + self.retrainer.schedule.lead if cut is not None and self.deployment.releases() else DAWN_OF_TIME
 
     def decide(self, enriched: DataFrame) -> DataFrame:
-        if self.can_decide():
+        if self.deployment.releases():
             return self.deployment.score_documents(enriched)
         return enriched.selectExpr("*", *_NO_OUTCOME)
 
-    def waiting(self) -> DataFrame:
-        """If the streams end within the first period, a release is trained on what has arrived."""
-        if not self.can_decide():
-            self.retrainer.release_open_period()
-        return super().waiting()
+    def finish(self) -> None:
+        """The retrainer must have ended too. Without any payments there is no model, and outcomes are null."""
+        self.retrainer.release_if_there_is_none()
+        super().finish()
+
+
+def _first_arrival(payments: DataFrame, since: int) -> int | None:
+    return payments.where(f"indexed_at >= {timestamp(since)}").selectExpr("unix_micros(min(indexed_at))").first()[0]

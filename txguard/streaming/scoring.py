@@ -1,23 +1,28 @@
-"""Scoring the request stream: against a deployment, or against the payment stream itself."""
+"""Scoring and answering the request stream: against a deployment, or against the payment stream itself."""
 
 import os
 from abc import abstractmethod
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from txguard.functions.times import DAY, HOUR, MINUTE, period_start, timestamp
+from txguard.functions.scalars import columns, replacing
+from txguard.functions.times import DAWN_OF_TIME, DAY, END_OF_TIME, MINUTE, period_start, timestamp, utc_date
 from txguard.models.serving import ServingModel
-from txguard.operators.snapshots import window_start
 from txguard.plans.deployment import Deployment
 from txguard.plans.lookup import LOOKUP_INPUTS, enrich_as_of_arrival
 from txguard.plans.serving import SCORED_DOCUMENT, score_documents
 from txguard.session import concurrently
 from txguard.sources.requests import load_requests
-from txguard.storage.scratch import materialize
+from txguard.storage.scratch import fetch_if_small, scratch_scope
 from txguard.storage.tables import Table
-from txguard.streaming.job import BatchLog, Deliveries, StreamingJob, has_batch, latest
+from txguard.streaming.job import BatchLog, Deliveries, StreamingJob, has_batch, last_arrival, latest
+from txguard.streaming.retained import RetainedPayments
 
 _REQUEST = ("request_id", "received_at", "body")
+_USUAL_REQUEST_DELAY = 5 * MINUTE
+_MAX_ACCOUNTS_IN_A_FILTER = 200
 
 
 class RequestScorer(StreamingJob):
@@ -34,30 +39,57 @@ class RequestScorer(StreamingJob):
         self._deliveries = Deliveries(self.folder / "deliveries", "request_id", "received_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        scored, rejected = self.deployment.score(self._deliveries.first_time(batch, batch_id))
+        new = self._deliveries.first_time(batch, batch_id)
+        concurrently(self.spark, lambda: self._score(new, batch_id), lambda: self._deliveries.record(batch, batch_id))
+
+    def _score(self, requests: DataFrame, batch_id: int) -> None:
+        documents, rejected = load_requests(requests, stored=True)
         concurrently(
             self.spark,
-            lambda: self.scored.append(scored.selectExpr(*SCORED_DOCUMENT), batch_id),
+            lambda: self.scored.append(self.deployment.serve(documents).selectExpr(*SCORED_DOCUMENT), batch_id),
             lambda: self.rejected.append(rejected, batch_id),
+        )
+
+
+class RequestAnswerer(StreamingJob):
+    """Appends one whole JSON reply per call to ``replies``, exactly once, with the call's own micro-batch.
+
+    An unusable element gets an error entry and an unusable call status 400. The deployment is read anew for
+    each micro-batch, so a new lookup or release needs no restart.
+    """
+
+    def __init__(self, deployment: Deployment, path: str | os.PathLike):
+        super().__init__(deployment.spark, path)
+        self.deployment = deployment
+        self.replies = BatchLog(self.folder / "replies")
+        self._deliveries = Deliveries(self.folder / "deliveries", "request_id", "received_at")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        new = self._deliveries.first_time(batch, batch_id)
+        concurrently(
+            self.spark,
+            lambda: self.replies.append(self.deployment.answer(new), batch_id),
             lambda: self._deliveries.record(batch, batch_id),
         )
 
 
 class ScorerOnOneClock(StreamingJob):
-    """Reads payments in ``indexed_at`` order and requests in ``received_at`` order.
+    """Reads payments in ``indexed_at`` order and requests in any order.
 
-    Each document is scored with the lookup of the minute it was received in. It waits until the payments
-    have reached that minute, and payments are retained until the requests have left them a day behind, so
-    it does not matter which stream runs ahead. A request that is more than ``max_request_delay`` out of
-    order may find its history gone, and is set aside as ``too_late`` rather than scored wrongly.
+    Each document is scored with the lookup of the minute it was received in, and waits until the payments have
+    reached that minute. The live state answers for the last minutes and forgets what has left every window.
+    A request that is delivered later than that is answered from ``changes``, a record by date and account of
+    what entered each past refresh.
     """
 
-    def __init__(self, spark: SparkSession, path: str | os.PathLike, max_request_delay: int):
+    inputs = LOOKUP_INPUTS
+
+    def __init__(self, spark: SparkSession, path: str | os.PathLike):
         super().__init__(spark, path)
-        self.max_request_delay = max_request_delay
         self.scored = BatchLog(self.folder / "scored")
         self.rejected = BatchLog(self.folder / "rejected")
-        self.retained = Table(spark, self.folder / "retained")
+        self.retained = RetainedPayments(self.folder / "retained", LOOKUP_INPUTS)
+        self.changes = Table(spark, self.folder / "changes", _by_date_and_account)
         self._waiting = Table(spark, self.folder / "waiting")
         self._deliveries = Deliveries(self.folder / "deliveries", "request_id", "received_at")
 
@@ -65,12 +97,9 @@ class ScorerOnOneClock(StreamingJob):
     def decide(self, enriched: DataFrame) -> DataFrame:
         """Add the outcome to enriched documents."""
 
-    def can_decide(self) -> bool:
-        """Whether there is a model yet. Until there is, all documents wait."""
-        return True
-
-    def take_payments(self, payments: DataFrame, batch_id: int) -> None:
-        """Called with each batch's payments before its documents are scored."""
+    def decidable_until(self) -> int:
+        """Documents received from this moment on have no model yet, and wait for it."""
+        return END_OF_TIME
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         payments, requests = streams
@@ -79,63 +108,79 @@ class ScorerOnOneClock(StreamingJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if has_batch(self._waiting, batch_id):
             return
-        before = self._waiting.notes().get("clocks", [None, None])
-        arrived = batch.selectExpr("unix_micros(max(indexed_at))", "unix_micros(max(received_at))").first()
-        payment_clock, _ = clocks = [latest(*readings) for readings in zip(before, arrived)]
-        horizon = None if None in before else min(before) - self.max_request_delay
-
-        payments = batch.where("request_id IS NULL").drop(*_REQUEST)
-        documents, *_ = concurrently(
+        before = self._waiting.notes().get("clock", DAWN_OF_TIME)
+        payments = batch.where("request_id IS NULL").selectExpr(*LOOKUP_INPUTS)
+        documents, arrived, *_ = concurrently(
             self.spark,
-            lambda: self._admit(batch.where("request_id IS NOT NULL").selectExpr(*_REQUEST), batch_id, horizon),
-            lambda: self._retain(payments, batch_id, horizon),
-            lambda: self.take_payments(payments, batch_id),
+            lambda: self._admit(batch.where("request_id IS NOT NULL").selectExpr(*_REQUEST), batch_id),
+            lambda: last_arrival(payments),
+            lambda: self._retain(payments, batch_id, before),
+            lambda: self._record_changes(payments, batch_id),
         )
-        can_score = payment_clock is not None and self.can_decide()
-        is_ready = f"{period_start('received_at', MINUTE)} <= {timestamp(payment_clock)}" if can_score else "false"
+        clock = latest(before, arrived)
+        is_ready = f"received_at < {timestamp(min((clock // MINUTE + 1) * MINUTE, self.decidable_until()))}"
         self.scored.append(self._score(documents.where(is_ready)), batch_id)
-        self._waiting.replace(documents.where(f"NOT {is_ready}"), batch_id=batch_id, clocks=clocks)
+        # A repeated batch may find more documents ready than its first attempt has appended.
+        appended = self.scored.read(batch_id).select("request_id")
+        self._waiting.replace(documents.join(appended, "request_id", "left_anti"), batch_id=batch_id, clock=clock)
 
-    def waiting(self) -> DataFrame:
-        """The documents that are still ahead of the payments, scored as they stand if the streams end here."""
-        documents = self._waiting.read()
-        return self.scored.read().limit(0) if documents.isEmpty() else self._score(documents)
+    @scratch_scope()
+    def finish(self) -> None:
+        """Score the documents that are still waiting, with the payments and models that there are."""
+        if self._waiting.exists() and not (documents := self._waiting.read()).isEmpty():
+            self.scored.conclude(self._score(documents))
 
-    def _admit(self, requests: DataFrame, batch_id: int, horizon: int | None) -> DataFrame:
+    def _admit(self, requests: DataFrame, batch_id: int) -> DataFrame:
         """The batch's new documents together with those that have been waiting."""
-        new = self._deliveries.first_time(requests, batch_id)
-        in_time = "true" if horizon is None else f"received_at >= {timestamp(horizon)}"
-        documents, rejected = load_requests(new.where(in_time))
-        too_late = new.where(f"NOT {in_time}").selectExpr("request_id", "-1", "'too_late'", "body").distinct()
-        if self._waiting.exists():
-            documents = documents.union(self._waiting.read())
-        return concurrently(
+        documents, rejected = load_requests(self._deliveries.first_time(requests, batch_id), stored=True)
+        concurrently(
             self.spark,
-            lambda: materialize(documents, "documents"),
-            lambda: self.rejected.append(rejected.union(too_late), batch_id),
+            lambda: self.rejected.append(rejected, batch_id),
             lambda: self._deliveries.record(requests, batch_id),
-        )[0]
+        )
+        return documents.unionByName(self._waiting.read()) if self._waiting.exists() else documents
+
+    def _retain(self, payments: DataFrame, batch_id: int, clock: int) -> None:
+        if not has_batch(self.retained.table, batch_id):
+            live_from = (clock - _USUAL_REQUEST_DELAY) // MINUTE * MINUTE
+            self.retained.add(payments, live_from - DAY, unsummed_from=live_from, batch_id=batch_id)
 
-    def _retain(self, payments: DataFrame, batch_id: int, horizon: int | None) -> None:
-        if not has_batch(self.retained, batch_id):
-            needed = "true" if horizon is None else f"event_ts >= {timestamp(window_start(horizon, DAY))}"
-            self.retained.append(payments.selectExpr(*LOOKUP_INPUTS), needed, batch_id=batch_id)
+    def _record_changes(self, payments: DataFrame, batch_id: int) -> None:
+        if not has_batch(self.changes, batch_id):
+            minutes = {name: period_start(name, MINUTE) for name in ("indexed_at", "event_ts")}
+            changes = payments.selectExpr(*replacing(LOOKUP_INPUTS, {**minutes, "date": utc_date("indexed_at")}))
+            counts = f"source_account IS NOT NULL AND unix_micros(event_ts) > unix_micros(indexed_at) - {DAY}L"
+            self.changes.append(changes.where(counts), partition_by=["date"], batch_id=batch_id)
 
     def _score(self, documents: DataFrame) -> DataFrame:
-        enriched = enrich_as_of_arrival(documents, self.retained.read())
-        return self.decide(enriched).selectExpr(*SCORED_DOCUMENT, "as_of", "matched")
+        live_from = self.retained.unsummed_from
+        marked = documents.selectExpr("*", f"received_at >= {timestamp(live_from)} AS is_live")
+        times = {"first": "unix_micros(min(received_at))", "last": "unix_micros(max(received_at))"}
+        parts = []
+        for is_live, first, last in marked.groupBy("is_live").agg(*columns(times)).collect() or [(True, 0, 0)]:
+            asking = marked.where(f"is_live = {is_live}")
+            payments = self.retained.history(first, last) if is_live else self._past_changes(asking, first, last)
+            parts.append(enrich_as_of_arrival(asking, payments))
+        return self.decide(reduce(DataFrame.union, parts)).selectExpr(*SCORED_DOCUMENT, "as_of", "matched")
+
+    def _past_changes(self, delayed: DataFrame, first: int, last: int) -> DataFrame:
+        """What the refreshes from ``first`` to ``last`` saw. Naming the accounts, if they are few, skips most of it."""
+        oldest = timestamp(first - DAY - MINUTE)
+        changes = self.changes.read().where(f"date <= {utc_date(timestamp(last))} AND event_ts >= {oldest}")
+        accounts = fetch_if_small(delayed.select("source_account").distinct(), _MAX_ACCOUNTS_IN_A_FILTER)
+        return changes.where(F.col("source_account").isin(accounts[0].to_pylist())) if accounts else changes
 
 
 class LiveScorer(ScorerOnOneClock):
     """The live system end to end with one model: start it with the payment stream and the request stream."""
 
-    inputs = LOOKUP_INPUTS
-
-    def __init__(
-        self, spark: SparkSession, path: str | os.PathLike, model: ServingModel, max_request_delay: int = HOUR
-    ):
-        super().__init__(spark, path, max_request_delay)
+    def __init__(self, spark: SparkSession, path: str | os.PathLike, model: ServingModel):
+        super().__init__(spark, path)
         self.model = model
 
     def decide(self, enriched: DataFrame) -> DataFrame:
         return score_documents(enriched, self.model)
+
+
+def _by_date_and_account(changes: DataFrame) -> DataFrame:
+    return changes.hint("rebalance", "date").sortWithinPartitions("date", "source_account")

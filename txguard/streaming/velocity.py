@@ -7,7 +7,7 @@ from math import ceil, floor
 from pyspark.sql import DataFrame, SparkSession
 
 from txguard.functions.scalars import account_key, replacing
-from txguard.functions.times import DAY, MINUTE, period_no, timestamp
+from txguard.functions.times import DAWN_OF_TIME, DAY, END_OF_TIME, HOUR, MINUTE, period_no, timestamp
 from txguard.operators.joins import matching
 from txguard.operators.on_arrival import measure_on_arrival
 from txguard.operators.snapshots import window_start
@@ -17,14 +17,16 @@ from txguard.plans.lookup import ARRIVAL_ALLOWANCE
 from txguard.plans.rules import BANK_RULES, Rule, hit_conditions
 from txguard.schemas import VELOCITY_DISTINCTS
 from txguard.session import concurrently
-from txguard.storage.tables import Table
+from txguard.storage.scratch import materialize, scratch_scope
 from txguard.streaming.job import BatchLog, StreamingJob, has_batch, last_arrival, latest
+from txguard.streaming.retained import RetainedPayments, in_hours
 
 DELAY = "(unix_micros(indexed_at) - unix_micros(event_ts))"
 
 _IS_LATE = f"coalesce({DELAY} > {ARRIVAL_ALLOWANCE}L, false)"
-_KEYED_INPUTS = replacing(VELOCITY_INPUTS, {"source_account": account_key("source_account")})
-_DAWN_OF_TIME = -(2**62)
+_RETAINED = (*VELOCITY_INPUTS, "indexed_at")
+_KEYED_INPUTS = replacing(_RETAINED, {"source_account": account_key("source_account")})
+_OLDEST_ON_ARRIVAL = f"timestamp_micros({period_no('indexed_at', MINUTE)} * {MINUTE}L - {DAY}L)"
 
 
 class VelocityStream(StreamingJob):
@@ -41,42 +43,45 @@ class VelocityStream(StreamingJob):
         super().__init__(spark, path)
         self.features = BatchLog(self.folder / "features")
         self.late = BatchLog(self.folder / "late")
-        self.retained = Table(spark, self.folder / "retained")
+        self.retained = RetainedPayments(self.folder / "retained", _RETAINED)
 
     @property
     def n_late(self) -> int:
         """How many payments have been late so far."""
-        return self.retained.notes().get("n_late", 0)
+        return self.retained.table.notes().get("n_late", 0)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if has_batch(self.retained, batch_id):
+        if has_batch(self.retained.table, batch_id):
             return
-        arrived, n_late = batch.selectExpr("unix_micros(max(indexed_at))", f"count_if({_IS_LATE})").first()
-        settled = self._settled() if arrived is None else max(self._settled(), arrived - ARRIVAL_ALLOWANCE)
+        figures = "unix_micros(max(indexed_at))", f"unix_micros(min(if({_IS_LATE}, NULL, event_ts)))"
+        arrived, earliest, n_late = batch.selectExpr(*figures, f"count_if({_IS_LATE})").first()
+        before = self._settled()
+        settled = before if arrived is None else max(before, arrived - ARRIVAL_ALLOWANCE)
         on_time = batch.where(f"NOT {_IS_LATE}").selectExpr(*_KEYED_INPUTS)
 
         known = on_time.selectExpr("*", "true AS is_due")
-        if self.retained.exists():
-            known = known.union(self._history())
+        if self.retained.table.exists():
+            known = known.union(self._history(before if earliest is None else min(before, earliest), settled))
         known = known.where(f"event_ts IS NULL OR event_ts < {timestamp(settled)}")
         concurrently(
             self.spark,
             lambda: self.features.append(_velocity_of_due(known), batch_id),
             lambda: self.late.append(batch.where(_IS_LATE), batch_id),
         )
-        needed = f"event_ts >= {timestamp(settled - DAY)}"
-        self.retained.append(on_time, needed, batch_id=batch_id, settled=settled, n_late=self.n_late + n_late)
+        self.retained.add(on_time, settled - DAY, batch_id=batch_id, settled=settled, n_late=self.n_late + n_late)
 
-    def waiting(self) -> DataFrame:
-        """The payments that have not settled, with the values they keep if the stream ends here."""
-        return _velocity_of_due(self._history())
+    @scratch_scope()
+    def finish(self) -> None:
+        """Add the payments that have not settled, with the values they keep if no others arrive."""
+        if self.retained.table.exists():
+            self.features.conclude(_velocity_of_due(self._history(self._settled(), END_OF_TIME)))
 
-    def _history(self) -> DataFrame:
-        """The retained payments; those that have not been appended yet are due."""
-        return self.retained.read().selectExpr("*", f"event_ts >= {timestamp(self._settled())} AS is_due")
+    def _history(self, first: int, last: int) -> DataFrame:
+        """What the payments made from ``first`` to ``last`` need; those that have not been appended yet are due."""
+        return self.retained.history(first, last).selectExpr("*", f"event_ts >= {timestamp(self._settled())} AS is_due")
 
     def _settled(self) -> int:
-        return self.retained.notes().get("settled", _DAWN_OF_TIME)
+        return self.retained.table.notes().get("settled", DAWN_OF_TIME)
 
 
 def _velocity_of_due(known: DataFrame) -> DataFrame:
@@ -97,21 +102,39 @@ class RuleAlerts(StreamingJob):
         super().__init__(spark, path)
         self.rules = rules
         self.alerts = BatchLog(self.folder / "alerts")
-        self.retained = Table(spark, self.folder / "retained")
+        self.retained = RetainedPayments(self.folder / "retained", _RETAINED)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if has_batch(self.retained, batch_id):
+        if has_batch(self.retained.table, batch_id):
             return
-        arrived = batch.selectExpr(*_KEYED_INPUTS, "indexed_at", "transfer_id", "true AS is_new")
-        known = arrived
-        if self.retained.exists():
-            history = matching(self.retained.read(), arrived, ["source_account"])
-            known = known.unionByName(history, allowMissingColumns=True)
+        before = self.retained.table.notes().get("clock", DAWN_OF_TIME)
+        known = arrived = batch.selectExpr(*_KEYED_INPUTS, "transfer_id", "true AS is_new")
+        if self.retained.table.exists():
+            known = materialize(arrived.unionByName(self._history(arrived, before), allowMissingColumns=True), "known")
         self.alerts.append(self._judge(known), batch_id)
 
-        clock = latest(self.retained.notes().get("clock", _DAWN_OF_TIME), last_arrival(batch))
-        needed = f"event_ts >= {timestamp(window_start(clock, DAY))}"
-        self.retained.append(arrived.drop("transfer_id", "is_new"), needed, batch_id=batch_id, clock=clock)
+        clock = latest(before, last_arrival(batch))
+        self.retained.add(arrived, window_start(clock, DAY), batch_id=batch_id, clock=clock)
+
+    def _history(self, arrived: DataFrame, clock: int) -> DataFrame:
+        """The accounts' payments in the hours where a new payment's windows begin or end, and totals for the rest.
+
+        Late payments have their windows anywhere in the day, so the hours are chosen account by account.
+        All hours from the clock's on count as one.
+        """
+        first_hour, last_hour = window_start(clock, DAY) // HOUR, clock // HOUR
+        own, cell = period_no("event_ts", HOUR), ["source_account", "hour"]
+        edges = (own, f"{own} - 1", f"greatest({own} - 24, {period_no(_OLDEST_ON_ARRIVAL, HOUR)})")
+        each = f"explode(array({', '.join(f'least({edge}, {last_hour}L)' for edge in edges)})) AS hour"
+        needed = arrived.where("event_ts IS NOT NULL").selectExpr("source_account", each).where(f"hour >= {first_hour}L")
+        needed = materialize(needed.distinct(), "needed-hours")
+        hours = [hour for (hour,) in needed.select("hour").distinct().collect()]
+
+        spans = [*((hour * HOUR, hour * HOUR) for hour in hours), (clock, END_OF_TIME)]
+        hour = f"least({own}, {last_hour}L) AS hour"
+        payments = self.retained.payments().where(in_hours(spans)).selectExpr("*", hour).join(needed, cell, "left_semi")
+        totals = matching(self.retained.totals(), needed, cell[:1]).selectExpr("*", hour).join(needed, cell, "left_anti")
+        return payments.unionByName(totals).drop("hour")
 
     def _judge(self, known: DataFrame) -> DataFrame:
         conditions = hit_conditions(self.rules)
@@ -129,7 +152,7 @@ class RuleAlerts(StreamingJob):
             "row_id",
             [measure for measure in PAYER_VELOCITY if measure.name in conditions],
             asks="is_new",
-            oldest=f"timestamp_micros({period_no('indexed_at', MINUTE)} * {MINUTE}L - {DAY}L)",
+            oldest=_OLDEST_ON_ARRIVAL,
             keep=described,
             count_distinct_to=max(deciding_counts, default=1),
         )
