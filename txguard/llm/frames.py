@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from txguard.functions.scalars import hash_sample
 from txguard.llm.kernels.arrays import as_binaries, flat_bytes, text_batches
 from txguard.session import tune
 from txguard.storage.files import Location
@@ -134,12 +135,14 @@ def most_frequent(counts: DataFrame, max_rows: int) -> DataFrame:
 
     The cut is read off the histogram of ``n``, which has fewer than √(2 Σn) rows.
     """
-    taken = 0
-    for n, rows in sorted(counts.groupBy("n").count().collect(), reverse=True):
-        taken += rows
-        if taken > max_rows:
-            return counts.where(f"n > {n}")
-    return counts
+    histogram = counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    n_fitting = histogram["count"].to_numpy().cumsum().searchsorted(max_rows, "right")
+    return counts if n_fitting == len(histogram) else counts.where(f"n > {histogram['n'][n_fitting]}")
+
+
+def drawn_by_lot(rows: DataFrame, lot: str, n_wanted: float, n_rows: int) -> DataFrame:
+    """About ``n_wanted`` of ``n_rows`` rows, chosen by the hash ``lot``: a plain filter, whatever the partitioning."""
+    return rows.where(hash_sample(lot, n_wanted / max(n_rows, 1)))
 
 
 def result_of(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:

@@ -14,24 +14,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txguard.llm.frames import TEXT, Batches, Columns, id_and_text, map_batches, map_texts, text_function
+from txguard.llm.frames import TEXT, Batches, Columns, drawn_by_lot, id_and_text, map_batches, map_texts, text_function
 from txguard.llm.kernels.arrays import decoded, flat_bytes
 from txguard.llm.personal_data.candidates import describe, propose
 from txguard.llm.personal_data.detector import Detector
 from txguard.llm.personal_data.examples import make_example
 from txguard.llm.personal_data.spans import Span, redacted
+from txguard.storage.scratch import materialize, scratch_scope
 
 _SPAN = "kind: string, start: bigint, end: bigint"
 _FILLER_WORDS = ("and", "of", "the", "with")
-_BACKGROUND_TEXTS, _WORDS_PER_TEXT = 200, 50
+_BACKGROUND_TEXTS, _BACKGROUND_WORDS = 200, 2000
 
 
 def planted_examples(docs: DataFrame, n_examples: int = 10_000) -> DataFrame:
     """Lines of ``text`` with their ``spans``: made-up values and look-alikes among words drawn from the documents."""
-    drawn = id_and_text(docs).orderBy(F.xxhash64("text")).limit(_BACKGROUND_TEXTS)
-    plain = "filter(split(text, ' '), word -> word RLIKE '^[a-z]{1,20}\\\\z')"
-    lists = drawn.selectExpr(f"slice(array_distinct({plain}), 1, {_WORDS_PER_TEXT})").collect()
-    words = sorted({*_FILLER_WORDS, *(word for (some,) in lists for word in some)})
+    drawn = drawn_by_lot(id_and_text(docs), "xxhash64(text)", _BACKGROUND_TEXTS, docs.count())
+    plain = drawn.selectExpr("explode(split(text, ' ')) AS word").where(F.col("word").rlike(r"^[a-z]{1,20}\z"))
+    common = plain.groupBy("word").count().orderBy(["count", "word"], ascending=False).limit(_BACKGROUND_WORDS)
+    words = sorted({*_FILLER_WORDS, *common.toArrow()["word"].to_pylist()})
 
     def plant(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
@@ -59,8 +60,11 @@ def fit_detector(examples: DataFrame, precision: float = 0.95, max_candidates: i
                 yield list(zip(*rows))
 
     texts = examples.selectExpr(f"xxhash64({TEXT}) AS lot", f"{TEXT} AS text", "spans")
-    candidates = map_batches(texts, label, "lot bigint, kind string, label int, features binary")
-    sample = candidates.orderBy("lot", "features", "label").limit(max_candidates).toArrow()
+    candidates = map_batches(texts.distinct(), label, "lot bigint, kind string, label int, features binary")
+    with scratch_scope():
+        candidates = materialize(candidates, "candidates")
+        drawn = drawn_by_lot(candidates, "lot", max_candidates, candidates.count())
+        sample = drawn.orderBy("lot", "features", "label").limit(max_candidates).toArrow()
     rows = flat_bytes(sample["features"].combine_chunks())[0].reshape(len(sample), -1 if len(sample) else 1)
     labels, kinds, lots = (sample[name].to_numpy() for name in ("label", "kind", "lot"))
     return Detector.fit(rows, labels, kinds, lots % 4 == 0, precision)
