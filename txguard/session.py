@@ -18,6 +18,8 @@ _RUNTIME_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Trees are evaluated a column at a time, so larger batches spread the cost of each step over more rows.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "30000",
+    # Every batch of long texts is held several times over outside the heap, by the JVM and by its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
