@@ -1,5 +1,6 @@
 """Spark building blocks that the corpus operators share."""
 
+import gc
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
@@ -61,8 +62,12 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Iterator[Columns]
     arrow_schema = to_arrow_schema(struct)
 
     def typed(batches: Batches) -> Batches:
-        return (pa.record_batch(list(columns), arrow_schema) for columns in function(batches))
+        yield from (pa.record_batch(list(columns), arrow_schema) for columns in function(batches))
+        # The worker lives on, and would otherwise carry the peak of every earlier stage into the next.
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
+    tune(rows.sparkSession)
     return rows.mapInArrow(typed, struct)
 
 
