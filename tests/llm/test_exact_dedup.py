@@ -35,7 +35,8 @@ def test_texts_with_the_same_digest_stay_apart(spark):
 
 def test_every_stage_compares_the_text_and_none_runs_python(spark):
     texts = corpus(spark, ROWS).withColumn("digest", F.md5("text"))
-    physical = plan(exact_dedup._combine(texts, texts.selectExpr("digest", "2 AS n").limit(1), 4))
+    frequent = texts.selectExpr("digest", "2 AS n").limit(1)
+    physical = plan(exact_dedup._global_winners(exact_dedup._salt_winners(texts, frequent, 4)))
     stages = re.findall(r"HashAggregate\(keys=\[(.*?)\]", physical)
     assert len(stages) == 4 and all("text" in keys for keys in stages) and "salt" in stages[-1]
     assert not re.search("Python|Arrow", physical)

@@ -41,7 +41,11 @@ def exact_duplicates(
     repeated = materialize(digests.groupBy("digest").agg(*columns({"n": "count(*)"})).where("n > 1"), "repeated")
     frequent = most_frequent(repeated, max_salted)
 
-    groups = materialize(_combine(texts, frequent, salts).drop("text"), "groups")
+    winners = _salt_winners(texts, frequent, salts).withColumn("text", F.expr("if(salt IS NULL, NULL, text)"))
+    winners = materialize(winners, "salt-winners")
+    combined = materialize(_global_winners(winners.where("salt IS NOT NULL")).drop("text"), "global-winners")
+    groups = combined.unionByName(winners.where("salt IS NULL").drop("salt", "text"))
+
     shared = materialize(groups.groupBy("digest").count().where("count > 1").select("digest"), "shared-digests")
     if shared.isEmpty():
         members = digests.join(groups, "digest")
@@ -49,7 +53,7 @@ def exact_duplicates(
         # Different texts have these digests, so their rows find their groups by the text itself.
         shared = broadcast_if_few(shared)
         ambiguous = texts.join(shared, "digest")
-        their_groups = materialize(_combine(ambiguous, frequent, salts, with_texts=True), "ambiguous-groups")
+        their_groups = materialize(_global_winners(_salt_winners(ambiguous, frequent, salts)), "ambiguous-groups")
         members = digests.join(groups.join(shared, "digest", "left_anti"), "digest").unionByName(
             ambiguous.join(their_groups, ["digest", "text"]).drop("text")
         )
@@ -64,8 +68,8 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     return docs.join(dropped, same_row, "left_anti")
 
 
-def _combine(texts: DataFrame, frequent: DataFrame, salts: int, with_texts: bool = False) -> DataFrame:
-    """One row per different text, with its ``digest``, ``keep_id`` and ``group_size``."""
+def _salt_winners(texts: DataFrame, frequent: DataFrame, salts: int) -> DataFrame:
+    """One row per different text and ``salt``, which is null unless the text's digest is frequent."""
     salted = texts.join(F.broadcast(frequent), "digest", "left").selectExpr(
         "digest",
         f"if(n IS NULL, NULL, spark_partition_id() % {salts}) AS salt",
@@ -73,13 +77,8 @@ def _combine(texts: DataFrame, frequent: DataFrame, salts: int, with_texts: bool
         "doc_id AS keep_id",
         "1L AS group_size",
     )
-    winners = salted.groupBy("digest", "salt", "text").agg(*columns(_COMBINED))
-    final = "false" if with_texts else "salt IS NULL"
-    # A winner that is already final gives up its text for a number that keeps it apart from all others.
-    contenders = winners.selectExpr(
-        "digest",
-        f"if({final}, NULL, text) AS text",
-        f"if({final}, monotonically_increasing_id(), NULL) AS winner",
-        *_COMBINED,
-    )
-    return contenders.groupBy("digest", "text", "winner").agg(*columns(_COMBINED)).drop("winner")
+    return salted.groupBy("digest", "salt", "text").agg(*columns(_COMBINED))
+
+
+def _global_winners(salt_winners: DataFrame) -> DataFrame:
+    return salt_winners.groupBy("digest", "text").agg(*columns(_COMBINED))

@@ -37,7 +37,9 @@ def shared_buckets(texts: DataFrame, similarity: Similarity, n_shingles: int) ->
                 keys, rows = map(np.concatenate, zip(*posted))
                 yield _into_cells(keys, batch["doc_id"].to_numpy()[rows], n_cells)
 
-    cells = map_batches(texts, post, "cell bigint, keys binary, doc_ids binary").groupBy("cell")
+    # Where a posting goes depends on its batch, so a repeated task must see its rows in the same order.
+    ordered = texts.sortWithinPartitions("doc_id", "text")
+    cells = map_batches(ordered, post, "cell bigint, keys binary, doc_ids binary").groupBy("cell")
     shared = cells.applyInArrow(_shared_keys, "doc_id bigint, band int, bucket bigint, n_keys bigint")
     return shared.groupBy("doc_id", "band", "bucket").agg(*columns({"n_keys": "sum(n_keys)"}))
 
