@@ -8,8 +8,8 @@
    spanning forest, never all its pairs.
 4. Connected components join the forests.
 
-A neighbourhood too large for one block first meets only its first block. That connects a crowd of near
-copies in linear time, and only what is still apart afterwards is compared block by block.
+A neighbourhood too large for one block is a crowd. Its blocks first meet only a few envoys drawn from it. That
+connects a crowd of near copies in linear time, and only what is still apart afterwards meets block by block.
 """
 
 from collections.abc import Iterator
@@ -41,6 +41,7 @@ from txguard.storage.scratch import materialize
 
 # Short texts count as this long, which bounds the number of documents in a block as well as its bytes.
 _LEAST_BYTES = 1024
+_ENVOYS = 64
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = 2 << 20) -> DataFrame:
@@ -125,7 +126,7 @@ class _Tiling:
     def links(self) -> DataFrame:
         """Enough of the links ``a < b`` between similar documents to connect all of them."""
         blocks = self._blocks(self._candidates.selectExpr("*", "CAST(NULL AS bigint) AS family"))
-        # At first all later slices pass for one family, so that they do not meet each other.
+        # At first the crowds, except for their envoys, pass for one family, so that their blocks do not meet.
         provisional = blocks.drop("family").selectExpr("*", "if(slice > 0, 0L, NULL) AS family")
         forest = materialize(self._search(provisional), "forest")
         crowds = blocks.where("slice > 0").select(*self._candidates.columns)
@@ -142,11 +143,16 @@ class _Tiling:
         return rooted.join(lookup_table(families, "families"), "root", "left")
 
     def _blocks(self, candidates: DataFrame) -> DataFrame:
-        """Cut the documents of each family, or else of each home, into slices of about a block's weight."""
+        """Cut the documents of each family, or else of each home, into slices of about a block's weight.
+
+        Slice 0 is all of them if they fit in a block, and otherwise their envoys.
+        """
         grouped = candidates.selectExpr("*", "xxhash64(family IS NULL, coalesce(family, home)) AS crowd")
-        slices = grouped.groupBy("crowd").agg(*columns({"n_slices": f"ceil(sum(weight) / {self._block_bytes})"}))
-        sliced = grouped.join(lookup_table(slices.where("n_slices > 1"), "crowds"), "crowd", "left")
-        numbered = sliced.selectExpr("*", "pmod(xxhash64(doc_id, crowd), coalesce(n_slices, 1)) AS slice")
+        sizes = {"n_slices": f"ceil(sum(weight) / {self._block_bytes})", "n_docs": "count(*)"}
+        crowds = lookup_table(grouped.groupBy("crowd").agg(*columns(sizes)).where("n_slices > 1"), "crowds")
+        is_envoy = f"pmod(xxhash64(doc_id), greatest(n_slices, n_docs div {_ENVOYS})) = 0"
+        own_slice = f"if(n_slices IS NULL OR {is_envoy}, 0, 1 + pmod(xxhash64(doc_id, crowd), n_slices))"
+        numbered = grouped.join(crowds, "crowd", "left").selectExpr("*", f"{own_slice} AS slice")
         return numbered.selectExpr(*self._candidates.columns, "family", "slice", "xxhash64(crowd, slice) AS block")
 
     def _search(self, blocks: DataFrame) -> DataFrame:
@@ -174,6 +180,6 @@ class _Tiling:
                 linked = np.flatnonzero(roots != np.arange(len(roots)))
                 yield batch["doc_id"].take(linked), batch["doc_id"].take(roots[linked])
 
-        # A first block leads each of its tiles, so that all blocks of a crowd find the same root in it.
+        # Envoys lead each of their tiles, so that all blocks of a crowd find the same root among them.
         tiles = rows.repartition("tile").sortWithinPartitions("tile", "family", "doc_id")
         return map_batches(tiles, search_tiles, "doc_id bigint, root bigint")
