@@ -44,8 +44,8 @@ def edited(text: str, n_edits: int, chance: random.Random) -> str:
 
 def tangle() -> list[tuple[int, str]]:
     """Copies on both sides of the threshold, a chain across size bands, a crowd, and texts that share a passage."""
-    chance, chain = random.Random(4), prose(400, 50).split()
-    texts = [edited(prose(size, size), chance.randrange(size // 25 + 2), chance) for size in [12, 36, 68, 133, 260] * 12]
+    chance, chain, sizes = random.Random(4), prose(400, 50).split(), [12, 36, 68, 133, 260] * 12
+    texts = [edited(prose(size, size), chance.randrange(size // 25 + 2), chance) for size in sizes]
     texts += [" ".join(chain[: int(20 * 1.17**step)]) for step in range(19) if step != 12]
     texts += [edited(prose(90, 51), chance.randrange(4), chance) for _ in range(120)]
     texts += [f"{prose(60, 52)} {prose(chance.randrange(40), 100 + number)}" for number in range(90)]

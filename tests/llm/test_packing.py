@@ -62,7 +62,9 @@ def test_every_id_of_odd_rows_ends_up_in_one_place(spark, tokenizer, no_broadcas
         placed += [(one.doc_id, one.start, one.doc_tokens, ids[one.offset : one.offset + one.length]) for one in own]
     encoded = [(doc_id, library_ids(text, 2)) for doc_id, text in rows]
     assert nulls_first(placed) == nulls_first(
-        (doc_id, start, len(ids), ids[start : start + 250]) for doc_id, ids in encoded for start in range(0, len(ids), 250)
+        (doc_id, start, len(ids), ids[start : start + 250])
+        for doc_id, ids in encoded
+        for start in range(0, len(ids), 250)
     )
 
 

@@ -30,7 +30,7 @@ def by_definition(text: str) -> list[tuple]:
         "card": (r"[0-9]([\x20-]?[0-9])+", lambda value: 12 <= len(digits(value)) <= 19 and luhn(value)),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     }
-    found = [(kind, *m.span()) for kind, (pattern, ok) in formats.items() for m in re.finditer(pattern, text) if ok(m[0])]
+    found = [(kind, *m.span()) for kind, (form, ok) in formats.items() for m in re.finditer(form, text) if ok(m[0])]
     return sorted(found, key=lambda span: span[1])
 
 

@@ -53,7 +53,7 @@ def test_calibration_recovers_a_known_curve():
 def test_a_small_sample_separates_unseen_texts_and_odd_rows_get_scores(spark):
     rows = [*((prose(60, seed), 1) for seed in range(300)), *((junk(seed), 0) for seed in range(90))]
     classifier = fit_quality_classifier(examples(spark, [*rows, (None, 1), ("x", None), ("y", 7)]), sample_rows=150)
-    unseen = [*((seed, prose(seed - 990, seed)) for seed in range(1000, 1050)), *((-n, junk(n)) for n in range(900, 930))]
+    unseen = [*((n, prose(n - 990, n)) for n in range(1000, 1050)), *((-n, junk(n)) for n in range(900, 930))]
     docs = with_clashing_columns(corpus(spark, unseen))
     kept = classifier.keep_good(docs)
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == list(range(1000, 1050))

@@ -52,8 +52,9 @@ def near_duplicate_vectors(
         return (
             members.join(counts, "node", "left")
             .join(lookup_table(components, "components"), "node", "left")
-            .selectExpr("vec_id", "coalesce(n_found, 0) + copies - 1 AS n_links", "coalesce(lowest, node) AS component_id")
+            .selectExpr("vec_id", "coalesce(n_found, 0) + copies - 1", "coalesce(lowest, node)")
             .union(rows.where("NOT usable").selectExpr("vec_id", "0L", "vec_id"))
+            .toDF("vec_id", "n_links", "component_id")
             .selectExpr("*", "vec_id <=> component_id AS kept")
         )
 
@@ -76,10 +77,9 @@ def measure_recall(
         return pa.table({"n": [np.count_nonzero(vectors[asking] @ vectors[~asking].T >= threshold)]})
 
     own, each = "pmod(xxhash64(vec_id), {} + 1)".format, "explode(sequence(0L, {}L))".format
-    tiles = queries.selectExpr("*", "true AS asking", f"{own(last_query_block)} AS a", f"{each(last_row_block)} AS b").union(
-        rows.selectExpr("*", "false AS asking", f"{each(last_query_block)} AS a", f"{own(last_row_block)} AS b")
-    )
-    matches = tiles.groupBy("dimension", "a", "b").applyInArrow(count_links, "n bigint")
+    asking = queries.selectExpr("*", "true AS asking", f"{own(last_query_block)} AS a", f"{each(last_row_block)} AS b")
+    asked = rows.selectExpr("*", "false AS asking", f"{each(last_query_block)} AS a", f"{own(last_row_block)} AS b")
+    matches = asking.union(asked).groupBy("dimension", "a", "b").applyInArrow(count_links, "n bigint")
     n_true = matches.selectExpr("coalesce(sum(n), 0)").first()[0] - queries.count()
     n_found = found.where(f"vec_id % {every} = 0").selectExpr("coalesce(sum(n_links), 0)").first()[0]
     return n_found / n_true if n_true else 1.0
@@ -97,7 +97,7 @@ def _matrix(lists: pa.ListArray) -> np.ndarray:
 
 
 def _search(vectors: DataFrame, retrieval: Retrieval, max_pivots: int, block_rows: int) -> DataFrame:
-    """Per tile and linked ``node``: the ``n_found`` rows that it links with there, and a ``root`` it is connected to."""
+    """Per tile and linked ``node``: the ``n_found`` rows it links with there, and a ``root`` it is connected to."""
     schema, n_vectors = "node bigint, root bigint, n_found bigint", vectors.count()
     if not n_vectors:
         return vectors.sparkSession.createDataFrame([], schema)

@@ -110,7 +110,8 @@ def identify_languages(pages: DataFrame, model: TextModel, strength: float = 8.0
 
 
 def _answer(rows: DataFrame) -> DataFrame:
-    return rows.select("page_id", "language", "confidence", "host", "declared_language", "text_language", "host_language")
+    evidence = ("host", "declared_language", "text_language", "host_language")
+    return rows.select("page_id", "language", "confidence", *evidence)
 
 
 def _array(texts: list[str]) -> str:

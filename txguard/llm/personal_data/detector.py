@@ -14,7 +14,7 @@ from txguard.llm.kernels.arrays import decoded, offsets_of, owners
 from txguard.llm.kernels.boosting import BoostedTrees, fit_boosted_trees
 from txguard.llm.kernels.support_vectors import fit_sigmoid, logistic
 from txguard.llm.personal_data.candidates import TRIGGER, describe, propose
-from txguard.llm.personal_data.spans import KINDS, Span, base_spans, in_order
+from txguard.llm.personal_data.spans import KINDS, base_spans, in_order
 
 _SCORED_AT_ONCE = 20_000
 
@@ -31,20 +31,24 @@ class Finding(NamedTuple):
 
 @dataclass(frozen=True)
 class Detector:
+    """The trees, the line that turns their margins into log-odds, and the probability each kind must reach."""
+
     trees: BoostedTrees
     slope: float
     intercept: float
     thresholds: dict[str, float]
 
     @classmethod
-    def fit(cls, rows: np.ndarray, labels: np.ndarray, kinds: np.ndarray, held_out: np.ndarray, precision: float):
+    def fit(
+        cls, rows: np.ndarray, labels: np.ndarray, kinds: np.ndarray, held_out: np.ndarray, precision: float
+    ) -> "Detector":
         """Grow the trees on some candidates, and calibrate probabilities and thresholds on the held-out others."""
         trees = fit_boosted_trees(rows[~held_out], labels[~held_out])
         margins, labels, kinds = trees.margins(rows[held_out]), labels[held_out], kinds[held_out]
         slope, intercept = fit_sigmoid(margins, labels)
         probabilities = logistic(slope * margins + intercept)
-        thresholds = {kind: _threshold(probabilities[kinds == kind], labels[kinds == kind], precision) for kind in KINDS}
-        return cls(trees, slope, intercept, thresholds)
+        cuts = {kind: _threshold(probabilities[kinds == kind], labels[kinds == kind], precision) for kind in KINDS}
+        return cls(trees, slope, intercept, cuts)
 
     def find(self, texts: pa.Array) -> dict[int, list[Finding]]:
         """The findings, in order, of those texts that have any, by the text's position."""

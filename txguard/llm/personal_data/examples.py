@@ -27,7 +27,7 @@ _TELLING = {
     "ip": ("2%<3>:%<3>:%<4>:%<4>:%<4>:%<4>:%<3>:%<4>", "2%<3>:%<3>::%<4>:%<3>:%<4>", "%%:%%:%%:%%:%%:%%"),
     "card": ("4###.####.####.####", "5###/####/####/####", "4### #### #### ####", "5###-####-####-####", "4#<15>"),
     "phone": ("(N##) N##-####", "N##-N##-####", "N##.N##.####", "0N ## ## ## ##", "0N## #<7>", "0N# #### ####"),
-    "iban": ("DE00#<18>", "DE00 #### #### #### #### ##", "FR00 #### #### #### #### #### ###", "GB00 ^<4> #### #### #### ##"),
+    "iban": ("DE00#<18>", "DE00 #### #### #### #### ##", "FR00 #### #### #### #### #### ###", "GB00^<4>#<14>"),
     "national_id": ("N##-##-####",),
     "address": ("N## Oak Street", "N# Long Hill Road", "N### Elm Ave", "N Mill Lane", "N## Park Drive"),
     "secret": ("AKIA^<16>", "ghp_*<36>", "sk-*<32>", "xoxb-#<11>-*<24>", "AIza*<35>"),
@@ -44,9 +44,12 @@ _HARMLESS = (
     *("N.#.##", "N.##.####", "1#:N#:N#", "202#-0N-1# 1#:N#:N#", "19##-20##", "978-#-##-#<6>-#", "1#<12>", "1#<9>"),
     *("N ### ###", "N.###.###", "N#<3>.##", "N.#<7>", "0.#<9>", "N#.#<6>", "N# N# N# N# N#", "19## 19## 20## 20##"),
     *("N N N N N N N N", "N#<4> N#<4>", "N#<5>", "N#<4>-####", "AB## ^<4> ^<4> ^<4>", "SK#<14>", "N way", "N# road"),
-    *("N#<15>", "4#<15>", "5#<15>", "N#<12>", "N#<18>", "N### #### #### ####", "4###-####-####-####", "N###.####.####.####"),
+    *("N#<15>", "4#<15>", "5#<15>", "N#<12>", "N#<18>"),
+    *("N### #### #### ####", "4###-####-####-####", "N###.####.####.####"),
     *("~ at ~.com", "~::~", "~: ~", "~=~", "~~~~~~", "~-~-~-~-~", "~_~_~_~", "https://~.org/~/~/####", "/~/~/~/~#"),
 )
+# What stands before and after a value that a word announces.
+_AFTER_A_CUE = ((" ", ""), (": ", ""), ("=", ""), (' = "', '"'), (" is ", ""))
 
 
 def make_example(words: Sequence[str], seed: int) -> tuple[str, list[Span]]:
@@ -57,7 +60,7 @@ def make_example(words: Sequence[str], seed: int) -> tuple[str, list[Span]]:
     value = _with_check_digits(kind, _filled(random.choice(formats[kind]), words, random))
     announced = kind in CUES and random.random() < 0.5
     cue = random.choice(CUES[kind] if announced else ["", "", random.choice(words), random.choice(CUES["harmless"])])
-    opening, closing = random.choice([(" ", ""), (": ", ""), ("=", ""), (' = "', '"'), (" is ", "")]) if cue else ("", "")
+    opening, closing = random.choice(_AFTER_A_CUE) if cue else ("", "")
 
     def prose() -> list[str]:
         return random.choices(words, k=random.randrange(6))

@@ -66,7 +66,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being good, and whether its label was held out from training."""
     docs = read_corpus(spark, data_dir)
     scored = docs.select("doc_id", quality_classifier(spark, data_dir).score(docs).alias("score"))
-    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {KEEP_THRESHOLD}d) AS predicted")
+    predicted = f"int(score >= {KEEP_THRESHOLD}d) AS predicted"
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", predicted)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
