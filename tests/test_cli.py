@@ -104,7 +104,8 @@ def test_a_stream_can_be_drained(spark, run, small_dir, tmp_path, command, optio
 def test_a_drained_stream_leaves_the_table_of_its_query(spark, run, small_dir, definitions, tmp_path):
     index, expected = f"{small_dir}/transfers.parquet*", definitions(small_dir)
     run("stream-velocity", "--drain", payments=index, output=tmp_path)
-    assert_same_rows(read_published(spark, tmp_path / "features").drop("batch_id"), expected["stream_velocity_features"])
+    written = read_published(spark, tmp_path / "features")
+    assert_same_rows(written.drop("batch_id"), expected["stream_velocity_features"])
 
     stored = f"{small_dir}/stored_snapshot.parquet"
     run("stream-changes", "--drain", payments=index, deployment=tmp_path, snapshot=stored, as_of="2025-03-17T09:01")

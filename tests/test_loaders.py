@@ -83,11 +83,11 @@ def test_keys_are_unescaped_and_the_last_of_a_repeated_key_counts(spark):
 
 
 def test_other_values_in_text_fields_keep_their_json_text(spark):
-    document = '{"sourceAccount": 1234567890.0, "channel": 12e7, "currency": -0, "d\\u0065viceId": {"z": 1.50, "a": "星"}}'
-    body = page_body(None).replace("null", document)
-    expected = {"source_account": "1234567890.0", "channel": "12e7", "currency": "-0", "device_id": '{"z":1.50,"a":"星"}'}
+    numbers = '"sourceAccount": 1234567890.0, "channel": 12e7, "currency": -0'
+    body = page_body(None).replace("null", "{" + numbers + ', "d\\u0065viceId": {"z": 1.50, "a": "星"}}')
+    expected = {"source_account": "1234567890.0", "channel": "12e7", "currency": "-0"}
     (row,) = rows_of(load_pages(pages(spark, [body])).rows)
-    assert filled(row, "page_id", "hit_no") == expected
+    assert filled(row, "page_id", "hit_no") == {**expected, "device_id": '{"z":1.50,"a":"星"}'}
     types = keyed(field_types(page_documents(pages(spark, [body])).rows), "field_name")
     assert {name: (row["n_number"], row["n_nested"]) for name, row in types.items()} == {
         "sourceAccount": (1, 0), "channel": (1, 0), "currency": (1, 0), "deviceId": (0, 1)
@@ -97,7 +97,7 @@ def test_other_values_in_text_fields_keep_their_json_text(spark):
 @pytest.mark.parametrize("stored", [False, True])
 def test_an_endless_number_spares_its_neighbours_and_trailing_values_spoil_a_body(spark, stored):
     endless = f'{{"docs": [{{"amount": {"9" * 1200}, "fee": 2}}, {{"_source": {{"amount": 3}}}}]}}'
-    spoilt = ['{"docs": [{}]},"end of the body"', '{"docs": [{}]},"end of the body"]', '{"docs": [{"a": 1e999, "b": NaN}]}']
+    spoilt = ['{"docs": [{}]},"end of the body"', '{"docs": [{}]},"end of the body"]', '{"docs": [1e999, NaN]}']
     loaded = load_requests(requests(spark, [endless, *spoilt]), stored)
     assert sorted(loaded.rows.select("request_id", "doc_no", "amount", "fee").collect()) == [
         (0, 0, None, 2), (0, 1, 3, None)

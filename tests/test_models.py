@@ -193,7 +193,7 @@ def test_the_surrogate_depends_neither_on_partitioning_nor_on_memory(labelled, m
 
 
 def test_among_thousands_of_slots_one_that_the_forest_never_tests_can_be_chosen(spark, model):
-    devices = ({"feature_no": 0, "feature": "device_id", "category": f"d{n:05}", "infrequent": False} for n in range(70_000))
+    devices = (dict(feature_no=0, feature="device_id", category=f"d{n:05}", infrequent=False) for n in range(70_000))
     wide = replace(model, preprocessor=Preprocessor(AMOUNT_ONLY, Vocabulary.from_entries(spark, devices)[0]))
     device = "format_string('d%05d', if(id % 50 = 0, 69999, 10 * id)) AS device_id"
     rows = spark.range(6000).selectExpr("id AS row_id", "1D AS amount", device, "double(id % 50 = 0) AS target")

@@ -160,7 +160,7 @@ def test_account_review_queue(spark):
 
 
 def test_transfer_quality_report(spark):
-    rows = [{"amount": amount, "channel": channel} for amount, channel in [(math.nan, ""), (-math.inf, " "), (0.0, None)]]
+    rows = [{"amount": math.nan, "channel": ""}, {"amount": -math.inf, "channel": " "}, {"amount": 0.0}]
     report = quality.daily_field_quality(payments(spark, [*rows, {}, {"event_ts": at(86_400)}]))
     assert report.count() == 2 * 24
     assert_rows(
@@ -175,9 +175,11 @@ def test_transfer_quality_report(spark):
 
 
 def test_repeated_transfers(spark):
-    indexed = [("a", 5.0), ("a", 5.0), ("a", 7.0), ("b", None), ("b", math.nan), ("c", 1.0), *[("", 1.0), (None, 1.0)] * 2]
+    indexed = [("a", 5.0), ("a", 5.0), ("a", 7.0), ("b", None), ("b", math.nan), ("c", 1.0)]
+    indexed += [("", 1.0), (None, 1.0)] * 2
     rows = ({"transfer_id": key, "amount": amount, "indexed_at": at(-n)} for n, (key, amount) in enumerate(indexed))
-    assert_rows(quality.repeated_payments(payments(spark, rows)), [("a", 3, 2, 0, 12.0, at(0)), ("b", 2, 1, 3, 0.0, at(-3))])
+    repeated = quality.repeated_payments(payments(spark, rows))
+    assert_rows(repeated, [("a", 3, 2, 0, 12.0, at(0)), ("b", 2, 1, 3, 0.0, at(-3))])
 
 
 def test_unseen_categories(spark):
@@ -227,7 +229,7 @@ def test_train_serve_skew(spark):
 
 def test_stale_lookup_impact(spark, serving_model):
     model = replace(serving_model, surrogate=predicting("coalesce(amt_sum_1d, 0) / 10"), bands=Bands(0.5, 0.9))
-    snapshot = frame(spark, [{"source_account": "old", "refreshed_at": at(0), "amt_sum_1d": {"s": 9.0}}], "stored_snapshot")
+    snapshot = frame(spark, [{"source_account": "old", "amt_sum_1d": {"s": 9.0}}], "stored_snapshot")
     paid = payments(spark, [{"source_account": "new", "event_ts": at(-1), "amount": 5.0}])
     sent = [{"sourceAccount": "old", "amount": 2}, {"sourceAccount": "new"}, {"amount": 1}, {"amount": 3}]
     assert_rows(
@@ -237,7 +239,8 @@ def test_stale_lookup_impact(spark, serving_model):
 
 
 def test_reconcile_scored_payments(spark):
-    indexed = [("close", 9.0), ("close", 1.0), ("blank", math.nan), ("lost", None), ("zeros", 1.0), ("only", 1.0), ("", 1.0)]
+    indexed = [("close", 9.0), ("close", 1.0), ("blank", math.nan), ("lost", None)]
+    indexed += [("zeros", 1.0), ("only", 1.0), ("", 1.0)]
     scored = table(
         spark,
         "transfer_id string, request_id bigint, doc_no int, amount double, source_account string, band string",

@@ -18,6 +18,7 @@ from txguard.models.isolation import IsolationSettings
 from txguard.plans.deployment import Deployment, go_live
 from txguard.plans.lookup import LOOKUP_INPUTS, build_snapshot, enrich_as_of_arrival
 from txguard.plans.serving import answer, score_documents
+from txguard.session import concurrently
 from txguard.sources.requests import load_requests
 from txguard.storage import tables
 from txguard.storage.files import Location
@@ -94,7 +95,7 @@ def calls() -> list[dict]:
 
 
 def stored_snapshot(spark):
-    rows = ({"source_account": account, "refreshed_at": at(-1), "tx_count_1h": {"c": 9}} for account in ("busy", "idle"))
+    rows = ({"source_account": key, "refreshed_at": at(-1), "tx_count_1h": {"c": 9}} for key in ("busy", "idle"))
     return frame(spark, rows, "stored_snapshot")
 
 
@@ -278,7 +279,7 @@ def test_every_call_is_answered_once_and_as_in_bulk(spark, tmp_path, serving_mod
     assert_same_rows(job.replies.read(), answer(frame(spark, asked, "score_requests"), snapshot, serving_model))
 
 
-def test_live_scores_depend_neither_on_the_order_of_requests_nor_on_which_stream_runs_ahead(spark, tmp_path, serving_model):
+def test_live_scores_depend_neither_on_request_order_nor_on_which_stream_runs_ahead(spark, tmp_path, serving_model):
     asked = calls()
     feed = Feed(spark, tmp_path, lambda: LiveScorer(spark, tmp_path, serving_model), "transfers", "score_requests")
     feed.deliver(DELIVERIES[0], asked[20:55])
@@ -306,7 +307,8 @@ def test_requests_are_scored_while_the_next_release_is_trained(spark, tmp_path,
     early = [row for row in ARRIVALS if at(0) <= row["indexed_at"] < at(second_cut)]
     later = [row for row in ARRIVALS if row["indexed_at"] >= at(second_cut)]
     trainer = Feed(spark, tmp_path / "a", lambda: small_retrainer(spark, tmp_path), "transfers")
-    scorer = Feed(spark, tmp_path, lambda: RetrainingScorer(trainer.new_job(), tmp_path / "b"), "transfers", "score_requests")
+    both = "transfers", "score_requests"
+    scorer = Feed(spark, tmp_path, lambda: RetrainingScorer(trainer.new_job(), tmp_path / "b"), *both)
     assert not models_used(scorer.deliver(early, [request(1, 500, {})]))
     trainer.deliver(early, crash=True)
 

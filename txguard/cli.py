@@ -199,7 +199,8 @@ def _score_given(spark: SparkSession, options: Options) -> dict:
     documents = ingest.read_published(spark, options.documents)
     if "body" in documents.columns:
         documents = load_requests(documents).rows
-    return dict(publish(score_given_velocity(documents, model, record), options.output).groupBy("band").count().collect())
+    scored = publish(score_given_velocity(documents, model, record), options.output)
+    return dict(scored.groupBy("band").count().collect())
 
 
 @_command("import-model", "parameters", "metadata", "trees", "deployment")

@@ -50,7 +50,7 @@ class Bins:
         return slots, np.concatenate([*self._upper_edges, [0.5]]).take(bins, mode="clip")
 
     def best_splits(self, histogram: np.ndarray, min_leaf_rows: int) -> dict[str, np.ndarray]:
-        """Per node: its totals, the split that reduces the squared error most (bin -1 if none does), and its left part."""
+        """Per node: its totals, the split that cuts the squared error most (-1 if none does), and its left part."""
         nodes, bins, amounts = histogram[0] >> 32, histogram[0] & 0xFFFFFFFF, histogram[1:]
         before = np.pad(amounts.cumsum(axis=1), [(0, 0), (1, 0)])
         features = self._first_bins.searchsorted(bins, "right")

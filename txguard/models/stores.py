@@ -157,7 +157,7 @@ class ModelTables:
 
 def tree_nodes(trees: DataFrame) -> pa.Table:
     """One row per node of rows with ``tree_id`` and ``nodes``, with the trees numbered from 0 as ``tree_no``."""
-    flat = trees.selectExpr("tree_id", "posexplode(nodes) AS (node_no, node)").selectExpr("tree_id", "node_no", "node.*")
+    flat = trees.selectExpr("tree_id", "posexplode(nodes) AS (node_no, node)").select("tree_id", "node_no", "node.*")
     nodes = fetch_bounded(flat, MAX_NODES, "tree nodes")
     return nodes.append_column("tree_no", pc.index_in(nodes["tree_id"], nodes["tree_id"].unique().sort()))
 

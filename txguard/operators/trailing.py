@@ -69,10 +69,10 @@ def with_trailing(
 
 
 def _add_extremes(measured: DataFrame, extremes: DataFrame, sums: Sequence[Sum]) -> DataFrame:
-    """Add the few numbers that the terms leave out to the windows that hold them; largest first, so that they cancel."""
+    """Add the few numbers that the terms leave out to their windows; largest first, so that opposites cancel."""
     listed = "sort_array(collect_list(struct(abs(value) AS size, value, _at AS at, _tie AS tie)), false)"
-    per_key = extremes.where("value IS NOT NULL").groupBy(*columns({"_owner": "_key"})).agg(*columns({"_listed": listed}))
-    per_key = materialize_summary(per_key, "extremes").hint("broadcast")
+    by_key = extremes.where("value IS NOT NULL").groupBy(*columns({"_owner": "_key"}))
+    per_key = materialize_summary(by_key.agg(*columns({"_listed": listed})), "extremes").hint("broadcast")
 
     def with_listed(measure: Sum) -> str:
         inside = f"one.at >= _at - {measure.width}L AND (one.at < _at OR one.at = _at AND one.tie < _tie)"
@@ -160,7 +160,8 @@ class _Slicer:
         self._additive_widths = sorted({measure.width for measure in measures if terms.of(measure)})
         exits = {2 * measure.width + 1 for measure in measures}
         self._cuts = hot_keys.cuts[0].transformed(2, {0, *exits})
-        self._hot = materialize(prepared.where(self._is_hot).select(*_POSITION, *self._terms, *self._distinct), "hot-rows")
+        narrow = prepared.select(*_POSITION, *self._terms, *self._distinct)
+        self._hot = materialize(narrow.where(self._is_hot), "hot-rows")
 
     def parts(self) -> DataFrame:
         parts = _in_parts(self._prepared, f"if({self._is_hot}, {self._slice_at('2 * _at')}, 0)")

@@ -39,7 +39,7 @@ def export_run(payments: DataFrame, model: AnomalyModel, store: ModelStore) -> t
 
 
 def reconcile(indexed: DataFrame, scored: DataFrame) -> DataFrame:
-    """Per ``transfer_id``: whether it is ``unscored`` or ``not_indexed``, or its last versions ``differs`` or ``agrees``.
+    """Per ``transfer_id``, a ``finding`` on its last versions: unscored, not_indexed, differs or agrees.
 
     Both sides go through one aggregation, so many copies of one payment are combined before the shuffle.
     """
@@ -48,13 +48,14 @@ def reconcile(indexed: DataFrame, scored: DataFrame) -> DataFrame:
         scored.selectExpr("transfer_id", f"struct(received_at, request_id, doc_no, {compared}, band) AS scored"),
         allowMissingColumns=True,
     )
-    last = {"n_indexed": "count(indexed)", "n_scored": "count(scored)", "indexed": "max(indexed)", "scored": "max(scored)"}
+    counts = {"n_indexed": "count(indexed)", "n_scored": "count(scored)"}
+    last = {"indexed": "max(indexed)", "scored": "max(scored)"}
     same_amount = f"(indexed.amount <=> scored.amount OR abs(indexed.amount - scored.amount) <= {_TOLERANCE}D)"
     agrees = " AND ".join([same_amount, *(f"indexed.{name} <=> scored.{name}" for name in _ACCOUNTS)])
     return (
         versions.where(HAS_ID)
         .groupBy("transfer_id")
-        .agg(*columns(last))
+        .agg(*columns({**counts, **last}))
         .selectExpr(
             "transfer_id",
             "CASE WHEN n_scored = 0 THEN 'unscored' WHEN n_indexed = 0 THEN 'not_indexed' "

@@ -155,7 +155,7 @@ def update_velocity_table(table: Table, load: DataFrame) -> DataFrame:
     days = fetch_bounded(load.selectExpr(around).distinct(), _MAX_DAYS_PER_LOAD, "days in one load")
     account = f"{account_key('source_account')} AS account"
     stored = table.read().where(F.col("event_day").isin(days["event_day"].to_pylist()))
-    new = materialize(load.join(stored.select("row_id"), "row_id", "left_anti").selectExpr("*", account), "new-payments")
+    new = materialize(load.join(stored, "row_id", "left_anti").selectExpr("*", account), "new-payments")
 
     nearby = matching(stored.selectExpr(*stored_columns, account), new.selectExpr("account", around), _CELL)
     both = new.selectExpr("*", "true AS is_new").unionByName(nearby, allowMissingColumns=True)

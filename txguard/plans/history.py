@@ -69,7 +69,8 @@ class ScoredHistory:
         percents = list(_THRESHOLDS.values())
         fractions = ", ".join(literal(percent / 100) for percent in percents)
         estimates = f"if(n_0 > 0, kll_sketch_get_quantile_double(sketch_0, array({fractions})), NULL)"
-        cuts = quantile_sketches(self.rows, ["outlier_score"]).selectExpr(estimates).first()[0] or [None] * len(percents)
+        sketch = quantile_sketches(self.rows, ["outlier_score"])
+        cuts = sketch.selectExpr(estimates).first()[0] or [None] * len(percents)
         cuts = {percent: f"double({literal(cut)})" for percent, cut in zip(percents, cuts)}
         flagged = {f"flagged_{percent}": f"count_if(outlier_score >= {cut})" for percent, cut in cuts.items()}
         per_percent = [

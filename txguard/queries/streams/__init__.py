@@ -47,10 +47,10 @@ def stream_velocity_snapshot(spark: SparkSession, data_dir: str, as_of: datetime
     return job.lookup.read()
 
 
-def stream_snapshot_changed_accounts(spark: SparkSession, data_dir: str, last_cycle: datetime = LAST_CYCLE) -> DataFrame:
+def stream_snapshot_changed_accounts(spark: SparkSession, data_dir: str, stop_at: datetime = LAST_CYCLE) -> DataFrame:
     """A copy of the stored snapshot in which, minute by minute, only the accounts that paid have been refreshed."""
     deployment = Deployment(spark, new_folder(spark, "deployment"))
-    job = ChangedAccountRefresher(deployment, last_cycle, read_table(spark, data_dir, "stored_snapshot"))
+    job = ChangedAccountRefresher(deployment, stop_at, read_table(spark, data_dir, "stored_snapshot"))
     run_to_end(job, _replay(spark, data_dir, "transfers", job.inputs))
     job.finish()
     return job.lookup.read()

@@ -81,7 +81,8 @@ def _rewritten_if_needed(path: str, wrapper: str) -> Column:
 def reject_non_objects(elements: DataFrame) -> DataFrame:
     """Give a ``reason`` and ``raw_text`` also to the elements whose variant ``document`` is not an object."""
     unusable = f"if(element_no < 0, false, NOT {variants.is_object('document')})"
-    changed = {"reason": f"if({unusable}, 'not_object', reason)", "raw_text": f"if({unusable}, to_json(element), raw_text)"}
+    rejection = {"reason": "'not_object'", "raw_text": "to_json(element)"}
+    changed = {name: f"if({unusable}, {value}, {name})" for name, value in rejection.items()}
     return elements.selectExpr(*replacing(elements.columns, changed))
 
 

@@ -24,5 +24,6 @@ def load_pages(pages: DataFrame, stored: bool = False, extra: Sequence[str] = ()
 
 
 def _hits(pages: DataFrame) -> DataFrame:
-    hits = list_elements(pages.select("page_id", "body"), "hits.hits", "_source").withColumnRenamed("content", "document")
-    return reject_non_objects(hits).selectExpr("page_id", "element_no AS hit_no", "document", *REJECTION)
+    hits = list_elements(pages.select("page_id", "body"), "hits.hits", "_source")
+    judged = reject_non_objects(hits.withColumnRenamed("content", "document"))
+    return judged.selectExpr("page_id", "element_no AS hit_no", "document", *REJECTION)

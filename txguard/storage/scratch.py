@@ -9,6 +9,7 @@ import atexit
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
+from functools import lru_cache
 
 import pyarrow as pa
 from py4j.protocol import Py4JError
@@ -32,8 +33,13 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return _local_folder(spark)
+
+
+@lru_cache(maxsize=8)
+def _local_folder(spark: SparkSession) -> str:
     warehouse = Location(spark, spark.conf.get("spark.sql.warehouse.dir"))
-    return warehouse.path if warehouse.is_writable() else context._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
+    return warehouse.path if warehouse.is_writable() else spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
 
 
 def new_folder(spark: SparkSession, label: str) -> OwnFolder:

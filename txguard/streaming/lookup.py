@@ -5,6 +5,7 @@ from datetime import datetime
 from threading import RLock
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txguard.functions.scalars import columns
 from txguard.functions.times import DAWN_OF_TIME, DAY, MINUTE, SECOND, from_micros, period_start, timestamp, to_micros
@@ -150,6 +151,7 @@ class ChangedAccountRefresher(StreamingJob):
             flatten_snapshot(snapshots_at_minutes(self.retained.history(first, last), due))
             .join(due, "source_account")
             .join(self.lookup.read().select("source_account", "n_refreshes"), "source_account", "left")
-            .selectExpr("source_account", "refreshed_at", *VELOCITY, "coalesce(n_refreshes, 0) + n_cycles AS n_refreshes")
+            .withColumn("n_refreshes", F.expr("coalesce(n_refreshes, 0) + n_cycles"))
+            .select("source_account", "refreshed_at", *VELOCITY, "n_refreshes")
         )
         self.lookup.upsert(refreshed, ["source_account"], progress=self._progress, last_cycle=last)

@@ -126,15 +126,15 @@ class RuleAlerts(StreamingJob):
         own, cell = period_no("event_ts", HOUR), ["source_account", "hour"]
         edges = (own, f"{own} - 1", f"greatest({own} - 24, {period_no(_OLDEST_ON_ARRIVAL, HOUR)})")
         each = f"explode(array({', '.join(f'least({edge}, {last_hour}L)' for edge in edges)})) AS hour"
-        needed = arrived.where("event_ts IS NOT NULL").selectExpr("source_account", each).where(f"hour >= {first_hour}L")
-        needed = materialize(needed.distinct(), "needed-hours")
+        needed = arrived.where("event_ts IS NOT NULL").selectExpr("source_account", each)
+        needed = materialize(needed.where(f"hour >= {first_hour}L").distinct(), "needed-hours")
         hours = [hour for (hour,) in needed.select("hour").distinct().collect()]
 
         spans = [*((hour * HOUR, hour * HOUR) for hour in hours), (clock, END_OF_TIME)]
         hour = f"least({own}, {last_hour}L) AS hour"
-        payments = self.retained.payments().where(in_hours(spans)).selectExpr("*", hour).join(needed, cell, "left_semi")
-        totals = matching(self.retained.totals(), needed, cell[:1]).selectExpr("*", hour).join(needed, cell, "left_anti")
-        return payments.unionByName(totals).drop("hour")
+        payments = self.retained.payments().where(in_hours(spans)).selectExpr("*", hour)
+        totals = matching(self.retained.totals(), needed, ["source_account"]).selectExpr("*", hour)
+        return payments.join(needed, cell, "left_semi").unionByName(totals.join(needed, cell, "left_anti")).drop("hour")
 
     def _judge(self, known: DataFrame) -> DataFrame:
         conditions = hit_conditions(self.rules)
