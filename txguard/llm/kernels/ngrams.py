@@ -1,17 +1,19 @@
 """Hashed n-gram features of batches of texts."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from txguard.llm.kernels.arrays import as_sets, flat_bytes, mixed, offsets_of, ranges, runs
+from txguard.llm.kernels.arrays import as_sets, flat_bytes, mixed, offsets_of, portions, ranges, runs
 from txguard.llm.kernels.words import Words, split_words
 
 N_WORD_FEATURES, N_SHAPE_FEATURES = 1 << 19, 1 << 16
 N_FEATURES = N_WORD_FEATURES + N_SHAPE_FEATURES
 N_TRIGRAMS = 1 << 16
 
+_FEATURES_AT_ONCE = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -21,6 +23,12 @@ class Indicators(NamedTuple):
     features: np.ndarray
     offsets: np.ndarray
 
+    def parts(self) -> Iterator[tuple[slice, "Indicators"]]:
+        """The texts in stretches, for work whose temporary arrays would otherwise be as large as all of them."""
+        for some in portions(np.diff(self.offsets), _FEATURES_AT_ONCE):
+            bounds = self.offsets[some.start : some.stop + 1]
+            yield some, Indicators(self.features[bounds[0] : bounds[-1]], bounds - bounds[0])
+
     def values(self) -> np.ndarray:
         """Indicators scaled so that a text's word features have unit length, and so have its shape features."""
         before = offsets_of(self.features < N_WORD_FEATURES)
@@ -80,5 +88,5 @@ def byte_trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     # Every letter is the middle of one trigram.
     letters = np.flatnonzero(spaced != ord(" "))
-    trigrams = spaced[letters - 1].astype(np.uint32) << 16 | spaced[letters].astype(np.uint32) << 8 | spaced[letters + 1]
+    trigrams = (spaced[letters - 1].astype(np.uint32) << 8 | spaced[letters]) << 8 | spaced[letters + 1]
     return trigrams * np.uint32(0x9E3779B1) >> 16, letters.searchsorted(offsets + np.arange(len(offsets)))

@@ -20,7 +20,8 @@ class LinearModel:
     bias: float
 
     def margins(self, texts: Indicators) -> np.ndarray:
-        return sums(self.weights[texts.features] * texts.values(), texts.offsets) + self.bias
+        products = (sums(self.weights[part.features] * part.values(), part.offsets) for _, part in texts.parts())
+        return np.concatenate(list(products)) + self.bias
 
     def probabilities(self, texts: Indicators) -> np.ndarray:
         return logistic(self.margins(texts))
@@ -32,9 +33,13 @@ def logistic(log_odds: np.ndarray) -> np.ndarray:
 
 def class_counts(texts: Indicators, labels: np.ndarray) -> np.ndarray:
     """Per label 0 and 1: how many texts have each feature, and last how many there are. Other labels are skipped."""
-    of_feature = np.repeat(labels, np.diff(texts.offsets))
-    rows = (np.bincount(texts.features[of_feature == label], minlength=N_FEATURES) for label in (0, 1))
-    return np.array([np.append(row, np.count_nonzero(labels == label)) for label, row in enumerate(rows)])
+    counts = np.zeros((2, N_FEATURES + 1), np.int64)
+    for some, part in texts.parts():
+        for label in (0, 1):
+            chosen = labels[some] == label
+            np.add.at(counts[label], part.features[np.repeat(chosen, np.diff(part.offsets))], 1)
+            counts[label, -1] += chosen.sum()
+    return counts
 
 
 def log_count_ratios(counts: np.ndarray) -> np.ndarray:
@@ -71,8 +76,9 @@ def fit_hinge(texts: Indicators, labels: np.ndarray, rows: np.ndarray, ratios: n
 
     The inputs are the indicators times their ratios, and a constant 1 for the bias.
     """
-    cuts = texts.offsets[1:-1]
-    features, inputs = np.split(texts.features, cuts), np.split(texts.values() * ratios[texts.features], cuts)
+    features, inputs = np.split(texts.features, texts.offsets[1:-1]), []
+    for _, part in texts.parts():
+        inputs += np.split(part.values() * ratios[part.features], part.offsets[1:-1])
     signs, curvatures = (2 * labels - 1).tolist(), [float(values @ values) + 1 for values in inputs]
     weights, bias, duals = np.zeros(N_FEATURES, np.float32), 0.0, [0.0] * len(labels)
     random = np.random.default_rng(0)

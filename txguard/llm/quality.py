@@ -9,7 +9,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from txguard.llm.frames import TEXT, Batches, Columns, Shared, map_texts, sum_over_partitions, text_function
 from txguard.llm.kernels.arrays import as_binaries, flat_bytes, text_batches
@@ -24,6 +23,8 @@ _LOTS = 1 << 40
 
 @dataclass(frozen=True)
 class QualityClassifier:
+    """A fitted model. Nothing but a row's text enters its score."""
+
     model: LinearModel
 
     def score(self, docs: DataFrame) -> Column:
@@ -64,4 +65,5 @@ def _sample(labelled: DataFrame, share: float, max_rows: int) -> tuple[Indicator
     drawn = map_texts(lots.where(f"lot < {int(share * _LOTS)}").distinct(), packed, "features binary")
     sample = drawn.toArrow().sort_by("lot")[:max_rows]
     data, offsets = flat_bytes(sample["features"].combine_chunks())
+    pa.default_memory_pool().release_unused()
     return Indicators(data.view(np.int32), offsets // 4), sample["label"].to_numpy()
