@@ -6,6 +6,8 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from tests.llm.support import ODD_ROWS, corpus, library_ids, nulls_first, prose, unpacked, with_clashing_columns
 from txguard.llm.kernels.encoders import LibraryEncoder, WordwiseEncoder
@@ -15,7 +17,7 @@ from txguard.llm.queries import stored_token_ids
 from txguard.llm.token_files import TokenFiles
 from txguard.llm.tokenization import DocumentTokenizer, tokenizer_file
 
-AWKWARD_TEXT = st.text(st.sampled_from("ab Z9'.s\n\t\r\x1c\x85\xa0à́ 　Σİ星😀"), max_size=30)
+AWKWARD_TEXT = st.text(st.sampled_from("ab Z9'.,s\n\t\r\x1c\x85\xa0à́ 　Σİ星😀"), max_size=30)
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +39,7 @@ def test_ids_take_exactly_their_bits(bits, count):
 def test_encoding_word_by_word_equals_encoding_whole_texts(name):
     library = LibraryEncoder(tokenizer_file(name).read_text(encoding="utf-8"))
     wordwise = WordwiseEncoder(library)
+    assert library.is_wordwise()
 
     @given(st.lists(AWKWARD_TEXT, min_size=1, max_size=4))
     @settings(deadline=None, max_examples=300, database=None)
@@ -47,6 +50,12 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(name):
     check()
 
 
+def test_a_tokenizer_whose_tokens_cross_spaces_gets_whole_texts(spark, tmp_path):
+    Tokenizer(BPE({"a": 0, " ": 1, "a ": 2}, [("a", " ")])).save(str(tmp_path / "tokenizer.json"))
+    ids, offsets = DocumentTokenizer(spark, tmp_path / "tokenizer.json", 3).encode(pa.array(["a a", ""]))
+    assert (ids.tolist(), offsets.tolist()) == ([2, 0, 3, 3], [0, 3, 4])
+
+
 def test_odd_rows_come_back_in_order_and_by_random_access(spark, tokenizer, tmp_path):
     rows = [*ODD_ROWS, *((100 - number, prose(number, number)) for number in range(60))]
     files = TokenFiles(spark, tmp_path / "a corpus")

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
@@ -103,3 +103,4 @@ def text_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) ->
     for batch in batches:
         for portion in portions(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[portion]
+            pa.default_memory_pool().release_unused()

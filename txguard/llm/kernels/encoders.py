@@ -14,9 +14,13 @@ from txguard.llm.kernels.words import spaced_words
 
 Encoder = Callable[[pa.Array], pa.ListArray]
 
-_CACHE_BYTES = 64 << 20
+_KNOWN = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
+_CACHE_BYTES = 40 << 20
 _STRINGS_PER_CALL = 512
 
+# Every kind of boundary between words.
+_PROBE = " One of the words,  two.\n\nIt's 3 000\xa0 é \u0301x;\r\n\t- in the end:\nso ? e.g.,x \n"
+
 
 class LibraryEncoder:
     """Encodes each string on its own with the ``tokenizers`` library. Special tokens are neither added nor read."""
@@ -32,6 +36,18 @@ class LibraryEncoder:
         tokenizer.encode_special_tokens = True
         return tokenizer
 
+    def is_wordwise(self) -> bool:
+        """Whether the tokenizer divides a text wherever :func:`spaced_words` does, before it looks for tokens."""
+        normalizer, divider = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+
+        def parts(text: str) -> list[str]:
+            normalized = normalizer.normalize_str(text) if normalizer else text
+            return [part for part, _ in divider.pre_tokenize_str(normalized)]
+
+        words = spaced_words(pa.array([_PROBE]))
+        singly = (part for word in decoded(words.spellings.take(words.codes)) for part in parts(word))
+        return divider is not None and list(singly) == parts(_PROBE)
+
     def __call__(self, strings: pa.Array) -> pa.ListArray:
         ids, lengths = [], []
         for some in batched(decoded(strings), _STRINGS_PER_CALL):
@@ -44,14 +60,13 @@ class LibraryEncoder:
 class WordwiseEncoder:
     """Encodes texts through an encoder of words, which sees only the words that are not known yet.
 
-    This is exact for every tokenizer whose tokens end where white space begins. Words are remembered until
-    the cache is full; by then it holds the frequent ones, and the others are encoded once per batch.
+    This is exact for every tokenizer whose tokens never cross a cut of :func:`spaced_words`. Words are remembered
+    until the cache is full; by then it holds the frequent ones, and the others are encoded once per batch.
     """
 
     def __init__(self, encode_words: Encoder, known: pa.Table | None = None):
         self._encode_words = encode_words
-        self._words = known["word"].combine_chunks() if known else pa.array([], pa.binary())
-        self._ids = known["ids"].combine_chunks() if known else pa.array([], pa.list_(pa.int32()))
+        self._cache = known.cast(_KNOWN) if known else _KNOWN.empty_table()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         words = spaced_words(texts)
@@ -59,13 +74,12 @@ class WordwiseEncoder:
         return as_lists(ids, word_offsets[words.offsets])
 
     def _look_up(self, spellings: pa.Array) -> pa.ListArray:
-        found = pc.index_in(self._words, value_set=spellings)
+        found = pc.index_in(self._cache["word"], value_set=spellings)
         known = found.drop_null().to_numpy()
         unknown = np.delete(np.arange(len(spellings)), known)
-        new_words = spellings.take(unknown).cast(self._words.type)
-        new_ids = self._encode_words(new_words).cast(self._ids.type)
-        ids = pa.concat_arrays([self._ids.filter(found.is_valid()), new_ids])
-        if self._words.nbytes + self._ids.nbytes < _CACHE_BYTES:
-            self._words = pa.concat_arrays([self._words, new_words])
-            self._ids = pa.concat_arrays([self._ids, new_ids])
+        new_words = spellings.take(unknown)
+        new = pa.table([new_words, self._encode_words(new_words)], schema=_KNOWN)
+        ids = pa.concat_arrays([*self._cache["ids"].filter(found.is_valid()).chunks, *new["ids"].chunks])
+        if self._cache.nbytes < _CACHE_BYTES:
+            self._cache = pa.concat_tables([self._cache, new])
         return ids.take(np.argsort(np.append(known, unknown)))

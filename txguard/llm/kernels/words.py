@@ -39,13 +39,15 @@ def split_words(texts: pa.Array) -> Words:
 def spaced_words(texts: pa.Array) -> Words:
     """Words as bytes, each with the white space before it, so that together they are the whole text.
 
-    A cut is made only between a character that is certainly no white space and one that certainly is.
+    A cut is made between a character that is certainly no white space and one that certainly is, and between
+    a small ASCII letter and a comma or full stop.
     """
     data, offsets = flat_bytes(texts)
     spaces = (data == 32) | (data - 9 < 5)
     cuts = np.flatnonzero(spaces[1:] & (data[:-1] > 32)) + 1
     starts = np.zeros(len(data) + 1, bool)
     starts[cuts] = (data[cuts - 1] < 128) | ~np.isin(data[cuts - 2], _WIDE_SPACE_BYTES)
+    starts[1:-1] |= (data[:-1] - ord("a") < 26) & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
     starts[offsets] = True
     bounds = np.flatnonzero(starts)
     return _coded(as_binaries(data, bounds), np.searchsorted(bounds, offsets))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from txguard.functions.scalars import columns
 from txguard.llm.frames import Batches, Columns, id_and_text, lookup_table, map_batches
-from txguard.llm.kernels.arrays import BATCH_BYTES, as_binaries, ranges, text_batches
+from txguard.llm.kernels.arrays import as_binaries, ranges, text_batches
 from txguard.llm.kernels.cutting_stock import Pattern, cutting_plan
 from txguard.llm.tokenization import DocumentTokenizer
 from txguard.operators.running import Running, with_running
@@ -33,7 +33,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: DocumentTokenizer, capacity: int
     """
 
     def cut(batches: Batches) -> Iterator[Columns]:
-        for batch in text_batches(batches, 2 * BATCH_BYTES):
+        for batch in text_batches(batches):
             ids, offsets = tokenizer.encode(batch["text"])
             doc_tokens = np.diff(offsets)
             n_pieces = -(-doc_tokens // capacity)

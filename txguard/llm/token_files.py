@@ -49,7 +49,7 @@ class TokenFiles:
         uri, bits = self._folder.uri(), max(tokenizer.highest_id.bit_length(), 1)
 
         def write_shards(batches: Batches) -> Iterator[Columns]:
-            part, remaining = TaskContext.get().partitionId(), text_batches(batches, min(shard_ids, 2 * BATCH_BYTES))
+            part, remaining = TaskContext.get().partitionId(), text_batches(batches, min(shard_ids, BATCH_BYTES))
             for number, first in enumerate(remaining):
                 name = f"shard-{part:07}-{number:05}-{uuid4().hex[:12]}.tokens"
                 with _file_system(uri).open_output_stream(name) as sink:

@@ -11,9 +11,6 @@ from txguard.llm.frames import Shared
 from txguard.llm.kernels.arrays import flat_lists
 from txguard.llm.kernels.encoders import LibraryEncoder, WordwiseEncoder
 
-# Every kind of boundary between words, to find out whether a tokenizer's tokens reach across any of them.
-_PROBE = " One of the words,  two.\n\nIt's 3 000  é ́x;\r\n\t- in the end:\nso ? \n"
-
 
 def tokenizer_file(name: str) -> Path:
     """A vocabulary file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
@@ -28,13 +25,10 @@ class DocumentTokenizer:
 
     def __init__(self, spark: SparkSession, path: str | os.PathLike, end_id: int):
         definition = Path(path).read_text(encoding="utf-8")
-        trial, probe = LibraryEncoder(definition), pa.array([_PROBE])
+        trial, encoder = LibraryEncoder(definition), LibraryEncoder(definition)
         self.end_id = end_id
         self.highest_id = max(end_id, *trial.tokenizer.get_vocab().values())
-
-        encoder = LibraryEncoder(definition)
-        splits_at_spaces = WordwiseEncoder(trial)(probe) == trial(probe)
-        self._encoder = Shared(spark, WordwiseEncoder(encoder) if splits_at_spaces else encoder)
+        self._encoder = Shared(spark, WordwiseEncoder(encoder) if trial.is_wordwise() else encoder)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts as little-endian unsigned 32-bit integers, and where each text's ids begin."""
