@@ -111,8 +111,9 @@ def count_block(block: Block, questions: Sequence[Question], n_numbers: int) ->
             labels, cells = np.unique(cells, return_inverse=True)
         both = np.bincount(cells.ravel(), weights[rows].repeat(local.shape[1]))
         filled = np.flatnonzero(both > 0)
-        place, local_bin = np.divmod(filled if labels is None else labels[filled], len(present))
-        yield np.array([place << 32 | present[local_bin], *np.divmod(both[filled].astype(np.int64), _COUNT_UNIT)])
+        cells, both = filled if labels is None else labels[filled], both[filled].astype(np.int64)
+        place, counts = cells // len(present), both // _COUNT_UNIT
+        yield np.array([place << 32 | present[cells - place * len(present)], counts, both - counts * _COUNT_UNIT])
 
 
 def _places(question: Question, vectors: Vectors) -> np.ndarray:
@@ -126,21 +127,31 @@ def _places(question: Question, vectors: Vectors) -> np.ndarray:
 def add_up(histograms: Sequence[np.ndarray]) -> np.ndarray:
     together = np.hstack(histograms)
     together = together.take(together[0].argsort(kind="stable"), axis=1)
-    starts, _ = _runs(together[0])
-    return np.vstack([together[0, starts], np.add.reduceat(together[1:], starts, axis=1)])
+    starts, sizes = _runs(together[0])
+    so_far = together[1:].cumsum(axis=1).take(starts + sizes - 1, axis=1)
+    return np.vstack([together[0, starts], np.diff(so_far, prepend=0)])
 
 
 def pack(histogram: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """The histogram in numbered parts of a few nodes each, which different tasks can add up."""
-    parts = (histogram[0] >> 32) // _NODES_PER_PART
+    """The histogram in numbered parts of a few nodes each, which different tasks can add up.
+
+    A part holds the widths of its places, bins, counts and sums, and then each of those as narrowly as it can.
+    """
+    lines = [histogram[0] >> 32, histogram[0] & 0xFFFFFFFF, *histogram[1:]]
+    lines = [line.astype(np.min_scalar_type(line.max(initial=0))) for line in lines]
+    widths, parts = bytes(line.itemsize for line in lines), histogram[0] // (_NODES_PER_PART << 32)
     for start, size in zip(*_runs(parts)):
-        yield int(parts[start]), histogram[:, start : start + size].tobytes()
+        yield int(parts[start]), b"".join([widths, *(line[start : start + size] for line in lines)])
 
 
 def unpack(part: bytes) -> np.ndarray:
-    return np.frombuffer(part, np.int64).reshape(3, -1)
+    size = (len(part) - 4) // sum(part[:4])
+    place, bins, *amounts = (
+        np.frombuffer(part, f"u{part[line]}", size, 4 + size * sum(part[:line])).astype(np.int64) for line in range(4)
+    )
+    return np.array([place << 32 | bins, *amounts])
 
 
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    starts = np.flatnonzero(np.diff(values, prepend=-1))
+    starts = np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1]))
     return starts, np.diff(starts, append=len(values))

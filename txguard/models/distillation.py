@@ -156,7 +156,7 @@ def _best_splits(blocks: DataFrame, questions: list[Question], bins: Bins, min_l
     def choose(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.empty((3, 0), np.int64)
         for batch in batches:
-            total = add_up([total, *(unpack(part.as_buffer()) for part in batch["cells"])])
+            total = add_up([total, *(unpack(part.as_py()) for part in batch["cells"])])
         best = bins.best_splits(total, min_leaf_rows)
         yield pa.record_batch({"question": np.full(len(best["place"]), key[0].as_py()), **best})
 

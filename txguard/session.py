@@ -60,6 +60,6 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     The cluster then fills the tail of one job with tasks of the others. All actions have ended
     by the time the first failure is raised.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

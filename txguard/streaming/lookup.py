@@ -2,6 +2,7 @@
 
 import time
 from datetime import datetime
+from functools import reduce
 from threading import RLock
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ from txguard.plans.lookup import (
     snapshots_at_minutes,
 )
 from txguard.schemas import TABLES, VELOCITY
+from txguard.session import concurrently
 from txguard.storage.scratch import materialize, scratch_scope
 from txguard.streaming.job import StreamingJob, has_batch, last_arrival, latest
 from txguard.streaming.retained import RetainedPayments
@@ -48,10 +50,14 @@ class LookupRefresher(StreamingJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with self._publishing:
             clock = latest(self._clock(), last_arrival(batch))
+            now, steps = self._as_of(clock or 0), []
+            parts = [self.retained.history(now, now)] if self.retained.table.exists() else []
             if not has_batch(self.retained.table, batch_id):
-                self.retained.add(batch, window_start(self._as_of(clock or 0), DAY), batch_id=batch_id, clock=clock)
+                parts.append(batch.select(*LOOKUP_INPUTS))
+                steps.append(lambda: self.retained.add(batch, window_start(now, DAY), batch_id=batch_id, clock=clock))
             if clock is not None:
-                self.refresh(from_micros(self._as_of(clock)))
+                steps.append(lambda: self._publish(reduce(DataFrame.union, parts), from_micros(now)))
+            concurrently(self.spark, *steps)
             self._last_batch_at = time.monotonic()
 
     def finish(self) -> None:
@@ -63,8 +69,7 @@ class LookupRefresher(StreamingJob):
     def refresh(self, as_of: datetime) -> None:
         """Publish the snapshot of the retained payments: every account is inserted, updated or dropped at once."""
         with self._publishing:
-            history = self.retained.history(to_micros(as_of), to_micros(as_of))
-            publish_snapshot(self.lookup, build_snapshot(history, as_of), as_of)
+            self._publish(self.retained.history(to_micros(as_of), to_micros(as_of)), as_of)
 
     def refresh_if_idle(self, seconds: float = REFRESH_SECONDS) -> None:
         """Without input Spark runs no micro-batch, so move the windows on by the time since the last one."""
@@ -79,6 +84,9 @@ class LookupRefresher(StreamingJob):
         while not query.awaitTermination(seconds):
             self.refresh_if_idle(seconds)
 
+    def _publish(self, history: DataFrame, as_of: datetime) -> None:
+        publish_snapshot(self.lookup, build_snapshot(history, as_of), as_of)
+
     def _clock(self) -> int | None:
         return self.retained.table.notes().get("clock")
 
