@@ -33,6 +33,19 @@ from txguard.llm.token_files import TokenFiles
 from txguard.llm.tokenization import DocumentTokenizer, tokenizer_file
 from txguard.storage.scratch import new_folder
 
+__all__ = [
+    "byte_bpe_round_trip",
+    "embedding_duplicate_groups",
+    "exact_duplicate_groups",
+    "near_duplicate_groups",
+    "packed_pieces",
+    "page_languages",
+    "personal_data_spans",
+    "pseudo_likelihood_scores",
+    "quality_scores",
+    "stored_token_ids",
+]
+
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as bit-packed token shards, and report each document as read back from them."""
