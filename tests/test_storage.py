@@ -10,7 +10,7 @@ from txguard.session import concurrently
 from txguard.storage import tables
 from txguard.storage.files import Location
 from txguard.storage.scratch import fetch_bounded, materialize, materialize_summary, scratch_scope, shared_folder
-from txguard.storage.tables import RETENTION_SETTING, Document, Table
+from txguard.storage.tables import RETENTION_SETTING, Document, StateTable, Table
 
 
 def versions(spark, *rows: tuple):
@@ -75,19 +75,21 @@ def test_a_reader_survives_a_hundred_refreshes(spark, tmp_path):
     assert reader.first().text == "first"
 
 
-def test_expired_rows_leave_the_disk_but_only_own_folders_are_removed(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("kind", "retention"), [(Table, "0"), (StateTable, "60")])
+def test_expired_rows_leave_the_disk_but_only_own_folders_are_removed(spark, tmp_path, monkeypatch, kind, retention):
     monkeypatch.setattr(tables, "_MAX_SEGMENTS", 2)
-    earlier_run = Table(spark, tmp_path)
+    earlier_run = kind(spark, tmp_path)
     earlier_run.append(versions(spark, (0, 0, "x")))
     foreign = earlier_run.paths()
 
-    table = Table(spark, tmp_path)
-    with settings(spark, {RETENTION_SETTING: "0"}):
+    table = kind(spark, tmp_path)
+    with settings(spark, {RETENTION_SETTING: retention}):
         for number in range(1, 5):
+            previous = table.paths()
             table.append(versions(spark, (number, 0, "x")), keep=f"id >= {number - 1}")
             assert set(texts(table)) == {number - 1, number}
     assert spark.read.parquet(*table.paths()).count() == 2
-    assert {str(path) for path in tmp_path.glob("segment-*")} == {*foreign, *table.paths()}
+    assert {str(path) for path in tmp_path.glob("segment-*")} == {*foreign, *previous, *table.paths()}
 
 
 def test_small_appends_never_rewrite_a_large_segment(spark, tmp_path, monkeypatch):

@@ -11,7 +11,18 @@ from threading import Event, Thread
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import Definitions, assert_same_rows, at, frame, page_body, payments, rows_of, rows_scanned, traffic
+from tests.support import (
+    Definitions,
+    assert_same_rows,
+    at,
+    frame,
+    page_body,
+    payments,
+    rows_of,
+    rows_scanned,
+    settings,
+    traffic,
+)
 from txguard.functions.times import DAY, HOUR, to_micros
 from txguard.models.distillation import SurrogateSettings
 from txguard.models.isolation import IsolationSettings
@@ -28,7 +39,7 @@ from txguard.streaming.ingest import PageFollower
 from txguard.streaming.job import Deliveries, StreamingJob, read_stream
 from txguard.streaming.lookup import ChangedAccountRefresher, LookupRefresher
 from txguard.streaming.monitors import DelayMonitor, ReplyMonitor
-from txguard.streaming.replay import Replay, run_to_end
+from txguard.streaming.replay import DELIVERIES_SETTING, Replay, run_to_end
 from txguard.streaming.retained import RetainedPayments
 from txguard.streaming.retraining import Retrainer, RetrainingScorer, Schedule
 from txguard.streaming.scoring import LiveScorer, RequestAnswerer, RequestScorer
@@ -175,6 +186,16 @@ def test_the_lookup_follows_the_stream_and_can_be_reset(spark, tmp_path):
     assert_same_rows(deployment.lookup.read(), batch)
 
 
+def test_the_lookup_stays_right_while_its_state_is_merged_and_expires(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_MAX_SEGMENTS", 2)
+    as_of = at(17 * 4 * 3600 + 200)
+    job = LookupRefresher(Deployment(spark, tmp_path), stop_at=as_of)
+    with settings(spark, {DELIVERIES_SETTING: "10"}):
+        run_to_end(job, Replay(payments(spark, ARRIVALS), "indexed_at"))
+    assert_same_rows(job.lookup.read(), build_snapshot(payments(spark, ARRIVALS), as_of))
+    assert len(list(Path(job.retained.table.folder).glob("segment-*"))) <= 5
+
+
 def test_changed_accounts_are_refreshed_once_per_cycle_and_the_job_can_be_reset(spark, tmp_path, expected):
     deployment = Deployment(spark, tmp_path)
 

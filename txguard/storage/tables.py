@@ -172,14 +172,23 @@ class Table:
 
     def _publish(self, version: dict[str, Any]) -> None:
         self._versions.write(version)
-        now = time.monotonic()
-        retention = 60 * float(self.spark.conf.get(RETENTION_SETTING, str(_DEFAULT_RETENTION_MINUTES)))
-        for segment in [segment for segment in self._superseded_at if segment.name not in version["segments"]]:
-            self._superseded_at[segment] = self._superseded_at[segment] or now
-            if now - self._superseded_at[segment] >= retention:
+        for segment, superseded_at in list(self._superseded_at.items()):
+            if superseded_at is None and segment.name not in version["segments"]:
+                self._superseded_at[segment] = time.monotonic()
+            elif superseded_at is not None and time.monotonic() - superseded_at >= self._retention_seconds():
                 segment.remove()
                 del self._superseded_at[segment]
 
+    def _retention_seconds(self) -> float:
+        return 60 * float(self.spark.conf.get(RETENTION_SETTING, str(_DEFAULT_RETENTION_MINUTES)))
+
+
+class StateTable(Table):
+    """A table that only the job that writes it reads, so a superseded segment can go with the next change."""
+
+    def _retention_seconds(self) -> float:
+        return 0
+
 
 def publish(rows: DataFrame, path: str | os.PathLike) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return them as read back from it."""

@@ -12,7 +12,7 @@ from txguard.functions.times import DAY, period_no
 from txguard.schemas import TABLES
 from txguard.storage.files import Location
 from txguard.storage.scratch import fetch_if_small, scratch_scope
-from txguard.storage.tables import Table
+from txguard.storage.tables import StateTable, Table
 
 _MAX_DAYS_IN_A_FILTER = 64
 
@@ -129,7 +129,7 @@ class Deliveries:
     """
 
     def __init__(self, folder: Location, id_column: str, time_column: str):
-        self.ids = Table(folder.spark, folder, lambda ids: ids.sortWithinPartitions("day", "id"))
+        self.ids = StateTable(folder.spark, folder, lambda ids: ids.sortWithinPartitions("day", "id"))
         self.id_column = id_column
         self.time_column = time_column
 

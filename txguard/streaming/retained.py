@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from txguard.functions.scalars import LOWEST_LONG, columns, finite, named
 from txguard.functions.times import DAY, END_OF_TIME, HOUR, period_start, timestamp
 from txguard.storage.files import Location
-from txguard.storage.tables import Table
+from txguard.storage.tables import StateTable
 
 # Whole amounts and fractions are added separately, so that adding in stages rounds next to nothing.
 _AMOUNT = f"coalesce({finite('amount')}, 0D)"
@@ -32,7 +32,7 @@ class RetainedPayments:
     """Payments with the given columns, among them ``source_account``, ``indexed_at``, ``event_ts`` and ``amount``."""
 
     def __init__(self, folder: Location, names: Sequence[str]):
-        self.table = Table(folder.spark, folder, _arranged)
+        self.table = StateTable(folder.spark, folder, _arranged)
         self._names = names
 
     @property

@@ -16,7 +16,7 @@ from txguard.plans.serving import SCORED_DOCUMENT, score_documents
 from txguard.session import concurrently
 from txguard.sources.requests import load_requests
 from txguard.storage.scratch import fetch_if_small, scratch_scope
-from txguard.storage.tables import Table
+from txguard.storage.tables import StateTable
 from txguard.streaming.job import BatchLog, Deliveries, StreamingJob, has_batch, last_arrival, latest
 from txguard.streaming.retained import RetainedPayments
 
@@ -89,8 +89,8 @@ class ScorerOnOneClock(StreamingJob):
         self.scored = BatchLog(self.folder / "scored")
         self.rejected = BatchLog(self.folder / "rejected")
         self.retained = RetainedPayments(self.folder / "retained", LOOKUP_INPUTS)
-        self.changes = Table(spark, self.folder / "changes", _by_date_and_account)
-        self._waiting = Table(spark, self.folder / "waiting")
+        self.changes = StateTable(spark, self.folder / "changes", _by_date_and_account)
+        self._waiting = StateTable(spark, self.folder / "waiting")
         self._deliveries = Deliveries(self.folder / "deliveries", "request_id", "received_at")
 
     @abstractmethod
