@@ -246,8 +246,8 @@ def test_no_window_partition_holds_much_of_a_key_with_a_third_of_the_rows(spark,
         "1D AS amount",
         "'same' AS device",
     )
-    monkeypatch.setattr(trailing, "_measure", lambda parts, *_: parts)
-    sizes = with_trailing(table, "key", "made", "id", MEASURES).groupBy("_key", "_part", "_untimed").count()
+    monkeypatch.setattr(trailing, "_measure", lambda parts, *_: parts.withColumnRenamed("_key", "owner"))
+    sizes = with_trailing(table, "key", "made", "id", MEASURES).groupBy("owner", "_part", "_untimed").count()
     assert sizes.selectExpr("max(count)").first()[0] < 30_000 / 5
 
 
