@@ -38,6 +38,10 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") ->
     return rows.repartition(cores, rows.columns[0]) if location.size() < cores * _SMALL_BYTES_PER_CORE else rows
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", f"{TEXT} AS text")
 

@@ -13,14 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txguard.functions.scalars import columns
-from txguard.llm.frames import Batches, Columns, id_and_text, lookup_table, map_batches
+from txguard.functions.scalars import columns, constant
+from txguard.llm.frames import Batches, Columns, id_and_text, lookup_table, map_batches, shuffle_partitions
 from txguard.llm.kernels.arrays import as_binaries, ranges, text_batches
 from txguard.llm.kernels.cutting_stock import Pattern, cutting_plan
 from txguard.llm.tokenization import DocumentTokenizer
 from txguard.operators.running import Running, with_running
 from txguard.storage.scratch import materialize
 
+_SLICES_PER_PARTITION = 4
 _PLACES = ("size", "first_rank", "end_rank", "first_sequence", "per_sequence")
 
 
@@ -68,7 +69,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, max_sizes: int = 1024) -> Data
     if 0 in demand:
         raise ValueError(f"{demand[0]:,} pieces do not have a length from 1 to {capacity}")
 
-    ranked = with_running(sized, ["size"], ["lot", "number"], [Running("before", "sum", "one")], "shiftright(lot, 54)")
+    slices = _slice_of(demand, shuffle_partitions(pieces.sparkSession))
+    ranked = with_running(sized, ["size"], ["lot", "number"], [Running("before", "sum", "one")], slices)
     places = pieces.sparkSession.createDataFrame(_places(cutting_plan(demand, steps)))
     assigned = (
         ranked.selectExpr("*", "coalesce(before, 0) AS rank")
@@ -102,6 +104,13 @@ def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFra
     )
 
 
+def _slice_of(demand: dict[int, int], n_partitions: int) -> str:
+    """The leading bits of a piece's lot: as many as it takes to cut its size into slices well below a task's share."""
+    slice_rows = max(sum(demand.values()) // (_SLICES_PER_PARTITION * n_partitions), 1)
+    bits = [(demand.get(size, 0) // slice_rows).bit_length() or 1 for size in range(max(demand, default=0) + 1)]
+    return f"shiftright(lot, 64 - {constant(bits, 'array<int>')}[int(size)])"
+
+
 def _places(plan: list[tuple[Pattern, int]]) -> pa.Table:
     """Per pattern and size: the ranks that it takes, its first sequence, and how many of them go into each."""
     rows, taken, first_sequence = [], Counter(), 0
