@@ -9,6 +9,7 @@ from txguard.cli import main
 from txguard.models.importing import UnusableModel, import_model
 from txguard.plans.deployment import Deployment
 from txguard.storage.files import Location
+from txguard.storage.tables import Table
 
 PARAMETERS = {
     "num_cols": ["amount"],
@@ -57,6 +58,11 @@ def test_an_import_goes_live_with_its_own_thresholds_and_replaces_only_itself(sp
     assert run_import("again", metadata={**METADATA, "threshold_high": 0.95}) == 0
     assert outcomes()[-1][1] == "MEDIUM" and deployment.published().keys() == {"v3", "theirs 7"}
 
+    requests(spark, [[{"amount": 13}]]).write.parquet(str(tmp_path / "requests"))
+    inputs = f"--requests={tmp_path}/requests", f"--snapshot={deployment.lookup.folder}"
+    assert main(["score", *inputs, f"--models={deployment.folder}", "--version=theirs 7", f"--output={tmp_path}"]) == 0
+    assert Table(spark, tmp_path / "rows").read().select("outlier_score", "band").collect() == [(0.9, "MEDIUM")]
+
 
 @pytest.mark.parametrize(
     ("changes", "message"),

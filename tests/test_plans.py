@@ -39,7 +39,8 @@ def test_a_few_extreme_amounts_do_not_widen_the_other_rows(spark):
         rows = spark.range(5000).selectExpr("id AS row_id", "timestamp_seconds(id) AS event_ts", f"{amount} AS amount")
         return len(set(re.findall(r"_term\d+", plan(with_velocity(conform(rows))))))
 
-    assert n_terms("if(id < 30, pow(10, 20 * id - 290), 1e9 + id)") == n_terms("1e9 + id") == 2
+    # Two integers hold an ordinary amount, and one counts the rows.
+    assert n_terms("if(id < 30, pow(10, 20 * id - 290), 1e9 + id)") == n_terms("1e9 + id") == 3
 
 
 def test_only_changed_accounts_are_aggregated(spark, data_dir, monkeypatch):

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txguard.functions.times import DAY, HOUR
 from txguard.models.importing import UnusableModel, import_model
 from txguard.models.isolation import IsolationSettings
+from txguard.models.serving import ServingModel
 from txguard.models.stores import ModelNotFound, ModelStore, open_models
 from txguard.plans import audit, ingest, lookup, serving, training
 from txguard.plans.deployment import Deployment, go_live, retrain, set_up
@@ -45,7 +46,7 @@ _OPTIONS = {
     "requests": {"help": "scoring requests, as Parquet"},
     "replies": {"help": "logged scoring replies, as Parquet"},
     "snapshot": {"help": "a velocity snapshot, as Parquet or as a published table"},
-    "models": {"help": "a model store, or a folder with imported model tables"},
+    "models": {"help": "a model store or a folder with imported model tables; for serving, also a deployment"},
     "documents": {"help": "scoring requests, or payments with velocity columns, as Parquet"},
     "parameters": {"help": "the JSON file with a foreign model's preprocessing"},
     "metadata": {"help": "the JSON file with a foreign model's id and thresholds"},
@@ -280,8 +281,15 @@ def _answer(spark: SparkSession, options: Options) -> dict:
     return dict(replies.groupBy("http_status").count().collect())
 
 
+def _serving_model(spark: SparkSession, options: Options) -> ServingModel:
+    deployment = Deployment(spark, options.models)
+    if options.version in deployment.published():
+        return deployment.published_model(options.version)
+    return open_models(spark, options.models).serving_model(options.version)
+
+
 def _serving_inputs(spark: SparkSession, options: Options) -> tuple:
-    model = open_models(spark, options.models).serving_model(options.version)
+    model = _serving_model(spark, options)
     return read_input(spark, options.requests, "score_requests"), ingest.read_published(spark, options.snapshot), model
 
 
@@ -345,7 +353,7 @@ def _stream_score(spark: SparkSession, options: Options) -> None:
 @_command("stream-live", "payments", "requests", "models", "version", "output", optional=_STREAM_OPTIONS)
 def _stream_live(spark: SparkSession, options: Options) -> None:
     """Start or resume scoring the request stream against the payment stream."""
-    job = LiveScorer(spark, options.output, open_models(spark, options.models).serving_model(options.version))
+    job = LiveScorer(spark, options.output, _serving_model(spark, options))
     _follow(job, options, transfers=options.payments, score_requests=options.requests)
 
 
