@@ -44,8 +44,8 @@ def cutting_plan(demand: dict[int, int], capacity: int) -> list[tuple[Pattern, i
 def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """One pattern per size, as rows, and the fractional number of bins of each.
 
-    It stops once a lower bound shows the solution to be within half a bin and 0.005% of the best. Every step
-    is feasible.
+    It stops once a lower bound shows the solution to be within half a bin and 0.005% of the best, or else after
+    2,000 pricings. Every step holds all the items.
     """
     wanted = demand + 1e-6 * np.random.default_rng(0).random(len(sizes))  # The jitter keeps the simplex from cycling.
     basis = _greedy_basis(sizes, wanted, capacity)

@@ -24,14 +24,16 @@ from txguard.storage.scratch import materialize, scratch_scope
 
 _SPAN = "kind: string, start: bigint, end: bigint"
 _FILLER_WORDS = ("and", "of", "the", "with")
-_BACKGROUND_TEXTS, _BACKGROUND_WORDS = 200, 2000
 
 
-def planted_examples(docs: DataFrame, n_examples: int = 10_000) -> DataFrame:
-    """Lines of ``text`` with their ``spans``: made-up values and look-alikes among words drawn from the documents."""
-    drawn = drawn_by_lot(id_and_text(docs), "xxhash64(text)", _BACKGROUND_TEXTS, docs.count())
+def planted_examples(docs: DataFrame, n_examples: int = 10_000, n_texts: int = 200, n_words: int = 2000) -> DataFrame:
+    """Labelled lines of ``text`` with their ``spans``: made-up values and look-alikes among ordinary words.
+
+    Those are the ``n_words`` most common words of about ``n_texts`` documents, drawn by a hash of their text.
+    """
+    drawn = drawn_by_lot(id_and_text(docs), "xxhash64(text)", n_texts, docs.count())
     plain = drawn.selectExpr("explode(split(text, ' ')) AS word").where(F.col("word").rlike(r"^[a-z]{1,20}\z"))
-    common = plain.groupBy("word").count().orderBy(["count", "word"], ascending=False).limit(_BACKGROUND_WORDS)
+    common = plain.groupBy("word").count().orderBy(["count", "word"], ascending=False).limit(n_words)
     words = sorted({*_FILLER_WORDS, *common.toArrow()["word"].to_pylist()})
 
     def plant(batches: Batches) -> Iterator[Columns]:
