@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from random import Random
 
 from txguard.llm.personal_data.candidates import CUES
-from txguard.llm.personal_data.spans import Span, passes_luhn
+from txguard.llm.personal_data.spans import Span, digits_of, passes_luhn
 
 _SYMBOLS = {
     "#": string.digits,
@@ -19,13 +19,14 @@ _SYMBOLS = {
     "%": "0123456789abcdef",
     "*": string.ascii_letters + string.digits,
 }
+_PLAIN_CARDS = ("4#<15>", "5#<15>", "3#<14>")
 _DATES = ("0N/1#/19##", "1#.0N.19##", "19##-0N-2#", "200#-0N-1#", "N/N/201#", "202#-0N-0N")
 
 # Formats that are personal data wherever they stand.
 _TELLING = {
     "email": ("~ [at] ~ [dot] com", "~.~(at)~.org", "~## at ~ dot net", "~[at]~[dot]co[dot]uk", "~ {at} ~.de"),
     "ip": ("2%<3>:%<3>:%<4>:%<4>:%<4>:%<4>:%<3>:%<4>", "2%<3>:%<3>::%<4>:%<3>:%<4>", "%%:%%:%%:%%:%%:%%"),
-    "card": ("4###.####.####.####", "5###/####/####/####", "4### #### #### ####", "5###-####-####-####", "4#<15>"),
+    "card": ("4###.####.####.####", "5###/####/####/####", "4### #### #### ####", "5###-####-####-####", *_PLAIN_CARDS),
     "phone": ("(N##) N##-####", "N##-N##-####", "N##.N##.####", "0N ## ## ## ##", "0N## #<7>", "0N# #### ####"),
     "iban": ("DE00#<18>", "DE00 #### #### #### #### ##", "FR00 #### #### #### #### #### ###", "GB00^<4>#<14>"),
     "national_id": ("N##-##-####",),
@@ -44,10 +45,12 @@ _HARMLESS = (
     *("N.#.##", "N.##.####", "1#:N#:N#", "202#-0N-1# 1#:N#:N#", "19##-20##", "978-#-##-#<6>-#", "1#<12>", "1#<9>"),
     *("N ### ###", "N.###.###", "N#<3>.##", "N.#<7>", "0.#<9>", "N#.#<6>", "N# N# N# N# N#", "19## 19## 20## 20##"),
     *("N N N N N N N N", "N#<4> N#<4>", "N#<5>", "N#<4>-####", "AB## ^<4> ^<4> ^<4>", "SK#<14>", "N way", "N# road"),
-    *("N#<15>", "4#<15>", "5#<15>", "N#<12>", "N#<18>"),
+    *(*_PLAIN_CARDS, "N#<15>", "N#<12>", "N#<18>"),
     *("N### #### #### ####", "4###-####-####-####", "N###.####.####.####"),
     *("~ at ~.com", "~::~", "~: ~", "~=~", "~~~~~~", "~-~-~-~-~", "~_~_~_~", "https://~.org/~/~/####", "/~/~/~/~#"),
 )
+# Numbers that may happen to stand next to a value.
+_NEIGHBOURS = ("N", "N#", "N##", "20##", "N.##", "1#.N#.N.1##")
 # What stands before and after a value that a word announces.
 _AFTER_A_CUE = ((" ", ""), (": ", ""), ("=", ""), (' = "', '"'), (" is ", ""))
 
@@ -65,9 +68,11 @@ def make_example(words: Sequence[str], seed: int) -> tuple[str, list[Span]]:
     def prose() -> list[str]:
         return random.choices(words, k=random.randrange(6))
 
-    neighbour = [str(random.randrange(2030))] * (random.random() < 0.1)
-    before = " ".join([*prose(), *neighbour, random.choice([cue, cue.title(), cue.upper()]) + opening])
-    after = " ".join([closing + random.choice(["", "", ".", ","]), *prose()])
+    def neighbour() -> list[str]:
+        return [_filled(random.choice(_NEIGHBOURS), words, random)] * (random.random() < 0.15)
+
+    before = " ".join([*prose(), *neighbour(), random.choice([cue, cue.title(), cue.upper()]) + opening])
+    after = " ".join([closing + random.choice(["", "", ".", ","]), *neighbour(), *prose()])
     personal = formats is _TELLING or (formats is _AMBIGUOUS and announced)
     if kind == "harmless":
         value = random.choice([value, value, value.upper(), value.capitalize()])
@@ -81,8 +86,10 @@ def _filled(pattern: str, words: Sequence[str], random: Random) -> str:
 
 
 def _with_check_digits(kind: str, value: str) -> str:
-    if kind == "card":
-        return next(value[:-1] + last for last in string.digits if passes_luhn(re.sub(r"\D", "", value[:-1]) + last))
+    """Cards and bank accounts pass their checks, and harmless long numbers do not pass for cards."""
+    if kind == "card" or (kind == "harmless" and re.fullmatch(r"[0-9][0-9 .-]{10,}[0-9]", value)):
+        endings = (value[:-1] + last for last in value[-1] + string.digits)
+        return next(ended for ended in endings if passes_luhn(digits_of(ended)) == (kind == "card"))
     if kind == "iban":
         number = "".join(str(int(character, 36)) for character in (value[4:] + value[:4]).replace(" ", ""))
         return f"{value[:2]}{98 - int(number) % 97:02}{value[4:]}"
