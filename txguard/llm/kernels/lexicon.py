@@ -59,7 +59,8 @@ class Lexicon:
 
     def entries(self, words: Words) -> Entries:
         hashes, form = words.hashes().view(np.int64), forms(words.spellings)
-        places = self._hashes.searchsorted(hashes)
+        order, places = hashes.argsort(), np.empty(len(hashes), np.int64)
+        places[order] = self._hashes.searchsorted(hashes[order])  # In order, the search stays within the cache.
         known = places < len(self._hashes)
         known[known] = self._hashes[places[known]] == hashes[known]
         ranks = np.full(len(hashes), len(self._hashes))

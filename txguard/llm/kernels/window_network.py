@@ -11,7 +11,7 @@ EDGE = 0
 """The input that stands for the positions before and after a text."""
 
 _STEP_WORDS = 512
-_SCORED_AT_ONCE = 2048
+_SCORED_AT_ONCE = 1024
 _DENSE_RATE, _EMBEDDING_RATE = 0.01, 0.02
 
 
@@ -52,10 +52,10 @@ class WindowNetwork:
     def log_probabilities(self, inputs: np.ndarray, classes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For every word of some texts, the logarithm of its class's probability given its neighbours."""
         weights, (padded, centres) = self._weights(), self._padded(inputs, offsets)
-        result = np.empty(len(classes), np.float32)
+        contexts, result = self._contexts(padded, centres), np.empty(len(classes), np.float32)
         for start in range(0, len(classes), _SCORED_AT_ONCE):
             some = slice(start, start + _SCORED_AT_ONCE)
-            *_, logits = _forward(weights, self._contexts(padded, centres[some]))
+            *_, logits = _forward(weights, contexts[some])
             chosen = logits[classes[some], np.arange(logits.shape[1])]
             result[some] = chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
         return result
@@ -68,12 +68,12 @@ class WindowNetwork:
     def _padded(self, inputs: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The inputs with edges around every text, and the words' positions among them."""
         reach = self.architecture.reach
-        padded = np.insert(inputs, np.repeat(offsets, reach), EDGE)
+        padded = np.insert(inputs.astype(np.int32), np.repeat(offsets, reach), EDGE)
         return padded, ranges(offsets[:-1] + reach * np.arange(1, len(offsets)), np.diff(offsets))
 
     def _contexts(self, padded: np.ndarray, centres: np.ndarray) -> np.ndarray:
-        steps = np.arange(1, self.architecture.reach + 1)
-        return padded[centres[:, None] + np.append(-steps[::-1], steps)]
+        reach = self.architecture.reach
+        return np.column_stack([padded.take(centres + step) for step in range(-reach, reach + 1) if step])
 
 
 class Trainer(WindowNetwork):
@@ -90,14 +90,15 @@ class Trainer(WindowNetwork):
     def learn(self, inputs: np.ndarray, classes: np.ndarray, offsets: np.ndarray) -> None:
         """Mask every word of some texts once, in random order."""
         weights, (padded, centres) = self._weights(), self._padded(inputs, offsets)
-        embeddings, width = weights[-1].reshape(-1), self.architecture.width
+        embeddings = weights[-1].reshape(-1)
+        cells = np.arange(len(embeddings)).reshape(weights[-1].shape)
         order = self._random.permutation(len(classes))
+        contexts, classes = self._contexts(padded, centres[order]), classes[order]
         for start in range(0, len(order), _STEP_WORDS):
-            some = order[start : start + _STEP_WORDS]
-            contexts = self._contexts(padded, centres[some])
-            dense, embedded = gradients(weights, contexts, classes[some])
-            cells = contexts[:, :, None] * width + np.arange(width)
-            np.subtract.at(embeddings, cells.ravel(), (self._pace * _EMBEDDING_RATE * embedded).ravel())
+            some = slice(start, start + _STEP_WORDS)
+            dense, embedded = gradients(weights, contexts[some], classes[some])
+            embedded *= self._pace * _EMBEDDING_RATE
+            np.subtract.at(embeddings, cells.take(contexts[some], axis=0).ravel(), embedded.ravel())
             self._adam_step(dense / _STEP_WORDS)
         self.n_words += len(classes)
 
@@ -115,17 +116,17 @@ def gradients(weights: list[np.ndarray], contexts: np.ndarray, classes: np.ndarr
     np.exp(errors, out=errors)
     errors /= errors.sum(axis=0)
     errors[classes, np.arange(len(classes))] -= 1
-    hidden_errors = (weights[2].T @ errors) * (hidden > 0)
-    dense = hidden_errors @ embedded, hidden_errors.sum(axis=1), errors @ hidden.T, errors.sum(axis=1)
+    hidden_errors, by_output = (weights[2].T @ errors) * (hidden[:-1] > 0), errors @ hidden.T
+    dense = hidden_errors @ embedded, hidden_errors.sum(axis=1), by_output[:, :-1], by_output[:, -1]
     return np.concatenate([part.ravel() for part in dense]), hidden_errors.T @ weights[0]
 
 
 def _forward(weights: list[np.ndarray], contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The embedded contexts as rows; the hidden values, and the logits less their maximum, as columns."""
+    """The embedded contexts as rows; as columns, the hidden values with a 1 for the bias, and the shifted logits."""
     hidden_weights, hidden_bias, output_weights, output_bias, embeddings = weights
     embedded = embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-    hidden = np.maximum(hidden_weights @ embedded.T + hidden_bias, 0)
-    logits = output_weights @ hidden
-    logits += output_bias
+    hidden = np.ones((len(hidden_bias) + 1, len(contexts)), embedded.dtype)
+    np.maximum(hidden_weights @ embedded.T + hidden_bias, 0, out=hidden[:-1])
+    logits = np.hstack([output_weights, output_bias]) @ hidden
     logits -= logits.max(axis=0)
     return embedded, hidden, logits
