@@ -159,10 +159,13 @@ class _Tiling:
         """``doc_id`` and a ``root`` that it is connected to, from the tiles of all blocks not of the same family."""
         postings = blocks.selectExpr("doc_id", "family", "block", "explode(buckets) AS bucket")
         sides = postings.selectExpr("bucket", "family AS other_family", "block").groupBy("bucket", "other_family")
-        others = materialize(sides.agg(*columns({"others": "collect_set(block)"})), "bucket-blocks")
+        others = materialize(sides.agg(*columns({"others": "sort_array(collect_set(block))"})), "bucket-blocks")
+        # Most of a document's buckets reach the same blocks, so equal lists are merged before they are spelt out.
         routes = (
             postings.join(others, "bucket")
             .where("(family = other_family) IS NOT TRUE")
+            .select("doc_id", "family", "block", "others")
+            .distinct()
             .selectExpr("doc_id", "family", "block", "explode(others) AS other")
             .selectExpr("doc_id", "family", "xxhash64(least(block, other), greatest(block, other)) AS tile")
             .distinct()
