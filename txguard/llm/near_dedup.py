@@ -61,7 +61,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), bloc
         shared = shared_buckets(named, similarity, n_shingles).join(representatives, "doc_id", "left_semi")
         postings = materialize(_without_spare_buckets(materialize(shared, "shared"), similarity), "postings")
 
-        links = _Tiling(named, postings, representatives, similarity, block_bytes).links()
+        links = _Tiling(named, _candidates(postings, representatives), similarity, block_bytes).links()
         components = lookup_table(connected_components(links).select("node", "lowest"), "components")
         joined = members.join(components, "node", "left")
         return joined.selectExpr("doc_id", "n_shingles", "coalesce(lowest, node) AS component_id")
@@ -106,22 +106,29 @@ def _without_spare_buckets(shared: DataFrame, similarity: Similarity) -> DataFra
     return ranked.where(f"passed > {spare}[band]").select("doc_id", "bucket")
 
 
+def _candidates(postings: DataFrame, weights: DataFrame) -> DataFrame:
+    """The documents that still have a neighbour, each with its ``weight``, its ``buckets`` and a ``home``.
+
+    The home is the lowest neighbour of the lowest neighbour, which most of a neighbourhood agrees on.
+    """
+    buckets = postings.groupBy("bucket").agg(*columns({"leader": "min(doc_id)", "n": "count(*)"})).where("n > 1")
+    neighbourly = (
+        postings.join(lookup_table(buckets.drop("n"), "buckets"), "bucket")
+        .join(weights, "doc_id")
+        .groupBy("doc_id")
+        .agg(*columns({"lowest": "min(leader)", "weight": "max(weight)", "buckets": "collect_set(bucket)"}))
+    )
+    neighbourly = materialize(neighbourly, "neighbours")
+    homes = broadcast_if_few(neighbourly.selectExpr("doc_id AS lowest", "lowest AS home"))
+    return materialize(neighbourly.join(homes, "lowest").drop("lowest"), "candidates")
+
+
 class _Tiling:
     """Brings every two documents that share a bucket together in some tile, unless they are known to be connected."""
 
-    def __init__(
-        self, texts: DataFrame, postings: DataFrame, weights: DataFrame, similarity: Similarity, block_bytes: int
-    ):
+    def __init__(self, texts: DataFrame, candidates: DataFrame, similarity: Similarity, block_bytes: int):
+        self._texts, self._candidates = texts, candidates
         self._similarity, self._block_bytes = similarity, block_bytes
-        buckets = postings.groupBy("bucket").agg(*columns({"leader": "min(doc_id)", "n": "count(*)"})).where("n > 1")
-        neighbourly = (
-            postings.join(lookup_table(buckets.drop("n"), "buckets"), "bucket")
-            .join(weights, "doc_id")
-            .groupBy("doc_id")
-            .agg(*columns({"home": "min(leader)", "weight": "max(weight)", "buckets": "collect_set(bucket)"}))
-        )
-        self._candidates = materialize(neighbourly, "candidates")
-        self._texts = texts
 
     def links(self) -> DataFrame:
         """Enough of the links ``a < b`` between similar documents to connect all of them."""
