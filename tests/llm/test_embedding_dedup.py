@@ -6,8 +6,9 @@ import pytest
 
 from tests.llm.support import components, nulls_first, with_clashing_columns
 from tests.support import frame
+from txguard.llm import embedding_dedup
 from txguard.llm.embedding_dedup import measure_recall, near_duplicate_vectors
-from txguard.llm.kernels.pivots import Retrieval, unit_rows
+from txguard.llm.kernels.pivots import Retrieval, plane_sides, unit_rows
 from txguard.llm.queries import embedding_duplicate_groups
 
 
@@ -55,6 +56,36 @@ def test_a_crowd_and_a_chain_equal_brute_force_however_lists_are_cut(spark, bloc
     assert sorted(found.collect()) == by_brute_force(vectors)
 
 
+@pytest.mark.parametrize("dimension", [2, 64, 384])
+def test_the_planes_keep_pairs_at_the_threshold_and_rule_out_distant_ones(dimension):
+    random, pairs = np.random.default_rng(3), np.arange(20_000).reshape(2, -1)
+    originals = unit_rows(random.standard_normal((10_000, dimension)))
+    close, distant = (plane_sides(np.vstack([originals, at_cosine(originals, each, random)])) for each in (0.9, 0.3))
+    assert Retrieval().plausible(pairs, close).shape == pairs.shape
+    assert Retrieval().plausible(pairs, distant).shape[1] < 10
+
+
+def test_a_vector_travels_only_to_the_tile_of_its_partner(spark, monkeypatch):
+    def counting(rows, label):
+        stored = store(rows, label)
+        sizes[label] = stored.count()
+        return stored
+
+    sizes, store, random = {}, embedding_dedup.materialize, np.random.default_rng(4)
+    monkeypatch.setattr(embedding_dedup, "materialize", counting)
+    originals = unit_rows(random.standard_normal((2000, 128)))
+    vectors = np.vstack([originals, at_cosine(originals[:100], 0.98, random)])
+    found = near_duplicate_vectors(embeddings(spark, enumerate(vectors.tolist())))
+    assert sorted(found.collect()) == by_brute_force(vectors)
+    assert 200 <= sizes["places"] < 220
+
+
+def test_different_vectors_may_share_an_id(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (2, [0.1, 1.0]), (3, [0.0, 1.0]), (4, [-1.0, 0.0])]
+    found = near_duplicate_vectors(embeddings(spark, rows))
+    assert sorted(found.collect()) == [(1, 1, 1, True), *[(2, 2, 1, False)] * 2, (3, 1, 1, False), (4, 0, 4, True)]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate(unusable * 2, 10), (None, [1.0, 1.0]), (3, [1.0, 1.0]), (3, [1.0, 1.0]), (4, [1e300, 1e300])]

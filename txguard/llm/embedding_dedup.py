@@ -1,14 +1,19 @@
 """Near-duplicate embeddings, through a pivot-permutation index (Chávez, Figueroa and Navarro, 2008).
 
 Identical vectors become one. Each is described by its nearest pivots in order and entered in the inverted
-lists of the first few. Within a list, shared-pivot counts select candidates and the cosine decides. A long
-list is cut into blocks that meet pairwise in tiles, and a tile returns link counts and a spanning forest,
-never its pairs. Once lists would be long throughout, they are kept per pair of pivots instead; candidates
-share two pivots anyway, so this changes the cost and not the result.
+lists of the first few. A long list is cut into blocks that meet pairwise in tiles, which are searched twice:
+
+1. Retrieval reads descriptions alone, whose size does not depend on the dimension. Shared-pivot counts select
+   candidates, and a few random planes rule out those that are plainly far apart.
+2. Verification receives a vector only in the tiles where it still has a candidate, and the cosine decides.
+   A tile returns link counts and a spanning forest, never its pairs.
+
+Once lists would be long throughout, they are kept per pair of pivots instead; candidates share two pivots
+anyway, so this changes the cost and not the result.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -19,14 +24,23 @@ from pyspark.sql import DataFrame
 from txguard.functions.scalars import columns
 from txguard.kernels.groups import group_numbers, whole_groups
 from txguard.llm.frames import Batches, Columns, Shared, lookup_table, map_batches, result_of
-from txguard.llm.kernels.arrays import as_lists, runs
-from txguard.llm.kernels.pivots import Retrieval, choose_pivots, lowest_connected, nearest_pivots, unit_rows
+from txguard.llm.kernels.arrays import as_binaries, as_lists, flat_bytes, runs
+from txguard.llm.kernels.pivots import (
+    MAX_PIVOTS,
+    Retrieval,
+    choose_pivots,
+    lowest_connected,
+    nearest_pivots,
+    plane_sides,
+    unit_rows,
+)
 from txguard.operators.components import connected_components, unique_links
 from txguard.storage.scratch import materialize
 
 _USABLE = "forall(embedding, x -> (abs(x) < double('inf')) IS TRUE) AND exists(embedding, x -> x <> 0)"
 _MIN_PIVOTS = 256
 _TILE = ["list", "low", "high"]
+_PLACE = [*_TILE, "block", "number"]
 
 
 def near_duplicate_vectors(
@@ -37,18 +51,23 @@ def near_duplicate_vectors(
     The component is named by its smallest id, which is the one kept. Every link is verified, but the index may
     miss a few; :func:`measure_recall` tells how many. Rows without an id, and vectors that are null, empty, zero
     or hold a null or non-finite number, link with nothing; so do vectors of different lengths. A repeated row
-    links with its copies. The pivots are fitted on a sample of at most ``max_pivots`` rows; all rows are indexed.
+    links with its copies, and different vectors under one id pool their links. The pivots are fitted on a sample
+    of at most ``max_pivots`` rows; all rows are indexed.
     """
+    if not retrieval.described <= max_pivots <= MAX_PIVOTS:
+        raise ValueError(f"max_pivots must be from {retrieval.described} to {MAX_PIVOTS:,}")
     rows = _typed(embeddings)
 
     def build() -> DataFrame:
         merged = rows.where("usable").groupBy("embedding").agg(*columns({"node": "min(vec_id)", "copies": "count(*)"}))
-        vectors = materialize(merged, "vectors")
+        vectors = materialize(merged.selectExpr("*", "monotonically_increasing_id() AS number"), "vectors")
         found = materialize(_search(vectors, retrieval, max_pivots, block_rows), "found")
         counts = lookup_table(found.groupBy("node").agg(*columns({"n_found": "sum(n_found)"})), "link-counts")
         components = connected_components(unique_links(found, "node", "root")).select("node", "lowest")
 
-        members = rows.where("usable").join(vectors, "embedding").select("vec_id", "node", "copies")
+        single = vectors.where("copies = 1").selectExpr("node AS vec_id", "node", "copies")
+        copied = rows.where("usable").join(materialize(vectors.where("copies > 1"), "copied"), "embedding")
+        members = single.union(copied.select(*single.columns))
         return (
             members.join(counts, "node", "left")
             .join(lookup_table(components, "components"), "node", "left")
@@ -105,24 +124,42 @@ def _search(vectors: DataFrame, retrieval: Retrieval, max_pivots: int, block_row
     described = materialize(_describe(vectors, _fit_pivots(vectors, n_pivots, retrieval), retrieval), "described")
     pivots_per_list = 1 if n_vectors * retrieval.listed <= 4 * block_rows * n_pivots else 2
 
-    def search_tile(tile: pa.RecordBatch) -> Columns:
-        n_left = pc.sum(pc.equal(tile["block"], tile["low"])).as_py()
-        whole = tile["low"][0] == tile["high"][0] or 0 < n_left < len(tile)
-        search = _matrix(tile["embedding"]), _matrix(tile["nearest"]), n_left, tile["pivots"][0].as_py()
-        one, other = retrieval.links(*search) if whole else np.empty((2, 0), int)
+    def retrieve(tile: pa.RecordBatch) -> Columns:
+        wanted = np.flatnonzero(np.bincount(_candidates(tile, retrieval).ravel()))
+        return [tile[name].to_numpy()[wanted] for name in _PLACE]
+
+    def verify(tile: pa.RecordBatch) -> Columns:
+        one, other = retrieval.linked(_candidates(tile, retrieval), _matrix(tile["embedding"]))
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
         n_found = np.bincount(np.append(one, other), copies[np.append(other, one)], len(tile)).astype(np.int64)
         linked = np.flatnonzero(n_found)
         return nodes[linked], nodes[lowest_connected(len(tile), one, other)[linked]], n_found[linked]
 
-    def search_tiles(batches: Batches) -> Iterator[Columns]:
+    entries = _tiles(described, retrieval, pivots_per_list, block_rows)
+    places = materialize(_map_tiles(entries, retrieve, ", ".join(f"{name} bigint" for name in _PLACE)), "places")
+    return _map_tiles(places.join(described, "number").join(vectors, "number"), verify, schema)
+
+
+def _map_tiles(entries: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+    """Apply a function to every tile of more than one entry, in which the lower block's entries come first."""
+
+    def apply(batches: Batches) -> Iterator[Columns]:
         for batch in whole_groups(batches, _TILE):
             tiles = [batch.slice(start, size) for start, size in zip(*runs(group_numbers(batch, _TILE))) if size > 1]
             if tiles:
-                yield [np.concatenate(parts) for parts in zip(*map(search_tile, tiles))]
+                yield [np.concatenate(parts) for parts in zip(*map(function, tiles))]
+
+    return map_batches(entries.repartition(*_TILE).sortWithinPartitions(*_TILE, "block"), apply, schema)
+
 
-    tiles = _tiles(described, retrieval, pivots_per_list, block_rows)
-    return map_batches(tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "block"), search_tiles, schema)
+def _candidates(tile: pa.RecordBatch, retrieval: Retrieval) -> np.ndarray:
+    """The pairs of a tile's entries that are worth verifying; none if one of its two blocks is empty."""
+    n_left = pc.sum(pc.equal(tile["block"], tile["low"])).as_py()
+    if tile["low"][0] != tile["high"][0] and n_left in (0, len(tile)):
+        return np.empty((2, 0), np.int64)
+    list_pivots = set(divmod(tile["list"][0].as_py() % MAX_PIVOTS**2, MAX_PIVOTS))
+    sides = flat_bytes(tile["sides"])[0].view(np.uint64).reshape(len(tile), -1)
+    return retrieval.plausible(retrieval.candidates(_matrix(tile["nearest"]), n_left, list_pivots), sides)
 
 
 def _fit_pivots(vectors: DataFrame, n_pivots: int, retrieval: Retrieval) -> np.ndarray:
@@ -136,30 +173,37 @@ def _fit_pivots(vectors: DataFrame, n_pivots: int, retrieval: Retrieval) -> np.n
 
 
 def _describe(vectors: DataFrame, pivots: np.ndarray, retrieval: Retrieval) -> DataFrame:
+    """Per vector's ``number``: its ``dimension``, its ``nearest`` pivots, and its ``sides`` of the random planes."""
     shared, count = Shared(vectors.sparkSession, pivots), retrieval.described
 
     def describe(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            dimensions = pc.list_value_length(batch["embedding"])
-            for dimension in dimensions.unique():
-                alike = batch.filter(pc.equal(dimensions, dimension))
-                nearest = nearest_pivots(_matrix(alike["embedding"]), shared.value, count)
-                yield *alike.columns, as_lists(nearest.ravel(), count * np.arange(len(alike) + 1))
+            for dimension in batch["dimension"].unique():
+                alike = batch.filter(pc.equal(batch["dimension"], dimension))
+                matrix, rows = _matrix(alike["embedding"]), np.arange(len(alike) + 1)
+                nearest, sides = nearest_pivots(matrix, shared.value, count), plane_sides(matrix)
+                packed = as_lists(nearest.ravel(), count * rows), as_binaries(sides.ravel(), sides.shape[1] * rows)
+                yield alike["number"], alike["dimension"], *packed
 
-    return map_batches(vectors, describe, ", ".join([*map(" ".join, vectors.dtypes), "nearest array<int>"]))
+    sized = vectors.selectExpr("number", "size(embedding) AS dimension", "embedding")
+    return map_batches(sized, describe, "number bigint, dimension int, nearest array<smallint>, sides binary")
 
 
 def _tiles(described: DataFrame, retrieval: Retrieval, pivots_per_list: int, block_rows: int) -> DataFrame:
-    """Every vector once for each of its lists and each block of that list, with its own ``block`` there."""
+    """Every description once for each of its lists and each block of that list, with its own ``block`` there.
+
+    A ``list`` is numbered by three digits to the base ``MAX_PIVOTS``: the dimension, its lowest and its highest pivot.
+    """
     places = combinations(range(retrieval.listed), pivots_per_list)
-    lists = ", ".join("sort_array(array(" + ", ".join(f"nearest[{place}]" for place in some) + "))" for some in places)
+    lists = ", ".join("array(" + ", ".join(f"nearest[{place}]" for place in some) + ")" for some in places)
     entries = described.selectExpr("*", f"explode(array({lists})) AS pivots").selectExpr(
-        "*", "shiftleft(bigint(size(embedding)), 42) + shiftleft(bigint(pivots[0]), 21) + array_max(pivots) AS list"
+        "*", f"(dimension * {MAX_PIVOTS}L + array_min(pivots)) * {MAX_PIVOTS} + array_max(pivots) AS list"
     )
     blocks = entries.groupBy("list").agg(*columns({"n_blocks": f"ceil(count(*) / {block_rows})"}))
     return (
         entries.join(lookup_table(blocks.where("n_blocks > 1"), "long-lists"), "list", "left")
-        .selectExpr("*", "pmod(xxhash64(embedding), coalesce(n_blocks, 1)) AS block")
+        .selectExpr("*", "pmod(xxhash64(number), coalesce(n_blocks, 1)) AS block")
         .selectExpr("*", "explode(sequence(0L, coalesce(n_blocks, 1) - 1)) AS other")
-        .selectExpr(*entries.columns, "block", "least(block, other) AS low", "greatest(block, other) AS high")
+        .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
+        .select(*_PLACE, "nearest", "sides")
     )

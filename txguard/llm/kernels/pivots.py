@@ -1,12 +1,17 @@
 """Describing vectors by their nearest reference points, and linking those whose descriptions overlap."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 
 from txguard.llm.kernels.arrays import portions
 
+MAX_PIVOTS = 1 << 15
+"""Pivots are numbered by signed 16-bit integers."""
+
 _CELLS_AT_ONCE = 1 << 21
+_PLANES = 256
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -36,7 +41,7 @@ def choose_pivots(sample: np.ndarray, n_pivots: int, max_cosine: float) -> np.nd
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:
     """The start of each vector's pivot permutation. Pivots are cut or repeated to fit an unusual dimension."""
     fitted = pivots if vectors.shape[1] == pivots.shape[1] else pivots.take(range(vectors.shape[1]), 1, mode="wrap")
-    nearest = np.empty((len(vectors), count), np.int32)
+    nearest = np.empty((len(vectors), count), np.int16)
     for some in portions(np.full(len(vectors), len(pivots)), _CELLS_AT_ONCE):
         distances = -unit_rows(vectors[some]).astype(np.float32) @ fitted.T
         best = np.argpartition(distances, count - 1)[:, :count]
@@ -44,6 +49,15 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, count: int) -> np.nd
     return nearest
 
 
+def plane_sides(vectors: np.ndarray) -> np.ndarray:
+    """Per vector, as packed bits, the side it lies on of each of some fixed random planes.
+
+    A plane separates two vectors with a probability of their angle over π (Charikar, 2002).
+    """
+    planes = np.random.default_rng(1).standard_normal((vectors.shape[1], _PLANES), np.float32)
+    return np.packbits(unit_rows(vectors).astype(np.float32) @ planes > 0, axis=1).view(np.uint64)
+
+
 @dataclass(frozen=True)
 class Retrieval:
     """When two vectors are compared, and when they are linked.
@@ -57,34 +71,46 @@ class Retrieval:
     listed: int = 10
     min_shared: int = 5
 
-    def links(
-        self, vectors: np.ndarray, nearest: np.ndarray, n_left: int, list_pivots: list[int]
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The linked rows of one tile of an inverted list.
+    def candidates(self, nearest: np.ndarray, n_left: int, list_pivots: set[int]) -> np.ndarray:
+        """The pairs of rows in one tile of an inverted list that share enough pivots, one pair to a column.
 
         The first ``n_left`` rows are set against the others, or against each other if there are no others.
         A pair is in several lists, and belongs to the one that is named after its lowest shared pivots.
         """
         pivots, local = np.unique(nearest, return_inverse=True)
-        first_right = n_left % len(vectors)
+        first_right = n_left % len(nearest)
         left, right = local[:n_left], local[first_right:]
         # Per pivot and right-hand vector: 1 if the pivot describes the vector, 3 if it also lists it.
         marks = np.zeros((len(pivots), len(right)), np.uint8)
         marks[right, np.arange(len(right))[:, None]] = np.where(np.arange(self.described) < self.listed, 3, 1)
 
-        shared = sum(marks[left[:, place]] >> 1 for place in range(self.listed)) >= 2
-        one, other = np.nonzero(shared if first_right else np.triu(shared, 1))
+        n_listed, n_lowest, n_shared = np.zeros((3, n_left, len(right)), np.uint8)
+        for place in range(self.described):
+            met = marks[left[:, place]]
+            n_shared += met & 1
+            if place < self.listed:
+                met >>= 1
+                n_listed += met
+                n_lowest += met & (nearest[:n_left, place, None] <= max(list_pivots))
+        chosen = (n_listed >= 2) & (n_lowest == len(list_pivots)) & (n_shared >= self.min_shared)
+        one, other = np.nonzero(chosen if first_right else np.triu(chosen, 1))
+        return np.stack([one, first_right + other])
+
+    def plausible(self, pairs: np.ndarray, sides: np.ndarray) -> np.ndarray:
+        """The pairs that few enough planes separate. Of those right at the threshold, one in a million fails."""
+        chance = math.acos(self.threshold) / math.pi
+        most = _PLANES * chance + 5 * math.sqrt(_PLANES * chance * (1 - chance)) + 1
+        apart = sum(np.bitwise_count(word[pairs[0]] ^ word[pairs[1]]).astype(np.int16) for word in sides.T)
+        return pairs[:, apart <= most]
+
+    def linked(self, pairs: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        """The pairs whose cosine, in double precision, reaches the threshold."""
         scaled = _rescaled(vectors)
-        norms = np.linalg.norm(scaled, axis=1)
-        linked = np.zeros(len(one), bool)
-        for some in portions(np.full(len(one), vectors.shape[1] + self.described), _CELLS_AT_ONCE):
-            met = marks[left[one[some]], other[some, None]]
-            shared_so_far = (met == 3) & (nearest[one[some]] <= max(list_pivots))
-            belongs = shared_so_far[:, : self.listed].sum(axis=1) == len(list_pivots)
-            pairs = some.start + np.flatnonzero(belongs & ((met > 0).sum(axis=1) >= self.min_shared))
-            a, b = one[pairs], first_right + other[pairs]
-            linked[pairs] = np.einsum("ij,ij->i", scaled[a], scaled[b]) / (norms[a] * norms[b]) >= self.threshold
-        return one[linked], first_right + other[linked]
+        norms, cosines = np.linalg.norm(scaled, axis=1), np.empty(pairs.shape[1])
+        for some in portions(np.full(len(cosines), vectors.shape[1]), _CELLS_AT_ONCE):
+            one, other = pairs[:, some]
+            cosines[some] = np.einsum("ij,ij->i", scaled[one], scaled[other]) / (norms[one] * norms[other])
+        return pairs[:, cosines >= self.threshold]
 
 
 def lowest_connected(n_rows: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
