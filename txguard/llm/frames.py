@@ -125,13 +125,16 @@ def _chunks_of(batch: pa.RecordBatch) -> np.ndarray:
     return flat_bytes(batch["chunk"])[0].view(np.float64).reshape(-1, _CHUNK)
 
 
+def max_broadcast_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_BROADCAST_ROWS_SETTING, str(_DEFAULT_MAX_BROADCAST_ROWS)))
+
+
 def broadcast_if_few(rows: DataFrame, row_weight: int = 1) -> DataFrame:
     """Mark stored, narrow rows for a broadcast if they are few; a wide row may be made to count as several.
 
     Beyond the bound the join shuffles, and adaptive execution splits its hot keys.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(_DEFAULT_MAX_BROADCAST_ROWS)))
-    return F.broadcast(rows) if rows.count() * row_weight <= limit else rows
+    return F.broadcast(rows) if rows.count() * row_weight <= max_broadcast_rows(rows.sparkSession) else rows
 
 
 def lookup_table(rows: DataFrame, label: str, row_weight: int = 1) -> DataFrame:
