@@ -33,6 +33,7 @@ from txguard.llm.frames import (
     result_of,
     without_repeats,
 )
+from txguard.llm.id_joins import drop_listed, join_listed
 from txguard.llm.kernels.arrays import flat_lists, runs, text_batches
 from txguard.llm.kernels.parity import GroupSearch, Similarity
 from txguard.llm.pigeonholes import shared_buckets
@@ -72,9 +73,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), bloc
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, with all its columns, for each group: that with the smallest id, once. Rows without an id stay."""
     dropped = near_duplicates(docs, similarity).where("doc_id <> component_id").select("doc_id")
-    kept = without_repeats(docs)
-    dropped = lookup_table(dropped, "dropped")
-    return kept.join(dropped, kept["doc_id"] == dropped["doc_id"], "left_anti")
+    return drop_listed(without_repeats(docs), materialize(dropped, "dropped"))
 
 
 def _with_representatives(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -177,8 +176,7 @@ class _Tiling:
             .selectExpr("doc_id", "family", "xxhash64(least(block, other), greatest(block, other)) AS tile")
             .distinct()
         )
-        routes = materialize(routes, "routes")
-        routed = self._texts.join(broadcast_if_few(routes), "doc_id")
+        routed = join_listed(self._texts, materialize(routes, "routes"))
         rows = routed.join(self._candidates.select("doc_id", "buckets"), "doc_id")
         similarity = self._similarity
 
