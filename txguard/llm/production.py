@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txguard.llm.frames import id_and_text, lookup_table, read_corpus
+from txguard.llm.frames import id_and_text, read_corpus
+from txguard.llm.id_joins import join_listed
 from txguard.llm.packing import cut_into_pieces
 from txguard.llm.quality import QualityClassifier, fit_quality_classifier
 from txguard.llm.tokenization import DocumentTokenizer, tokenizer_file
+from txguard.storage.scratch import materialize
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -20,7 +22,7 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
     """The classifier that the folder's documents and their ``quality`` labels give, less the held-out ones."""
     labels = read_corpus(spark, data_dir, "labels").where(f"NOT {HELD_OUT}").selectExpr("doc_id", "quality AS label")
     texts = id_and_text(read_corpus(spark, data_dir))
-    return fit_quality_classifier(texts.join(lookup_table(labels, "labels"), "doc_id"))
+    return fit_quality_classifier(join_listed(texts, materialize(labels, "labels")))
 
 
 def training_pieces(docs: DataFrame) -> DataFrame:
