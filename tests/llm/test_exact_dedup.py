@@ -50,6 +50,12 @@ def test_dropping_leaves_each_text_once_with_all_columns(spark):
     assert {row.doc_id for row in kept.collect()} == {keep_id for _, keep_id, *_ in by_brute_force(ROWS)}
 
 
+def test_dropping_gives_the_same_rows_when_the_dropped_ids_are_too_many_to_broadcast(spark, no_broadcasts):
+    kept = drop_exact_duplicates(with_clashing_columns(corpus(spark, ROWS))).collect()
+    assert sorted(row.text or "" for row in kept) == sorted({text or "" for _, text in ROWS})
+    assert {row.doc_id for row in kept} == {keep_id for _, keep_id, *_ in by_brute_force(ROWS)}
+
+
 def test_no_rows_give_no_rows(spark):
     assert exact_duplicates(corpus(spark, [])).isEmpty()
 

@@ -3,8 +3,12 @@
 import re
 from collections import defaultdict
 
+import pytest
+
 from corpus_pipeline import STAGES, run
 from tests.llm.support import ODD_ROWS, corpus, library_ids, nulls_first, unpacked, with_clashing_columns
+from tests.support import settings
+from txguard.llm.frames import MAX_BROADCAST_ROWS_SETTING
 from txguard.llm.personal_data.spans import base_spans
 from txguard.storage.scratch import materialize
 
@@ -16,13 +20,15 @@ def outputs(spark, docs, data_dir: str) -> list:
     return results[1:]
 
 
-def test_every_stage_acts_on_what_the_last_one_kept(spark, data_dir, sample_texts):
+@pytest.mark.parametrize("changes", [{}, {MAX_BROADCAST_ROWS_SETTING: "0"}], ids=["broadcast", "sieved"])
+def test_every_stage_acts_on_what_the_last_one_kept(spark, data_dir, sample_texts, changes):
     plain = (text for text in dict.fromkeys(sample_texts.values()) if re.fullmatch(r"[A-Za-z,.\s]+", text))
     good, other, *_ = (text for text in plain if len(set(text.split())) > 300)
     shouted = "!! ".join(good.upper().split())
     planted = enumerate([good, good, f"{good} More.", f"{other} jo@example.org", shouted], 10)
     docs = with_clashing_columns(corpus(spark, [*ODD_ROWS, *planted]).selectExpr("*", "1L * length(text) AS n_chars"))
-    *filtered, packed = outputs(spark, docs, data_dir)
+    with settings(spark, changes):
+        *filtered, packed = outputs(spark, docs, data_dir)
 
     assert all(stage.dtypes == docs.dtypes for stage in filtered)
     survivors = [sorted(row.doc_id for row in stage.where("doc_id BETWEEN 10 AND 14").collect()) for stage in filtered]

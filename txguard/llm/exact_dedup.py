@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txguard.functions.scalars import columns
-from txguard.llm.frames import TEXT, broadcast_if_few, id_and_text, lookup_table, most_frequent, without_repeats
+from txguard.llm.frames import TEXT, broadcast_if_few, id_and_text, most_frequent, without_repeats
+from txguard.llm.id_joins import drop_listed
 from txguard.storage.scratch import materialize
 
 _COMBINED = {"keep_id": "max(keep_id)", "group_size": "sum(group_size)"}
@@ -62,10 +63,8 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row, with all its columns, for each different text: that with the largest id, once."""
-    dropped = lookup_table(exact_duplicates(docs).where("NOT kept").select("doc_id", "digest"), "dropped")
-    docs = without_repeats(docs)
-    same_row = docs["doc_id"].eqNullSafe(dropped["doc_id"]) & (sha256(F.expr(TEXT)) == dropped["digest"])
-    return docs.join(dropped, same_row, "left_anti")
+    dropped = materialize(exact_duplicates(docs).where("NOT kept").select("doc_id", "digest"), "dropped")
+    return drop_listed(without_repeats(docs), dropped, sha256(F.expr(TEXT)) == dropped["digest"])
 
 
 def _salt_winners(texts: DataFrame, frequent: DataFrame, salts: int) -> DataFrame:
