@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import assert_same_rows, frame, keyed, payments, rows_of, traffic
 from txguard.kernels import histograms
+from txguard.kernels.trees import Tree
 from txguard.models import distillation, vocabulary
 from txguard.models.distillation import SurrogateSettings, fit_surrogate
 from txguard.models.isolation import AnomalyModel, IsolationSettings, expected_path_length, grow_forest
@@ -192,6 +193,32 @@ def test_the_surrogate_depends_neither_on_partitioning_nor_on_memory(labelled, m
     assert again.nodes.equals(surrogate.nodes)
 
 
+def test_only_the_smaller_of_two_siblings_is_counted(labelled, model, monkeypatch):
+    def counting(block, questions, n_numbers):
+        for histogram in count_block(block, questions, n_numbers):
+            n_counted.add(int(histogram[1].sum()) // n_features)
+            yield histogram
+
+    count_block, n_counted = histograms.count_block, labelled.sparkSession.sparkContext.accumulator(0)
+    n_features = model.preprocessor.n_numeric + len(model.preprocessor.vocabulary.features)
+    monkeypatch.setattr(distillation, "count_block", counting)
+    nodes = keyed(fit_surrogate(labelled, "target", model, replace(SURROGATE, max_depth=2)).nodes, "tree_no", "node_no")
+    sizes = [[nodes[tree_no, node_no]["n_rows"] for node_no in range(3)] for tree_no in range(SURROGATE.n_trees)]
+    assert n_counted.value == sum(root + min(children) for root, *children in sizes)
+
+
+def test_bundled_features_are_counted_as_if_one_by_one():
+    random = np.random.default_rng(0)
+    bins = random.integers([2, 3, 40, 40, 900], size=(3000, 5)) + 1000 * np.arange(5)
+    targets = random.integers(histograms.TARGET_STEPS + 1, size=3000)
+    block = histograms.Block.of(np.zeros(3000, np.int64), targets, bins, np.ones(1, np.uint64))
+    root = histograms.Question(Tree([None], [None], [None], [None], []), {0: 0}, 0)
+    (counted,) = histograms.count_block(histograms.Block.from_bytes(**block.to_bytes()), [root], 5)
+    inside = {int(cell): (bins == cell).any(axis=1) for cell in np.unique(bins)}
+    assert counted.T.tolist() == [[cell, rows.sum(), targets[rows].sum()] for cell, rows in inside.items()]
+    assert block.combinations.shape == (3000, 3)
+
+
 def test_among_thousands_of_slots_one_that_the_forest_never_tests_can_be_chosen(spark, model):
     devices = (dict(feature_no=0, feature="device_id", category=f"d{n:05}", infrequent=False) for n in range(70_000))
     wide = replace(model, preprocessor=Preprocessor(AMOUNT_ONLY, Vocabulary.from_entries(spark, devices)[0]))

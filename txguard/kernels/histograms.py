@@ -1,21 +1,24 @@
 """Counting rows and summing their targets per tree node and feature bin, and finding the best splits from that.
 
 A histogram is sparse: an integer array with three lines, for its sorted cells, their row counts and their
-target sums. A cell is a node's place in its question, shifted up by 32 bits, plus a bin.
+target sums. A cell is a node's place in its level, shifted up by 32 bits, plus a bin. The root has place 0,
+and the children of place ``p`` have ``2p`` and ``2p + 1``.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache
+from io import BytesIO
 from typing import NamedTuple
 
 import numpy as np
 
-from txguard.kernels.trees import Tree, Vectors, reach_leaves
+from txguard.kernels.trees import Tree
 
 # Targets are whole multiples of 1 / TARGET_STEPS, so that sums are exact whatever their order.
 TARGET_STEPS = 1 << 20
-MAX_BLOCK_ROWS = 1 << 15
+MAX_BLOCK_ROWS = 1 << 17
 
-# More than a block's targets can add up to: one double then holds both a count and a sum without loss.
+# More than a block's targets can add up to: one integer then holds both a count and a sum without loss.
 _COUNT_UNIT = 2 * TARGET_STEPS * MAX_BLOCK_ROWS
 
 # Each tree learns from as many different rows as a bootstrap sample has: 1 - 1/e of them.
@@ -24,6 +27,7 @@ _IN_BAG_BELOW = np.uint64(0.632 * 2**64)
 SPLIT_FIELDS = ("place", "n_rows", "target_sum", "split_bin", "n_left", "left_sum")
 
 _MAX_DENSE_CELLS = 1 << 21
+_MAX_COMBINATIONS = 512
 _NODES_PER_PART = 32
 
 
@@ -72,56 +76,144 @@ class Bins:
 
 
 class Block(NamedTuple):
-    """Up to ``MAX_BLOCK_ROWS`` training rows: a hash, a target, and one bin per feature."""
+    """Up to ``MAX_BLOCK_ROWS`` training rows, with all that stays the same from pass to pass.
 
-    hashes: np.ndarray
+    ``bags`` has a line of packed bits per tree, and ``bins`` a line per feature. Features are bundled, and
+    ``combinations`` numbers each row's bins within every bundle, so that counting takes one step per bundle.
+    ``members`` has two lines: sorted bins, and the combinations that include them.
+    """
+
+    bags: np.ndarray
     targets: np.ndarray
     bins: np.ndarray
+    combinations: np.ndarray
+    members: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: np.ndarray, targets: np.ndarray, bins: np.ndarray, multipliers: np.ndarray) -> "Block":
+        """From each row's hash, target and bins, and per tree the odd multiplier that picks its rows."""
+        hashes, bins = hashes.astype(np.uint64), np.ascontiguousarray(_narrowed(bins).T)
+        bags = np.array([np.packbits(hashes * multiplier < _IN_BAG_BELOW) for multiplier in multipliers])
+        combinations, members, first = [], [], 0
+        for features, numbers in _bundles(bins):
+            examples = np.empty(numbers.max() + 1, np.int64)
+            examples[numbers] = np.arange(len(numbers))
+            members += [[bins[feature, examples], first + np.arange(len(examples))] for feature in features]
+            combinations.append(first + numbers)
+            first += len(examples)
+        members = np.hstack(members)
+        combinations = _narrowed(np.column_stack(combinations))
+        return cls(bags, targets.astype(np.uint32), bins, combinations, members.take(members[0].argsort(), axis=1))
 
     def to_bytes(self) -> dict[str, bytes]:
-        types = (np.uint64, np.uint32, np.uint32)
-        return {name: values.astype(kind).tobytes() for name, values, kind in zip(self._fields, self, types)}
+        buffers = {name: BytesIO() for name in self._fields}
+        for buffer, values in zip(buffers.values(), self):
+            np.save(buffer, values)
+        return {name: buffer.getvalue() for name, buffer in buffers.items()}
 
     @classmethod
-    def from_bytes(cls, hashes: bytes, targets: bytes, bins: bytes) -> "Block":
-        row_hashes = np.frombuffer(hashes, np.uint64)
-        row_bins = np.frombuffer(bins, np.uint32).reshape(len(row_hashes), -1)
-        return cls(row_hashes, np.frombuffer(targets, np.uint32), row_bins)
+    def from_bytes(cls, **fields: bytes) -> "Block":
+        return cls(**{name: np.load(BytesIO(content)) for name, content in fields.items()})
+
+
+def _bundles(bins: np.ndarray) -> list[tuple[list[int], np.ndarray]]:
+    """Groups of features whose bins occur in few combinations, each with the number of every row's combination."""
+    bundles = []
+    for feature, line in enumerate(bins):
+        own = _renumbered(line)
+        size = own.max() + 1
+        for features, numbers in bundles:
+            if max(size, numbers.max()) <= _MAX_COMBINATIONS:
+                joint = numbers * size + own
+                if np.count_nonzero(np.bincount(joint)) <= _MAX_COMBINATIONS:
+                    features.append(feature)
+                    numbers[:] = _renumbered(joint)
+                    break
+        else:
+            bundles.append(([feature], own))
+    return bundles
+
+
+def _renumbered(values: np.ndarray) -> np.ndarray:
+    return ((np.bincount(values) > 0).cumsum() - 1).take(values)
+
+
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
 
 
 class Question(NamedTuple):
-    """A tree grown so far, the leaves whose histograms are wanted, and the odd multiplier that picks its rows."""
+    """A tree grown so far, the places of the leaves that are to be counted, by node, and the tree's number."""
 
     tree: Tree
-    nodes: list[int]
-    bag: int
+    places: dict[int, int]
+    tree_no: int
 
 
 def count_block(block: Block, questions: Sequence[Question], n_numbers: int) -> Iterator[np.ndarray]:
     """One histogram per question. Only the bins that occur in the block are ever laid out."""
-    vectors = Vectors(block.bins[:, :n_numbers], block.bins[:, n_numbers:])
-    present, local = np.unique(block.bins, return_inverse=True)
-    weights = block.targets + float(_COUNT_UNIT)
+
+    @cache
+    def goes_right(slot: int, split: int) -> np.ndarray:
+        return np.packbits(block.bins[slot] > split if slot < n_numbers else (block.bins[n_numbers:] == slot).any(0))
+
+    member_bins, member_combinations = block.members
+    starts, n_combinations = _runs(member_bins)[0], member_combinations.max() + 1
+    weights = block.targets.astype(np.int64) + _COUNT_UNIT
     for question in questions:
-        places = _places(question, vectors)
-        rows = np.flatnonzero((places >= 0) & (block.hashes * np.uint64(question.bag) < _IN_BAG_BELOW))
-        cells, labels = local.take(rows, axis=0), None
-        cells += len(present) * places[rows, None]
-        if len(present) * len(question.nodes) > _MAX_DENSE_CELLS:
-            labels, cells = np.unique(cells, return_inverse=True)
-        both = np.bincount(cells.ravel(), weights[rows].repeat(local.shape[1]))
-        filled = np.flatnonzero(both > 0)
-        cells, both = filled if labels is None else labels[filled], both[filled].astype(np.int64)
-        place, counts = cells // len(present), both // _COUNT_UNIT
-        yield np.array([place << 32 | present[cells - place * len(present)], counts, both - counts * _COUNT_UNIT])
-
-
-def _places(question: Question, vectors: Vectors) -> np.ndarray:
-    """Per row, the place of its leaf in the question; -1 if that leaf is not asked about."""
-    by_node = np.full(len(question.tree.slots), -1)
-    by_node[question.nodes] = np.arange(len(question.nodes))
-    leaves, positions = reach_leaves(question.tree, vectors)
-    return by_node[leaves].take(positions)
+        cells, amounts = [], []
+        for place, rows in _rows_by_place(question, block.bags[question.tree_no], goes_right):
+            if len(member_bins) * len(question.places) > _MAX_DENSE_CELLS:
+                bins, local = np.unique(block.bins[:, rows].T, return_inverse=True)
+                both = _tally(local.reshape(len(rows), len(block.bins)), weights.take(rows), len(bins))
+            else:
+                combined = _tally(block.combinations.take(rows, axis=0), weights.take(rows), n_combinations)
+                bins, both = member_bins.take(starts), np.add.reduceat(combined.take(member_combinations), starts)
+            filled = both > 0
+            cells.append(np.int64(place << 32) | bins[filled])
+            amounts.append(both[filled])
+        yield np.array([np.concatenate(cells), *np.divmod(np.concatenate(amounts), _COUNT_UNIT)])
+
+
+def _rows_by_place(
+    question: Question, bag: np.ndarray, goes_right: Callable[[int, int], np.ndarray]
+) -> Iterator[tuple[int, np.ndarray]]:
+    """From left to right, each leaf that is asked about and the bag's rows in it. Rows travel as packed bits."""
+    slots, splits, lefts, rights, _ = question.tree
+    pending = [(0, bag)]
+    while pending:
+        node, inside = pending.pop()
+        if node in question.places:
+            yield question.places[node], np.flatnonzero(np.unpackbits(inside).view(bool))
+        elif slots[node] is not None:
+            right = inside & goes_right(slots[node], splits[node])
+            pending += [(rights[node], right), (lefts[node], inside ^ right)]
+
+
+def _tally(numbers: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
+    """For each number below ``size``, the total weight of the rows that list it."""
+    totals = np.zeros(size, np.int64)
+    np.add.at(totals, numbers.ravel().astype(np.intp), weights.repeat(numbers.shape[1]))
+    return totals
+
+
+def smaller_child(place: int | np.ndarray, n_rows: int | np.ndarray, n_left: int | np.ndarray) -> int | np.ndarray:
+    """The place of the child whose rows are counted. The other child has what is left of their parent."""
+    return 2 * place + (2 * n_left > n_rows)
+
+
+def handed_down(histogram: np.ndarray, best: dict[str, np.ndarray]) -> np.ndarray:
+    """The cells of the nodes that are split, moved to the places of their larger children."""
+    sizes = _runs(histogram[0] >> 32)[1]
+    larger = np.repeat(smaller_child(best["place"], best["n_rows"], best["n_left"]) ^ 1, sizes)
+    moved = np.array([larger << 32 | histogram[0] & 0xFFFFFFFF, *histogram[1:]])
+    return moved[:, np.repeat(best["split_bin"] >= 0, sizes)]
+
+
+def with_siblings(counted: np.ndarray, inherited: np.ndarray) -> np.ndarray:
+    """The histogram of both children, from that of the smaller ones and what their parents have handed down."""
+    total = add_up([counted, inherited, np.array([counted[0] ^ 1 << 32, *-counted[1:]])])
+    return total[:, total[1] > 0]
 
 
 def add_up(histograms: Sequence[np.ndarray]) -> np.ndarray:
@@ -138,7 +230,7 @@ def pack(histogram: np.ndarray) -> Iterator[tuple[int, bytes]]:
     A part holds the widths of its places, bins, counts and sums, and then each of those as narrowly as it can.
     """
     lines = [histogram[0] >> 32, histogram[0] & 0xFFFFFFFF, *histogram[1:]]
-    lines = [line.astype(np.min_scalar_type(line.max(initial=0))) for line in lines]
+    lines = list(map(_narrowed, lines))
     widths, parts = bytes(line.itemsize for line in lines), histogram[0] // (_NODES_PER_PART << 32)
     for start, size in zip(*_runs(parts)):
         yield int(parts[start]), b"".join([widths, *(line[start : start + size] for line in lines)])

@@ -7,6 +7,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+_MAX_REMEMBERED_SPLITS = 1024
+
 
 class Tree(NamedTuple):
     """Parallel lists indexed by node number; node 0 is the root, and leaves have no slot."""
@@ -26,6 +28,7 @@ class Vectors:
         self._columns = dict(enumerate(np.ascontiguousarray(numbers.T)))
         self._active = np.ascontiguousarray(active_slots.T)
         self._n_numbers = numbers.shape[1]
+        self._above: dict[tuple[int, float], np.ndarray] = {}
 
     @classmethod
     def from_arrow(cls, scaled: pa.Array, active_slots: pa.Array) -> "Vectors":
@@ -38,10 +41,14 @@ class Vectors:
         return self._columns[slot]
 
     def above(self, slot: int, split: float) -> np.ndarray:
-        """1 where the slot is above the split, else 0."""
+        """1 where the slot is above the split, else 0. Trees grown on bins ask for the same few splits many times."""
         if slot >= self._n_numbers and 0 <= split < 1:
             return self.column(slot)
-        return (self.column(slot) > split).view(np.uint8)
+        if (answer := self._above.get((slot, split))) is None:
+            answer = (self.column(slot) > split).view(np.uint8)
+            if len(self._above) < _MAX_REMEMBERED_SPLITS:
+                self._above[slot, split] = answer
+        return answer
 
     def occupied_slots(self) -> list[int]:
         """The numeric slots, and the one-hot slots that any row sets."""

@@ -5,6 +5,9 @@ and feature bin, and a shuffle adds these up and picks each node's best split, s
 leave the cluster. MLlib's forest works the same way, but visits every one-hot slot of every row, which
 makes it several times slower here. In this one a categorical feature costs one step however many values
 it has, because the histograms are sparse.
+
+Of two siblings only the smaller is counted. Sums are exact, so the other's histogram is their parent's minus
+that one; each level's histograms are kept in a scratch table for this.
 """
 
 from collections.abc import Iterator
@@ -14,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from txguard.functions.scalars import columns, finite
 from txguard.kernels.histograms import (
@@ -25,8 +29,11 @@ from txguard.kernels.histograms import (
     Question,
     add_up,
     count_block,
+    handed_down,
     pack,
+    smaller_child,
     unpack,
+    with_siblings,
 )
 from txguard.kernels.trees import Tree, as_matrix
 from txguard.models.forest import MAX_NODES, with_feature_names
@@ -40,6 +47,10 @@ _MAX_ROWS_PER_TASK = 1 << 23
 _MAX_CELLS_HELD = 8_000_000
 _MAX_MAGNITUDE_EDGES = 32
 
+_LEVEL = pa.schema(
+    {"tree_no": pa.int64(), "part": pa.int64(), "cells": pa.binary(), "splits": pa.list_(pa.list_(pa.int64()))}
+)
+
 
 @dataclass(frozen=True)
 class SurrogateSettings:
@@ -73,15 +84,19 @@ def fit_surrogate(
     bins = _choose_bins(rows, model.preprocessor.n_numeric, settings)
     # Every task sends its own histograms, so tasks are made as large as a retry can bear.
     n_tasks = max(spark.sparkContext.defaultParallelism, -(-n_rows // _MAX_ROWS_PER_TASK))
-    blocks = materialize(_to_blocks(rows, bins), "binned-rows").coalesce(n_tasks)
+    multipliers = np.random.default_rng(settings.seed).integers(2**64, size=settings.n_trees, dtype=np.uint64) | 1
+    blocks = materialize(_to_blocks(rows, bins, multipliers), "binned-rows").coalesce(n_tasks)
 
-    bags = np.random.default_rng(settings.seed).integers(2**64, size=settings.n_trees, dtype=np.uint64) | 1
-    saplings = [_Sapling(bag, bins) for bag in bags.tolist()]
+    saplings = [_Sapling(tree_no, bins) for tree_no in range(settings.n_trees)]
+    level = None
     for _ in range(settings.max_depth):
-        if growing := [sapling for sapling in saplings if sapling.open_leaves]:
-            splits = _best_splits(blocks, [sapling.question() for sapling in growing], bins, settings.min_leaf_rows)
-            for number, sapling in enumerate(growing):
-                sapling.grow(splits[splits[:, 0] == number, 1:].tolist())
+        if questions := [sapling.question() for sapling in saplings if sapling.open_leaves]:
+            level = materialize(_next_level(blocks, level, questions, bins, settings.min_leaf_rows), "tree-level")
+            splits = [[] for _ in saplings]
+            for row in level.where("splits IS NOT NULL").select("tree_no", "splits").toArrow().to_pylist():
+                splits[row["tree_no"]] += row["splits"]
+            for sapling, own in zip(saplings, splits):
+                sapling.grow(sorted(own))
 
     trees = (sapling.node_table() for sapling in saplings)
     numbered = (tree.append_column("tree_no", [np.full(len(tree), n, np.int32)]) for n, tree in enumerate(trees))
@@ -118,30 +133,45 @@ def _upper_edges(counts: np.ndarray, lows: np.ndarray, highs: np.ndarray, settin
     return np.append(highs[last_in_bin] / 2 + lows[last_in_bin + 1] / 2, np.inf)
 
 
-def _to_blocks(rows: DataFrame, bins: Bins) -> DataFrame:
+def _to_blocks(rows: DataFrame, bins: Bins, multipliers: np.ndarray) -> DataFrame:
     """The rows as compact blocks of bin numbers, which every pass can use as they are."""
 
+    def to_block(part: pa.RecordBatch) -> pa.RecordBatch:
+        block = Block.of(
+            hashes=part["hash"].to_numpy(),
+            targets=np.rint(part["target"].to_numpy() * TARGET_STEPS),
+            bins=bins.assign(as_matrix(part["scaled"]), as_matrix(part["active_slots"])),
+            multipliers=multipliers,
+        )
+        return pa.RecordBatch.from_pylist([block.to_bytes()])
+
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
         for batch in batches:
-            for first in range(0, len(batch), MAX_BLOCK_ROWS):
-                part = batch.slice(first, MAX_BLOCK_ROWS)
-                block = Block(
-                    hashes=part["hash"].to_numpy(),
-                    targets=np.rint(part["target"].to_numpy() * TARGET_STEPS),
-                    bins=bins.assign(as_matrix(part["scaled"]), as_matrix(part["active_slots"])),
-                )
-                yield pa.RecordBatch.from_pylist([block.to_bytes()])
+            waiting.append(batch)
+            while sum(map(len, waiting)) >= MAX_BLOCK_ROWS:
+                together = pa.concat_batches(waiting)
+                yield to_block(together.slice(0, MAX_BLOCK_ROWS))
+                waiting = [together.slice(MAX_BLOCK_ROWS)]
+        if any(map(len, waiting)):
+            yield to_block(pa.concat_batches(waiting))
 
     return rows.mapInArrow(convert, ", ".join(f"{name} binary" for name in Block._fields))
 
 
-def _best_splits(blocks: DataFrame, questions: list[Question], bins: Bins, min_leaf_rows: int) -> np.ndarray:
-    """One pass over all rows. Per node that has any, in order: its question's number and the ``SPLIT_FIELDS``."""
+def _next_level(
+    blocks: DataFrame, parents: DataFrame | None, questions: list[Question], bins: Bins, min_leaf_rows: int
+) -> DataFrame:
+    """One pass over all rows, given the result of the pass before.
+
+    A row of the result has either ``splits``, the ``SPLIT_FIELDS`` of some nodes of a tree, or ``cells`` for the
+    next pass.
+    """
 
     def packed(totals: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        for number, total in enumerate(totals):
+        for (*_, tree_no), total in zip(questions, totals):
             if parts := dict(pack(total)):
-                yield pa.record_batch({"question": [number] * len(parts), "part": [*parts], "cells": [*parts.values()]})
+                yield pa.record_batch({"tree_no": [tree_no] * len(parts), "part": [*parts], "cells": [*parts.values()]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = []
@@ -154,15 +184,22 @@ def _best_splits(blocks: DataFrame, questions: list[Question], bins: Bins, min_l
         yield from packed(totals)
 
     def choose(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.empty((3, 0), np.int64)
+        total, inherited = np.empty((3, 0), np.int64), []
         for batch in batches:
-            total = add_up([total, *(unpack(part.as_py()) for part in batch["cells"])])
+            parts = batch.select(["cells", "inherited"]).to_pylist()
+            inherited += [unpack(part["cells"]) for part in parts if part["inherited"]]
+            total = add_up([total, *(unpack(part["cells"]) for part in parts if not part["inherited"])])
+        if inherited:
+            total = with_siblings(total, *inherited)
         best = bins.best_splits(total, min_leaf_rows)
-        yield pa.record_batch({"question": np.full(len(best["place"]), key[0].as_py()), **best})
+        rows = [{"part": part, "cells": cells} for part, cells in pack(handed_down(total, best))]
+        rows.append({"splits": np.column_stack([best[name] for name in SPLIT_FIELDS]).tolist()})
+        yield pa.RecordBatch.from_pylist([{"tree_no": key[0].as_py(), **row} for row in rows], _LEVEL)
 
-    parts = blocks.mapInArrow(count, "question bigint, part bigint, cells binary").groupBy("question", "part")
-    chosen = parts.applyInArrow(choose, ", ".join(f"{name} bigint" for name in ("question", *SPLIT_FIELDS)))
-    return np.column_stack([column.to_numpy() for column in chosen.toArrow().sort_by("place").columns])
+    parts = blocks.mapInArrow(count, "tree_no bigint, part bigint, cells binary").selectExpr("*", "false AS inherited")
+    if parents is not None:
+        parts = parts.union(parents.where("part IS NOT NULL").selectExpr("tree_no", "part", "cells", "true"))
+    return parts.groupBy("tree_no", "part").applyInArrow(choose, from_arrow_schema(_LEVEL))
 
 
 @dataclass(slots=True)
@@ -175,13 +212,14 @@ class _Node:
 
 
 class _Sapling:
-    """A tree while it grows."""
+    """A tree while it grows; ``open_leaves`` are the nodes of its last level, by place."""
 
-    def __init__(self, bag: int, bins: Bins):
-        self._bag = bag
+    def __init__(self, tree_no: int, bins: Bins):
+        self._tree_no = tree_no
         self._bins = bins
         self._nodes = [_Node()]
-        self.open_leaves = [0]
+        self._places_to_count = [0]
+        self.open_leaves = {0: 0}
 
     def question(self) -> Question:
         """The tree as it applies to blocks, where a value is its bin and a one-hot slot goes by its bin's number."""
@@ -189,17 +227,19 @@ class _Sapling:
         is_numeric = bins < self._bins.n_numeric_bins
         slots = np.where(bins < 0, None, np.where(is_numeric, self._bins.splits(bins)[0], bins))
         children = [node.left_no for node in self._nodes], [node.right_no for node in self._nodes]
-        return Question(Tree(slots.tolist(), (bins * is_numeric).tolist(), *children, []), self.open_leaves, self._bag)
+        places = {self.open_leaves[place]: place for place in self._places_to_count}
+        return Question(Tree(slots.tolist(), (bins * is_numeric).tolist(), *children, []), places, self._tree_no)
 
     def grow(self, splits: list[list[int]]) -> None:
         """Apply the answer to the last question: the ``SPLIT_FIELDS`` of each open leaf."""
-        asked, self.open_leaves = self.open_leaves, []
+        asked, self.open_leaves, self._places_to_count = self.open_leaves, {}, []
         for place, n_rows, target_sum, split_bin, n_left, left_sum in splits:
             children = [len(self._nodes), len(self._nodes) + 1] if split_bin >= 0 else []
             self._nodes[asked[place]] = _Node(n_rows, target_sum, split_bin, *children)
             if children:
                 self._nodes += [_Node(n_left, left_sum), _Node(n_rows - n_left, target_sum - left_sum)]
-                self.open_leaves += children
+                self.open_leaves.update(enumerate(children, 2 * place))
+                self._places_to_count.append(smaller_child(place, n_rows, n_left))
 
     def node_table(self) -> pa.Table:
         nodes = self._nodes
