@@ -20,6 +20,9 @@ MIN_HOT_ROWS_SETTING = "spark.txguard.minHotKeyRows"
 # So many rows of one key still fit comfortably in a task's memory.
 ROWS_IN_MEMORY = 2_000_000
 
+# A task that sorts its rows several times holds all those copies at once, about a kilobyte for each row.
+ROWS_PER_TASK = 200_000
+
 _DEFAULT_MIN_HOT_ROWS = 20_000
 _MAX_HOT_KEYS = 50_000
 _SAMPLE_ROWS_PER_HOT_KEY = 250
@@ -77,24 +80,46 @@ class HotKeys:
         return f"(xxhash64({key}) IN ({', '.join(f'{value}L' for value in self.hashes)}))"
 
 
-def hot_key_rows(spark: SparkSession, n_rows: int) -> float:
+def spread(rows: DataFrame, n_rows: int, *key: str) -> DataFrame:
+    """Shuffle about ``n_rows`` rows by a key, into tasks whose size does not grow with their number.
+
+    The count is stated, because adaptive execution merges partitions by their compressed size and never adds any.
+    """
+    if n_rows <= ROWS_PER_TASK:
+        return rows.repartition(*key)
+    return rows.repartition(bounded_tasks(rows.sparkSession, n_rows), *key)
+
+
+def bounded_tasks(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks share ``n_rows`` so that each gets at most ``ROWS_PER_TASK``, and every core as many tasks."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * -(-n_rows // (cores * ROWS_PER_TASK))
+
+
+def hot_key_rows(spark: SparkSession, n_rows: int, n_tasks: int = 0) -> float:
     """Beyond how many of ``n_rows`` a key is hot: an even share of the shuffle partitions, or what fits in memory.
 
     Small keys are not worth dividing, and on vast tables the limit rises so that hot keys stay few.
+    ``n_tasks`` stands in for the shuffle partitions if it is greater.
     """
     min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
-    return max(min(n_rows / _partitions(spark), ROWS_IN_MEMORY), min_rows, n_rows / _MAX_HOT_KEYS)
+    return max(min(n_rows / _partitions(spark, n_tasks), ROWS_IN_MEMORY), min_rows, n_rows / _MAX_HOT_KEYS)
 
 
 def find_hot_keys(
-    rows: DataFrame, n_rows: int, key: str, orders: Sequence[tuple[str, str]], held_in_memory: bool = False
+    rows: DataFrame,
+    n_rows: int,
+    key: str,
+    orders: Sequence[tuple[str, str]],
+    n_tasks: int = 0,
+    held_in_memory: bool = False,
 ) -> HotKeys | None:
     """The keys that have more than :func:`hot_key_rows`, if there are any.
 
     Each order is a pair of ``bigint`` expressions, time and tie; rows without a time are not considered.
     If the other keys are to be ``held_in_memory`` and the table is so vast that they might not fit, all are hot.
     """
-    limit = hot_key_rows(rows.sparkSession, n_rows)
+    limit = hot_key_rows(rows.sparkSession, n_rows, n_tasks)
     if n_rows <= limit:
         return None
     fraction = min(1.0, _SAMPLE_ROWS_PER_HOT_KEY / limit, _MAX_SAMPLE_ROWS / n_rows)
@@ -110,8 +135,9 @@ def find_hot_keys(
         return None
     # Slices pass totals to one another, and those must stay few next to the rows themselves.
     affordable = isqrt(n_rows // min(hot.size, _MAX_HOT_KEYS)) // 2 + 1
-    n_slices = min(_partitions(rows.sparkSession) * _SLICES_PER_PARTITION, _MAX_SLICES, affordable)
     chosen = np.isin(hashes, hot)
+    filled = _partitions(rows.sparkSession, int(n_tasks * chosen.mean()))
+    n_slices = min(filled * _SLICES_PER_PARTITION, _MAX_SLICES, affordable)
     step = -(-int(chosen.sum()) // n_slices)
     cuts = (
         Cuts(tuple(sorted(zip(times[chosen].tolist(), ties[chosen].tolist()))[::step]))
@@ -120,5 +146,5 @@ def find_hot_keys(
     return HotKeys(None if all_are_hot else tuple(hot.tolist()), tuple(cuts))
 
 
-def _partitions(spark: SparkSession) -> int:
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def _partitions(spark: SparkSession, at_least: int) -> int:
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism, at_least)

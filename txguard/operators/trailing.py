@@ -9,6 +9,7 @@ An ordinary key is one window partition. A hot key is cut into slices, and each
 from the earlier ones: a copy of whatever leaves a window during the slice, and mere totals of whatever
 stays in a window throughout. So a partition stays small however wide the window is, and the payload is
 shuffled only once. All context comes from one narrow copy of the hot rows, so the input is not read again.
+The number of tasks follows the number of rows, so a task's memory does not grow with the table.
 """
 
 from collections.abc import Sequence
@@ -17,7 +18,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 
 from txguard.functions.scalars import LOWEST_LONG, columns, integers_between, named, quoted, replacing, stacked
-from txguard.operators.hot_keys import HotKeys, find_hot_keys
+from txguard.operators.hot_keys import HotKeys, bounded_tasks, find_hot_keys, spread
 from txguard.operators.measures import Measure, Sum, Terms, distinct_measures
 from txguard.storage.scratch import materialize, materialize_summary
 
@@ -57,11 +58,12 @@ def with_trailing(
     if wanted:
         prepared = materialize(_condensed(prepared, measures, terms), "condensed-history")
         n_rows = prepared.count()
-    if hot_keys := find_hot_keys(prepared, n_rows, "_key", [("_at", "_tie")]):
+    n_tasks = bounded_tasks(rows.sparkSession, n_rows)
+    if hot_keys := find_hot_keys(prepared, n_rows, "_key", [("_at", "_tie")], n_tasks):
         parts = _Slicer(prepared, measures, terms, hot_keys).parts()
     else:
         parts = _in_parts(prepared, "0")
-    measured = _measure(parts, carried, measures, terms)
+    measured = _measure(parts, n_rows, carried, measures, terms)
     for number, extreme in terms.extremes.items():
         sums = [measure for measure in measures if isinstance(measure, Sum) and measure.number == number]
         measured = _add_extremes(measured, rows.selectExpr(*position, f"{extreme} AS value"), sums)
@@ -108,7 +110,9 @@ def _in_parts(prepared: DataFrame, part: str) -> DataFrame:
     return prepared.selectExpr("*", f"{part} AS _part", "if(_at IS NULL, _tie, NULL) AS _untimed")
 
 
-def _measure(parts: DataFrame, carried: Sequence[str], measures: Sequence[Measure], terms: Terms) -> DataFrame:
+def _measure(
+    parts: DataFrame, n_rows: int, carried: Sequence[str], measures: Sequence[Measure], terms: Terms
+) -> DataFrame:
     """Evaluate the windows within each part.
 
     The rows are sorted several times. Leading with a hash makes comparing them cheap, and packing the
@@ -135,8 +139,7 @@ def _measure(parts: DataFrame, carried: Sequence[str], measures: Sequence[Measur
         inside = [f"{enters}_total - coalesce(sum({leaves}) {expired}, 0L)" for enters, leaves in pairs]
         results[measure.name] = terms.result(measure, inside)
     return (
-        parts.selectExpr(*packed, "xxhash64(_key, _part, _untimed) AS _hash")
-        .repartition("_hash")
+        spread(parts.selectExpr(*packed, "xxhash64(_key, _part, _untimed) AS _hash"), n_rows, "_hash")
         .selectExpr("*", *named(marks))
         .selectExpr("*", *named(entered))
         .selectExpr("_row", "_is_own", *_POSITION, *named(results))
