@@ -1,13 +1,16 @@
 """A larger table makes more tasks, not larger ones. All payments here are made up."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, payments
+from tests.support import at, frame, payments, plan
 from txguard.operators import hot_keys, trailing
+from txguard.plans import lookup
 from txguard.plans.features import with_velocity
 from txguard.queries.catalog import named_queries
-from txguard.sources.catalog import conform
+from txguard.sources.catalog import conform, read_table
 
 ROWS_PER_TASK = 200
 WINDOWED_QUERIES = [
@@ -56,3 +59,12 @@ def test_an_account_that_outgrows_a_task_is_sliced_however_small_its_share(spark
     rows = spark.range(600_000).selectExpr("id AS row_id", "timestamp_seconds(id) AS event_ts", account)
     sizes = task_sizes(with_velocity(conform(rows)))
     assert sum(sizes) == 600_000 and max(sizes) <= 20_000
+
+
+def test_past_lookups_are_replayed_and_compared_in_tasks_of_bounded_size(spark, tables):
+    paid = read_table(spark, tables, "transfers")
+    assert max(task_sizes(lookup.replay_refreshes(paid))) <= ROWS_PER_TASK / 2
+    compared = plan(lookup.measure_train_serve_skew(paid))
+    n_tasks = re.findall(r"hashpartitioning\(source_account#\d+, as_of#\d+, (\d+)\)", compared)
+    assert len(n_tasks) == 2 and min(map(int, n_tasks)) >= paid.count() / ROWS_PER_TASK
+    assert "SortMergeJoin" not in compared

@@ -1,9 +1,10 @@
-"""Narrowing a large table down to the keys of another."""
+"""Narrowing a large table down to the keys of another, and looking its rows up in one."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from txguard.operators.hot_keys import spread
 from txguard.storage.scratch import materialize
 
 
@@ -14,3 +15,11 @@ def matching(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFram
     if not, it can split a hot key, which it does not do when one side comes straight from an aggregation.
     """
     return rows.join(materialize(wanted.select(*key).distinct(), "keys"), list(key), "left_semi")
+
+
+def looked_up(rows: DataFrame, table: DataFrame, key: Sequence[str], n_rows: int, how: str = "inner") -> DataFrame:
+    """Join rows with a ``table`` that has about one row per key, and up to ``n_rows`` in all.
+
+    Each task holds a bounded share of the table while the rows stream past it, so neither side is sorted or spilled.
+    """
+    return spread(rows, n_rows, *key).join(spread(table, n_rows, *key).hint("shuffle_hash"), list(key), how)

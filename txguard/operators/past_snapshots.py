@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from txguard.functions.scalars import columns, named, stacked
 from txguard.functions.times import MINUTE, period_no
 from txguard.kernels.refreshes import Refreshes
-from txguard.operators.hot_keys import ROWS_IN_MEMORY, find_hot_keys, hot_key_rows
+from txguard.operators.hot_keys import ROWS_IN_MEMORY, bounded_tasks, find_hot_keys, hot_key_rows, spread
 from txguard.operators.measures import Count, Measure, Terms, change_columns, distinct_measures
 
 
@@ -65,7 +65,8 @@ class _Timeline:
         """Where even a key that is not hot might outgrow a task's memory, all keys go by minute."""
         if hot_key_rows(rows.sparkSession, self.terms.n_rows) > ROWS_IN_MEMORY:
             return self._by_minute(rows, refreshes)
-        hot_keys = find_hot_keys(rows, self.terms.n_rows, "_key", [])
+        n_tasks = bounded_tasks(rows.sparkSession, self.terms.n_rows)
+        hot_keys = find_hot_keys(rows, self.terms.n_rows, "_key", [], n_tasks=n_tasks)
         if hot_keys is None:
             return self._by_whole_key(rows, refreshes)
         is_hot = hot_keys.include("_key")
@@ -85,8 +86,7 @@ class _Timeline:
         numbers = (StructField(name, LongType()) for name in ("_minute", *routine.totals, *routine.distinct))
         results = {measure.name: self.terms.result(measure, totals) for measure, totals in self.changes.items()}
         return (
-            rows.unionByName(refreshes, allowMissingColumns=True)
-            .repartition("_key")
+            spread(rows.unionByName(refreshes, allowMissingColumns=True), self.terms.n_rows, "_key")
             .sortWithinPartitions("_key", "_seen", "_wanted")
             .mapInArrow(routine.evaluate, StructType([rows.schema["_key"], *numbers]))
             .selectExpr("_key", "_minute", *named(results))

@@ -24,7 +24,7 @@ from txguard.functions.times import (
     to_micros,
     utc_date,
 )
-from txguard.operators.joins import matching
+from txguard.operators.joins import looked_up, matching
 from txguard.operators.measures import Count, Distinct, Sum
 from txguard.operators.past_snapshots import snapshots_over_time
 from txguard.operators.snapshots import snapshot_at, window_start
@@ -217,7 +217,7 @@ def measure_train_serve_skew(payments: DataFrame) -> DataFrame:
         }
         for name in VELOCITY
     ]
-    compared = training.join(serving, ["source_account", "as_of"], "left")
+    compared = looked_up(training, serving, ["source_account", "as_of"], payments.count(), "left")
     return compared.agg(*columns({**matches, **totals})).selectExpr(stacked(per_field))
 
 
