@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, frame, payments, plan
+from txguard.models.stores import ModelStore
 from txguard.operators import hot_keys, trailing
-from txguard.plans import lookup
+from txguard.plans import audit, lookup
 from txguard.plans.features import with_velocity
 from txguard.queries.catalog import named_queries
 from txguard.sources.catalog import conform, read_table
+from txguard.storage import scratch
 
 ROWS_PER_TASK = 200
 WINDOWED_QUERIES = [
@@ -68,3 +70,15 @@ def test_past_lookups_are_replayed_and_compared_in_tasks_of_bounded_size(spark,
     n_tasks = re.findall(r"hashpartitioning\(source_account#\d+, as_of#\d+, (\d+)\)", compared)
     assert len(n_tasks) == 2 and min(map(int, n_tasks)) >= paid.count() / ROWS_PER_TASK
     assert "SortMergeJoin" not in compared
+
+
+def test_an_export_writes_the_payments_to_one_scratch_table(spark, tables, stored_models, tmp_path, monkeypatch):
+    def spying(rows, folder):
+        written.append(rows.columns)
+        return write_and_read(rows, folder)
+
+    write_and_read, written = scratch.write_and_read, []
+    monkeypatch.setattr(scratch, "write_and_read", spying)
+    model = stored_models.anomaly_model("v3")
+    audit.export_run(read_table(spark, tables, "transfers"), model, ModelStore(spark, tmp_path))
+    assert sum("transfer_id" in names for names in written) == 1

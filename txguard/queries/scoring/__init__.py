@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txguard.models.isolation import AnomalyModel
 from txguard.models.stores import ModelStore, ModelTables
+from txguard.operators.joins import looked_up
 from txguard.plans import audit, evaluation, training
 from txguard.plans.features import engineer
 from txguard.plans.history import REPORT_COLUMNS, ScoredHistory, score_given_velocity
@@ -60,7 +61,7 @@ def export_run_csv(spark: SparkSession, data_dir: str, version: str = "v3") -> D
     model = ModelTables(spark, data_dir).anomaly_model(version)
     payments = read_table(spark, data_dir, "transfers").drop("indexed_at")
     scored, features = audit.export_run(payments, model, ModelStore(spark, new_folder(spark, "models")))
-    both = scored.read().join(features.read().select("row_id", *DERIVED, *VELOCITY), "row_id")
+    both = looked_up(scored.read(), features.read().select("row_id", *DERIVED, *VELOCITY), ["row_id"], payments.count())
     return both.select("row_id", "event_ts", *PAYLOAD, *DERIVED, *VELOCITY, "outlier_score", "rule_hit", "band")
 
 
