@@ -17,6 +17,7 @@ from txguard.storage import scratch
 ROWS_PER_TASK = 200
 WINDOWED_QUERIES = [
     "rule_set_backtest",
+    "rule_hits",
 ]
 
 
