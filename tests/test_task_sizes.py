@@ -20,6 +20,7 @@ WINDOWED_QUERIES = [
     "rule_hits",
     "velocity_features",
     "velocity_long_windows",
+    "flagged_account_groups",
 ]
 
 
