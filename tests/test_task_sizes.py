@@ -21,6 +21,7 @@ WINDOWED_QUERIES = [
     "velocity_features",
     "velocity_long_windows",
     "flagged_account_groups",
+    "payee_velocity",
 ]
 
 
