@@ -22,6 +22,7 @@ WINDOWED_QUERIES = [
     "velocity_long_windows",
     "flagged_account_groups",
     "payee_velocity",
+    "alert_episodes",
 ]
 
 
