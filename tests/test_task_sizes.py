@@ -23,6 +23,7 @@ WINDOWED_QUERIES = [
     "flagged_account_groups",
     "payee_velocity",
     "alert_episodes",
+    "velocity_incremental_update",
 ]
 
 
