@@ -24,6 +24,7 @@ WINDOWED_QUERIES = [
     "payee_velocity",
     "alert_episodes",
     "velocity_incremental_update",
+    "stream_velocity_features",
 ]
 
 
