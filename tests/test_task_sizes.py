@@ -26,6 +26,7 @@ WINDOWED_QUERIES = [
     "velocity_incremental_update",
     "stream_velocity_features",
     "fit_numeric_scaler",
+    "fit_numeric_scaler_approx",
 ]
 
 
