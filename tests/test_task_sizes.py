@@ -52,6 +52,25 @@ def task_sizes(rows) -> list[int]:
     return [size for _, size in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
 
 
+@pytest.fixture
+def shuffled_sizes(monkeypatch) -> list[int]:
+    """How many rows, context included, each task of the trailing windows has received."""
+
+    def spying(*arguments):
+        shuffled = hot_keys.spread(*arguments)
+        sizes.extend(task_sizes(shuffled))
+        return shuffled
+
+    sizes = []
+    monkeypatch.setattr(trailing, "spread", spying)
+    return sizes
+
+
+def steady_payments(spark, n_rows: int, per_second: int, *columns: str):
+    when = f"timestamp_seconds(id div {per_second}) AS event_ts"
+    return conform(spark.range(n_rows).selectExpr("id AS row_id", when, *columns))
+
+
 @pytest.mark.parametrize("query", WINDOWED_QUERIES)
 def test_trailing_windows_run_in_tasks_of_bounded_size(spark, tables, monkeypatch, query):
     def spying(*arguments):
@@ -92,3 +111,9 @@ def test_an_export_writes_the_payments_to_one_scratch_table(spark, tables, store
     model = stored_models.anomaly_model("v3")
     audit.export_run(read_table(spark, tables, "transfers"), model, ModelStore(spark, tmp_path))
     assert sum("transfer_id" in names for names in written) == 1
+
+
+def test_the_context_of_slices_counts_towards_the_size_of_a_task(spark, shuffled_sizes, monkeypatch):
+    monkeypatch.setattr(hot_keys, "ROWS_PER_TASK", 10_000)
+    with_velocity(steady_payments(spark, 80_000, 10, "'busy' AS source_account", "string(id) AS device_id"))
+    assert sum(shuffled_sizes) > 240_000 and max(shuffled_sizes) <= 35_000

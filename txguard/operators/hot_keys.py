@@ -68,10 +68,14 @@ class Cuts:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the hot keys, or ``None`` if all count as hot, and one set of cuts for each order asked for."""
+    """The hashes of the hot keys, or ``None`` if all count as hot, and one set of cuts for each order asked for.
+
+    ``n_rows`` estimates how many rows they have together.
+    """
 
     hashes: tuple[int, ...] | None
     cuts: tuple[Cuts, ...]
+    n_rows: int
 
     def include(self, key: str) -> str:
         """A condition that a key is hot. A hash collision merely has one more key sliced."""
@@ -143,7 +147,7 @@ def find_hot_keys(
         Cuts(tuple(sorted(zip(times[chosen].tolist(), ties[chosen].tolist()))[::step]))
         for times, ties in zip(parts[::2], parts[1::2])
     )
-    return HotKeys(None if all_are_hot else tuple(hot.tolist()), tuple(cuts))
+    return HotKeys(None if all_are_hot else tuple(hot.tolist()), tuple(cuts), int(chosen.sum() / fraction))
 
 
 def _partitions(spark: SparkSession, at_least: int) -> int:

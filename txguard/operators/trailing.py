@@ -60,7 +60,8 @@ def with_trailing(
         n_rows = prepared.count()
     n_tasks = bounded_tasks(rows.sparkSession, n_rows)
     if hot_keys := find_hot_keys(prepared, n_rows, "_key", [("_at", "_tie")], n_tasks):
-        parts = _Slicer(prepared, measures, terms, hot_keys).parts()
+        slicer = _Slicer(prepared, measures, terms, hot_keys)
+        parts, n_rows = slicer.parts(), n_rows + slicer.max_copies
     else:
         parts = _in_parts(prepared, "0")
     measured = _measure(parts, n_rows, carried, measures, terms)
@@ -165,6 +166,12 @@ class _Slicer:
         self._cuts = hot_keys.cuts[0].transformed(2, {0, *exits})
         narrow = prepared.select(*_POSITION, *self._terms, *self._distinct)
         self._hot = materialize(narrow.where(self._is_hot), "hot-rows")
+        self._n_hot = hot_keys.n_rows
+
+    @property
+    def max_copies(self) -> int:
+        """Context is sorted along with the rows: at most one copy of a hot row per width and per distinct count."""
+        return self._n_hot * (len(self._additive_widths) + len(self._distinct))
 
     def parts(self) -> DataFrame:
         parts = _in_parts(self._prepared, f"if({self._is_hot}, {self._slice_at('2 * _at')}, 0)")
