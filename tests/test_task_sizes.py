@@ -117,3 +117,10 @@ def test_the_context_of_slices_counts_towards_the_size_of_a_task(spark, shuffled
     monkeypatch.setattr(hot_keys, "ROWS_PER_TASK", 10_000)
     with_velocity(steady_payments(spark, 80_000, 10, "'busy' AS source_account", "string(id) AS device_id"))
     assert sum(shuffled_sizes) > 240_000 and max(shuffled_sizes) <= 35_000
+
+
+def test_an_account_that_nearly_fills_a_task_is_sliced(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "ROWS_PER_TASK", 40_000)
+    rows = steady_payments(spark, 320_000, 1, "if(id % 10 = 0, 'busy', string(id % 50000)) AS source_account")
+    sizes = task_sizes(with_velocity(rows))
+    assert sum(sizes) == 320_000 and max(sizes) <= 50_000

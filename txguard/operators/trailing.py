@@ -25,6 +25,9 @@ from txguard.storage.scratch import materialize, materialize_summary
 _POSITION = ("_key", "_at", "_tie")
 _MAX_EXTREMES = 1000
 
+# A key that stays whole comes on top of its task's even share, so it may only fill a fraction of a task.
+_WHOLE_KEYS_PER_TASK = 4
+
 
 def with_trailing(
     rows: DataFrame,
@@ -58,8 +61,8 @@ def with_trailing(
     if wanted:
         prepared = materialize(_condensed(prepared, measures, terms), "condensed-history")
         n_rows = prepared.count()
-    n_tasks = bounded_tasks(rows.sparkSession, n_rows)
-    if hot_keys := find_hot_keys(prepared, n_rows, "_key", [("_at", "_tie")], n_tasks):
+    n_shares = bounded_tasks(rows.sparkSession, n_rows * _WHOLE_KEYS_PER_TASK)
+    if hot_keys := find_hot_keys(prepared, n_rows, "_key", [("_at", "_tie")], n_shares):
         slicer = _Slicer(prepared, measures, terms, hot_keys)
         parts, n_rows = slicer.parts(), n_rows + slicer.max_copies
     else:
