@@ -269,3 +269,23 @@ def test_missing_versions_and_unsafe_names_fail_clearly(spark, stored_models, tm
             models.serving_model("v9")
     with pytest.raises(ValueError, match="not a usable name"):
         ModelStore(spark, tmp_path).begin("../elsewhere", "training")
+
+
+@pytest.mark.parametrize("n_values", [(3, 20_000), (3, 7), (900, 20_000)])
+def test_a_feature_with_many_bins_is_not_laid_out_for_every_leaf(monkeypatch, n_values):
+    def spying(shape, *arguments):
+        laid_out.append(np.prod(shape))
+        return zeros(shape, *arguments)
+
+    random = np.random.default_rng(0)
+    bins = random.integers(n_values, size=(30_000, 2)) + [0, n_values[0]]
+    targets = random.choice([0, 5, histograms.TARGET_STEPS], len(bins))
+    block = histograms.Block.of(np.zeros(len(bins), np.int64), targets, bins, np.ones(1, np.uint64))
+    stump = Tree([0, None, None], [1, None, None], [1, None, None], [2, None, None], [])
+    cells = np.where(bins[:, :1] > 1, 7, 4) << 32 | bins
+    expected = histograms.add_up([np.array([line, np.ones_like(line), targets]) for line in cells.T])
+
+    zeros, laid_out = np.zeros, []
+    monkeypatch.setattr(np, "zeros", spying)
+    (counted,) = histograms.count_block(block, [histograms.Question(stump, {1: 4, 2: 7}, 0)], 1)
+    assert np.array_equal(counted, expected) and sum(laid_out) < 1000

@@ -6,8 +6,9 @@ and the children of place ``p`` have ``2p`` and ``2p + 1``.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import cache
+from functools import cache, reduce
 from io import BytesIO
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,10 @@ _IN_BAG_BELOW = np.uint64(0.632 * 2**64)
 
 SPLIT_FIELDS = ("place", "n_rows", "target_sum", "split_bin", "n_left", "left_sum")
 
+# A leaf's number, a bin and a target fit in one integer together.
+_TARGET_BITS = TARGET_STEPS.bit_length()
+_MAX_LEAVES_AT_ONCE = 1 << (63 - 32 - _TARGET_BITS)
+
 _MAX_DENSE_CELLS = 1 << 21
 _MAX_COMBINATIONS = 512
 _NODES_PER_PART = 32
@@ -157,44 +162,93 @@ def count_block(block: Block, questions: Sequence[Question], n_numbers: int) ->
     def goes_right(slot: int, split: int) -> np.ndarray:
         return np.packbits(block.bins[slot] > split if slot < n_numbers else (block.bins[n_numbers:] == slot).any(0))
 
-    member_bins, member_combinations = block.members
-    starts, n_combinations = _runs(member_bins)[0], member_combinations.max() + 1
-    weights = block.targets.astype(np.int64) + _COUNT_UNIT
+    counter = _Counter(block)
     for question in questions:
-        cells, amounts = [], []
-        for place, rows in _rows_by_place(question, block.bags[question.tree_no], goes_right):
-            if len(member_bins) * len(question.places) > _MAX_DENSE_CELLS:
-                bins, local = np.unique(block.bins[:, rows].T, return_inverse=True)
-                both = _tally(local.reshape(len(rows), len(block.bins)), weights.take(rows), len(bins))
-            else:
-                combined = _tally(block.combinations.take(rows, axis=0), weights.take(rows), n_combinations)
-                bins, both = member_bins.take(starts), np.add.reduceat(combined.take(member_combinations), starts)
-            filled = both > 0
-            cells.append(np.int64(place << 32) | bins[filled])
-            amounts.append(both[filled])
-        yield np.array([np.concatenate(cells), *np.divmod(np.concatenate(amounts), _COUNT_UNIT)])
+        leaves = _rows_by_place(question, block.bags[question.tree_no], goes_right)
+        yield np.hstack([counter.count(*zip(*some)) for some in batched(leaves, counter.max_leaves)])
+
+
+class _Counter:
+    """Counts a block's rows for many leaves at once.
+
+    Bundles with few combinations are laid out in full for every leaf. A feature with many bins, such as the device,
+    is sorted instead, so that it costs one step per row and not one per leaf and bin.
+    """
+
+    def __init__(self, block: Block):
+        sizes = np.diff(block.combinations.max(axis=0).astype(np.int64), prepend=-1)
+        is_dense = sizes <= _MAX_COMBINATIONS
+        in_dense = is_dense.repeat(sizes)
+        dense_numbers = in_dense.cumsum() - 1
+        bin_of = np.empty(sizes.sum(), block.bins.dtype)
+        bin_of[block.members[1]] = block.members[0]
+        member_bins, member_combinations = block.members[:, in_dense.take(block.members[1])]
+
+        self._targets = block.targets
+        self._dense = _narrowed(dense_numbers.take(block.combinations[:, is_dense]))
+        self._sparse = bin_of.take(block.combinations.T[~is_dense])
+        self._n_combinations = int(in_dense.sum())
+        self._members = dense_numbers.take(member_combinations)
+        self._starts = _runs(member_bins)[0]
+        self._bins = member_bins.take(self._starts)
+        self.max_leaves = min(max(_MAX_DENSE_CELLS // max(len(member_bins), 1), 1), _MAX_LEAVES_AT_ONCE)
+
+    def count(self, places: Sequence[int], rows_of_leaves: Sequence[np.ndarray]) -> np.ndarray:
+        """The histogram of up to ``max_leaves`` leaves, whose rows are given as packed bits."""
+        rows, leaves = _rows_and_leaves(rows_of_leaves)
+        targets = self._targets[rows].astype(np.int64)
+        parts = [_tally_by_sorting(leaves << 32 | line[rows], targets) for line in self._sparse]
+        if self._n_combinations:
+            parts.append(self._tally_in_full(rows, leaves, len(places), targets))
+        histogram = add_up(parts) if len(parts) > 1 else parts[0]
+        histogram[0] = np.take(places, histogram[0] >> 32) << 32 | histogram[0] & 0xFFFFFFFF
+        return histogram
+
+    def _tally_in_full(self, rows: np.ndarray, leaves: np.ndarray, n_leaves: int, targets: np.ndarray) -> np.ndarray:
+        combined = np.zeros((n_leaves, self._n_combinations), np.int64)
+        offsets, weights = leaves * self._n_combinations, targets + _COUNT_UNIT
+        for line in self._dense.take(rows, axis=0).T:
+            np.add.at(combined.ravel(), offsets + line, weights)
+        both = np.concatenate([np.add.reduceat(leaf[self._members], self._starts) for leaf in combined])
+        filled = np.flatnonzero(both > 0)
+        cells, both = (np.arange(n_leaves)[:, None] << 32 | self._bins).take(filled), both.take(filled)
+        return np.array([cells, both // _COUNT_UNIT, both & _COUNT_UNIT - 1])
 
 
 def _rows_by_place(
     question: Question, bag: np.ndarray, goes_right: Callable[[int, int], np.ndarray]
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """From left to right, each leaf that is asked about and the bag's rows in it. Rows travel as packed bits."""
+    """From left to right, each leaf that is asked about and the bag's rows in it, as packed bits."""
     slots, splits, lefts, rights, _ = question.tree
     pending = [(0, bag)]
     while pending:
         node, inside = pending.pop()
         if node in question.places:
-            yield question.places[node], np.flatnonzero(np.unpackbits(inside).view(bool))
+            yield question.places[node], inside
         elif slots[node] is not None:
             right = inside & goes_right(slots[node], splits[node])
             pending += [(rights[node], right), (lefts[node], inside ^ right)]
 
 
-def _tally(numbers: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
-    """For each number below ``size``, the total weight of the rows that list it."""
-    totals = np.zeros(size, np.int64)
-    np.add.at(totals, numbers.ravel().astype(np.intp), weights.repeat(numbers.shape[1]))
-    return totals
+def _rows_and_leaves(rows_of_leaves: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that are in any leaf, and its number. Bits are unpacked per binary digit of that, not per leaf."""
+    inside = np.unpackbits(reduce(np.bitwise_or, rows_of_leaves))
+    numbers = np.zeros_like(inside, np.min_scalar_type(len(rows_of_leaves)))
+    for digit in reversed(range((len(rows_of_leaves) - 1).bit_length())):
+        with_digit = (rows for number, rows in enumerate(rows_of_leaves) if number >> digit & 1)
+        numbers += numbers
+        numbers += np.unpackbits(reduce(np.bitwise_or, with_digit))
+    rows = np.flatnonzero(inside.view(bool))
+    return rows, numbers[rows].astype(np.int64)
+
+
+def _tally_by_sorting(cells: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The histogram of rows with these cells. Each target travels in the low bits of its cell while that is sorted."""
+    both = np.sort(cells << _TARGET_BITS | targets)
+    cells = both >> _TARGET_BITS
+    starts, sizes = _runs(cells)
+    so_far = (both & (1 << _TARGET_BITS) - 1).cumsum().take(starts + sizes - 1)
+    return np.array([cells.take(starts), sizes, np.diff(so_far, prepend=0)])
 
 
 def smaller_child(place: int | np.ndarray, n_rows: int | np.ndarray, n_left: int | np.ndarray) -> int | np.ndarray:
