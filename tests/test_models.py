@@ -289,3 +289,25 @@ def test_a_feature_with_many_bins_is_not_laid_out_for_every_leaf(monkeypatch, n_
     monkeypatch.setattr(np, "zeros", spying)
     (counted,) = histograms.count_block(block, [histograms.Question(stump, {1: 4, 2: 7}, 0)], 1)
     assert np.array_equal(counted, expected) and sum(laid_out) < 1000
+
+
+def test_adding_up_histograms_takes_work_in_proportion_to_their_cells(monkeypatch):
+    def spying(parts):
+        n_sorted.append(sum(part.shape[1] for part in parts))
+        return add_up(parts)
+
+    add_up, n_sorted = histograms.add_up, []
+    monkeypatch.setattr(histograms, "add_up", spying)
+    parts = [np.array([[0, *range(10 * n + 1, 10 * n + 10)], [1] * 10, [n] * 10]) for n in range(300)]
+    running = histograms.RunningTotal()
+    for part in parts:
+        running.add(part)
+    assert np.array_equal(running.total(), add_up(parts)) and sum(n_sorted) <= 3 * 3000
+
+
+def test_slots_too_rare_for_a_leaf_are_dropped_without_changing_the_split():
+    bins = histograms.Bins([np.array([0.5, np.inf])])
+    histogram = np.array([[0, 1, 3, 4, 5], [2, 18, 3, 4, 13], [70, 630, 300, 390, 10]])
+    kept = bins.without_rare_slots(histogram, 4)
+    assert kept[0].tolist() == [0, 1, 4, 5]
+    np.testing.assert_equal(bins.best_splits(kept, 4), bins.best_splits(histogram, 4))

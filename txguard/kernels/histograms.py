@@ -33,6 +33,7 @@ _MAX_LEAVES_AT_ONCE = 1 << (63 - 32 - _TARGET_BITS)
 
 _MAX_DENSE_CELLS = 1 << 21
 _MAX_COMBINATIONS = 512
+_MAX_WAITING_RATIO = 4
 _NODES_PER_PART = 32
 
 
@@ -58,6 +59,11 @@ class Bins:
         slots = self._first_bins.searchsorted(bins, "right") - 1 + (bins - self.n_numeric_bins - 1).clip(min=0)
         return slots, np.concatenate([*self._upper_edges, [0.5]]).take(bins, mode="clip")
 
+    def without_rare_slots(self, histogram: np.ndarray, min_leaf_rows: int) -> np.ndarray:
+        """A one-hot slot with too few rows for a leaf can split neither its node nor any node below that."""
+        is_one_hot = histogram[0] & 0xFFFFFFFF > self.n_numeric_bins
+        return histogram.compress(~is_one_hot | (histogram[1] >= min_leaf_rows) | (self.n_numbers == 0), axis=1)
+
     def best_splits(self, histogram: np.ndarray, min_leaf_rows: int) -> dict[str, np.ndarray]:
         """Per node: its totals, the split that cuts the squared error most (-1 if none does), and its left part."""
         nodes, bins, amounts = histogram[0] >> 32, histogram[0] & 0xFFFFFFFF, histogram[1:]
@@ -278,6 +284,30 @@ def add_up(histograms: Sequence[np.ndarray]) -> np.ndarray:
     return np.vstack([together[0, starts], np.diff(so_far, prepend=0)])
 
 
+class RunningTotal:
+    """A sum of histograms that may have few cells in common.
+
+    New ones wait until they outweigh the sum so far, so the work of adding stays proportional to their cells.
+    """
+
+    def __init__(self):
+        self._parts = [np.empty((3, 0), np.int64)]
+        self.n_cells_held = 0
+
+    def add(self, histogram: np.ndarray) -> None:
+        self._parts.append(histogram)
+        self.n_cells_held += histogram.shape[1]
+        if self.n_cells_held > _MAX_WAITING_RATIO * max(part.shape[1] for part in self._parts[:2]):
+            self.total()
+
+    def total(self) -> np.ndarray:
+        """All that has been added, as one histogram."""
+        parts = [part for part in self._parts if part.size] or self._parts[:1]
+        self._parts = [add_up(parts)] if len(parts) > 1 else parts
+        self.n_cells_held = self._parts[0].shape[1]
+        return self._parts[0]
+
+
 def pack(histogram: np.ndarray) -> Iterator[tuple[int, bytes]]:
     """The histogram in numbered parts of a few nodes each, which different tasks can add up.
 

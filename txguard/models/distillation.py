@@ -27,7 +27,7 @@ from txguard.kernels.histograms import (
     Bins,
     Block,
     Question,
-    add_up,
+    RunningTotal,
     count_block,
     handed_down,
     pack,
@@ -168,29 +168,28 @@ def _next_level(
     next pass.
     """
 
-    def packed(totals: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def packed(totals: list[RunningTotal]) -> Iterator[pa.RecordBatch]:
         for (*_, tree_no), total in zip(questions, totals):
-            if parts := dict(pack(total)):
+            if parts := dict(pack(total.total())):
                 yield pa.record_batch({"tree_no": [tree_no] * len(parts), "part": [*parts], "cells": [*parts.values()]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = []
+        totals = [RunningTotal() for _ in questions]
         for block in (Block.from_bytes(**row) for batch in batches for row in batch.to_pylist()):
-            counted = count_block(block, questions, bins.n_numbers)
-            totals = list(map(add_up, zip(totals, counted)) if totals else counted)
-            if sum(total.shape[1] for total in totals) > _MAX_CELLS_HELD:
+            for total, counted in zip(totals, count_block(block, questions, bins.n_numbers), strict=True):
+                total.add(counted)
+            if sum(total.n_cells_held for total in totals) > _MAX_CELLS_HELD:
                 yield from packed(totals)
-                totals = []
+                totals = [RunningTotal() for _ in questions]
         yield from packed(totals)
 
     def choose(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, inherited = np.empty((3, 0), np.int64), []
+        counted, inherited = RunningTotal(), RunningTotal()
         for batch in batches:
-            parts = batch.select(["cells", "inherited"]).to_pylist()
-            inherited += [unpack(part["cells"]) for part in parts if part["inherited"]]
-            total = add_up([total, *(unpack(part["cells"]) for part in parts if not part["inherited"])])
-        if inherited:
-            total = with_siblings(total, *inherited)
+            for part in batch.select(["cells", "inherited"]).to_pylist():
+                (inherited if part["inherited"] else counted).add(unpack(part["cells"]))
+        total = with_siblings(counted.total(), inherited.total()) if inherited.n_cells_held else counted.total()
+        total = bins.without_rare_slots(total, min_leaf_rows)
         best = bins.best_splits(total, min_leaf_rows)
         rows = [{"part": part, "cells": cells} for part, cells in pack(handed_down(total, best))]
         rows.append({"splits": np.column_stack([best[name] for name in SPLIT_FIELDS]).tolist()})
