@@ -9,7 +9,7 @@ from tests.support import at, frame, payments, plan
 from txguard.models.stores import ModelStore
 from txguard.operators import hot_keys, trailing
 from txguard.plans import audit, lookup
-from txguard.plans.features import with_velocity
+from txguard.plans.features import WEEKLY_VELOCITY, with_velocity
 from txguard.queries.catalog import named_queries
 from txguard.sources.catalog import conform, read_table
 from txguard.storage import scratch
@@ -124,3 +124,12 @@ def test_an_account_that_nearly_fills_a_task_is_sliced(spark, monkeypatch):
     rows = steady_payments(spark, 320_000, 1, "if(id % 10 = 0, 'busy', string(id % 50000)) AS source_account")
     sizes = task_sizes(with_velocity(rows))
     assert sum(sizes) == 320_000 and max(sizes) <= 50_000
+
+
+def test_the_distinct_values_of_a_busy_account_are_passed_on_in_tasks_of_bounded_size(spark):
+    rows = steady_payments(spark, 40_000, 1, "'busy' AS source_account", "string(id) AS ip_address")
+    physical = plan(with_velocity(rows, measures=WEEKLY_VELOCITY))
+    shuffles = re.findall(r"hashpartitioning\((.*), (\d+)\), [A-Z_]+", physical)
+    # Only the totals that pass from slice to slice, which are few, are left to the session's partitions.
+    n_tasks = [int(count) for key, count in shuffles if not re.search("_part|_stops", key)]
+    assert len(n_tasks) >= 3 and min(n_tasks) >= 40_000 / ROWS_PER_TASK

@@ -213,13 +213,22 @@ class _Slicer:
             }
             for value, measure in self._distinct.items()
         ]
-        next_slice = f"lead(_slice) OVER (PARTITION BY _key, {', '.join(self._distinct)} ORDER BY _slice)"
-        passed_on = (
+        value_of_key = ", ".join(["_key", *self._distinct])
+        next_slice = f"lead(_slice) OVER (PARTITION BY _hash, {value_of_key} ORDER BY _slice)"
+        occurrences = (
             self._hot.selectExpr("*", f"{self._slice_at('2 * _at')} AS _slice")
             .selectExpr("_key", "_at", "_slice", stacked(per_measure))
             .where("_start < _exit")
+        )
+        max_occurrences = self._n_hot * len(self._distinct)
+        last_in_slice = (
+            spread(occurrences, max_occurrences, "_key", "_slice")
             .groupBy("_key", *self._distinct, "_slice")
             .agg(*columns({"_at": "max(_at)", "_exit": "max(_exit)"}))
+            .selectExpr("*", f"xxhash64({value_of_key}) AS _hash")
+        )
+        passed_on = (
+            spread(last_in_slice, max_occurrences, "_hash")
             .selectExpr("_key", "_at", *self._distinct, "_slice", f"least(_exit, {next_slice}) AS _part")
             .where("_part > _slice")
         )
