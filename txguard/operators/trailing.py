@@ -169,7 +169,7 @@ class _Slicer:
         self._cuts = hot_keys.cuts[0].transformed(2, {0, *exits})
         narrow = prepared.select(*_POSITION, *self._terms, *self._distinct)
         self._hot = materialize(narrow.where(self._is_hot), "hot-rows")
-        self._n_hot = hot_keys.n_rows
+        self._n_hot = self._hot.count()
 
     @property
     def max_copies(self) -> int:
