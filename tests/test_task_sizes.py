@@ -9,7 +9,7 @@ from tests.support import at, frame, payments, plan
 from txguard.models.stores import ModelStore
 from txguard.operators import hot_keys, trailing
 from txguard.plans import audit, lookup
-from txguard.plans.features import WEEKLY_VELOCITY, with_velocity
+from txguard.plans.features import PAYEE_VELOCITY, WEEKLY_VELOCITY, with_velocity
 from txguard.queries.catalog import named_queries
 from txguard.sources.catalog import conform, read_table
 from txguard.storage import scratch
@@ -133,3 +133,10 @@ def test_the_distinct_values_of_a_busy_account_are_passed_on_in_tasks_of_bounded
     # Only the totals that pass from slice to slice, which are few, are left to the session's partitions.
     n_tasks = [int(count) for key, count in shuffles if not re.search("_part|_stops", key)]
     assert len(n_tasks) >= 3 and min(n_tasks) >= 40_000 / ROWS_PER_TASK
+
+
+def test_several_busy_payees_do_not_pile_up_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "ROWS_PER_TASK", 40_000)
+    rows = steady_payments(spark, 320_000, 1, "string(id % 11) AS destination_account")
+    sizes = task_sizes(with_velocity(rows, "destination_account", PAYEE_VELOCITY))
+    assert sum(sizes) == 320_000 and max(sizes) <= 40_000
