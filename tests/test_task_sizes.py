@@ -13,6 +13,7 @@ from txguard.plans.features import PAYEE_VELOCITY, WEEKLY_VELOCITY, with_velocit
 from txguard.queries.catalog import named_queries
 from txguard.sources.catalog import conform, read_table
 from txguard.storage import scratch
+from txguard.streaming import velocity
 
 ROWS_PER_TASK = 200
 WINDOWED_QUERIES = [
@@ -140,3 +141,15 @@ def test_several_busy_payees_do_not_pile_up_in_one_task(spark, monkeypatch):
     rows = steady_payments(spark, 320_000, 1, "string(id % 11) AS destination_account")
     sizes = task_sizes(with_velocity(rows, "destination_account", PAYEE_VELOCITY))
     assert sum(sizes) == 320_000 and max(sizes) <= 40_000
+
+
+def test_a_stream_joins_only_its_history_with_the_accounts_that_are_due(spark, monkeypatch):
+    def spying(rows, *arguments):
+        n_joined.append(rows.count())
+        return matching(rows, *arguments)
+
+    matching, n_joined = velocity.matching, []
+    monkeypatch.setattr(velocity, "matching", spying)
+    known = steady_payments(spark, 1000, 1, "string(id % 10) AS source_account", "id >= 100 AS is_due")
+    counts = dict(velocity._velocity_of_due(known).select("row_id", "tx_count_1h").collect())
+    assert n_joined == [100] and counts == {row_id: row_id // 10 for row_id in range(100, 1000)}

@@ -85,7 +85,9 @@ class VelocityStream(StreamingJob):
 
 
 def _velocity_of_due(known: DataFrame) -> DataFrame:
-    concerned = matching(known, known.where("is_due"), ["source_account"])
+    """Only the history is narrowed down by a join, which would otherwise shuffle and sort the whole micro-batch."""
+    due = known.where("is_due")
+    concerned = due.unionByName(matching(known.where("is_due IS NOT TRUE"), due, ["source_account"]))
     return with_trailing(concerned, "source_account", "event_ts", "row_id", PAYER_VELOCITY, ["row_id"], "is_due")
 
 
