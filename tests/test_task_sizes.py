@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, frame, payments, plan
 from txguard.models.stores import ModelStore
-from txguard.operators import hot_keys, trailing
+from txguard.operators import hot_keys, percentiles, trailing
 from txguard.plans import audit, lookup
 from txguard.plans.features import PAYEE_VELOCITY, WEEKLY_VELOCITY, with_velocity
 from txguard.queries.catalog import named_queries
@@ -153,3 +153,16 @@ def test_a_stream_joins_only_its_history_with_the_accounts_that_are_due(spark, m
     known = steady_payments(spark, 1000, 1, "string(id % 10) AS source_account", "id >= 100 AS is_due")
     counts = dict(velocity._velocity_of_due(known).select("row_id", "tx_count_1h").collect())
     assert n_joined == [100] and counts == {row_id: row_id // 10 for row_id in range(100, 1000)}
+
+
+def test_the_last_merge_of_sketches_does_not_grow_with_the_number_of_tasks(spark, monkeypatch):
+    def spying(sketches, *arguments):
+        n_merged.append(sketches.count())
+        return aggregate(sketches, *arguments)
+
+    rows = spark.range(0, 6400, numPartitions=64)
+    aggregate, n_merged = type(rows).agg, []
+    monkeypatch.setattr(type(rows), "agg", spying)
+    sketch = percentiles.quantile_sketches(rows, ["id"])
+    assert sketch.selectExpr("n_rows", "kll_sketch_get_quantile_double(sketch_0, 0.5D)").first() == (6400, 3199)
+    assert n_merged == [16]

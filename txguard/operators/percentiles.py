@@ -17,6 +17,7 @@ _MAX_LISTED_VALUES = 100_000
 _CELLS_PER_PASS = 4096
 _SKETCH_SIZE = 16_384
 _SKETCH_LOTS = 256
+_LOTS_PER_MERGE = 16
 
 # A logarithmic scale needs no knowledge of the data: fewer than 200,000 bands, each 1.6% wide, cover all doubles.
 BAND = "int(signum(_value) * (coalesce(floor(ln(abs(_value)) * 64), 0) + 50000))"
@@ -61,7 +62,7 @@ def exact_percentiles(
 def quantile_sketches(rows: DataFrame, values: Sequence[str]) -> DataFrame:
     """One row: ``n_rows``, and for the ``i``-th expression the count ``n_i`` and KLL ``sketch_i`` of its finite values.
 
-    A sketch is off by about 0.01% of the ranks. Those of the partitions are merged in two steps, so that no
+    A sketch is off by about 0.01% of the ranks. Those of the partitions are merged in three steps, so that no
     task merges very many.
     """
     first, second = {"n_rows": "count(*)"}, {"n_rows": "coalesce(sum(n_rows), 0)"}
@@ -70,7 +71,9 @@ def quantile_sketches(rows: DataFrame, values: Sequence[str]) -> DataFrame:
         first |= {count: f"count({value})", sketch: f"kll_sketch_agg_double({value}, {_SKETCH_SIZE})"}
         second |= {count: f"coalesce(sum({count}), 0)", sketch: f"kll_merge_agg_double({sketch}, {_SKETCH_SIZE})"}
     lots = rows.selectExpr("*", f"spark_partition_id() % {_SKETCH_LOTS} AS _lot")
-    return lots.groupBy("_lot").agg(*columns(first)).agg(*columns(second))
+    per_lot = lots.groupBy("_lot").agg(*columns(first))
+    merged = per_lot.groupBy(*columns({"_merge": f"_lot % {_LOTS_PER_MERGE}"})).agg(*columns(second))
+    return merged.agg(*columns(second))
 
 
 def _neighbours(percent: int, size: str) -> tuple[str, str]:
