@@ -5,9 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, payments, plan
+from tests.support import at, frame, payments, plan, settings
 from txguard.models.stores import ModelStore
-from txguard.operators import hot_keys, percentiles, trailing
+from txguard.operators import components, hot_keys, percentiles, trailing
 from txguard.plans import audit, lookup
 from txguard.plans.features import PAYEE_VELOCITY, WEEKLY_VELOCITY, with_velocity
 from txguard.queries.catalog import named_queries
@@ -166,3 +166,23 @@ def test_the_last_merge_of_sketches_does_not_grow_with_the_number_of_tasks(spark
     sketch = percentiles.quantile_sketches(rows, ["id"])
     assert sketch.selectExpr("n_rows", "kll_sketch_get_quantile_double(sketch_0, 0.5D)").first() == (6400, 3199)
     assert n_merged == [16]
+
+
+def test_a_hub_and_its_component_are_joined_in_tasks_of_bounded_size(spark, monkeypatch):
+    def spying(renamed, *arguments):
+        sizes.extend(task_sizes(renamed))
+        return unique_links(renamed, *arguments)
+
+    unique_links, sizes = components.unique_links, []
+    monkeypatch.setattr(components, "unique_links", spying)
+    monkeypatch.setattr(hot_keys, "ROWS_PER_TASK", 1000)
+    star = spark.range(1, 6000).selectExpr("0L AS a", "id AS b")
+    couples = spark.range(6000, 8000, 2).selectExpr("id AS a", "id + 1 AS b")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", hot_keys.MIN_HOT_ROWS_SETTING: "1"}):
+        found = components.connected_components(star.union(couples))
+        assert max(sizes) <= 1000 and max(task_sizes(found)) <= 1000
+        assert sorted(map(tuple, found.collect())) == [
+            (0, 0, 6000, 5999),
+            *((node, 0, 6000, 1) for node in range(1, 6000)),
+            *((node, node - node % 2, 2, 1) for node in range(6000, 8000)),
+        ]

@@ -3,7 +3,7 @@
 In each pass every node joins the neighbour, or itself, with the lowest fresh hash, and links inside the
 merged nodes disappear. The graph shrinks geometrically even along long chains. Choosing is a ``min``
 aggregate and renaming is a join with a written table, so the links of a hub are combined before the
-first shuffle and split by adaptive execution in the second.
+first shuffle and dealt out over many tasks in the second, as are the members of a giant component.
 """
 
 from itertools import count
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from txguard.functions.scalars import columns
 from txguard.kernels.graphs import merge_remainder
+from txguard.operators.joins import looked_up_evenly
 from txguard.storage.scratch import materialize
 
 _MAX_REMAINDER_LINKS = 200_000
@@ -29,24 +30,28 @@ def connected_components(links: DataFrame, max_remainder_links: int = _MAX_REMAI
     Once contraction has left at most ``max_remainder_links``, one task merges that remainder.
     """
     links = materialize(links, "links")
+    n_links = links.count()
     renamings = []
     for seed in count():
-        renamings.append(materialize(_choose_leaders(links, seed), "leaders"))
-        links = materialize(_contract(links, renamings[-1]), "links")
-        if links.count() <= max_remainder_links:
+        renaming, max_nodes = materialize(_choose_leaders(links, seed), "leaders"), 2 * n_links
+        renamings.append((renaming, max_nodes))
+        links = materialize(_contract(links, renaming, max_nodes), "links")
+        n_links = links.count()
+        if n_links <= max_remainder_links:
             break
 
     node_type = links.schema["a"].dataType.simpleString()
     leaders = links.coalesce(1).mapInArrow(merge_remainder, f"node {node_type}, leader {node_type}")
-    for renaming in reversed(renamings):
+    for renaming, max_nodes in reversed(renamings):
         final = leaders.selectExpr("node AS leader", "leader AS final")
-        followed = renaming.join(final, "leader", "left").selectExpr(
+        followed = looked_up_evenly(renaming, final, "leader", max_nodes, "left").selectExpr(
             "node", "coalesce(final, leader) AS leader", "degree"
         )
         leaders = materialize(followed, "components")
 
     components = leaders.groupBy("leader").agg(*columns({"lowest": "min(node)", "size": "count(*)"}))
-    return leaders.join(materialize(components, "component-sizes"), "leader").select("node", "lowest", "size", "degree")
+    members = looked_up_evenly(leaders, materialize(components, "component-sizes"), "leader", max_nodes)
+    return members.select("node", "lowest", "size", "degree")
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
@@ -58,7 +63,9 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contract(links: DataFrame, leaders: DataFrame, max_nodes: int) -> DataFrame:
+    renamed = links
     for end in ("a", "b"):
-        links = links.join(leaders.selectExpr(f"node AS {end}", f"leader AS leader_{end}"), end)
-    return unique_links(links, "leader_a", "leader_b")
+        of_end = leaders.selectExpr(f"node AS {end}", f"leader AS leader_{end}")
+        renamed = looked_up_evenly(renamed, of_end, end, max_nodes, sampled=links)
+    return unique_links(renamed, "leader_a", "leader_b")

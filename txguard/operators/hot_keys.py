@@ -85,11 +85,16 @@ def spread(rows: DataFrame, n_rows: int, *key: str) -> DataFrame:
 
     The count is stated, because adaptive execution merges partitions by their compressed size and never adds any.
     """
-    if n_rows <= ROWS_PER_TASK:
+    if fit_one_task(n_rows):
         return rows.repartition(*key)
     return rows.repartition(bounded_tasks(rows.sparkSession, n_rows), *key)
 
 
+def fit_one_task(n_rows: int) -> bool:
+    """Whether so many rows are too few for it to matter how they are divided."""
+    return n_rows <= ROWS_PER_TASK
+
+
 def bounded_tasks(spark: SparkSession, n_rows: int) -> int:
     """How many tasks share ``n_rows`` so that each gets at most ``ROWS_PER_TASK``, and every core as many tasks."""
     cores = spark.sparkContext.defaultParallelism

@@ -4,9 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from txguard.operators.hot_keys import spread
+from txguard.operators.hot_keys import bounded_tasks, find_hot_keys, fit_one_task, spread
 from txguard.storage.scratch import materialize
 
+# Shares are hashed to their tasks, so they must be small for the tasks to come out even.
+_SHARES_PER_TASK = 16
+
 
 def matching(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``wanted``.
@@ -23,3 +26,23 @@ def looked_up(rows: DataFrame, table: DataFrame, key: Sequence[str], n_rows: int
     Each task holds a bounded share of the table while the rows stream past it, so neither side is sorted or spilled.
     """
     return spread(rows, n_rows, *key).join(spread(table, n_rows, *key).hint("shuffle_hash"), list(key), how)
+
+
+def looked_up_evenly(
+    rows: DataFrame, table: DataFrame, key: str, n_rows: int, how: str = "inner", sampled: DataFrame | None = None
+) -> DataFrame:
+    """Like :func:`looked_up` for up to ``n_rows`` different rows, of which any number may have the same key.
+
+    The rows of a hot key are dealt out in shares, and each share gets a copy of the table's row. Hot keys
+    are sought in the rows or, if those are costly to read twice, in ``sampled``, which has the same keys.
+    """
+    if fit_one_task(n_rows):
+        return rows.join(table, key, how)
+    n_shares = bounded_tasks(rows.sparkSession, n_rows * _SHARES_PER_TASK)
+    hot_keys = find_hot_keys(rows if sampled is None else sampled, n_rows, key, [], n_shares)
+    if hot_keys is None:
+        return looked_up(rows, table, [key], n_rows, how)
+    shares = f"if({hot_keys.include(key)}, {n_shares}, 1)"
+    dealt = rows.selectExpr("*", f"pmod(hash(*), {shares}) AS _share")
+    copied = table.selectExpr("*", f"explode(sequence(0, {shares} - 1)) AS _share")
+    return looked_up(dealt, copied, [key, "_share"], n_rows, how).drop("_share")
