@@ -9,10 +9,11 @@ from tests.support import at, frame, payments, plan, settings
 from txguard.models.stores import ModelStore
 from txguard.operators import components, hot_keys, percentiles, trailing
 from txguard.plans import audit, lookup
-from txguard.plans.features import PAYEE_VELOCITY, WEEKLY_VELOCITY, with_velocity
+from txguard.plans.features import PAYEE_VELOCITY, WEEKLY_VELOCITY, update_velocity_table, with_velocity
 from txguard.queries.catalog import named_queries
 from txguard.sources.catalog import conform, read_table
 from txguard.storage import scratch
+from txguard.storage.tables import Table
 from txguard.streaming import velocity
 
 ROWS_PER_TASK = 200
@@ -186,3 +187,21 @@ def test_a_hub_and_its_component_are_joined_in_tasks_of_bounded_size(spark, monk
             *((node, 0, 6000, 1) for node in range(1, 6000)),
             *((node, node - node % 2, 2, 1) for node in range(6000, 8000)),
         ]
+
+
+def test_a_load_meets_the_stored_payments_in_bounded_tasks_without_sorting_them(spark, tmp_path, monkeypatch):
+    def spying(rows, folder):
+        plans.append(plan(rows))
+        return write_and_read(rows, folder)
+
+    monkeypatch.setattr(hot_keys, "ROWS_PER_TASK", 1000)
+    rows, table = steady_payments(spark, 12_000, 1, "string(id % 2000) AS source_account"), Table(spark, tmp_path)
+    update_velocity_table(table, rows.where("row_id < 10000"))
+    write_and_read, plans = scratch.write_and_read, []
+    monkeypatch.setattr(scratch, "write_and_read", spying)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        changes = update_velocity_table(table, rows.where("row_id >= 9000"))
+    assert dict(changes.select("row_id", "tx_count_1h").collect()) == dict.fromkeys(range(10_000, 12_000), 1)
+    assert "SortMergeJoin" not in "".join(plans)
+    n_tasks = re.findall(r"hashpartitioning\(row_id#\d+L, (\d+)\)", plans[0])
+    assert len(n_tasks) == 2 and min(map(int, n_tasks)) >= 10

@@ -46,3 +46,11 @@ def looked_up_evenly(
     dealt = rows.selectExpr("*", f"pmod(hash(*), {shares}) AS _share")
     copied = table.selectExpr("*", f"explode(sequence(0, {shares} - 1)) AS _share")
     return looked_up(dealt, copied, [key, "_share"], n_rows, how).drop("_share")
+
+
+def sifted(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A ``left_semi`` or ``left_anti`` join with stored ``keys``, on all their columns, that never sorts the rows."""
+    n_keys = keys.count()
+    if fit_one_task(n_keys):
+        return rows.join(keys.hint("broadcast"), keys.columns, how)
+    return looked_up(rows, keys, keys.columns, n_keys, how)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txguard.functions.scalars import account_key, category, finite, parse_number, replacing
 from txguard.functions.times import DAWN_OF_TIME, DAY, HOUR, MINUTE, period_no
-from txguard.operators.joins import matching
+from txguard.operators.joins import sifted
 from txguard.operators.measures import Count, Distinct, Measure, Sum
 from txguard.operators.trailing import with_trailing
 from txguard.schemas import CATEGORICAL_FEATURES, NUMBERS, NUMERIC_FEATURES, PAYLOAD, VELOCITY
@@ -18,7 +18,6 @@ from txguard.storage.tables import Table
 VELOCITY_INPUTS = ("row_id", "event_ts", "source_account", "amount", "device_id", "ip_address", "latitude", "longitude")
 _ROW_FEATURE_INPUTS = (*NUMBERS, *CATEGORICAL_FEATURES, "ip_address", "source_country_code", "destination_country_code")
 
-_CELL = ("account", "event_day")
 _NO_DAY = DAWN_OF_TIME // DAY
 _MAX_DAYS_PER_LOAD = 100_000
 
@@ -155,9 +154,10 @@ def update_velocity_table(table: Table, load: DataFrame) -> DataFrame:
     days = fetch_bounded(load.selectExpr(around).distinct(), _MAX_DAYS_PER_LOAD, "days in one load")
     account = f"{account_key('source_account')} AS account"
     stored = table.read().where(F.col("event_day").isin(days["event_day"].to_pylist()))
-    new = materialize(load.join(stored, "row_id", "left_anti").selectExpr("*", account), "new-payments")
+    new = materialize(sifted(load, stored.select("row_id"), "left_anti").selectExpr("*", account), "new-payments")
 
-    nearby = matching(stored.selectExpr(*stored_columns, account), new.selectExpr("account", around), _CELL)
+    cells = materialize(new.selectExpr("account", around).distinct(), "cells")
+    nearby = sifted(stored.selectExpr(*stored_columns, account), cells, "left_semi")
     both = new.selectExpr("*", "true AS is_new").unionByName(nearby, allowMissingColumns=True)
     both = materialize(both, "nearby-payments")
     measured = with_velocity(both, measures=(*PAYER_VELOCITY, Count("n_new", DAY, "is_new")))
